@@ -8,7 +8,9 @@ import pyarrow.compute as pc
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as a matrix."""
+    """A non-empty column of equally long lists or byte strings as a matrix."""
+    if pa.types.is_binary(lists.type):
+        return np.frombuffer(b"".join(lists.to_pylist()), np.uint8).reshape(len(lists), -1)
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
@@ -22,6 +24,12 @@ def group_values(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
+def shared_codes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Integers for two columns such that a left and a right code are equal just where the values are."""
+    values = pc.unique(right)
+    return pc.index_in(left, values).fill_null(-1).to_numpy(), pc.index_in(right, values).to_numpy()
+
+
 def best_columns(grades: np.ndarray, k: int) -> np.ndarray:
     """For each row the columns of its ``k`` highest grades, best first; of equal grades the leftmost."""
     width = grades.shape[1]

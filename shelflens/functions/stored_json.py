@@ -12,10 +12,13 @@ bind a parsed value with ``transform(array(value), ...)[0]`` so that its text is
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JSON_COLUMNS = ("palette", "features", "image_labels")
+IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in JSON_COLUMNS)
 FEATURE_COUNT = 128
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -86,12 +89,13 @@ def required(value: Column) -> Column:
     return F.explode(F.array_compact(F.array(value)))
 
 
-def encode_columns(typed: DataFrame) -> DataFrame:
-    """Turn whichever of ``palette``, ``features`` and ``score`` with ``tag`` are present into JSON text."""
+def encode_columns(typed: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """Turn ``palette``, ``features`` and ``score`` with ``tag`` into JSON text: those present, or ``only`` some."""
+    chosen = set(typed.columns if only is None else only)
     encoders = {"palette": palette_to_json, "features": features_to_json}
-    encoded = typed.withColumns({name: encode() for name, encode in encoders.items() if name in typed.columns})
-    if {"score", "tag"} <= set(typed.columns):
-        return encoded.withColumn("score", label_to_json()).withColumnRenamed("score", "image_labels").drop("tag")
+    encoded = typed.withColumns({name: encode() for name, encode in encoders.items() if name in chosen})
+    if {"score", "tag"} <= chosen:
+        return encoded.withColumn("image_labels", label_to_json()).drop("score", "tag")
     return encoded
 
 

@@ -62,14 +62,16 @@ def enrich_files(files: DataFrame, enrichment: Enrichment) -> DataFrame:
     return enriched
 
 
-def enrich_locations(locations: DataFrame, source: ByteSource, enrichment: Enrichment) -> DataFrame:
+def enrich_locations(
+    locations: DataFrame, source: ByteSource, enrichment: Enrichment, at_most: int | None = None
+) -> DataFrame:
     """Fetch and enrich distinct locations. ``reason`` tells why one has no picture, and is null if it has."""
     failure = (
         F.when(F.expr("content IS NOT NULL"), "undecodable")
         .when(is_remote(), "download_failed")
         .otherwise("file_missing")
     )
-    enriched = enrich_files(source.read(locations).withColumn("failure", failure), enrichment)
+    enriched = enrich_files(source.read(locations, at_most=at_most).withColumn("failure", failure), enrichment)
     return enriched.selectExpr("* EXCEPT (decoded, failure)", "if(decoded, NULL, failure) AS reason")
 
 
@@ -84,14 +86,19 @@ def attach_results(listings: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def enrich_listings(
-    listings: DataFrame, source: ByteSource, enrichment: Enrichment, extras: Collection[str] = ()
+    listings: DataFrame,
+    source: ByteSource,
+    enrichment: Enrichment,
+    extras: Collection[str] = (),
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add the enrichment's columns to every row with an ``image_url`` column. No row is lost or doubled.
 
     ``extras`` may ask for ``class_id`` and for ``reason``, which is ``no_location``,
     ``download_failed``, ``file_missing``, ``undecodable``, or null for a row with a picture.
+    ``at_most`` bounds the number of listings, if known; see :class:`ByteSource`.
     """
-    results = enrich_locations(distinct_locations(listings), source, enrichment)
+    results = enrich_locations(distinct_locations(listings), source, enrichment, at_most)
     return attach_results(listings, results.select("image_url", *extras, *enrichment.columns))
 
 

@@ -51,13 +51,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows
     return join_spread(rows, lookup, key, "left")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> DataFrame:
-    """Drop, before any shuffle, rows whose key is surely not among the ``n_wanted`` rows of ``wanted``.
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, at_most: int | None) -> DataFrame:
+    """Drop, before any shuffle, rows whose key is surely not in ``wanted``, which has ``at_most`` rows.
 
     This only saves work, and the caller still joins exactly. It broadcasts 8-byte hashes of the
-    keys, and does nothing beyond :data:`MAX_PREFILTER_KEYS` of them.
+    keys, and does nothing if their number is unknown or above :data:`MAX_PREFILTER_KEYS`.
     """
-    if n_wanted > MAX_PREFILTER_KEYS:
+    if at_most is None or at_most > MAX_PREFILTER_KEYS:
         return rows
     hashes = F.broadcast(wanted.selectExpr(f"xxhash64({key}) AS _key_hash"))
     return rows.join(hashes, F.expr(f"xxhash64({key}) = _key_hash"), "left_semi")

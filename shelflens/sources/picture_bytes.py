@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from shelflens import storage
 from shelflens.functions.catalog import is_remote
+from shelflens.operators.joins import prefilter
 from shelflens.runtime import map_batches, task_count
 
 MAX_ATTEMPTS = 3
 SUCCESS = "status BETWEEN 200 AND 299"
+DIGEST = "struct(bigint(length(content)) AS n_bytes, sha2(content, 256) AS sha256)"
 
 _FILES_PER_BATCH = 128
 _PARALLEL_READS = 8
@@ -26,11 +28,13 @@ _UNREADABLE = {errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG, errno.EACCES, er
 
 
 class ByteSource(Protocol):
-    def read(self, locations: DataFrame, keep: str = "content") -> DataFrame:
+    def read(self, locations: DataFrame, keep: str = "content", at_most: int | None = None) -> DataFrame:
         """``(image_url, content)`` for each distinct ``image_url`` given; null content if it has no bytes.
 
         ``keep`` is a SQL expression over ``content``, such as a digest, that takes its place
-        before the bytes would be shuffled. The result is spread over enough tasks to decode it.
+        before the bytes would be shuffled. ``at_most`` bounds the number of locations, if known,
+        so that a table need not be shuffled for a few. The result is spread over enough tasks to
+        decode it.
         """
 
 
@@ -41,9 +45,9 @@ class RoutedSource:
     remote: ByteSource
     local: ByteSource
 
-    def read(self, locations: DataFrame, keep: str = "content") -> DataFrame:
-        downloaded = self.remote.read(locations.where(is_remote()), keep)
-        return downloaded.unionByName(self.local.read(locations.where(~is_remote()), keep))
+    def read(self, locations: DataFrame, keep: str = "content", at_most: int | None = None) -> DataFrame:
+        downloaded = self.remote.read(locations.where(is_remote()), keep, at_most)
+        return downloaded.unionByName(self.local.read(locations.where(~is_remote()), keep, at_most))
 
 
 @dataclass(frozen=True)
@@ -52,9 +56,9 @@ class FileTable:
 
     files: DataFrame
 
-    def read(self, locations: DataFrame, keep: str = "content") -> DataFrame:
+    def read(self, locations: DataFrame, keep: str = "content", at_most: int | None = None) -> DataFrame:
         readable = self.files.where("content IS NOT NULL").selectExpr("file_path AS image_url", f"{keep} AS content")
-        return _spread(locations).join(readable, "image_url", "left")
+        return _spread(locations).join(prefilter(readable, locations, "image_url", at_most), "image_url", "left")
 
 
 @dataclass(frozen=True)
@@ -64,9 +68,10 @@ class ReplyLog:
     replies: DataFrame
     max_attempts: int = MAX_ATTEMPTS
 
-    def read(self, locations: DataFrame, keep: str = "content") -> DataFrame:
+    def read(self, locations: DataFrame, keep: str = "content", at_most: int | None = None) -> DataFrame:
         bodies = (
-            self.replies.where(f"attempt BETWEEN 1 AND {self.max_attempts} AND {SUCCESS}")
+            prefilter(self.replies, locations, "image_url", at_most)
+            .where(f"attempt BETWEEN 1 AND {self.max_attempts} AND {SUCCESS}")
             .selectExpr("image_url", "attempt", "coalesce(body, X'') AS content")
             .groupBy("image_url")
             .agg(F.expr(f"min_by({keep}, attempt) AS content"))
@@ -84,7 +89,7 @@ class PictureFolder:
 
     root: str
 
-    def read(self, locations: DataFrame, keep: str = "content") -> DataFrame:
+    def read(self, locations: DataFrame, keep: str = "content", at_most: int | None = None) -> DataFrame:
         root = storage.qualify(locations.sparkSession, self.root)
         files = map_batches(_spread(locations), partial(_read_batches, root), "image_url string, content binary")
         return files.selectExpr("image_url", f"if(content IS NULL, NULL, {keep}) AS content")
