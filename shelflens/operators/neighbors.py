@@ -73,9 +73,13 @@ class Nearest:
 
     def best_of(self, matches: DataFrame) -> DataFrame:
         """Merge the matches that a query found in several sets of candidates."""
+        return top_per_group(matches, [self.query_id], f"{self.rounded_score} DESC, match_{self.match_id}", self.k)
+
+    @property
+    def rounded_score(self) -> str:
+        """SQL for the score as it is ranked."""
         decimals = self.metric.decimals
-        grade = "score" if decimals is None else f"rint(score * 1e{decimals})"
-        return top_per_group(matches, [self.query_id], f"{grade} DESC, match_{self.match_id}", self.k)
+        return "score" if decimals is None else f"rint(score * 1e{decimals}) / 1e{decimals}"
 
     def _without_surplus_copies(self, candidates: DataFrame) -> DataFrame:
         """Equal candidates tie, so those after the first ``k`` that a query may take can be in no result."""

@@ -77,7 +77,7 @@ class VectorIndex:
         return cls(entries, Codebook(saved["centers"]), saved["sizes"], int(saved["probes"]))
 
     def search(self, queries: DataFrame, query_id: str, k: int = 10, skip_self: bool = False) -> DataFrame:
-        """``k`` rows per query, or all there are, with true cosines, in the layout of :class:`Nearest`."""
+        """``k`` rows per query, or all there are, with cosines to 9 places, in the layout of :class:`Nearest`."""
         cells, sizes, probes = self.cells, self.cell_sizes, self.probes
 
         def route(units: np.ndarray) -> list[pa.Array]:
@@ -91,7 +91,8 @@ class VectorIndex:
         if 2 * len(visited) < len(sizes):
             entries = entries.where(f"cell IN ({', '.join(map(str, [-1, *visited]))})")
         nearest = Nearest(k, query_id, self.row_id, ["cell"], self.row_id if skip_self else None)
-        return nearest.best_of(nearest.search(visits, entries)).drop("cell")
+        matches = nearest.best_of(nearest.search(visits, entries)).drop("cell")
+        return matches.withColumn("score", F.expr(nearest.rounded_score))
 
 
 def _train_cells(vectors: DataFrame, row_id: str, n_rows: int) -> Codebook:
