@@ -40,7 +40,7 @@ class DotProduct:
     chunk_scores: int = 2**19
 
     def against(self, candidates: pa.Array) -> Scorer:
-        transposed = to_matrix(candidates).T
+        transposed = to_matrix(candidates).astype(np.float64, copy=False).T
         return lambda queries: to_matrix(queries) @ transposed
 
 

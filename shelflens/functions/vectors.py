@@ -21,6 +21,11 @@ def unit(vector: str) -> Column:
     return F.expr(f"transform(array({_length(vector)}), {scale})[0]")
 
 
+def single_precision(vector: str) -> Column:
+    """Half the bytes to shuffle. The cosine of two unit vectors changes by less than 0.0000002."""
+    return F.expr(f"CAST({vector} AS array<float>)")
+
+
 def fingerprint(value: str) -> Column:
     """128 bits of hash as text: a short stand-in for a vector where equal ones are grouped."""
     return F.expr(f"concat_ws('-', hex(xxhash64(1, {value})), hex(xxhash64(2, {value})))")

@@ -1,9 +1,9 @@
 """Find the pairs of unit vectors whose cosine reaches a threshold, without comparing all with all.
 
 Random hyperplanes sort the vectors into buckets (Charikar, 2002), and only vectors that share a
-bucket are compared, exactly. More vectors get more hyperplanes, so buckets keep their size. The
-hashing is repeated until a pair right at the threshold is missed with the chance asked for;
-closer pairs are missed less often, and no false pair is ever returned.
+bucket are compared. More vectors get more hyperplanes, so buckets keep their size. The hashing is
+repeated until a pair right at the threshold is missed with the chance asked for; closer pairs are
+missed less often, and no false pair is ever returned.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelflens.functions.arrays import shared_codes, to_lists, to_matrix
-from shelflens.operators.graphs import component_labels
+from shelflens.functions.vectors import single_precision
+from shelflens.operators.graphs import component_labels, connected_components, name_groups
 from shelflens.operators.tiles import Tiling
 from shelflens.operators.totals import map_vectors
 from shelflens.runtime import materialize
@@ -27,25 +29,26 @@ from shelflens.runtime import materialize
 # Features have no negative entries, so even unrelated ones lie on the same side of most hyperplanes.
 _UNRELATED_AGREEMENT = 0.65
 _CHUNK_SCORES = 2**19
+_CROWDED_BLOCKS = 4
+_BUCKET = ["hashing", "bucket"]
 
 
 @dataclass(frozen=True)
 class ClosePairs:
-    """A search among the ``unit`` vectors of a materialized table whose rows are told apart by ``row_id``.
-
-    Rows that are equal in column ``unlike`` form no pair.
-    """
+    """A search among the ``unit`` vectors of a table whose rows are told apart by ``row_id``."""
 
     row_id: str
     min_cosine: float
-    unlike: str | None = None
     miss_chance: float = 0.01
     bucket_rows: int = 2048
     block_rows: int = 8192
     seed: int = 0
 
-    def pairs(self, vectors: DataFrame) -> DataFrame:
-        """Each pair once, in either order: the other columns of its rows suffixed ``_a`` and ``_b``, and ``cosine``."""
+    def pairs(self, vectors: DataFrame, unlike: str | None = None) -> DataFrame:
+        """Each pair once, in either order: the other columns of its rows suffixed ``_a`` and ``_b``, and ``cosine``.
+
+        Rows that are equal in column ``unlike`` form no pair.
+        """
         carried = vectors.drop("unit").schema
         schema = StructType()
         for end in "ab":
@@ -55,31 +58,40 @@ class ClosePairs:
         arrow_schema, names = to_arrow_schema(schema), carried.names
 
         def new_pairs(left: pa.Table, right: pa.Table) -> pa.Table:
+            """A pair is reported by the first hashing that brings its rows together."""
             found = [arrow_schema.empty_table()]
-            for rows, columns, cosines in self._hits(left, right):
-                earlier = left["hashing"][0].as_py()
-                met = to_matrix(left["buckets"])[rows, :earlier] == to_matrix(right["buckets"])[columns, :earlier]
-                new = ~met.any(axis=1)
+            kinds = shared_codes(left[unlike], right[unlike]) if unlike else None
+            earlier = [to_matrix(side["buckets"]) if side.num_rows else None for side in (left, right)]
+            for rows, columns, cosines in self._hits(left, right, kinds):
+                hashing = left["hashing"][0].as_py()
+                new = (earlier[0][rows, :hashing] != earlier[1][columns, :hashing]).all(axis=1)
                 ends = [*left.select(names).take(rows[new]).columns, *right.select(names).take(columns[new]).columns]
                 found.append(pa.table([*ends, cosines[new]], schema=arrow_schema))
             return pa.concat_tables(found)
 
-        return self._compare_buckets(vectors, new_pairs, schema)
+        entries = _in_buckets(self._hash(vectors))
+        return Tiling.of(entries, entries, _BUCKET, self.block_rows).within(entries, self.row_id, new_pairs, schema)
 
     def links(self, vectors: DataFrame) -> DataFrame:
-        """``(a, b)``: links that connect the same rows as the pairs do, at most one per row and tile."""
-        id_type = vectors.schema[self.row_id].dataType
-
-        def spanning_links(left: pa.Table, right: pa.Table) -> pa.Table:
-            offset = 0 if left is right else left.num_rows
-            ids = (left if left is right else pa.concat_tables([left, right]))[self.row_id]
-            labels = np.arange(len(ids))
-            for rows, columns, _ in self._hits(left, right):
-                labels = component_labels(len(ids), labels[rows], labels[columns + offset])[labels]
-            linked = np.flatnonzero(labels != np.arange(len(ids)))
-            return pa.table({"a": ids.take(linked), "b": ids.take(labels[linked])})
+        """``(a, b)``: links that connect the same rows as the pairs do, at most one per row and tile.
 
-        return self._compare_buckets(vectors, spanning_links, StructType().add("a", id_type).add("b", id_type))
+        A crowded bucket may hold a crowd of near copies. Random blocks of it are enough to connect
+        such a crowd, whose members are then compared only with the rows outside any crowd.
+        """
+        id_type = vectors.schema[self.row_id].dataType
+        schema = StructType().add("a", id_type).add("b", id_type)
+        hashed = self._hash(vectors)
+        entries = _in_buckets(hashed)
+        tiling = Tiling.of(entries, entries, _BUCKET, self.block_rows)
+        if tiling.most_right_blocks >= _CROWDED_BLOCKS:
+            sampled = tiling.diagonal(entries.where("hashing < 2"), f"{self.row_id}, hashing", self._span, schema)
+            groups = name_groups(connected_components(sampled), "node")
+            crowds = materialize(groups.where(f"n_members > {self.block_rows}").selectExpr("node AS a", "first_member AS b"))
+            if not crowds.isEmpty():
+                others = _in_buckets(materialize(hashed.join(crowds, F.expr(f"{self.row_id} = a"), "left_anti")))
+                tiling = Tiling.of(others, entries, _BUCKET, self.block_rows)
+                return crowds.union(tiling.between(others, self.row_id, entries, self.row_id, self._span, schema))
+        return tiling.within(entries, self.row_id, self._span, schema)
 
     def layout(self, n_rows: int) -> tuple[int, int]:
         """``(hyperplanes per hashing, hashings)`` for a table of ``n_rows`` vectors."""
@@ -87,39 +99,51 @@ class ClosePairs:
         stay_together = (1 - math.acos(self.min_cosine) / math.pi) ** planes
         return planes, 1 if stay_together == 1 else math.ceil(math.log(self.miss_chance, 1 - stay_together))
 
-    def _compare_buckets(self, vectors: DataFrame, compare, schema: StructType) -> DataFrame:
+    def _hash(self, vectors: DataFrame) -> DataFrame:
+        """Add ``buckets``, one per hashing. Rare signatures share buckets, which keeps tiles worth a call."""
+        vectors = materialize(vectors.withColumn("unit", single_precision("unit")))
         n_rows = vectors.count()
         planes, hashings = self.layout(n_rows)
         n_buckets = 4 * n_rows // self.bucket_rows + 1
 
         def buckets(units: np.ndarray) -> list[pa.Array]:
-            """Rare signatures share buckets, which keeps tiles large enough to be worth a call."""
             random = np.random.default_rng(self.seed)
             sides = units @ random.standard_normal((units.shape[1], hashings * planes)) > 0
             weights = 2 ** np.arange(planes) if 2**planes <= n_buckets else random.integers(2**40, size=planes)
             return [to_lists((sides.reshape(len(units), hashings, planes) @ weights % n_buckets).astype(np.int32))]
 
-        hashed = materialize(map_vectors(vectors, "unit", buckets, {"buckets": pa.list_(pa.int32())}, keep_vector=True))
-        entries = hashed.selectExpr("*", "posexplode(buckets) AS (hashing, bucket)")
-        tiling = Tiling.of(entries, entries, ["hashing", "bucket"], self.block_rows)
-        return tiling.within(entries, self.row_id, compare, schema)
-
-    def _hits(self, left: pa.Table, right: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Left rows, right rows and cosines of a tile's pairs, a chunk of left rows at a time."""
+        return materialize(map_vectors(vectors, "unit", buckets, {"buckets": pa.list_(pa.int32())}, keep_vector=True))
+
+    def _span(self, left: pa.Table, right: pa.Table) -> pa.Table:
+        """Link each row of a tile to the first row that it is connected with there."""
+        offset = 0 if left is right else left.num_rows
+        ids = (left if left is right else pa.concat_tables([left, right], promote_options="default"))[self.row_id]
+        labels = np.arange(len(ids))
+        for rows, columns, _ in self._hits(left, right, kinds=(labels[: left.num_rows], labels[offset:])):
+            labels[:] = component_labels(len(ids), labels[rows], labels[columns + offset])[labels]
+        linked = np.flatnonzero(labels != np.arange(len(ids)))
+        return pa.table({"a": ids.take(linked), "b": ids.take(labels[linked])})
+
+    def _hits(
+        self, left: pa.Table, right: pa.Table, kinds: tuple[np.ndarray, np.ndarray] | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Left rows, right rows and cosines of a tile's pairs of different ``kinds``, some left rows at a time."""
         if not (left.num_rows and right.num_rows):
             return
-        left_units, right_units = to_matrix(left["unit"]), to_matrix(right["unit"])
-        if self.unlike:
-            left_kinds, right_kinds = shared_codes(left[self.unlike], right[self.unlike])
+        left_units, right_units = (to_matrix(side["unit"]).astype(float) for side in (left, right))
         step = max(1, _CHUNK_SCORES // right.num_rows)
         for start in range(0, left.num_rows, step):
             first_column = start if left is right else 0
             cosines = left_units[start : start + step] @ right_units[first_column:].T
             close = cosines >= self.min_cosine
-            if self.unlike:
-                close &= left_kinds[start : start + step, None] != right_kinds[first_column:]
+            if kinds:
+                close &= kinds[0][start : start + step, None] != kinds[1][first_column:]
             rows, columns = np.divmod(np.flatnonzero(close), cosines.shape[1])
             if left is right:
                 rows, columns = rows[rows < columns], columns[rows < columns]
             if len(rows):
-                yield rows + start, columns + first_column, cosines[rows, columns]
+                yield rows + start, columns + first_column, np.minimum(cosines[rows, columns], 1)
+
+
+def _in_buckets(hashed: DataFrame) -> DataFrame:
+    return hashed.selectExpr("*", "posexplode(buckets) AS (hashing, bucket)")

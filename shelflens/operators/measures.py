@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelflens.functions.arrays import best_columns, group_values, to_lists
+from shelflens.functions.arrays import best_columns, group_values, in_slices, to_lists
 from shelflens.functions.palette import palettes
 from shelflens.functions.pictures import decode_picture, pixel_arrays
 from shelflens.runtime import map_batches
@@ -120,11 +120,10 @@ def measure_pictures(files: DataFrame, *measures: Measure) -> DataFrame:
     schema = StructType([*kept, *from_arrow_schema(measured.insert(0, pa.field("decoded", pa.bool_())))])
 
     def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, PICTURES_PER_CALL):
-                *others, pictures = batch.slice(start, PICTURES_PER_CALL).columns
-                values = _measure_column(pictures, measures, measured)
-                yield pa.record_batch([*others, pictures.is_valid(), *values], names=schema.names)
+        for batch in in_slices(batches, PICTURES_PER_CALL):
+            *others, pictures = batch.columns
+            values = _measure_column(pictures, measures, measured)
+            yield pa.record_batch([*others, pictures.is_valid(), *values], names=schema.names)
 
     decoded = files.select(*(field.name for field in kept), decode_picture(files.sparkSession).alias("picture"))
     return map_batches(decoded, measure_batches, schema)

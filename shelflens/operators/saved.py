@@ -70,10 +70,15 @@ def own_locations(shown: DataFrame, placeholder_products: int = PLACEHOLDER_PROD
     return products.where(f"size(product_ids) < {placeholder_products}")
 
 
-def images_of_products(saved: DataFrame, images: DataFrame) -> DataFrame:
-    """Each row of ``images`` with the ``product_id`` of every product that currently shows it as its own."""
+def image_owners(saved: DataFrame) -> DataFrame:
+    """``(image_url, product_id)`` for every product that currently shows a location as its own."""
     owners = own_locations(product_locations(current_rows(saved, "image_url", "product_id")))
-    return images.join(owners, "image_url").withColumn("product_id", F.explode("product_ids")).drop("product_ids")
+    return owners.selectExpr("image_url", "explode(product_ids) AS product_id")
+
+
+def images_of_products(saved: DataFrame, images: DataFrame) -> DataFrame:
+    """Each row of ``images`` once for each of its location's few owners, with their ``product_id``."""
+    return images.join(image_owners(saved), "image_url")
 
 
 def product_details(saved: DataFrame) -> DataFrame:

@@ -99,6 +99,14 @@ class Tiling:
 
         return self._group(tiles).applyInArrow(compare_blocks, schema)
 
+    def diagonal(
+        self, rows: DataFrame, row_id: str, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+    ) -> DataFrame:
+        """Call ``compare`` only for each block with itself, which costs no more in a large group than in a small one."""
+        own = _own_block(row_id, "left")
+        tiles = self._tile(rows, f"{own} AS _left_block", f"{own} AS _right_block")
+        return self._group(tiles).applyInArrow(lambda block: compare(block, block), schema)
+
     def _tile(self, rows: DataFrame, *blocks: str) -> DataFrame:
         hashed = rows.selectExpr("*", f"{_group_hash(self.keys)} AS _group")
         if self.large_groups is None:

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelflens.functions.arrays import to_lists, to_matrix
+from shelflens.functions.arrays import in_slices, to_lists, to_matrix
 from shelflens.runtime import map_batches
 
 MAX_COLLECTED_NUMBERS = 4_000_000
 
+_VECTORS_PER_CALL = 1024
+
 
 def mean_vectors(rows: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
     """Per key ``n_images``, its number of rows, and ``mean``, the element-wise mean of ``vector``."""
@@ -40,7 +42,7 @@ def sum_batches(
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((summarize(batch) for batch in batches if batch.num_rows), np.zeros(shape))
+        total = sum(map(summarize, in_slices(batches, _VECTORS_PER_CALL)), np.zeros(shape))
         yield pa.record_batch({"total": to_lists(total.reshape(1, -1))})
 
     totals = map_batches(rows, add_up, "total array<double>")
@@ -78,9 +80,8 @@ def map_vectors(
     schema = StructType([*kept, *from_arrow_schema(pa.schema(fields))])
 
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                columns = [*(batch[field.name] for field in kept), *compute(to_matrix(batch[vector]))]
-                yield pa.record_batch(columns, names=schema.names)
+        for batch in in_slices(batches, _VECTORS_PER_CALL):
+            columns = [*(batch[field.name] for field in kept), *compute(to_matrix(batch[vector]))]
+            yield pa.record_batch(columns, names=schema.names)
 
     return map_batches(rows, compute_batches, schema)

@@ -2,76 +2,28 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.arrays import to_matrix
 from shelflens.functions.catalog import category, utc_month
 from shelflens.functions.metrics import ColorDistance, PaletteDistance
-from shelflens.operators.clustering import Codebook
-from shelflens.operators.joins import collect_bounded
 from shelflens.operators.neighbors import Nearest
 from shelflens.operators.saved import images_of_products, stored_palettes
-from shelflens.operators.totals import sum_batches
+from shelflens.operators.swatches import Swatches
 from shelflens.runtime import materialize
 from shelflens.sources.tables import read_table
 
-MAX_SWATCHES = 1024
-
-_CHANNELS = ("red", "green", "blue")
-
-
-class Swatches:
-    """The named colors of the shop filters: a short list, which becomes part of the query plan."""
-
-    def __init__(self, swatches: DataFrame) -> None:
-        table = collect_bounded(swatches, MAX_SWATCHES)
-        if table is None or table.num_rows == 0:
-            raise ValueError(f"there must be between 1 and {MAX_SWATCHES} swatches")
-        self.table = table.sort_by("swatch_id")
-        self.colors = np.column_stack([self.table[channel].to_numpy() for channel in _CHANNELS]).astype(np.int64)
-        self._ids = [f"{swatch_id}L" for swatch_id in self.table["swatch_id"].to_pylist()]
-
-    def nearest_id(self, color: str) -> Column:
-        """``swatch_id`` of the swatch closest to an ``[r, g, b]`` column; of equally close ones the lowest.
-
-        Each swatch gives one integer that orders by distance and then by position. The color's own
-        squared length is the same for all of them and is left out.
-        """
-        count = len(self.colors)
-        keys = [
-            f"{count * int(swatch @ swatch) + position}L"
-            + "".join(f" - {2 * count * value}L * {color}[{channel}]" for channel, value in enumerate(swatch))
-            for position, swatch in enumerate(self.colors)
-        ]
-        position = f"int(pmod(array_min(array({', '.join(keys)})), {count}))"
-        return F.expr(f"array({', '.join(self._ids)})[{position}] AS swatch_id")
-
-    def each(self) -> Column:
-        """Repeat a row for every swatch, as ``swatch_id`` and ``color``."""
-        rows = (
-            f"named_struct('swatch_id', {swatch_id}, 'color', array({red}, {green}, {blue}))"
-            for swatch_id, (red, green, blue) in zip(self._ids, self.colors)
-        )
-        return F.expr(f"inline(array({', '.join(rows)}))")
-
 
 def color_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named colors under which shoppers can filter each product, and how prominent each is."""
     saved, swatches = read_table(spark, data_dir, "enriched_images"), _swatches(spark, data_dir)
-    facets = (
-        images_of_products(saved, stored_palettes(saved))
-        .selectExpr("product_id", "image_url", "posexplode(palette) AS (position, color)")
-        .groupBy("image_url", "product_id", swatches.nearest_id("color"))
-        .agg(F.expr("min(position) + 1 AS position"))
-        .groupBy("product_id", "swatch_id")
+    colors = stored_palettes(saved).selectExpr("image_url", "posexplode(palette) AS (position, color)")
+    named = swatches.name(colors).groupBy("image_url", "swatch_id", "swatch_name")
+    return (
+        images_of_products(saved, named.agg(F.expr("min(position) + 1 AS position")))
+        .groupBy("product_id", "swatch_id", "swatch_name")
         .agg(F.expr("count(*) AS n_images"), F.expr("min(position) AS best_position"))
     )
-    names = spark.createDataFrame(swatches.table.select(["swatch_id", "swatch_name"]))
-    named = facets.join(F.broadcast(names), "swatch_id")
-    return named.select("product_id", "swatch_id", "swatch_name", "n_images", "best_position")
 
 
 def search_by_color(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -98,9 +50,9 @@ def match_palettes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 def category_color_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named color's share of a category's dominant colors per month, beside that of the month before."""
     images = stored_palettes(read_table(spark, data_dir, "enriched_images"), category(), utc_month("updated_at"))
+    named = _swatches(spark, data_dir).name(images.selectExpr("category", "month", "palette[0] AS color"))
     months = (
-        images.select("category", "month", _swatches(spark, data_dir).nearest_id("palette[0]"))
-        .groupBy("category", "month", "swatch_id")
+        named.groupBy("category", "month", "swatch_id")
         .agg(F.expr("count(*) AS n"))
         .groupBy("category", "month")
         .agg(F.expr("map_from_entries(collect_list((swatch_id, n))) AS counts"), F.expr("sum(n) AS total"))
@@ -119,36 +71,9 @@ def category_color_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refine_color_swatches(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
-    """Move the named colors to where the catalog's palette colors lie, by k-means in whole numbers.
-
-    Equal colors are counted first, so an iteration reads at most 256 ** 3 rows however large the catalog.
-    """
-    swatches = _swatches(spark, data_dir)
-    palettes = stored_palettes(read_table(spark, data_dir, "enriched_images"))
-    colors = materialize(palettes.selectExpr("explode(palette) AS color").groupBy("color").count())
-    centers, counts = swatches.colors, np.zeros(len(swatches.colors), np.int64)
-    for _ in range(iterations):
-        sums, counts = _assign_colors(colors, centers)
-        moved = np.where(counts[:, None] > 0, sums // np.maximum(counts, 1)[:, None], centers)
-        if np.array_equal(moved, centers):
-            break
-        centers = moved
-    refined = {name: swatches.table[name] for name in ("swatch_id", "swatch_name")}
-    refined |= dict(zip(_CHANNELS, centers.astype(np.int32).T), n_colors=counts)
-    return spark.createDataFrame(pa.table(refined))
-
-
-def _assign_colors(colors: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per center, the channel sums and the number of the counted colors that are nearest to it."""
-    codebook = Codebook(centers[None].astype(float))
-
-    def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        points, counts = to_matrix(batch["color"]).astype(float), batch["count"].to_numpy()
-        nearest = codebook.encode(points)[:, 0]
-        return np.column_stack([np.bincount(nearest, counts * values, len(centers)) for values in (*points.T, 1)])
-
-    totals = sum_batches(colors, summarize, (len(centers), 4)).astype(np.int64)
-    return totals[:, :3], totals[:, 3]
+    """Move the named filter colors to where the catalog's palette colors really lie."""
+    colors = stored_palettes(read_table(spark, data_dir, "enriched_images")).selectExpr("explode(palette) AS color")
+    return _swatches(spark, data_dir).refine(colors, iterations)
 
 
 def _swatches(spark: SparkSession, data_dir: str) -> Swatches:

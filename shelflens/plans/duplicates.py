@@ -9,13 +9,7 @@ from shelflens.functions.vectors import fingerprint
 from shelflens.operators.close_pairs import ClosePairs
 from shelflens.operators.graphs import connected_components, name_groups
 from shelflens.operators.joins import join_spread
-from shelflens.operators.saved import (
-    images_of_products,
-    own_locations,
-    product_details,
-    product_locations,
-    stored_units,
-)
+from shelflens.operators.saved import image_owners, own_locations, product_details, product_locations, stored_units
 from shelflens.runtime import materialize
 from shelflens.sources.tables import read_table
 
@@ -27,7 +21,7 @@ def near_duplicate_images(spark: SparkSession, data_dir: str, min_cosine: float
 
     A photo with ``n`` copies has ``n * (n - 1) / 2`` pairs; :func:`visual_duplicate_groups` tells the same in ``n`` rows.
     """
-    images = materialize(stored_units(read_table(spark, data_dir, "enriched_images")))
+    images = stored_units(read_table(spark, data_dir, "enriched_images"))
     return ClosePairs("image_url", min_cosine).pairs(images).select(
         F.expr("least(image_url_a, image_url_b)").alias("image_url_a"),
         F.expr("greatest(image_url_a, image_url_b)").alias("image_url_b"),
@@ -40,14 +34,16 @@ def match_products_across_catalogs(
 ) -> DataFrame:
     """Pairs of products of different shops that show the same photo, and so are likely the same goods."""
     saved = read_table(spark, data_dir, "enriched_images")
-    shown = materialize(images_of_products(saved, stored_units(saved)))
-    shops = product_details(saved).select("product_id", "catalog_name")
+    owners = join_spread(materialize(image_owners(saved)), product_details(saved), "product_id")
     offers = (
-        join_spread(shown, shops, "product_id")
-        .select(fingerprint("product_id, unit").alias("offer"), "product_id", "catalog_name", "unit")
+        owners.groupBy("image_url", "catalog_name")
+        .agg(F.expr("sort_array(collect_list(product_id)) AS product_ids"))
+        .join(stored_units(saved), "image_url")
+        .select(fingerprint("product_ids, unit").alias("offer"), "product_ids", "catalog_name", "unit")
         .dropDuplicates(["offer"])
     )
-    pairs = ClosePairs("offer", min_cosine, unlike="catalog_name").pairs(materialize(offers))
+    pairs = ClosePairs("offer", min_cosine).pairs(offers, unlike="catalog_name")
+    pairs = pairs.selectExpr("*", *(f"explode(product_ids_{end}) AS product_id_{end}" for end in "ab"))
     ends = ", ".join(f"struct(product_id_{end} AS id, catalog_name_{end} AS shop)" for end in "ab")
     ordered = pairs.selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b")
     return ordered.selectExpr(
@@ -62,7 +58,7 @@ def visual_duplicate_groups(spark: SparkSession, data_dir: str, min_cosine: floa
     """
     images = stored_units(read_table(spark, data_dir, "enriched_images"))
     images = materialize(images.withColumn("node", fingerprint("unit")))
-    vectors = materialize(images.select("node", "unit").dropDuplicates(["node"]))
+    vectors = images.select("node", "unit").dropDuplicates(["node"])
     components = connected_components(ClosePairs("node", min_cosine).links(vectors))
     members = join_spread(images.drop("unit"), components, "node", "left")
     groups = name_groups(members.withColumn("component", F.coalesce("component", "node")), "image_url")

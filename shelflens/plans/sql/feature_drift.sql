@@ -1,6 +1,6 @@
 WITH images AS (
     SELECT catalog_name, date_trunc('month', make_timestamp(epoch_us(saved_at)))::DATE AS month, numbers,
-           sqrt(list_dot_product(numbers, numbers)) AS norm
+           sqrt(list_sum([x * x FOR x IN numbers])) AS norm
     FROM saved
     WHERE image_url IS NOT NULL AND numbers IS NOT NULL
     QUALIFY save_id = max(save_id) OVER (PARTITION BY catalog_name, month, image_url)

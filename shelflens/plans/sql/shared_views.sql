@@ -28,7 +28,7 @@ stored_images AS (
 ),
 stored_units AS (
     SELECT *, [x / norm FOR x IN numbers] AS unit
-    FROM (SELECT *, sqrt(list_dot_product(numbers, numbers)) AS norm FROM stored_images WHERE numbers IS NOT NULL)
+    FROM (SELECT *, sqrt(list_sum([x * x FOR x IN numbers])) AS norm FROM stored_images WHERE numbers IS NOT NULL)
 ),
 own_locations AS (
     SELECT *

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens import storage
+from shelflens.functions.arrays import in_slices
 from shelflens.functions.catalog import is_remote
 from shelflens.operators.joins import prefilter
 from shelflens.runtime import map_batches, task_count
@@ -126,11 +127,9 @@ def _spread(locations: DataFrame) -> DataFrame:
 def _read_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     read = partial(_read_below, root.removesuffix("/") + "/")
     with ThreadPoolExecutor(_PARALLEL_READS) as pool:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                paths = batch.slice(start, _FILES_PER_BATCH)
-                contents = list(pool.map(read, paths["image_url"].to_pylist()))
-                yield paths.append_column("content", pa.array(contents, pa.binary()))
+        for paths in in_slices(batches, _FILES_PER_BATCH):
+            contents = list(pool.map(read, paths["image_url"].to_pylist()))
+            yield paths.append_column("content", pa.array(contents, pa.binary()))
 
 
 def _read_below(root: str, location: str) -> bytes | None:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shelflens.runtime import build_session
+from tests.support.tables import Tangle, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -20,12 +21,21 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """The sample tables, and their copy with extra nulls and repeats where there is one."""
-    if request.param == "odd" and not (data_root / "odd").is_dir():
-        pytest.skip("there is no copy of the tables with odd rows")
-    return str(data_root / request.param)
+@pytest.fixture(scope="session")
+def make_folder(data_root, tmp_path_factory):
+    """Write a data folder from lists of rows, given by table name."""
+    return lambda **tables: write_folder(tmp_path_factory.mktemp("tables"), data_root / "sf0.001", **tables)
+
+
+@pytest.fixture(scope="session")
+def tangled_dir(make_folder) -> str:
+    return make_folder(**Tangle(seed=1).tables())
+
+
+@pytest.fixture(scope="session", params=["sample", "tangled"])
+def data_dir(request, data_root, tangled_dir) -> str:
+    """The sample tables, and small made-up ones that are full of odd rows."""
+    return str(data_root / "sf0.01") if request.param == "sample" else tangled_dir
 
 
 @pytest.fixture(scope="session")

@@ -13,11 +13,9 @@ from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.plain import category, pick, plain_data, to_units
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.1", "odd"])
-def any_size_dir(request, data_root) -> str:
-    if not (data_root / request.param).is_dir():
-        pytest.skip("there is no copy of the tables with odd rows")
-    return str(data_root / request.param)
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.1", "tangled"])
+def any_size_dir(request, data_root, tangled_dir) -> str:
+    return tangled_dir if request.param == "tangled" else str(data_root / request.param)
 
 
 def by_location(frame, images) -> list[dict]:
