@@ -14,17 +14,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens import plans
-from shelflens.operators.enrich import PARTS, Enrichment
+from shelflens.operators.enrich import PARTS
 from shelflens.operators.labels import read_label_dimension
 from shelflens.operators.measures import Palette
-from shelflens.plans.catalog_runs import enrich_into_database
-from shelflens.plans.fetching import DEFAULT_USER_AGENT
+from shelflens.plans.catalog_runs import CatalogJob
 from shelflens.plans.pictures import describe_folder
 from shelflens.runtime import build_session
 from shelflens.sources.database import SAVE_MODES, Database
 from shelflens.sources.downloads import Downloader, FetchPolicy
 from shelflens.sources.models import Model, OnnxSpec, model_file
-from shelflens.sources.picture_bytes import PictureFolder, RoutedSource
+from shelflens.sources.picture_bytes import PictureFolder
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -48,24 +47,31 @@ def folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _enrich(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    palette = Palette(arguments.colors, arguments.pixel_step)
-    enrichment = Enrichment(arguments.parts, _model(spark, arguments), _labels(spark, arguments), palette)
     policy = FetchPolicy(arguments.user_agent, arguments.timeout, requests_per_second=arguments.requests_per_second)
-    source = RoutedSource(remote=Downloader(policy), local=PictureFolder(arguments.picture_root))
     options = dict(option.split("=", 1) for option in arguments.jdbc_option)
-    catalog_db, target_db = (
-        Database(connection, options, arguments.connections, arguments.connections)
-        for connection in (arguments.catalog_db, arguments.target_db or arguments.catalog_db)
+    job = CatalogJob(
+        catalog_db=Database(arguments.catalog_db, options, arguments.connections),
+        query_file=arguments.query_file,
+        target_db=Database(arguments.target_db or arguments.catalog_db, options, arguments.connections),
+        target_table=arguments.target_table,
+        mode=arguments.mode,
+        split_column=arguments.split_column or None,
+        remote=Downloader(policy),
+        local=PictureFolder(arguments.picture_root),
+        parts=arguments.parts,
+        palette=Palette(arguments.colors, arguments.pixel_step),
+        model=_model(spark, arguments),
+        class_map_file=arguments.class_map,
+        synset_file=arguments.synsets,
+        strict=arguments.strict,
     )
-    catalog = catalog_db.query_file(spark, arguments.query_file, arguments.split_column or None)
-    target = target_db.table(spark, arguments.target_table)
-    enrich_into_database(catalog, target, source, enrichment, arguments.mode, arguments.strict)
+    job.run(spark)
 
 
 def _describe(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    described = describe_folder(spark, arguments.picture_root, _model(spark, arguments), _labels(spark, arguments))
-    _deliver(described, arguments.output)
+    labels = read_label_dimension(spark, arguments.class_map, arguments.synsets)
+    _deliver(describe_folder(spark, arguments.picture_root, _model(spark, arguments), labels), arguments.output)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -98,12 +104,6 @@ def _model(spark: SparkSession, arguments: argparse.Namespace) -> Model | None:
     return model_file(spark, arguments.model, spec)
 
 
-def _labels(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
-    if arguments.class_map is None or arguments.synsets is None:
-        return None
-    return read_label_dimension(spark, arguments.class_map, arguments.synsets)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelflens", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -139,7 +139,7 @@ def _add_database_arguments(parser: argparse.ArgumentParser) -> None:
     add("--target-db", help="connection string of the target, if it is not the catalog's database")
     add("--target-table", required=True)
     add("--mode", choices=SAVE_MODES, default="append")
-    add("--connections", type=int, default=Database.max_readers, help="parallel connections to each database")
+    add("--connections", type=int, default=Database.max_connections, help="parallel connections to each database")
     add("--jdbc-option", action="append", default=[], metavar="KEY=VALUE", help="may be given several times")
 
 
@@ -148,7 +148,7 @@ def _add_picture_arguments(parser: argparse.ArgumentParser) -> None:
     add("--parts", nargs="+", choices=list(PARTS), default=list(PARTS), help="what to add; all three by default")
     add("--strict", action="store_true", help="fail, writing nothing, if a listing has no picture")
     add("--picture-root", default="/", help="folder that holds the pictures whose location is a path")
-    add("--user-agent", default=DEFAULT_USER_AGENT)
+    add("--user-agent", default=FetchPolicy.user_agent)
     add("--timeout", type=float, default=FetchPolicy.timeout_seconds, help="seconds to wait for a host")
     add("--requests-per-second", type=float, help="limit for each host, over the whole cluster")
     add("--colors", type=int, default=Palette.color_count, help="colors per palette")

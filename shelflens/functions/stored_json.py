@@ -26,7 +26,6 @@ _SPACE = r"[ \t\r\n]*+"
 _CHANNEL = rf"{_SPACE}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?|-?0){_SPACE}"
 _COLOR = rf"{_SPACE}\[{_CHANNEL},{_CHANNEL},{_CHANNEL}\]{_SPACE}"
 _PALETTE = rf"\A{_SPACE}\[(?:{_COLOR}(?:,{_COLOR})*+|{_SPACE})\]{_SPACE}\z"
-_FLAT_NUMBER_ARRAY = rf"\A{_SPACE}\[[-+.,0123456789eE \t\r\n]*+\]{_SPACE}\z"
 _DECIMAL = r"\A[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
 
 
@@ -51,8 +50,12 @@ def parse_palette(text: str = "palette") -> Column:
 
 def parse_features(text: str = "features", feature_count: int = FEATURE_COUNT) -> Column:
     """Valid features as ``array<double>``."""
-    numbers = f"if({text} RLIKE r'{_FLAT_NUMBER_ARRAY}', from_json({text}, 'array<double>', {_STANDARD_JSON}), NULL)"
-    valid = f"size(v) = {feature_count} AND greatest(array_max(v), -array_min(v)) NOT IN (0D, double('inf'))"
+    ends_with_array = rf"trim(TRAILING ' \t\r\n' FROM {text}) = concat(substring_index({text}, ']', 1), ']')"
+    numbers = f"if({ends_with_array}, from_json({text}, 'array<double>', {_STANDARD_JSON}), NULL)"
+    valid = (
+        f"size(v) = {feature_count} AND NOT contains({text}, 'null') "
+        "AND greatest(array_max(v), -array_min(v)) NOT IN (0D, double('inf'))"
+    )
     return F.expr(f"transform(array({numbers}), v -> if({valid}, v, NULL))[0]")
 
 

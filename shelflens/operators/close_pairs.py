@@ -85,8 +85,8 @@ class ClosePairs:
         tiling = Tiling.of(entries, entries, _BUCKET, self.block_rows)
         if tiling.most_right_blocks >= _CROWDED_BLOCKS:
             sampled = tiling.diagonal(entries.where("hashing < 2"), f"{self.row_id}, hashing", self._span, schema)
-            groups = name_groups(connected_components(sampled), "node")
-            crowds = materialize(groups.where(f"n_members > {self.block_rows}").selectExpr("node AS a", "first_member AS b"))
+            crowds = name_groups(connected_components(sampled), "node").where(f"n_members > {self.block_rows}")
+            crowds = materialize(crowds.selectExpr("node AS a", "first_member AS b"))
             if not crowds.isEmpty():
                 others = _in_buckets(materialize(hashed.join(crowds, F.expr(f"{self.row_id} = a"), "left_anti")))
                 tiling = Tiling.of(others, entries, _BUCKET, self.block_rows)

@@ -17,7 +17,9 @@ from shelflens.operators.totals import sum_batches
 
 MAX_CODEBOOK_NUMBERS = 2**24
 
+_SEED_CANDIDATES = 2048
 _CHUNK_SCORES = 2**20
+_MIN_CHUNK_ROWS = 128
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,7 +53,7 @@ class Codebook:
         """``vectors x pieces``: the nearest center of each piece, the first of equally near ones."""
         pieces, size, _ = self.centers.shape
         codes = np.empty((len(vectors), pieces), np.intp)
-        step = max(1, _CHUNK_SCORES // size)
+        step = max(_MIN_CHUNK_ROWS, _CHUNK_SCORES // size)
         for piece, points in enumerate(_cut(vectors, pieces)):
             for start in range(0, len(points), step):
                 codes[start : start + step, piece] = self.closeness(points[start : start + step], piece).argmax(axis=1)
@@ -121,5 +123,12 @@ def draw_rows(rows: DataFrame, row_id: str, size: int, n_rows: int, salt: str =
     return likely.orderBy(F.expr(f"xxhash64('{salt}', {row_id})")).limit(size)
 
 
+def seed_candidates(rows: DataFrame, row_id: str, vector: str, width: int, n_rows: int) -> np.ndarray:
+    """A bounded random draw of the vectors to pick starting centers from; one zero vector if there are none."""
+    if n_rows == 0:
+        return np.zeros((1, width))
+    return to_matrix(draw_rows(rows, row_id, _SEED_CANDIDATES, n_rows).toArrow()[vector])
+
+
 def _cut(vectors: np.ndarray, pieces: int) -> np.ndarray:
     return vectors.reshape(len(vectors), pieces, -1).swapaxes(0, 1)

@@ -60,7 +60,8 @@ class Swatches:
                 break
             centers = moved
         columns = [*self._names.columns, *centers.astype(np.int32).T, counts]
-        return colors.sparkSession.createDataFrame(pa.table(columns, [*self._names.schema.names, *_CHANNELS, "n_colors"]))
+        refined = pa.table(columns, [*self._names.schema.names, *_CHANNELS, "n_colors"])
+        return colors.sparkSession.createDataFrame(refined)
 
 
 def _nearest(colors: np.ndarray, centers: np.ndarray) -> np.ndarray:

@@ -102,7 +102,7 @@ class Tiling:
     def diagonal(
         self, rows: DataFrame, row_id: str, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
     ) -> DataFrame:
-        """Call ``compare`` only for each block with itself, which costs no more in a large group than in a small one."""
+        """Call ``compare`` only for each block with itself, at a cost that is linear in the size of a group."""
         own = _own_block(row_id, "left")
         tiles = self._tile(rows, f"{own} AS _left_block", f"{own} AS _right_block")
         return self._group(tiles).applyInArrow(lambda block: compare(block, block), schema)

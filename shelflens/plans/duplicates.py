@@ -19,7 +19,8 @@ SAME_PHOTO_COSINE = 0.98
 def near_duplicate_images(spark: SparkSession, data_dir: str, min_cosine: float = SAME_PHOTO_COSINE) -> DataFrame:
     """Pairs of locations that show the same photo, copied or lightly retouched.
 
-    A photo with ``n`` copies has ``n * (n - 1) / 2`` pairs; :func:`visual_duplicate_groups` tells the same in ``n`` rows.
+    A photo with ``n`` copies has ``n * (n - 1) / 2`` pairs. Where that is too many, use
+    :func:`visual_duplicate_groups`, which tells the same in ``n`` rows.
     """
     images = stored_units(read_table(spark, data_dir, "enriched_images"))
     return ClosePairs("image_url", min_cosine).pairs(images).select(

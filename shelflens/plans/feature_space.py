@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.arrays import to_lists, to_matrix
+from shelflens.functions.arrays import to_lists
 from shelflens.functions.catalog import utc_month
 from shelflens.functions.stored_json import FEATURE_COUNT, parse_features, required
 from shelflens.functions.vectors import dot, length, unit
-from shelflens.operators.clustering import Codebook, converge, draw_rows, hash_sample, improve
+from shelflens.operators.clustering import Codebook, converge, seed_candidates
+from shelflens.operators.quantizer import Quantizer
 from shelflens.operators.ranking import latest
 from shelflens.operators.saved import stored_features, stored_units
 from shelflens.operators.totals import map_vectors, mean_vectors, moments
@@ -19,10 +20,6 @@ from shelflens.runtime import fill_cores, materialize, scratch_path
 from shelflens.sources.stored_table import StoredTable
 from shelflens.sources.tables import read_table
 
-_SEED_CANDIDATES = 2048
-_CODES_PER_BYTE = 256
-_QUANTIZER_TRAINING_ROWS = 250_000
-
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each dimension of the saved vectors, to find dead features and get scaling factors."""
@@ -47,8 +44,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``cohesion`` is the length of the mean: 1 if all of a month's pictures look the same.
     """
     saved = read_table(spark, data_dir, "enriched_images").where("image_url IS NOT NULL")
-    saves = fill_cores(saved.select("catalog_name", utc_month("saved_at"), "image_url", "save_id", "features"), "save_id")
-    valid = saves.withColumn("features", required(parse_features()))
+    saves = saved.select("catalog_name", utc_month("saved_at"), "image_url", "save_id", "features")
+    valid = fill_cores(saves, "save_id").withColumn("features", required(parse_features()))
     images = latest(valid, ["catalog_name", "month", "image_url"], ["save_id"]).withColumn("unit", unit("features"))
     months = mean_vectors(images, ["catalog_name", "month"], "unit").withColumn("cohesion", length("mean"))
     earlier = "lag(struct(month, mean, cohesion)) OVER (PARTITION BY catalog_name ORDER BY month) AS earlier"
@@ -62,7 +59,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_images(spark: SparkSession, data_dir: str, clusters: int = 32, tolerance: float = 0.03) -> DataFrame:
     """Discover visual styles by k-means, iterated until at most a share ``tolerance`` of the images would move."""
     images = materialize(stored_units(read_table(spark, data_dir, "enriched_images")))
-    assignment, means = converge(images, "unit", _seeds(images, images.count(), "unit", clusters), tolerance)
+    seeds = Codebook.seeded(seed_candidates(images, "image_url", "unit", FEATURE_COUNT, images.count()), clusters)
+    assignment, means = converge(images, "unit", seeds, tolerance)
 
     def assign(units: np.ndarray) -> list[np.ndarray]:
         codes = assignment.encode(units)
@@ -88,39 +86,14 @@ def reduce_features(spark: SparkSession, data_dir: str, components: int = 16) ->
 def quantize_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, code_bytes: int = 16, iterations: int = 5
 ) -> DataFrame:
-    """Give each saved vector a short code by product quantization (Jégou, Douze and Schmid, 2011).
+    """Give each saved vector a short ``code`` in place of its JSON text, and show what the code decodes to.
 
-    Byte ``i`` of a code picks the ``i``-th piece of the decoded vector. The tables ``codes`` and
-    ``decoder``, with rows ``(position, byte, piece)``, are written below ``output_dir``.
+    The tables ``codes`` and ``decoder`` are written below ``output_dir``.
     """
     output_dir = output_dir or scratch_path(spark, "quantized")
     images = materialize(stored_features(read_table(spark, data_dir, "enriched_images")))
-    n_images = images.count()
-    codebook = _seeds(images, n_images, "features", _CODES_PER_BYTE, code_bytes)
-    training = images
-    if n_images > _QUANTIZER_TRAINING_ROWS:
-        training = materialize(hash_sample(images, "image_url", _QUANTIZER_TRAINING_ROWS / n_images))
-    for _ in range(iterations):
-        codebook, _ = improve(training, "features", codebook)
-
-    def encode(features: np.ndarray) -> list[pa.Array]:
-        return [pa.array(map(bytes, codebook.encode(features).astype(np.uint8)), pa.binary())]
-
-    def decode(codes: np.ndarray) -> list[pa.Array]:
-        return [to_lists(codebook.decode(codes).astype(np.float32))]
-
-    positions, byte_values = np.indices(codebook.centers.shape[:2], np.int32).reshape(2, -1)
-    pieces = to_lists(codebook.centers.reshape(len(positions), -1).astype(np.float32))
-    decoder = pa.table({"position": positions, "byte": byte_values, "piece": pieces})
-    StoredTable(spark, f"{output_dir}/decoder").replace(spark.createDataFrame(decoder).coalesce(1))
-    codes = StoredTable(spark, f"{output_dir}/codes")
-    codes.replace(map_vectors(images, "features", encode, {"code": pa.binary()}))
-    return map_vectors(codes.read(), "code", decode, {"decoded": pa.list_(pa.float32())}, keep_vector=True)
-
-
-def _seeds(images: DataFrame, n_images: int, vector: str, size: int, pieces: int = 1) -> Codebook:
-    """Starting centers, picked among a bounded random draw of the images."""
-    if n_images == 0:
-        return Codebook.seeded(np.zeros((1, FEATURE_COUNT)), size, pieces)
-    drawn = draw_rows(images, "image_url", _SEED_CANDIDATES, n_images).toArrow()
-    return Codebook.seeded(to_matrix(drawn[vector]), size, pieces)
+    quantizer = Quantizer.fit(images, "image_url", "features", FEATURE_COUNT, code_bytes, iterations)
+    decoder, codes = (StoredTable(spark, f"{output_dir}/{name}") for name in ("decoder", "codes"))
+    codes.replace(quantizer.encode(images, "features"))
+    decoder.replace(spark.createDataFrame(quantizer.to_table()))
+    return quantizer.decode(codes.read())

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflens import __version__
 from shelflens.functions.catalog import is_remote
 from shelflens.operators.joins import join_spread
 from shelflens.runtime import scratch_path
-from shelflens.sources.downloads import Downloader, FetchPolicy
+from shelflens.sources.downloads import DEFAULT_USER_AGENT, Downloader, FetchPolicy
 from shelflens.sources.picture_bytes import DIGEST, PictureFolder, distinct_locations
 from shelflens.sources.tables import read_table
 
-DEFAULT_USER_AGENT = f"shelflens/{__version__}"
-
 
 def stage_remote_pictures(catalog: DataFrame, downloader: Downloader, staging_dir: str) -> DataFrame:
     """Download each distinct URL of a catalog into a folder, unless it is there already; returns the manifest."""

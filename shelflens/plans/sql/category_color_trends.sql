@@ -12,6 +12,7 @@ SELECT *,
        (
            SELECT sum(CASE WHEN earlier.swatch_id = shares.swatch_id THEN earlier.share ELSE 0 END)
            FROM shares earlier
-           WHERE earlier.category IS NOT DISTINCT FROM shares.category AND earlier.month + INTERVAL 1 MONTH = shares.month
+           WHERE earlier.category IS NOT DISTINCT FROM shares.category
+             AND earlier.month + INTERVAL 1 MONTH = shares.month
        ) AS previous_share
 FROM shares

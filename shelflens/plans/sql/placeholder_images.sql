@@ -1,5 +1,6 @@
 WITH placeholders AS (
-    SELECT image_url FROM product_images WHERE image_url IS NOT NULL GROUP BY ALL HAVING count(DISTINCT product_id) >= 10
+    SELECT image_url FROM product_images WHERE image_url IS NOT NULL
+    GROUP BY ALL HAVING count(DISTINCT product_id) >= 10
 ),
 with_own AS (
     SELECT DISTINCT product_id, true AS has_own

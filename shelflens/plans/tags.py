@@ -28,11 +28,19 @@ _QUANTILE_ACCURACY = 1000
 
 
 def dedupe_label_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which line is in force for each class of each class map, and which synset line gives its label."""
+    """Trace each class to the class map line and synset line in force, with the stored images that carry its label.
+
+    Where a class or a uid is entered twice, the later line wins. ``n_images`` shows what editing a line would touch.
+    """
     classes = winning_classes(class_map_entries(read_table(spark, data_dir, "class_map_lines")))
     synsets = winning_synsets(synset_entries(read_table(spark, data_dir, "synset_lines")))
-    traced = classes.join(synsets.withColumnRenamed("line_no", "synset_line_no"), "uid", "left")
-    return traced.select("file_name", "class_id", "line_no", "uid", "synset_line_no", "label")
+    usage = stored_labels(read_table(spark, data_dir, "enriched_images")).groupBy(F.expr("tag AS label")).count()
+    return (
+        classes.join(synsets.withColumnRenamed("line_no", "synset_line_no"), "uid", "left")
+        .join(usage, "label", "left")
+        .withColumn("n_images", F.expr("coalesce(count, 0)"))
+        .select("file_name", "class_id", "line_no", "uid", "synset_line_no", "label", "n_images")
+    )
 
 
 def lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +78,7 @@ def product_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_top_tags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent tags of each category. ``lift`` says how much more frequent they are there than overall."""
+    """The ``k`` most frequent tags of each category. ``lift`` is their share there over their share overall."""
     images = stored_labels(read_table(spark, data_dir, "enriched_images"), category())
     counts = materialize(
         images.where("category IS NOT NULL AND tag != ''")

@@ -1,8 +1,4 @@
-"""Streams that tell when there is something to download or to enrich.
-
-Changes may come days late and twice, so there is no watermark and the state only grows. It holds
-keys rather than rows; on a cluster keep it in RocksDB, as ``build_session`` does.
-"""
+"""Streams that tell when there is something to download or to enrich."""
 
 from __future__ import annotations
 
@@ -21,15 +17,22 @@ from shelflens.streaming.sinks import append_to_folder, write_each_batch
 def queue_new_locations(
     changes: DataFrame, catalog: DataFrame, queue: StoredTable, interval: str | None = None
 ) -> StreamingQuery:
-    """Append ``(image_url, host)`` to a download queue, once, for each URL that the ``catalog`` does not show."""
-    first_sightings = changes.where("op != 'delete'").where(is_remote()).select("image_url").dropDuplicates()
+    """Append ``(image_url, host)`` to a download queue, once, for each URL that the ``catalog`` does not show.
+
+    The queue is its own memory. Unlike a streaming ``dropDuplicates``, this lets a much-repeated
+    URL be reduced in every task before it is shuffled.
+    """
 
     def enqueue(batch: DataFrame, batch_id: int) -> None:
-        urls = materialize(batch)
-        known = distinct_locations(prefilter(catalog, urls, "image_url", urls.count()))
+        urls = materialize(distinct_locations(batch))
+        known = catalog.select("image_url")
+        if queue.exists():
+            known = known.union(queue.read().select("image_url"))
+        known = distinct_locations(prefilter(known, urls, "image_url", urls.count()))
         queue.append(urls.join(known, "image_url", "left_anti").select("image_url", host()), batch_id)
 
-    return write_each_batch(first_sightings, queue, enqueue, interval)
+    shown = changes.where("op != 'delete'").where(is_remote()).select("image_url")
+    return write_each_batch(shown, queue, enqueue, interval)
 
 
 def match_uploads(
@@ -43,7 +46,8 @@ def match_uploads(
     """Pair each change with the upload of its file, whichever comes first, if they are close enough in time.
 
     ``ready_at`` is the later of the two. A file is kept under each of ``salts`` keys and a change
-    under one of them, so the changes of a much-used file are shared among tasks.
+    under one of them, so the changes of a much-used file are shared among tasks. Either side may
+    come any time late, so there is no watermark: keep the state in RocksDB, as ``build_session`` does.
     """
     wanted = (
         changes.where("op != 'delete' AND image_url IS NOT NULL")

@@ -41,8 +41,9 @@ def answer_photos(
     outcome = "CASE WHEN NOT decoded THEN 'bad_photo' WHEN score IS NULL THEN 'no_match' ELSE 'found' END AS outcome"
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        vectorized = vectorize_photos(fill_cores(batch.select("photo_id", "catalog_name", "content"), "photo_id"), model)
-        matched = vectorized.select("photo_id", "decoded").join(closest_images(vectorized, images, 1), "photo_id", "left")
-        answers.append(matched.selectExpr("photo_id", outcome, "match_image_url AS image_url", "score AS cosine"), batch_id)
+        vectorized = vectorize_photos(fill_cores(batch, "photo_id"), model)
+        best = closest_images(vectorized, images, 1).withColumnRenamed("match_image_url", "image_url")
+        matched = vectorized.join(best, "photo_id", "left")
+        answers.append(matched.selectExpr("photo_id", outcome, "image_url", "score AS cosine"), batch_id)
 
-    return write_each_batch(photos, answers, answer, interval)
+    return write_each_batch(photos.select("photo_id", "catalog_name", "content"), answers, answer, interval)

@@ -19,7 +19,8 @@ from shelflens.streaming.sinks import write_each_batch
 class HostErrors:
     """Requests and errors per picture host and UTC hour, with an ``alert`` for the hours in which a host fails.
 
-    A reply counts once and in its own hour however late it comes, so there is no watermark.
+    A reply counts once and in its own hour however late it comes, so there is no watermark: keep
+    the state in RocksDB, as ``build_session`` does.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_errors: int = 3, min_error_share: float = 0.5) -> None:
@@ -78,7 +79,8 @@ class TagCounts:
         changes = (
             winners.selectExpr("stack(2, vote, 1L, held_vote, -1L) AS (vote, sign)")
             .where("vote.tag IS NOT NULL")
-            .selectExpr("vote.catalog_name", "vote.tag", "sign AS n_listings", "if(vote.confident, sign, 0) AS n_confident")
+            .select("vote.*", "sign")
+            .selectExpr("catalog_name", "tag", "sign AS n_listings", "if(confident, sign, 0) AS n_confident")
         )
         totals = (
             (changes.unionByName(self.counts.read()) if self.counts.exists() else changes)

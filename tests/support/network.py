@@ -6,7 +6,7 @@ import numpy as np
 
 
 def pooling_network(filters: np.ndarray, classes: np.ndarray, input_shape: list[int | str]) -> bytes:
-    """``features`` are the means of ``relu(pixel @ filters)`` over the picture, and ``logits`` is ``features @ classes``."""
+    """``features`` is the mean of ``relu(pixel @ filters)`` over a picture; ``logits`` is ``features @ classes``."""
     nodes = [
         ("Conv", ["pixels", "filters"], "filtered"),
         ("Relu", ["filtered"], "active"),
@@ -36,7 +36,7 @@ def _message(fields: list[tuple]) -> bytes:
         if isinstance(value, int):
             encoded += _varint(number << 3) + _varint(value)
         else:
-            payload = _message(value) if isinstance(value, list) else value.encode() if isinstance(value, str) else value
+            payload = {list: _message, str: str.encode, bytes: bytes}[type(value)](value)
             encoded += _varint(number << 3 | 2) + _varint(len(payload)) + payload
     return encoded
 

@@ -188,6 +188,15 @@ class PlainData:
         valid = [(row, features) for row, features in parsed if features]
         return [row for row, _ in valid], np.array([features for _, features in valid])
 
+    def pending_listings(self) -> list[dict]:
+        """The listings whose last saved row is absent, incomplete or of another location."""
+        done = {
+            (row["id"], row["image_url"])
+            for row in self.last_saved("id").values()
+            if None not in (row["palette"], row["features"], row["image_labels"])
+        }
+        return [row for row in self.table("product_images") if (row["id"], row["image_url"]) not in done]
+
     def live_versions(self, with_catalog: bool) -> list[dict]:
         listings = self.table("product_images") if with_catalog else []
         versions = [{**row, "change_id": -math.inf, "op": "insert"} for row in listings] + self.table("catalog_changes")

@@ -144,5 +144,5 @@ class Tangle:
         return row
 
     def _review(self, review_id: int) -> dict:
-        verdict = self.random.choice([True, False, None])
-        return {"review_id": review_id, "save_id": self._hot(5, range(650)), "is_correct": verdict, "reviewed_at": NEW_YEAR}
+        verdict, save_id = self.random.choice([True, False, None]), self._hot(5, range(650))
+        return {"review_id": review_id, "save_id": save_id, "is_correct": verdict, "reviewed_at": NEW_YEAR}

@@ -66,7 +66,8 @@ def test_enrich_stops_before_writing(enrich_arguments, target, tmp_path):
 
 def test_describe_a_folder(spark, model_arguments, tmp_path):
     cli.main(["describe", f"{tmp_path}/pictures", f"--output={tmp_path}/output", *model_arguments])
-    tags = {row.file_path: row.labels and row.labels[0].tag for row in spark.read.parquet(f"{tmp_path}/output").collect()}
+    described = spark.read.parquet(f"{tmp_path}/output").collect()
+    tags = {row.file_path: row.labels and row.labels[0].tag for row in described}
     assert tags == {"red.png": "", "deep/blue.jpg": "blue, azure", "empty.png": None}
 
 

@@ -131,7 +131,8 @@ def test_components_follow_long_chains_and_hubs(spark, max_task_links):
     chain = np.random.default_rng(0).permutation(400).tolist()
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(700, 1000)), (600, 601), (601, 600), (650, 650)]
     components = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), max_task_links)
-    expected = [(node, group[0], len(group)) for group in (range(400), range(600, 602), range(700, 1001)) for node in group]
+    groups = range(400), range(600, 602), range(700, 1001)
+    expected = [(node, group[0], len(group)) for group in groups for node in group]
     assert sorted(name_groups(components, "node").collect()) == expected
 
 
@@ -159,7 +160,9 @@ def test_batch_sums_with_and_without_a_shuffle(spark, max_collected):
 
 
 @pytest.mark.parametrize(
-    "units", [clumps([1] * 2000, 0), clumps([700] + [2] * 600, 0), clumps([4], 0.1)], ids=["no clusters", "copies", "few"]
+    "units",
+    [clumps([1] * 2000, 0), clumps([700] + [2] * 600, 0), clumps([4], 0.1)],
+    ids=["no clusters", "copies", "few"],
 )
 def test_the_index_keeps_its_recall_on_any_shape_of_data(spark, units, tmp_path):
     rows = vector_table(spark, units)

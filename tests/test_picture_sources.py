@@ -17,7 +17,14 @@ from shelflens.sources.downloads import Downloader, FetchPolicy, Reply, Request,
 from shelflens.sources.picture_bytes import PictureFolder, ReplyLog, distinct_locations
 from shelflens.sources.tables import read_table
 
-FILES = {"a b.png": b"1", "a%20b.png": b"22", "d/e/f/g/a+b.gz": b"333", "d/empty": b"", "_d/.hidden": b"4", "d/e/[1]*": b"5"}
+FILES = {
+    "a b.png": b"1",
+    "a%20b.png": b"22",
+    "d/e/f/g/a+b.gz": b"333",
+    "d/empty": b"",
+    "_d/.hidden": b"4",
+    "d/e/[1]*": b"5",
+}
 IMPATIENT = FetchPolicy("tester/1.0", backoff_seconds=0)
 
 
@@ -106,7 +113,7 @@ def test_each_host_gets_no_more_than_its_rate(spark, hosts):
 
 
 def test_waits_grow_between_attempts(spark, hosts):
-    Downloader(FetchPolicy("tester/1.0", backoff_seconds=0.2), hosts.send).read(locations(spark, ["http://a/500"])).collect()
+    Downloader(FetchPolicy(backoff_seconds=0.2), hosts.send).read(locations(spark, ["http://a/500"])).collect()
     first, second, third = (request["time"] for request in hosts.requests())
     assert second - first >= 0.2 and third - second >= 0.4
 

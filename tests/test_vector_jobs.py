@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
+from shelflens.operators.quantizer import Quantizer
 from shelflens.plans import categories, duplicates, feature_space, similarity
 from shelflens.plans.sql import with_shared_views
 from shelflens.sources.stored_table import StoredTable
@@ -177,12 +178,12 @@ def test_quantize_features(spark, any_size_dir, tmp_path):
     decoded = np.array([row["decoded"] for row in rows])
     assert ((decoded - vectors) ** 2).sum() <= 0.15 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
-    decoder = rows_of(StoredTable(spark, f"{tmp_path}/decoder").read())
-    pieces = {(row["position"], row["byte"]): row["piece"] for row in decoder}
-    assert sum(map(len, pieces.values())) <= 40_000
-    for row in rows:
-        assert len(row["code"]) == 16
-        assert row["decoded"] == [value for place in enumerate(row["code"]) for value in pieces[place]]
+    quantizer = Quantizer.from_table(StoredTable(spark, f"{tmp_path}/decoder").read().toArrow())
+    assert quantizer.dimensions.size + quantizer.pieces.centers.size <= 40_000
+    assert {len(row["code"]) for row in rows} == {16}
+    assert by_location(quantizer.decode(StoredTable(spark, f"{tmp_path}/codes").read()), images) == rows
+    coded = {(vector.tobytes(), row["code"]) for vector, row in zip(vectors, rows)}
+    assert len(coded) == len(np.unique(vectors, axis=0))
 
 
 def test_predict_category_beats_the_nearest_center_on_later_images(spark, large_data_dir):
