@@ -51,7 +51,7 @@ def _decoder(spark: SparkSession):
         compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
         compiler.cook(resources.files(__package__).joinpath("PictureDecoder.java").read_text())
         classes = {name.replace(".", "/") + ".class": bytes(code) for name, code in compiler.getBytecodes().items()}
-        spark.sql(f'ADD JAR "{write_archive(spark, ".jar", classes)}"')
+        spark.sql(f"ADD JAR {write_archive('.jar', classes)}")
         _decoder_of_context[context] = compiler.getClassLoader().loadClass("shelflens.PictureDecoder").newInstance()
     return _decoder_of_context[context]
 

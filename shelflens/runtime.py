@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import uuid
 import weakref
@@ -11,11 +10,10 @@ from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelflens import storage
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -74,15 +72,14 @@ def fill_cores(scan: DataFrame, unique_key: str) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, unique_key)
 
 
-def write_archive(spark: SparkSession, suffix: str, members: Mapping[str, bytes]) -> str:
-    """Write a zip archive to the shared folder and return its path."""
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
+def write_archive(suffix: str, members: Mapping[str, bytes]) -> str:
+    """Zip code among the application's own files, from where Spark serves it to every executor. Returns its URI."""
+    path = Path(SparkFiles.getRootDirectory(), "archives", f"shelflens-{uuid.uuid4().hex}{suffix}")
+    path.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(path, "w") as archive:
         for name, content in members.items():
             archive.writestr(name, content)
-    path = scratch_path(spark, "shelflens") + suffix
-    storage.write_file(path, buffer.getvalue())
-    return path
+    return path.as_uri()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -91,7 +88,7 @@ def ship_package(spark: SparkSession) -> None:
     if context not in _contexts_with_package:
         package = Path(__file__).parent
         sources = {file.relative_to(package.parent).as_posix(): file.read_bytes() for file in package.rglob("*.py")}
-        context.addPyFile(write_archive(spark, ".zip", sources))
+        context.addPyFile(write_archive(".zip", sources))
         _contexts_with_package.add(context)
 
 
