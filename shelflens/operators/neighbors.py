@@ -29,10 +29,12 @@ _BLOCKS_WORTH_THINNING = 3
 class Nearest:
     """For each query the ``k`` best-scoring candidates that agree with it in the ``within`` columns.
 
-    Null agrees with null. Candidates that equal the query in column ``unlike`` are left out, and of
-    tied candidates the smallest ``match_id`` comes first. A result row has the query's columns, the
-    candidate's other columns prefixed ``match_``, ``score`` and ``rank``; the compared column is
-    dropped. Inputs are read more than once, so they should be materialized.
+    Null agrees with null. Candidates that equal the query in column ``unlike``, or do not score
+    above its column ``floor``, are left out. Of tied candidates the smallest ``match_id`` comes first.
+
+    A result row has the query's columns, the candidate's other columns prefixed ``match_``,
+    ``score`` and ``rank``; the compared column is dropped. Inputs are read more than once, so they
+    should be materialized.
     """
 
     k: int
@@ -41,10 +43,11 @@ class Nearest:
     within: Sequence[str] = ()
     unlike: str | None = None
     metric: Metric = DotProduct()
+    floor: str | None = None
 
-    def search(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    def search(self, queries: DataFrame, candidates: DataFrame, tiling: Tiling | None = None) -> DataFrame:
         """Search with both sides shuffled into tiles. The cost is that of queries times candidates per group."""
-        tiling = Tiling.of(queries, candidates, self.within, self.metric.block_rows)
+        tiling = tiling or Tiling.of(queries, candidates, self.within, self.metric.block_rows)
         if tiling.most_right_blocks >= _BLOCKS_WORTH_THINNING:
             candidates = materialize(self._without_surplus_copies(candidates))
             tiling = Tiling.of(queries, candidates, self.within, self.metric.block_rows)
@@ -119,7 +122,8 @@ class _Matcher:
             return self.schema.empty_table()
         candidates = candidates.sort_by(self.search.match_id)
         columns, scores = (np.concatenate(parts) for parts in zip(*self._best_by_chunk(queries, candidates)))
-        rows, places = np.nonzero(scores > -np.inf)
+        floors = queries[self.search.floor].to_numpy()[:, None] if self.search.floor else -np.inf
+        rows, places = np.nonzero(scores > floors)
         matched = columns[rows, places]
         computed = {"score": scores[rows, places], "rank": (places + 1).astype(np.int32)}
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ from shelflens.runtime import materialize, ship_package, task_count
 MAX_BROADCAST_GROUPS = 1_000_000
 MAX_TASKS = 100_000
 
+_TILES_PER_TASK = 32
 _TILE = ["_left_block", "_right_block"]
 
 
@@ -62,6 +63,11 @@ class Tiling:
         n_tiles = pc.sum(pc.multiply(few["_left_blocks"], few["_right_blocks"])).as_py()
         return cls(keys, left.sparkSession.createDataFrame(few), True, n_tiles, pc.max(few["_right_blocks"]).as_py())
 
+    def split(self, rows: DataFrame, min_blocks: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the groups with fewer than ``min_blocks`` right blocks, and those of the others."""
+        marked = self._tile(rows, f"coalesce(_right_blocks, 1) >= {min_blocks} AS _crowded")
+        return marked.where("NOT _crowded").drop("_crowded"), marked.where("_crowded").drop("_crowded")
+
     def between(
         self,
         left: DataFrame,
@@ -117,9 +123,11 @@ class Tiling:
             counted = join_spread(hashed, self.large_groups, "_group", "left")
         return counted.selectExpr(*rows.columns, *blocks)
 
-    def _group(self, tiles: DataFrame):
+    def _group(self, tiles: DataFrame) -> GroupedData:
+        """Full tiles take long for their bytes, so their number sets that of the tasks."""
         ship_package(tiles.sparkSession)
-        tasks = max(task_count(tiles.sparkSession), min(self.n_tiles, MAX_TASKS))
+        usual = task_count(tiles.sparkSession)
+        tasks = max(usual, min(self.n_tiles, 4 * usual), min(self.n_tiles // _TILES_PER_TASK, MAX_TASKS))
         return tiles.repartition(tasks, *self.keys, *_TILE).groupBy(*self.keys, *_TILE)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelflens.functions.catalog import category, utc_month
 from shelflens.functions.metrics import ColorDistance, PaletteDistance
 from shelflens.operators.neighbors import Nearest
+from shelflens.operators.pruning import ColorBoxCells, neighbors_among
 from shelflens.operators.saved import images_of_products, stored_palettes
 from shelflens.operators.swatches import Swatches
 from shelflens.runtime import materialize
@@ -43,7 +44,7 @@ def match_palettes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     images = stored_palettes(read_table(spark, data_dir, "enriched_images"), "catalog_name", category())
     images = materialize(images.where("category IS NOT NULL"))
     nearest = Nearest(k, "image_url", "image_url", ["catalog_name"], unlike="category", metric=PaletteDistance())
-    matches = nearest.search(images, images)
+    matches = neighbors_among(images, nearest, ColorBoxCells())
     return matches.selectExpr("image_url", "rank", "match_image_url AS match_url", "abs(score) AS distance")
 
 

@@ -11,6 +11,7 @@ from shelflens.operators.graphs import page_rank
 from shelflens.operators.joins import join_spread
 from shelflens.operators.neighbors import Nearest
 from shelflens.operators.photo_search import closest_images, vectorize_photos
+from shelflens.operators.pruning import VoronoiCells, neighbors_among
 from shelflens.operators.saved import images_of_products, product_details, stored_units
 from shelflens.operators.totals import mean_vectors
 from shelflens.operators.vector_index import VectorIndex
@@ -43,7 +44,7 @@ def similar_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     directions = means.where("exists(mean, x -> x != 0)").select("product_id", unit("mean").alias("unit"))
     products = materialize(product_details(saved).join(directions, "product_id"))
     nearest = Nearest(k, "product_id", "product_id", ["catalog_name", "category"], unlike="product_id")
-    matches = nearest.search(products, products)
+    matches = neighbors_among(products, nearest, VoronoiCells())
     return matches.selectExpr("product_id", "rank", "match_product_id AS similar_product_id", "score AS cosine")
 
 
@@ -78,7 +79,8 @@ def representative_images(
     """How central each image is in its shop and category: PageRank over links to its nearest look-alikes."""
     group = ["catalog_name", "category"]
     images = materialize(stored_units(read_table(spark, data_dir, "enriched_images"), "catalog_name", category()))
-    matches = Nearest(neighbors, "image_url", "image_url", group, unlike="image_url").search(images, images)
+    nearest = Nearest(neighbors, "image_url", "image_url", group, unlike="image_url")
+    matches = neighbors_among(images, nearest, VoronoiCells())
     links = matches.selectExpr(*group, "image_url AS source", "match_image_url AS target")
     values = page_rank(links, group, iterations, damping).withColumnRenamed("node", "image_url")
     ranked = images.join(values, "image_url", "left")

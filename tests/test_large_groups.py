@@ -8,16 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflens.functions.arrays import to_lists, to_matrix
-from shelflens.functions.metrics import DotProduct
+from shelflens.functions.metrics import DotProduct, PaletteDistance
 from shelflens.operators import joins
 from shelflens.operators.close_pairs import ClosePairs
 from shelflens.operators.graphs import component_labels, connected_components, name_groups, page_rank
 from shelflens.operators.logistic import fit_logistic
 from shelflens.operators.neighbors import Nearest
+from shelflens.operators.pruning import ColorBoxCells, VoronoiCells, neighbors_among, promising_cells
 from shelflens.operators.tiles import Tiling
 from shelflens.operators.totals import sum_batches
 from shelflens.operators.vector_index import VectorIndex
 from shelflens.runtime import materialize
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain import to_units
 
 
@@ -103,6 +105,35 @@ def test_every_strategy_finds_the_exact_neighbors(spark, search, unlike):
     assert sorted(matches.select("id", "rank", "match_id").collect()) == sorted(expected)
 
 
+def look_alikes(spark, size: int, **columns):
+    """Rows with a ``unit`` and a ``palette``. A fifth are copies, and many colors lie on box edges."""
+    random = np.random.default_rng(3)
+    picks = np.where(random.random(size) < 0.2, 0, np.arange(size))
+    palettes = [random.choice([0, 15, 16, 85, 86, 171, 255], (random.integers(1, 4), 3)).tolist() for _ in picks]
+    palettes = pa.array(palettes, pa.list_(pa.list_(pa.int32()))).take(picks)
+    return vector_table(spark, to_units(random.normal(size=(size, 4)))[picks], palette=palettes, **columns)
+
+
+@pytest.mark.parametrize(
+    "metric, cells, floor",
+    [
+        (DotProduct(block_rows=200), VoronoiCells(min_group_rows=400, cell_rows=40), 0.99),
+        (PaletteDistance(block_rows=200), ColorBoxCells(min_group_rows=400, min_cell_rows=2), -300.0),
+    ],
+    ids=["vectors", "palettes"],
+)
+def test_pruning_skips_cells_but_no_neighbors(spark, metric, cells, floor):
+    groups = np.random.default_rng(0).choice(["hot", None, "small"], 1500, p=[0.6, 0.35, 0.05])
+    rows = look_alikes(spark, 1500, group=groups).select("id", "group", metric.column)
+    nearest = Nearest(4, "id", "id", ["group"], "id", metric)
+    assert_same_rows(rows_of(neighbors_among(rows, nearest, cells)), rows_of(nearest.search(rows, rows)))
+
+    hot = rows.where("group = 'hot'")
+    _, summaries = cells.divide(hot, nearest)
+    visits = promising_cells(hot.withColumn("floor", F.lit(floor)), summaries, nearest, cells)
+    assert visits.count() < 0.25 * hot.count() * summaries.count()
+
+
 def test_hashing_finds_pairs_near_the_threshold(spark):
     units = np.vstack([clumps([3] * 1000, 0.14), clumps([150], 0, seed=1)])
     search = ClosePairs("id", 0.98, bucket_rows=32, block_rows=64)
