@@ -23,6 +23,9 @@ def join_spread(
     lookup rows are repeated once per salt. All other keys join as usual, so ``lookup`` hardly
     grows. What is broadcast is at most :data:`MAX_HOT_KEYS` pairs of numbers. ``rows`` is read
     twice, once for its key alone, so it should be a scan or materialized.
+
+    ``lookup`` itself is never broadcast. Spark would estimate it from its input, and a list of URLs
+    says nothing about the size of the vectors computed from them.
     """
     most_salts = 8 * task_count(rows.sparkSession)
     hot_keys = F.broadcast(
@@ -41,7 +44,7 @@ def join_spread(
 
     dealt = salted(rows, f"if(_salts IS NULL, 0, int(pmod(xxhash64({row_values}), {salts})))")
     repeated = salted(lookup, f"explode(sequence(0, {salts} - 1))")
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    return dealt.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows: int) -> DataFrame:

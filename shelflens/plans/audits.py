@@ -65,13 +65,12 @@ def host_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per shop which formats and sizes really lie behind its locations, whatever their names say."""
     listings = read_table(spark, data_dir, "product_images").where("image_url IS NOT NULL")
-    picture = decode_picture(spark)
     files = picture_source(spark, data_dir).read(distinct_locations(listings))
-    facts = files.select(
+    facts = files.withColumn("picture", decode_picture(spark)).select(
         "image_url",
         F.coalesce(picture_format(), F.expr("if(content IS NULL, 'missing', 'other')")).alias("format"),
         F.expr("coalesce(length(content), 0) AS n_bytes"),
-        (picture["height"].cast("bigint") * picture["width"]).alias("n_pixels"),
+        F.expr("bigint(picture.height) * picture.width AS n_pixels"),
     )
     shown = materialize(listings.select("catalog_name", "image_url").distinct())
     return (

@@ -11,6 +11,8 @@ from shelflens.sources.downloads import DEFAULT_USER_AGENT, Downloader, FetchPol
 from shelflens.sources.picture_bytes import DIGEST, PictureFolder, distinct_locations
 from shelflens.sources.tables import read_table
 
+POLITE_DOWNLOADER = Downloader(FetchPolicy(requests_per_second=10))
+
 
 def stage_remote_pictures(catalog: DataFrame, downloader: Downloader, staging_dir: str) -> DataFrame:
     """Download each distinct URL of a catalog into a folder, unless it is there already; returns the manifest."""
@@ -30,35 +32,14 @@ def fetch_remote_images(
 ) -> DataFrame:
     """Stage the catalog's remote pictures, with the data folder's recorded replies in place of the network."""
     policy = FetchPolicy(user_agent, backoff_seconds=0, threads_per_task=1)
-    return _stage_recorded(spark, data_dir, policy, staging_dir)
+    downloader = Downloader.replaying(read_table(spark, data_dir, "image_replies"), policy)
+    return _stage(spark, data_dir, downloader, staging_dir)
 
 
 def fetch_live_images(
-    spark: SparkSession,
-    data_dir: str,
-    staging_dir: str | None = None,
-    user_agent: str = DEFAULT_USER_AGENT,
-    requests_per_second: float = 10,
-    rehearsal_speedup: float | None = 500,
+    spark: SparkSession, data_dir: str, staging_dir: str | None = None, downloader: Downloader = POLITE_DOWNLOADER
 ) -> DataFrame:
-    """Stage the catalog's remote pictures at a rate that each host tolerates, backing off after failures.
-
-    By default this is a rehearsal: recorded replies answer, and all waits are ``rehearsal_speedup``
-    times shorter. Pass None to send real requests.
-    """
-    if rehearsal_speedup is None:
-        downloader = Downloader(FetchPolicy(user_agent, requests_per_second=requests_per_second))
-        return _stage(spark, data_dir, downloader, staging_dir)
-    policy = FetchPolicy(
-        user_agent,
-        backoff_seconds=FetchPolicy.backoff_seconds / rehearsal_speedup,
-        requests_per_second=requests_per_second * rehearsal_speedup,
-    )
-    return _stage_recorded(spark, data_dir, policy, staging_dir)
-
-
-def _stage_recorded(spark: SparkSession, data_dir: str, policy: FetchPolicy, staging_dir: str | None) -> DataFrame:
-    downloader = Downloader.replaying(read_table(spark, data_dir, "image_replies"), policy)
+    """Stage the catalog's remote pictures from their hosts, at a rate that each tolerates, backing off on errors."""
     return _stage(spark, data_dir, downloader, staging_dir)
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflens.operators.changes import EnrichedCatalog, change_versions
 from shelflens.operators.enrich import Enrichment, enrich_files
 from shelflens.operators.photo_search import closest_images, vectorize_photos
+from shelflens.operators.saved import stored_units
 from shelflens.runtime import fill_cores, materialize
 from shelflens.sources.models import Model
 from shelflens.sources.stored_table import StoredTable
@@ -30,20 +31,31 @@ def enrich_uploads(
     return append_to_folder(enrich_files(files, enrichment).drop("decoded", "class_id"), output_dir, interval)
 
 
-def answer_photos(
-    photos: DataFrame, images: DataFrame, model: Model, answers: StoredTable, interval: str | None = None
-) -> StreamingQuery:
-    """Answer each photo with the closest of ``images``: its ``outcome`` is ``found``, ``no_match`` or ``bad_photo``.
+class PhotoAnswers:
+    """One answer per shopper's photo: the closest saved image, or why there is none.
 
-    ``images`` has ``image_url``, ``catalog_name`` and ``unit``, and is taken as it is at the start.
+    ``outcome`` is ``found``, ``no_match`` or ``bad_photo``. The ``saved`` table is taken as it is
+    when this object is made, so that no batch has to parse it again.
     """
-    images = materialize(images.select("image_url", "catalog_name", "unit"))
-    outcome = "CASE WHEN NOT decoded THEN 'bad_photo' WHEN score IS NULL THEN 'no_match' ELSE 'found' END AS outcome"
-
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        vectorized = vectorize_photos(fill_cores(batch, "photo_id"), model)
-        best = closest_images(vectorized, images, 1).withColumnRenamed("match_image_url", "image_url")
-        matched = vectorized.join(best, "photo_id", "left")
-        answers.append(matched.selectExpr("photo_id", outcome, "image_url", "score AS cosine"), batch_id)
 
-    return write_each_batch(photos.select("photo_id", "catalog_name", "content"), answers, answer, interval)
+    def __init__(self, spark: SparkSession, path: str, saved: DataFrame, model: Model) -> None:
+        self.table = StoredTable(spark, path)
+        self._images = materialize(stored_units(saved, "catalog_name"))
+        self._model = model
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def follow(self, photos: DataFrame, interval: str | None = None) -> StreamingQuery:
+        needed = photos.select("photo_id", "catalog_name", "content")
+        return write_each_batch(needed, self.table, self._answer, interval)
+
+    def _answer(self, photos: DataFrame, step: int) -> None:
+        vectorized = vectorize_photos(fill_cores(photos, "photo_id"), self._model)
+        answers = vectorized.join(closest_images(vectorized, self._images, 1), "photo_id", "left").selectExpr(
+            "photo_id",
+            "CASE WHEN NOT decoded THEN 'bad_photo' WHEN score IS NULL THEN 'no_match' ELSE 'found' END AS outcome",
+            "match_image_url AS image_url",
+            "score AS cosine",
+        )
+        self.table.append(answers, step)

@@ -15,6 +15,8 @@ from shelflens.plans import (
     tags,
 )
 from shelflens.plans.sql import duckdb_sql
+from shelflens.sources.downloads import Downloader, FetchPolicy
+from shelflens.sources.tables import read_table
 from tests.support.compare import assert_matches_sql
 
 JOBS_WITH_SQL = [
@@ -55,4 +57,7 @@ def test_job_matches_its_sql(spark, data_dir, job):
 
 
 def test_paced_downloads_stage_the_same_files(spark, data_dir):
-    assert_matches_sql(fetching.fetch_live_images(spark, data_dir), duckdb_sql("fetch_remote_images"), data_dir)
+    paced = FetchPolicy(backoff_seconds=0.001, requests_per_second=1000)
+    downloader = Downloader.replaying(read_table(spark, data_dir, "image_replies"), paced)
+    manifest = fetching.fetch_live_images(spark, data_dir, downloader=downloader)
+    assert_matches_sql(manifest, duckdb_sql("fetch_remote_images"), data_dir)

@@ -128,10 +128,12 @@ def test_replaying_downloads_agrees_with_reading_the_log(spark, data_dir):
 @pytest.mark.parametrize(
     "answers, reply",
     [
-        ([b"200 OK\r\n\r\npicture"], Reply(200, b"picture")),
+        ([b"200 OK\r\nContent-Length: 7\r\n\r\npicture"], Reply(200, b"picture")),
         ([b"302 Found\r\nLocation: /moved\r\n\r\n", b"200 OK\r\n\r\nmoved"], Reply(200, b"moved")),
         ([b"429 Slow down\r\nRetry-After: 7\r\n\r\nlater"], Reply(429, b"", 7.0)),
         ([b"200 OK\r\nContent-Length: 100\r\n\r\ncut off"], Reply(None)),
+        ([b"200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1\r\nc\r\n0\r\n\r\n"], Reply(200, b"abc")),
+        ([b"200 OK\r\n\r\n" + b"endless" * 100], Reply(None)),
         ([TimeoutError()], Reply(None)),
     ],
 )
@@ -148,6 +150,7 @@ def test_http_requests(monkeypatch, answers, reply):
         return response
 
     monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", answer)
+    monkeypatch.setattr("shelflens.sources.downloads.MAX_BODY_BYTES", 500)
     assert send_http(Request("http://a.example/größe 1%20+.png?v=2", 1, {"User-Agent": "tester/1.0"}, 3)) == reply
     assert seen[0][0].endswith("/gr%C3%B6%C3%9Fe%201%20+.png?v=2")
     assert [request[1:] for request in seen] == [("tester/1.0", 3)] * len(answers)

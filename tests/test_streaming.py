@@ -9,12 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelflens.operators.changes import EnrichedCatalog
-from shelflens.operators.saved import stored_units
 from shelflens.plans.inputs import load_enrichment, load_model, picture_source
 from shelflens.sources.stored_table import StoredTable
 from shelflens.sources.tables import read_feed, read_table
 from shelflens.streaming.arrivals import match_uploads, queue_new_locations
-from shelflens.streaming.enrichment import answer_photos, enrich_changes, enrich_uploads
+from shelflens.streaming.enrichment import PhotoAnswers, enrich_changes, enrich_uploads
 from shelflens.streaming.monitors import HostErrors, TagCounts
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain import is_remote, pick, plain_data, valid_label
@@ -73,9 +72,9 @@ def test_enrich_uploads(spark, tangled_dir, plain, deliver, output):
 
 
 def test_answer_photos(spark, tangled_dir, plain, deliver, output):
-    images = stored_units(read_table(spark, tangled_dir, "enriched_images"), "catalog_name")
-    model, answers = load_model(spark, tangled_dir), StoredTable(spark, output)
-    deliver(["search_photos"], lambda photos: answer_photos(photos, images, model, answers))
+    saved = read_table(spark, tangled_dir, "enriched_images")
+    answers = PhotoAnswers(spark, output, saved, load_model(spark, tangled_dir))
+    deliver(["search_photos"], answers.follow)
     expected = []
     for photo in plain.table("search_photos"):
         outcome = "bad_photo" if plain.picture(photo["content"]) is None else "no_match"
