@@ -79,8 +79,8 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in sorted(folder_jobs().items()):
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in folder_jobs().items()}
+    print("\n".join(f"{name:32}{summary}" for name, summary in sorted(summaries.items())))
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -1,4 +1,8 @@
-"""Jobs that fetch the catalog's pictures and compute one kind of result from them."""
+"""Jobs that fetch the catalog's pictures and compute one kind of result from them.
+
+By default the data folder supplies everything: its log of replies answers for the picture hosts,
+and its table of files for the picture folder. Pass a ``source`` to download and read files instead.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from shelflens.operators.measures import Inference, Palette, PixelSummary, measu
 from shelflens.plans.inputs import MODEL_IN_USE, load_enrichment, load_labels, load_model, picture_source
 from shelflens.runtime import fill_cores
 from shelflens.sources.models import Model, read_models, share_model
-from shelflens.sources.picture_bytes import PictureFolder, distinct_locations
+from shelflens.sources.picture_bytes import ByteSource, PictureFolder, distinct_locations
 from shelflens.sources.tables import read_table
 
 
@@ -27,10 +31,12 @@ def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_pictures(_catalog_bytes(spark, data_dir).where("content IS NOT NULL"), PixelSummary())
 
 
-def add_palette(spark: SparkSession, data_dir: str, color_count: int = 6, pixel_step: int = 1) -> DataFrame:
+def add_palette(
+    spark: SparkSession, data_dir: str, color_count: int = 6, pixel_step: int = 1, source: ByteSource | None = None
+) -> DataFrame:
     """Add the dominant colors of its picture to every listing; an empty list without a picture."""
     enrichment = Enrichment(["palette"], palette=Palette(color_count, pixel_step))
-    return enrich_listings(_listings(spark, data_dir), picture_source(spark, data_dir), enrichment)
+    return enrich_listings(_listings(spark, data_dir), source or picture_source(spark, data_dir), enrichment)
 
 
 def add_palette_sampled(spark: SparkSession, data_dir: str, color_count: int = 3, pixel_step: int = 10) -> DataFrame:
@@ -38,10 +44,12 @@ def add_palette_sampled(spark: SparkSession, data_dir: str, color_count: int = 3
     return add_palette(spark, data_dir, color_count, pixel_step)
 
 
-def add_features(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
+def add_features(
+    spark: SparkSession, data_dir: str, model: Model | None = None, source: ByteSource | None = None
+) -> DataFrame:
     """Add the feature vector of its picture to every listing; null without a picture."""
     enrichment = Enrichment(["features"], model or load_model(spark, data_dir))
-    return enrich_listings(_listings(spark, data_dir), picture_source(spark, data_dir), enrichment)
+    return enrich_listings(_listings(spark, data_dir), source or picture_source(spark, data_dir), enrichment)
 
 
 def add_class_scores(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
@@ -50,16 +58,19 @@ def add_class_scores(spark: SparkSession, data_dir: str, model: Model | None = N
     return measure_pictures(_catalog_bytes(spark, data_dir), inference).select("image_url", "scores")
 
 
-def add_top_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the best class of its picture, with score and tag, to every listing. There is no threshold."""
-    enrichment = load_enrichment(spark, data_dir, ["label"])
-    return enrich_listings(_listings(spark, data_dir), picture_source(spark, data_dir), enrichment, ["class_id"])
+def add_top_label(spark: SparkSession, data_dir: str, source: ByteSource | None = None) -> DataFrame:
+    """Add the best class of its picture, with score and tag, to every listing.
+
+    There is no threshold. The job stops before it starts if the labels are missing or incomplete.
+    """
+    source, enrichment = source or picture_source(spark, data_dir), load_enrichment(spark, data_dir, ["label"])
+    return enrich_listings(_listings(spark, data_dir), source, enrichment, ["class_id"])
 
 
-def top_k_labels(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_k_labels(spark: SparkSession, data_dir: str, k: int = 5, source: ByteSource | None = None) -> DataFrame:
     """Give every listing with a picture its ``k`` best classes, best first, with scores and tags."""
     model, labels = load_model(spark, data_dir), load_labels(spark, data_dir)
-    ranked = top_labels(_listings(spark, data_dir), picture_source(spark, data_dir), model, labels, k)
+    ranked = top_labels(_listings(spark, data_dir), source or picture_source(spark, data_dir), model, labels, k)
     return ranked.select("id", "rank", "class_id", "score", "tag")
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import errno
-from collections.abc import Iterator
+import posixpath
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
@@ -86,19 +87,22 @@ class PictureFolder:
 
     Locations are catalog data, so they cannot leave the folder, and they are literal: one with an
     empty, ``.`` or ``..`` step names no file. Tasks open the files themselves; nothing is listed.
+    ``path_of`` turns a location into its path where the two differ.
     """
 
     root: str
+    path_of: Callable[[str], str] = str
 
     def read(self, locations: DataFrame, keep: str = "content", at_most: int | None = None) -> DataFrame:
-        root = storage.qualify(locations.sparkSession, self.root)
-        files = map_batches(_spread(locations), partial(_read_batches, root), "image_url string, content binary")
+        read_batches = partial(_read_batches, storage.qualify(locations.sparkSession, self.root), self.path_of)
+        files = map_batches(_spread(locations), read_batches, "image_url string, content binary")
         return files.selectExpr("image_url", f"if(content IS NULL, NULL, {keep}) AS content")
 
     def list_files(self, spark: SparkSession, parallel_levels: int = 2) -> DataFrame:
         """The ``file_path`` of every file at any depth, empty and hidden ones included.
 
         The subfolders of the first ``parallel_levels`` levels are dealt out to separate tasks.
+        Storage lists one folder in one piece, so prefer an inventory to a folder of many millions.
         """
         root = storage.qualify(spark, self.root)
         entries = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
@@ -124,12 +128,14 @@ def _spread(locations: DataFrame) -> DataFrame:
     return copied.repartition(task_count(locations.sparkSession), "image_url")
 
 
-def _read_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_batches(
+    root: str, path_of: Callable[[str], str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     read = partial(_read_below, root.removesuffix("/") + "/")
     with ThreadPoolExecutor(_PARALLEL_READS) as pool:
-        for paths in in_slices(batches, _FILES_PER_BATCH):
-            contents = list(pool.map(read, paths["image_url"].to_pylist()))
-            yield paths.append_column("content", pa.array(contents, pa.binary()))
+        for locations in in_slices(batches, _FILES_PER_BATCH):
+            contents = list(pool.map(read, map(path_of, locations["image_url"].to_pylist())))
+            yield locations.append_column("content", pa.array(contents, pa.binary()))
 
 
 def _read_below(root: str, location: str) -> bytes | None:
@@ -145,13 +151,18 @@ def _read_below(root: str, location: str) -> bytes | None:
         raise
 
 
-def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass files through and replace each folder by its entries."""
+def _open_folders(root: str, to_the_bottom: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass files through and replace each folder by its entries, or by all that lies below it."""
     for batch in batches:
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
         yield batch.filter(~is_folder)
-        for folder in batch["file_path"].filter(is_folder).to_pylist():
-            prefix = f"{folder}/" if folder else ""
-            entries = storage.list_folder(f"{root.removesuffix('/')}/{prefix}", recursive)
-            rows = [{"file_path": prefix + name, "is_folder": has_entries} for name, has_entries in entries]
+        unopened = batch["file_path"].filter(is_folder).to_pylist()
+        while unopened:
+            folder = unopened.pop()
+            rows = [
+                {"file_path": posixpath.join(folder, name), "is_folder": has_entries}
+                for name, has_entries in storage.list_folder(posixpath.join(root, folder))
+            ]
+            if to_the_bottom:
+                unopened += [row["file_path"] for row in rows if row["is_folder"]]
             yield pa.RecordBatch.from_pylist(rows, batch.schema)

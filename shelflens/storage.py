@@ -67,9 +67,9 @@ def write_file(uri: str, content: bytes) -> None:
     filesystem.move(draft, path)
 
 
-def list_folder(uri: str, recursive: bool = False) -> list[tuple[str, bool]]:
+def list_folder(uri: str) -> list[tuple[str, bool]]:
     """``(relative path, is a folder)`` for each entry of a folder; nothing if the folder is absent."""
     filesystem, path = locate(uri)
-    entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+    entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
     prefix = len(path.rstrip("/")) + 1
     return [(entry.path[prefix:], entry.type == fs.FileType.Directory) for entry in entries]

@@ -13,7 +13,7 @@ from types import SimpleNamespace
 import pytest
 
 from shelflens.plans.fetching import check_local_pictures, stage_remote_pictures
-from shelflens.sources.downloads import Downloader, FetchPolicy, Reply, Request, send_http
+from shelflens.sources.downloads import Downloader, FetchPolicy, Reply, Request, send_http, staged_pictures
 from shelflens.sources.picture_bytes import PictureFolder, ReplyLog, distinct_locations
 from shelflens.sources.tables import read_table
 
@@ -102,6 +102,8 @@ def test_staging_retries_and_skips_what_it_has(spark, hosts, tmp_path):
     assert {(row["headers"]["User-Agent"], row["timeout_seconds"]) for row in hosts.requests()} == {("tester/1.0", 10)}
     staged = {file: file.read_bytes() for file in (folder / "files").rglob("*") if file.is_file()}
     assert staged == {folder / row.staged_path: b"attempt %d" % row.attempts for row in manifest if row.fetched}
+    answers = dict(staged_pictures(str(folder)).read(locations(spark, outcomes)).collect())
+    assert answers == dict(zip(outcomes, [b"attempt 1", b"attempt 3", None, None]))
 
 
 def test_each_host_gets_no_more_than_its_rate(spark, hosts):
