@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 JSON_COLUMNS = ("palette", "features", "image_labels")
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in JSON_COLUMNS)
-FEATURE_COUNT = 128
+FEATURE_COUNT_SETTING = "spark.shelflens.featureCount"
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _SPACE = r"[ \t\r\n]*+"
@@ -29,6 +29,11 @@ _PALETTE = rf"\A{_SPACE}\[(?:{_COLOR}(?:,{_COLOR})*+|{_SPACE})\]{_SPACE}\z"
 _DECIMAL = r"\A[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
 
 
+def feature_count(spark: SparkSession) -> int:
+    """The length of a valid stored vector, which is that of the model in use; 128 unless the session says otherwise."""
+    return int(spark.conf.get(FEATURE_COUNT_SETTING, "128"))
+
+
 def palette_to_json(palette: str = "palette") -> Column:
     return F.to_json(palette)
 
@@ -48,12 +53,12 @@ def parse_palette(text: str = "palette") -> Column:
     return F.expr(f"if({text} RLIKE r'{_PALETTE}', from_json({text}, 'array<array<int>>'), NULL)")
 
 
-def parse_features(text: str = "features", feature_count: int = FEATURE_COUNT) -> Column:
-    """Valid features as ``array<double>``."""
+def parse_features(length: int, text: str = "features") -> Column:
+    """Valid features of the given length as ``array<double>``."""
     ends_with_array = rf"trim(TRAILING ' \t\r\n' FROM {text}) = concat(substring_index({text}, ']', 1), ']')"
     numbers = f"if({ends_with_array}, from_json({text}, 'array<double>', {_STANDARD_JSON}), NULL)"
     valid = (
-        f"size(v) = {feature_count} AND NOT contains({text}, 'null') "
+        f"size(v) = {length} AND NOT contains({text}, 'null') "
         "AND greatest(array_max(v), -array_min(v)) NOT IN (0D, double('inf'))"
     )
     return F.expr(f"transform(array({numbers}), v -> if({valid}, v, NULL))[0]")
@@ -102,9 +107,9 @@ def encode_columns(typed: DataFrame, only: Collection[str] | None = None) -> Dat
     return encoded
 
 
-def parse_columns(saved: DataFrame, feature_count: int = FEATURE_COUNT) -> DataFrame:
+def parse_columns(saved: DataFrame) -> DataFrame:
     """Replace the JSON columns by ``palette``, ``features``, ``score`` and ``tag``; invalid text gives null."""
-    features = parse_features(feature_count=feature_count).cast("array<float>")
+    features = parse_features(feature_count(saved.sparkSession)).cast("array<float>")
     return _replace_json(saved, parse_palette(), features, parse_label())
 
 

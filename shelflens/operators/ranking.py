@@ -1,21 +1,37 @@
-"""The last row and the best rows of each group. Both shrink a hot group before it is shuffled."""
+"""Pick and number rows without bringing a group, let alone a table, into one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """For each key the row that is greatest in the ``version`` columns, nulls being least."""
+    """For each key the row that is greatest in the ``version`` columns, nulls being least.
+
+    This is an aggregation, so each task passes on only one row per key.
+    """
     values = ", ".join(name for name in rows.columns if name not in keys)
     order = version[0] if len(version) == 1 else f"struct({', '.join(version)})"
     winners = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({values}), {order}) AS _row"))
     return winners.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
+def with_numbers(rows: DataFrame, name: str, first: int) -> DataFrame:
+    """Number a materialized table consecutively from ``first``. Only each partition's row count is collected."""
+    counts = rows.groupBy(F.spark_partition_id().alias("partition")).count().toArrow()
+    sizes = np.bincount(counts["partition"].to_numpy(), counts["count"].to_numpy()).astype(np.int64)
+    starts = pa.table({"_partition": np.arange(len(sizes)), "_start": first + sizes.cumsum() - sizes})
+    # Spark's generated ids hold the position within the partition in their low 33 bits.
+    placed = rows.withColumns({"_partition": F.spark_partition_id(), "_at": F.monotonically_increasing_id() % 2**33})
+    numbered = placed.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "_partition")
+    return numbered.withColumn(name, F.expr("_start + _at")).drop("_partition", "_start", "_at")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
     """The first ``k`` rows of each group in SQL ``order``, with their ``rank`` from 1.
 

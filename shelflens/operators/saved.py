@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.catalog import category
-from shelflens.functions.stored_json import parse_features, parse_label, parse_palette, required
+from shelflens.functions.stored_json import feature_count, parse_features, parse_label, parse_palette, required
 from shelflens.functions.vectors import unit
 from shelflens.operators.ranking import latest, top_per_group
 
@@ -30,7 +30,8 @@ def stored_images(saved: DataFrame, *columns: str | Column) -> DataFrame:
 
 def stored_features(saved: DataFrame, *columns: str | Column) -> DataFrame:
     """The stored images with valid ``features``, as doubles."""
-    return stored_images(saved, *columns, "features").withColumn("features", required(parse_features()))
+    features = required(parse_features(feature_count(saved.sparkSession)))
+    return stored_images(saved, *columns, "features").withColumn("features", features)
 
 
 def stored_units(saved: DataFrame, *columns: str | Column) -> DataFrame:
@@ -70,21 +71,24 @@ def own_locations(shown: DataFrame, placeholder_products: int = PLACEHOLDER_PROD
     return products.where(f"size(product_ids) < {placeholder_products}")
 
 
-def image_owners(saved: DataFrame) -> DataFrame:
-    """``(image_url, product_id)`` for every product that currently shows a location as its own."""
-    owners = own_locations(product_locations(current_rows(saved, "image_url", "product_id")))
-    return owners.selectExpr("image_url", "explode(product_ids) AS product_id")
+def images_of_products(saved: DataFrame, images: DataFrame) -> DataFrame:
+    """Each row of ``images`` once for each of the few products that currently show it as their own."""
+    return images.join(_owners(current_rows(saved, "image_url", "product_id")), "image_url")
 
 
-def images_of_products(saved: DataFrame, images: DataFrame) -> DataFrame:
-    """Each row of ``images`` once for each of its location's few owners, with their ``product_id``."""
-    return images.join(image_owners(saved), "image_url")
+def current_products(saved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(image_url, product_id)`` of the products' own locations, and ``(product_id, catalog_name, category)``.
+
+    Shop and category are those of the product's most recently saved current row. Within one query
+    the two tables share their shuffle by listing.
+    """
+    current = current_rows(saved, "image_url", "product_id", "catalog_name", category())
+    described = current.where("product_id IS NOT NULL").drop("id", "image_url")
+    return _owners(current), latest(described, ["product_id"], ["save_id"]).drop("save_id")
 
 
-def product_details(saved: DataFrame) -> DataFrame:
-    """``(product_id, catalog_name, category)`` from the most recently saved current row of each product."""
-    current = current_rows(saved, "product_id", "catalog_name", category()).where("product_id IS NOT NULL")
-    return latest(current.drop("id"), ["product_id"], ["save_id"]).drop("save_id")
+def _owners(current: DataFrame) -> DataFrame:
+    return own_locations(product_locations(current)).selectExpr("image_url", "explode(product_ids) AS product_id")
 
 
 def reviewed_labels(saved: DataFrame, reviews: DataFrame) -> DataFrame:

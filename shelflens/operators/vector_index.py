@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 from shelflens import storage
 from shelflens.functions.arrays import best_columns, group_values, to_matrix
 from shelflens.functions.vectors import single_precision
-from shelflens.operators.clustering import Codebook, draw_rows, hash_sample, improve
+from shelflens.operators.clustering import MAX_CODEBOOK_NUMBERS, Codebook, draw_rows, hash_sample, improve
 from shelflens.operators.neighbors import Nearest
 from shelflens.operators.totals import map_vectors
 from shelflens.runtime import materialize
 
-MAX_CELLS = 65_536
-
 _CELL_ROWS = 4096
 _TRAINING_ROWS_PER_CELL = 256
 _TRAINING_ITERATIONS = 3
@@ -50,10 +48,10 @@ class VectorIndex:
     def build(cls, vectors: DataFrame, row_id: str, k: int = 10, recall: float = 0.98) -> VectorIndex:
         """Index the ``unit`` column so that searches find about ``recall`` of the true ``k`` nearest rows."""
         vectors = materialize(vectors.select(row_id, single_precision("unit").alias("unit")))
-        n_rows = vectors.count()
+        n_rows, width = vectors.selectExpr("count(*)", "max(size(unit))").first()
         if n_rows == 0:
             return cls(vectors.withColumn("cell", F.lit(0)), Codebook(np.zeros((1, 0, 0))), np.zeros(0, int), 0)
-        cells = _train_cells(vectors, row_id, n_rows)
+        cells = _train_cells(vectors, row_id, n_rows, max_cells=MAX_CODEBOOK_NUMBERS // width)
         assigned = map_vectors(
             vectors, "unit", lambda units: [cells.encode(units)[:, 0].astype(np.int32)], {"cell": pa.int32()}, True
         )
@@ -96,9 +94,9 @@ class VectorIndex:
         return matches.withColumn("score", F.expr(nearest.rounded_score))
 
 
-def _train_cells(vectors: DataFrame, row_id: str, n_rows: int) -> Codebook:
+def _train_cells(vectors: DataFrame, row_id: str, n_rows: int, max_cells: int) -> Codebook:
     """Centers start at random rows, which gives crowded regions more cells and so keeps the cells even."""
-    n_cells = min(math.ceil(max(math.sqrt(n_rows) / 4, n_rows / _CELL_ROWS)), MAX_CELLS)
+    n_cells = min(math.ceil(max(math.sqrt(n_rows) / 4, n_rows / _CELL_ROWS)), max_cells)
     cells = Codebook(to_matrix(draw_rows(vectors, row_id, n_cells, n_rows).toArrow()["unit"]).astype(float)[None])
     share = n_cells * _TRAINING_ROWS_PER_CELL / n_rows
     training = vectors if share > 0.5 else materialize(hash_sample(vectors, row_id, share))

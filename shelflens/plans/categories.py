@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelflens.functions.arrays import to_lists, to_matrix
 from shelflens.functions.catalog import category
 from shelflens.functions.metrics import DotProduct
-from shelflens.functions.stored_json import FEATURE_COUNT
+from shelflens.functions.stored_json import feature_count
 from shelflens.functions.vectors import dot, unit
 from shelflens.operators.joins import join_lookup
 from shelflens.operators.neighbors import MAX_BROADCAST_ROWS, Nearest
@@ -69,7 +69,8 @@ def predict_category(
 
 def _fit_discriminants(train: DataFrame, shrinkage: float) -> DataFrame | None:
     """Per category the ``terms`` whose dot product with ``[*unit, 1]`` is its log posterior, up to a constant."""
-    n_train, overall_mean, overall_covariance = moments(train, "unit", FEATURE_COUNT)
+    width = feature_count(train.sparkSession)
+    n_train, overall_mean, overall_covariance = moments(train, "unit", width)
     if n_train == 0:
         return None
     classes = materialize(
@@ -79,15 +80,15 @@ def _fit_discriminants(train: DataFrame, shrinkage: float) -> DataFrame | None:
     )
 
     def between_classes(batch: pa.RecordBatch) -> np.ndarray:
-        means, priors = np.hsplit(to_matrix(batch["mean_and_prior"]), [FEATURE_COUNT])
+        means, priors = np.hsplit(to_matrix(batch["mean_and_prior"]), [width])
         return (priors * (means - overall_mean)).T @ (means - overall_mean)
 
     within = overall_covariance - sum_batches(classes, between_classes, overall_covariance.shape)
-    ridge = shrinkage * max(np.trace(within) / FEATURE_COUNT, 1e-6)
-    precision = np.linalg.inv((1 - shrinkage) * within + ridge * np.eye(FEATURE_COUNT))
+    ridge = shrinkage * max(np.trace(within) / width, 1e-6)
+    precision = np.linalg.inv((1 - shrinkage) * within + ridge * np.eye(width))
 
     def discriminant(means_and_priors: np.ndarray) -> list[pa.Array]:
-        means, priors = np.hsplit(means_and_priors, [FEATURE_COUNT])
+        means, priors = np.hsplit(means_and_priors, [width])
         weights = means @ precision
         return [to_lists(np.hstack([weights, np.log(priors) - 0.5 * (weights * means).sum(axis=1, keepdims=True)]))]
 

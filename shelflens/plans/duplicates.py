@@ -9,7 +9,7 @@ from shelflens.functions.vectors import fingerprint
 from shelflens.operators.close_pairs import ClosePairs
 from shelflens.operators.graphs import connected_components, name_groups
 from shelflens.operators.joins import join_spread
-from shelflens.operators.saved import image_owners, own_locations, product_details, product_locations, stored_units
+from shelflens.operators.saved import current_products, own_locations, product_locations, stored_units
 from shelflens.runtime import materialize
 from shelflens.sources.tables import read_table
 
@@ -35,9 +35,10 @@ def match_products_across_catalogs(
 ) -> DataFrame:
     """Pairs of products of different shops that show the same photo, and so are likely the same goods."""
     saved = read_table(spark, data_dir, "enriched_images")
-    owners = join_spread(materialize(image_owners(saved)), product_details(saved), "product_id")
+    owners, details = current_products(saved)
     offers = (
-        owners.groupBy("image_url", "catalog_name")
+        join_spread(materialize(owners), details, "product_id")
+        .groupBy("image_url", "catalog_name")
         .agg(F.expr("sort_array(collect_list(product_id)) AS product_ids"))
         .join(stored_units(saved), "image_url")
         .select(fingerprint("product_ids, unit").alias("offer"), "product_ids", "catalog_name", "unit")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.arrays import to_lists
 from shelflens.functions.catalog import utc_month
-from shelflens.functions.stored_json import FEATURE_COUNT, parse_features, required
+from shelflens.functions.stored_json import feature_count, parse_features, required
 from shelflens.functions.vectors import dot, length, unit
 from shelflens.operators.clustering import Codebook, converge, seed_candidates
 from shelflens.operators.quantizer import Quantizer
@@ -45,7 +45,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     saved = read_table(spark, data_dir, "enriched_images").where("image_url IS NOT NULL")
     saves = saved.select("catalog_name", utc_month("saved_at"), "image_url", "save_id", "features")
-    valid = fill_cores(saves, "save_id").withColumn("features", required(parse_features()))
+    valid = fill_cores(saves, "save_id").withColumn("features", required(parse_features(feature_count(spark))))
     images = latest(valid, ["catalog_name", "month", "image_url"], ["save_id"]).withColumn("unit", unit("features"))
     months = mean_vectors(images, ["catalog_name", "month"], "unit").withColumn("cohesion", length("mean"))
     earlier = "lag(struct(month, mean, cohesion)) OVER (PARTITION BY catalog_name ORDER BY month) AS earlier"
@@ -59,8 +59,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_images(spark: SparkSession, data_dir: str, clusters: int = 32, tolerance: float = 0.03) -> DataFrame:
     """Discover visual styles by k-means, iterated until at most a share ``tolerance`` of the images would move."""
     images = materialize(stored_units(read_table(spark, data_dir, "enriched_images")))
-    seeds = Codebook.seeded(seed_candidates(images, "image_url", "unit", FEATURE_COUNT, images.count()), clusters)
-    assignment, means = converge(images, "unit", seeds, tolerance)
+    drawn = seed_candidates(images, "image_url", "unit", feature_count(spark), images.count())
+    assignment, means = converge(images, "unit", Codebook.seeded(drawn, clusters), tolerance)
 
     def assign(units: np.ndarray) -> list[np.ndarray]:
         codes = assignment.encode(units)
@@ -72,7 +72,7 @@ def cluster_images(spark: SparkSession, data_dir: str, clusters: int = 32, toler
 def reduce_features(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
     """Project the saved vectors on their principal axes. ``residual`` is the length of what those leave out."""
     images = materialize(stored_features(read_table(spark, data_dir, "enriched_images")))
-    _, mean, covariance = moments(images, "features", FEATURE_COUNT)
+    _, mean, covariance = moments(images, "features", feature_count(spark))
     axes = np.linalg.eigh(covariance).eigenvectors.T[::-1][:components]
     axes = axes * np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1)[:, None], axis=1))
 
@@ -92,7 +92,7 @@ def quantize_features(
     """
     output_dir = output_dir or scratch_path(spark, "quantized")
     images = materialize(stored_features(read_table(spark, data_dir, "enriched_images")))
-    quantizer = Quantizer.fit(images, "image_url", "features", FEATURE_COUNT, code_bytes, iterations)
+    quantizer = Quantizer.fit(images, "image_url", "features", feature_count(spark), code_bytes, iterations)
     decoder, codes = (StoredTable(spark, f"{output_dir}/{name}") for name in ("decoder", "codes"))
     codes.replace(quantizer.encode(images, "features"))
     decoder.replace(spark.createDataFrame(quantizer.to_table()))

@@ -12,7 +12,7 @@ from shelflens.operators.joins import join_spread
 from shelflens.operators.neighbors import Nearest
 from shelflens.operators.photo_search import closest_images, vectorize_photos
 from shelflens.operators.pruning import VoronoiCells, neighbors_among
-from shelflens.operators.saved import images_of_products, product_details, stored_units
+from shelflens.operators.saved import current_products, stored_units
 from shelflens.operators.totals import mean_vectors
 from shelflens.operators.vector_index import VectorIndex
 from shelflens.plans.inputs import load_model
@@ -23,7 +23,8 @@ from shelflens.sources.tables import read_table
 def product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector per product, the mean of its own pictures' unit vectors, and the most typical picture as its cover."""
     saved = read_table(spark, data_dir, "enriched_images")
-    images = materialize(images_of_products(saved, stored_units(saved)))
+    owners, details = current_products(saved)
+    images = materialize(stored_units(saved).join(owners, "image_url"))
     scored = join_spread(images, mean_vectors(images, ["product_id"], "unit"), "product_id")
     products = (
         scored.withColumn("unlikeness", -F.rint(dot("unit", "mean") * 1e9))
@@ -34,15 +35,16 @@ def product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("min(struct(unlikeness, image_url)).image_url AS cover_url"),
         )
     )
-    return product_details(saved).join(products, "product_id")
+    return details.join(products, "product_id")
 
 
 def similar_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """More like this: for every product exactly the ``k`` most similar-looking ones of its shop and category."""
     saved = read_table(spark, data_dir, "enriched_images")
-    means = mean_vectors(images_of_products(saved, stored_units(saved)), ["product_id"], "unit")
+    owners, details = current_products(saved)
+    means = mean_vectors(stored_units(saved).join(owners, "image_url"), ["product_id"], "unit")
     directions = means.where("exists(mean, x -> x != 0)").select("product_id", unit("mean").alias("unit"))
-    products = materialize(product_details(saved).join(directions, "product_id"))
+    products = materialize(details.join(directions, "product_id"))
     nearest = Nearest(k, "product_id", "product_id", ["catalog_name", "category"], unlike="product_id")
     matches = neighbors_among(products, nearest, VoronoiCells())
     return matches.selectExpr("product_id", "rank", "match_product_id AS similar_product_id", "score AS cosine")

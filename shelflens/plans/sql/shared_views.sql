@@ -101,7 +101,8 @@ rescored_images AS (
     FROM (
         SELECT image_url, old_tag, arg_max(unit_no, (z, unit_no)) AS class_id, exp(max(z)) / sum(exp(z)) AS score
         FROM (
-            SELECT image_url, label.tag AS old_tag, unit_no, bias + list_dot_product(numbers, weights::DOUBLE[]) AS z
+            SELECT image_url, label.tag AS old_tag, unit_no,
+                   bias + array_inner_product(numbers::DOUBLE[128], weights::DOUBLE[128]) AS z
             FROM stored_units, (SELECT * FROM model_units WHERE model_name = 'base' AND layer = 'scores')
         )
         GROUP BY ALL

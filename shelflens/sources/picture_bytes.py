@@ -5,7 +5,6 @@ from __future__ import annotations
 import errno
 import posixpath
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -15,16 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens import storage
-from shelflens.functions.arrays import in_slices
 from shelflens.functions.catalog import is_remote
 from shelflens.operators.joins import prefilter
 from shelflens.runtime import map_batches, task_count
+from shelflens.sources.threads import map_rows
 
 MAX_ATTEMPTS = 3
 SUCCESS = "status BETWEEN 200 AND 299"
 DIGEST = "struct(bigint(length(content)) AS n_bytes, sha2(content, 256) AS sha256)"
 
-_FILES_PER_BATCH = 128
 _PARALLEL_READS = 8
 _UNREADABLE = {errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG, errno.EACCES, errno.ELOOP}
 
@@ -131,11 +129,10 @@ def _spread(locations: DataFrame) -> DataFrame:
 def _read_batches(
     root: str, path_of: Callable[[str], str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    read = partial(_read_below, root.removesuffix("/") + "/")
-    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
-        for locations in in_slices(batches, _FILES_PER_BATCH):
-            contents = list(pool.map(read, map(path_of, locations["image_url"].to_pylist())))
-            yield locations.append_column("content", pa.array(contents, pa.binary()))
+    def read(row: dict) -> dict:
+        return row | {"content": _read_below(root.removesuffix("/") + "/", path_of(row["image_url"]))}
+
+    return map_rows(read, batches, pa.schema({"image_url": pa.string(), "content": pa.binary()}), _PARALLEL_READS)
 
 
 def _read_below(root: str, location: str) -> bytes | None:

@@ -11,6 +11,7 @@ from shelflens.operators.joins import prefilter
 from shelflens.runtime import materialize
 from shelflens.sources.picture_bytes import distinct_locations
 from shelflens.sources.stored_table import StoredTable
+from shelflens.streaming.repeats import first_deliveries
 from shelflens.streaming.sinks import append_to_folder, write_each_batch
 
 
@@ -49,12 +50,9 @@ def match_uploads(
     under one of them, so the changes of a much-used file are shared among tasks. Either side may
     come any time late, so there is no watermark: keep the state in RocksDB, as ``build_session`` does.
     """
-    wanted = (
-        changes.where("op != 'delete' AND image_url IS NOT NULL")
-        .selectExpr("change_id", "id", "image_url AS file_path", "updated_at")
-        .dropDuplicates(["change_id"])
-        .withColumn("salt", F.expr(f"int(pmod(xxhash64(change_id), {salts}))"))
-    )
+    located = changes.where("op != 'delete' AND image_url IS NOT NULL").withColumnRenamed("image_url", "file_path")
+    wanted = first_deliveries(located.select("change_id", "id", "file_path", "updated_at"), ["change_id"])
+    wanted = wanted.withColumn("salt", F.expr(f"int(pmod(xxhash64(change_id), {salts}))"))
     uploads = files.selectExpr("file_path", "modified_at", f"explode(sequence(0, {salts - 1})) AS salt")
     matches = (
         wanted.join(uploads, ["file_path", "salt"])

@@ -13,6 +13,7 @@ from shelflens.operators.saved import current_rows
 from shelflens.runtime import materialize
 from shelflens.sources.picture_bytes import SUCCESS
 from shelflens.sources.stored_table import KeyedTable, StoredTable
+from shelflens.streaming.repeats import first_deliveries
 from shelflens.streaming.sinks import write_each_batch
 
 
@@ -31,9 +32,9 @@ class HostErrors:
         return self.table.read()
 
     def follow(self, replies: DataFrame, interval: str | None = None) -> StreamingQuery:
+        requests = replies.select("image_url", "attempt", "requested_at", "status", "elapsed_ms")
         hours = (
-            replies.select("image_url", "attempt", "requested_at", "status", "elapsed_ms")
-            .dropDuplicates(["image_url", "attempt"])
+            first_deliveries(requests, ["image_url", "attempt"])
             .groupBy(host(), period_start("requested_at", 3600).alias("hour_start"))
             .agg(
                 F.expr("count(*) AS n_requests"),

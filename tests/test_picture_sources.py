@@ -10,12 +10,14 @@ import uuid
 from collections import Counter
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from shelflens.plans.fetching import check_local_pictures, stage_remote_pictures
 from shelflens.sources.downloads import Downloader, FetchPolicy, Reply, Request, send_http, staged_pictures
 from shelflens.sources.picture_bytes import PictureFolder, ReplyLog, distinct_locations
 from shelflens.sources.tables import read_table
+from shelflens.sources.threads import BATCH_BYTES, map_rows
 
 FILES = {
     "a b.png": b"1",
@@ -63,6 +65,15 @@ def test_every_local_listing_is_checked(spark, root):
     assert sorted(check_local_pictures(catalog, root).collect()) == [("absent", False, None, None), empty, empty]
 
 
+@pytest.mark.parametrize("threads", [1, 4])
+def test_large_files_are_handed_on_in_small_batches(threads):
+    schema, content = pa.schema({"id": pa.int64(), "content": pa.binary()}), bytes(BATCH_BYTES // 2)
+    wanted = [pa.record_batch({"id": range(9)})]
+    batches = list(map_rows(lambda row: row | {"content": content}, wanted, schema, threads))
+    assert [batch.num_rows for batch in batches] == [2, 2, 2, 2, 1]
+    assert sorted(pa.Table.from_batches(batches)["id"].to_pylist()) == list(range(9))
+
+
 class Hosts:
     """Answers attempt ``n`` for ``https://host/500,none,200`` with the ``n``-th status, and logs each request."""
 

@@ -6,12 +6,14 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
+from shelflens.functions.stored_json import FEATURE_COUNT_SETTING
 from shelflens.operators.quantizer import Quantizer
 from shelflens.plans import categories, duplicates, feature_space, similarity
 from shelflens.plans.sql import with_shared_views
 from shelflens.sources.stored_table import StoredTable
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.plain import category, pick, plain_data, to_units
+from tests.support.tables import Tangle
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.1", "tangled"])
@@ -186,6 +188,24 @@ def test_quantize_features(spark, any_size_dir, tmp_path):
     assert len(coded) == len(np.unique(vectors, axis=0))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        categories.predict_category,
+        duplicates.visual_duplicate_groups,
+        feature_space.cluster_images,
+        feature_space.quantize_features,
+        feature_space.reduce_features,
+    ],
+)
+def test_a_model_of_another_length(spark, make_folder, settings, job):
+    rows = Tangle(seed=2).tables()["enriched_images"][:40]
+    for at, (row, vector) in enumerate(zip(rows[:30], np.random.default_rng(0).random((30, 48)))):
+        row.update(image_url=f"short/{at}", features=str(vector.tolist()))
+    settings({FEATURE_COUNT_SETTING: "48"})
+    assert len(job(spark, make_folder(enriched_images=rows)).collect()) == 30
+
+
 def test_predict_category_beats_the_nearest_center_on_later_images(spark, large_data_dir):
     images, vectors = plain_data(large_data_dir).vectors
     rows = by_location(categories.predict_category(spark, large_data_dir), images)
