@@ -17,6 +17,7 @@ from shelflens.functions.arrays import group_values, to_lists
 
 MIN_ALPHA = 128
 _LEVELS = 32
+_PIXELS_PER_CHUNK = 2**14
 
 
 def palettes(pictures: Sequence[np.ndarray], color_count: int, pixel_step: int) -> pa.ListArray:
@@ -41,18 +42,22 @@ def palettes(pictures: Sequence[np.ndarray], color_count: int, pixel_step: int)
 
 
 def _histogram(picture: np.ndarray, pixel_step: int) -> np.ndarray:
-    """Rows of bin code, pixel count and the three channel sums, with a column per occupied bin."""
-    *channels, alpha = picture.reshape(-1, 4)[::pixel_step].T
-    visible = alpha >= MIN_ALPHA
-    red, green, blue = (channel[visible].astype(np.uint16) for channel in channels)
-    codes = (red >> 3 << 10 | green >> 3 << 5 | blue >> 3).astype(np.intp)
-    seen = np.zeros(_LEVELS**3, bool)
-    seen[codes] = True
-    occupied = np.flatnonzero(seen)
-    column_of_code = np.empty(_LEVELS**3, np.intp)
-    column_of_code[occupied] = np.arange(len(occupied))
-    columns = column_of_code[codes]
-    return np.array([occupied, *(np.bincount(columns, weights) for weights in (None, red, green, blue))], np.int64)
+    """Rows of bin code, pixel count and the three channel sums, with a column per occupied bin.
+
+    Pixels are read as ``0xAABBGGRR`` in chunks that stay in the processor's cache. A bin's code has
+    the five high bits of each channel, so only the three low bits are added up, two sums to a word.
+    """
+    pixels = np.ascontiguousarray(picture).view("<u4").ravel()[::pixel_step]
+    count_and_red, green_and_blue = np.zeros((2, _LEVELS**3), np.int64)
+    for start in range(0, len(pixels), _PIXELS_PER_CHUNK):
+        chunk = pixels[start : start + _PIXELS_PER_CHUNK]
+        chunk = chunk[chunk >= MIN_ALPHA << 24]
+        codes = ((chunk & 0xF8) << 7 | (chunk & 0xF800) >> 6 | (chunk & 0xF80000) >> 19).astype(np.intp)
+        np.add.at(count_and_red, codes, (chunk & 7).astype(np.int64) | 1 << 32)
+        np.add.at(green_and_blue, codes, (chunk & 0x700).astype(np.int64) << 24 | chunk >> 16 & 7)
+    codes = np.flatnonzero(count_and_red != 0)
+    counts, *low_sums = *np.divmod(count_and_red[codes], 1 << 32), *np.divmod(green_and_blue[codes], 1 << 32)
+    return np.vstack([codes, counts, 8 * counts * np.unravel_index(codes, (_LEVELS,) * 3) + low_sums])
 
 
 def _bins_above_next_cut(

@@ -111,6 +111,12 @@ def test_a_batch_of_palettes_equals_one_at_a_time(pictures, color_count, pixel_s
     assert palettes(pictures, color_count, pixel_step).to_pylist() == expected
 
 
+@pytest.mark.parametrize("pixel_step", [1, 3])
+def test_the_palette_of_a_large_picture(pixel_step):
+    picture = RANDOM.choice([0, 5, 100, 103, 255], (250, 300, 4)).astype(np.uint8)
+    assert palettes([picture], 6, pixel_step).to_pylist() == [median_cut(picture, 6, pixel_step)]
+
+
 @pytest.mark.parametrize("arguments", [(0, 1), (6, 0)])
 def test_palette_settings_are_checked(arguments):
     with pytest.raises(ValueError):
