@@ -57,17 +57,15 @@ class ClosePairs:
         schema = schema.add("cosine", "double").toNullable()
         arrow_schema, names = to_arrow_schema(schema), carried.names
 
-        def new_pairs(left: pa.Table, right: pa.Table) -> pa.Table:
+        def new_pairs(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
             """A pair is reported by the first hashing that brings its rows together."""
-            found = [arrow_schema.empty_table()]
             kinds = shared_codes(left[unlike], right[unlike]) if unlike else None
-            earlier = [to_matrix(side["buckets"]) if side.num_rows else None for side in (left, right)]
             for rows, columns, cosines in self._hits(left, right, kinds):
-                hashing = left["hashing"][0].as_py()
-                new = (earlier[0][rows, :hashing] != earlier[1][columns, :hashing]).all(axis=1)
+                earlier = slice(left["hashing"][0].as_py())
+                met = to_matrix(left["buckets"])[rows, earlier] == to_matrix(right["buckets"])[columns, earlier]
+                new = ~met.any(axis=1)
                 ends = [*left.select(names).take(rows[new]).columns, *right.select(names).take(columns[new]).columns]
-                found.append(pa.table([*ends, cosines[new]], schema=arrow_schema))
-            return pa.concat_tables(found)
+                yield pa.table([*ends, cosines[new]], schema=arrow_schema)
 
         entries = _in_buckets(self._hash(vectors))
         return Tiling.of(entries, entries, _BUCKET, self.block_rows).within(entries, self.row_id, new_pairs, schema)
@@ -91,7 +89,7 @@ class ClosePairs:
                 others = _in_buckets(materialize(hashed.join(crowds, F.expr(f"{self.row_id} = a"), "left_anti")))
                 tiling = Tiling.of(others, entries, _BUCKET, self.block_rows)
                 return crowds.union(tiling.between(others, self.row_id, entries, self.row_id, self._span, schema))
-        return tiling.within(entries, self.row_id, self._span, schema)
+        return tiling.within(entries, self.row_id, lambda left, right: [self._span(left, right)], schema)
 
     def layout(self, n_rows: int) -> tuple[int, int]:
         """``(hyperplanes per hashing, hashings)`` for a table of ``n_rows`` vectors."""

@@ -8,7 +8,7 @@ the few that matter.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -89,19 +89,28 @@ class Tiling:
         return tiles.applyInArrow(lambda one, other: compare(one, other), schema)
 
     def within(
-        self, rows: DataFrame, row_id: str, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+        self,
+        rows: DataFrame,
+        row_id: str,
+        compare: Callable[[pa.Table, pa.Table], Iterable[pa.Table]],
+        schema: StructType,
     ) -> DataFrame:
-        """Call ``compare`` once for every two blocks of a group, and once for each block with itself."""
+        """Call ``compare`` once for every two blocks of a group, and once for each block with itself.
+
+        It yields its result in pieces, which are passed on one by one.
+        """
         tiles = self._tile(rows, f"{_own_block(row_id, 'left')} AS _own", f"{_each_block('left')} AS _partner")
         tiles = tiles.selectExpr(
             "* EXCEPT (_partner)", "least(_own, _partner) AS _left_block", "greatest(_own, _partner) AS _right_block"
         )
 
-        def compare_blocks(tile):
-            if tile["_left_block"][0] == tile["_right_block"][0]:
-                return compare(tile, tile)
-            on_left = pc.equal(tile["_own"], tile["_left_block"])
-            return compare(tile.filter(on_left), tile.filter(pc.invert(on_left)))
+        def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            left = right = tile = pa.Table.from_batches(batches)
+            if tile["_left_block"][0] != tile["_right_block"][0]:
+                on_left = pc.equal(tile["_own"], tile["_left_block"])
+                left, right = tile.filter(on_left), tile.filter(pc.invert(on_left))
+            for piece in compare(left, right):
+                yield from piece.to_batches()
 
         return self._group(tiles).applyInArrow(compare_blocks, schema)
 

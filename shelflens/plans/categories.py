@@ -85,7 +85,8 @@ def _fit_discriminants(train: DataFrame, shrinkage: float) -> DataFrame | None:
 
     within = overall_covariance - sum_batches(classes, between_classes, overall_covariance.shape)
     ridge = shrinkage * max(np.trace(within) / width, 1e-6)
-    precision = np.linalg.inv((1 - shrinkage) * within + ridge * np.eye(width))
+    # Not np.linalg.inv: its threaded LU can deadlock in OpenBLAS after the fork that starts the JVM.
+    precision = np.linalg.pinv((1 - shrinkage) * within + ridge * np.eye(width), hermitian=True)
 
     def discriminant(means_and_priors: np.ndarray) -> list[pa.Array]:
         means, priors = np.hsplit(means_and_priors, [width])

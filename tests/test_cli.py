@@ -1,6 +1,10 @@
 """The command line, from a database and files on disk to a database."""
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -76,3 +80,10 @@ def test_run_a_listed_job(spark, tangled_dir, tmp_path, capsys):
     assert "enrichment_coverage" in capsys.readouterr().out
     cli.main(["run", "enrichment_coverage", f"--data={tangled_dir}", f"--output={tmp_path}/output"])
     assert spark.read.parquet(f"{tmp_path}/output").count() == 4
+
+
+def test_a_job_that_inverts_a_matrix_finishes_in_a_fresh_process(spark, tangled_dir, tmp_path):
+    command = [sys.executable, "-m", "shelflens", "run", "predict_category", f"--data={tangled_dir}", "--output=output"]
+    environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parent.parent)}
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=240)
+    assert spark.read.parquet(f"{tmp_path}/output").where("predicted IS NOT NULL").count() > 0

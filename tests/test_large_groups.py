@@ -67,7 +67,7 @@ def test_tiles_are_bounded_and_cover_each_pair_once(spark, max_broadcast_groups)
         return pa.table({"left": [left["id"].to_pylist()], "right": [right["id"].to_pylist()]})
 
     between = tiling.between(rows, "id", rows, "id", members, schema).collect()
-    within = tiling.within(rows, "id", members, schema).collect()
+    within = tiling.within(rows, "id", lambda *blocks: [members(*blocks)], schema).collect()
     expected = Counter((a, b) for group in (range(5), range(5, 100), range(100, 400)) for a in group for b in group)
     assert Counter((a, b) for left, right in between for a in left for b in right) == expected
     mirrored = within + [(right, left) for left, right in within if left != right]
