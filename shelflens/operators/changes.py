@@ -90,30 +90,32 @@ class EnrichedCatalog:
         return self.table.read().where("NOT deleted").drop("deleted")
 
     def merge(self, versions: DataFrame, step: int | None = None) -> None:
-        """Store the versions that beat the stored ones, enriching only locations the table does not hold."""
+        """Store the versions that beat the stored ones, enriching only locations the table does not hold.
+
+        The stored rows are scanned, but for a small load neither shuffled nor written again.
+        """
         if self.table.reached(step):
             return
-        winners = materialize(latest(versions, ["id"], VERSION_ORDER))
-        at_most = winners.count()
+        incoming, at_most = latest(versions, ["id"], VERSION_ORDER), versions.count()
         if not self.table.exists():
+            winners = materialize(incoming)
             results = self._enrich(distinct_locations(winners), at_most)
         else:
-            winners = materialize(self._newer_than_stored(winners, at_most))
-            held = materialize(self._held_results(winners, at_most))
+            stored = self.table.history()
+            winners = materialize(_newer(incoming, prefilter(stored, versions, "id", at_most)))
+            held = prefilter(stored.where("image_url IS NOT NULL"), winners, "image_url", at_most)
+            held = held.select("image_url", *self.enrichment.columns).dropDuplicates(["image_url"])
             lacking = distinct_locations(winners).join(held, "image_url", "left_anti")
             results = held.unionByName(self._enrich(lacking, at_most))
         self.table.upsert(attach_results(winners, results), step)
 
-    def _newer_than_stored(self, incoming: DataFrame, at_most: int) -> DataFrame:
-        version = f"struct({', '.join(VERSION_ORDER)})"
-        stored = prefilter(self.table.history(), incoming, "id", at_most)
-        stored = stored.groupBy("id").agg(F.expr(f"max({version}) AS stored"))
-        return incoming.join(stored, "id", "left").where(f"stored IS NULL OR {version} > stored").drop("stored")
-
-    def _held_results(self, incoming: DataFrame, at_most: int) -> DataFrame:
-        stored = prefilter(self.table.history().where("image_url IS NOT NULL"), incoming, "image_url", at_most)
-        return stored.select("image_url", *self.enrichment.columns).dropDuplicates(["image_url"])
-
     def _enrich(self, locations: DataFrame, at_most: int) -> DataFrame:
         results = enrich_locations(locations, self.source, self.enrichment, at_most)
         return results.select("image_url", *self.enrichment.columns)
+
+
+def _newer(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming versions that beat every stored version of their id."""
+    version = f"struct({', '.join(VERSION_ORDER)})"
+    to_beat = stored.groupBy("id").agg(F.expr(f"max({version}) AS to_beat"))
+    return incoming.join(to_beat, "id", "left").where(f"to_beat IS NULL OR {version} > to_beat").drop("to_beat")

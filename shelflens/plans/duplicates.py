@@ -23,7 +23,8 @@ def near_duplicate_images(spark: SparkSession, data_dir: str, min_cosine: float
     :func:`visual_duplicate_groups`, which tells the same in ``n`` rows.
     """
     images = stored_units(read_table(spark, data_dir, "enriched_images"))
-    return ClosePairs("image_url", min_cosine).pairs(images).select(
+    pairs = ClosePairs("image_url", min_cosine).pairs(images)
+    return pairs.select(
         F.expr("least(image_url_a, image_url_b)").alias("image_url_a"),
         F.expr("greatest(image_url_a, image_url_b)").alias("image_url_b"),
         "cosine",
@@ -33,7 +34,10 @@ def near_duplicate_images(spark: SparkSession, data_dir: str, min_cosine: float
 def match_products_across_catalogs(
     spark: SparkSession, data_dir: str, min_cosine: float = SAME_PHOTO_COSINE
 ) -> DataFrame:
-    """Pairs of products of different shops that show the same photo, and so are likely the same goods."""
+    """Pairs of products of different shops that show the same photo, and so are likely the same goods.
+
+    The search runs on offers: a vector with the few products of one shop that show it.
+    """
     saved = read_table(spark, data_dir, "enriched_images")
     owners, details = current_products(saved)
     offers = (

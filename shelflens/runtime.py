@@ -40,12 +40,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
+        if configured is None and not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelflens-"))
     return context.getCheckpointDir()
@@ -63,8 +67,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a step whose cost is computing rather than bytes, which adaptive execution cannot size."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Tasks for a step whose cost is computing rather than bytes, which adaptive execution cannot size.
+
+    That is the number of shuffle partitions, but one per core on a single machine where nobody chose it.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def fill_cores(scan: DataFrame, unique_key: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
-from functools import cached_property
+from dataclasses import asdict, dataclass, field
+from functools import cached_property, lru_cache
 from typing import Protocol
 
 import numpy as np
@@ -22,6 +23,8 @@ from shelflens.operators.joins import collect_bounded
 MAX_MODEL_UNITS = 100_000
 MAX_BROADCAST_MODEL_BYTES = 512 * 2**20
 
+_MODELS_KEPT_LOADED = 8
+
 
 class Model(Protocol):
     """Any picklable object with these members can be used as a model."""
@@ -66,7 +69,7 @@ class DenseModel:
     def to_bytes(self) -> bytes:
         """The content of an ``.npz`` model file."""
         buffer = io.BytesIO()
-        np.savez(buffer, **{field.name: getattr(self, field.name) for field in fields(self)})
+        np.savez(buffer, **asdict(self))
         return buffer.getvalue()
 
 
@@ -127,26 +130,27 @@ class OnnxModel:
         return self._session.run([spec.features_output, spec.scores_output], {port.name: feed})
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class ModelFile:
-    """An ``.npz`` or ONNX model on shared storage, which each Python worker reads once."""
+    """An ``.npz`` or ONNX model on shared storage.
+
+    Each Python worker reads it once per object, also across the batches of a stream. A new object
+    for the same path reads the file again.
+    """
 
     uri: str
     spec: OnnxSpec = OnnxSpec()
+    identity: uuid.UUID = field(default_factory=uuid.uuid4, init=False, repr=False)
     nbytes = 0
 
-    def __reduce__(self):
-        return ModelFile, (self.uri, self.spec)
+    def predict(self, pictures: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return _load(self).predict(pictures)
 
-    @cached_property
-    def _model(self) -> Model:
-        content = storage.read_file(self.uri)
-        if self.uri.endswith(".npz"):
-            return DenseModel(**np.load(io.BytesIO(content)))
-        return OnnxModel(content, self.spec)
 
-    def predict(self, pictures: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        return self._model.predict(pictures)
+@lru_cache(maxsize=_MODELS_KEPT_LOADED)
+def _load(file: ModelFile) -> Model:
+    content = storage.read_file(file.uri)
+    return DenseModel(**np.load(io.BytesIO(content))) if file.uri.endswith(".npz") else OnnxModel(content, file.spec)
 
 
 def model_file(spark: SparkSession, path: str, spec: OnnxSpec = OnnxSpec()) -> ModelFile:

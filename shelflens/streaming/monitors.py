@@ -67,16 +67,7 @@ class TagCounts:
 
     def apply(self, saved: DataFrame, step: int) -> None:
         """The counts are written first: if the ledger then fails, a repeat of the step finds the same winners."""
-        arrived = current_rows(saved, "catalog_name", "image_labels").withColumn("label", parse_label())
-        vote = f"struct(catalog_name, label.tag, label.score >= {self.confident_score}D AS confident) AS vote"
-        arrived = materialize(arrived.selectExpr("id", "save_id", vote))
-        if self.ledger.exists():
-            held = current_rows(prefilter(self.ledger.history(), arrived, "id", arrived.count()), "vote")
-            compared = arrived.join(held.toDF("id", "held_save_id", "held_vote"), "id", "left")
-            winners = materialize(compared.where("held_save_id IS NULL OR save_id > held_save_id"))
-        else:
-            winners = arrived.selectExpr("*", "if(false, vote, NULL) AS held_vote")
-
+        winners = self._winners(saved)
         changes = (
             winners.selectExpr("stack(2, vote, 1L, held_vote, -1L) AS (vote, sign)")
             .where("vote.tag IS NOT NULL")
@@ -90,3 +81,14 @@ class TagCounts:
         )
         self.counts.replace(totals.where("n_listings > 0"), step)
         self.ledger.upsert(winners.select("id", "save_id", "vote"), step)
+
+    def _winners(self, saved: DataFrame) -> DataFrame:
+        """The rows that beat the ledger, with what each contributes as ``vote`` and replaces as ``held_vote``."""
+        vote = f"struct(catalog_name, label.tag, label.score >= {self.confident_score}D AS confident) AS vote"
+        labeled = current_rows(saved, "catalog_name", "image_labels").withColumn("label", parse_label())
+        arrived = labeled.selectExpr("id", "save_id", vote)
+        if not self.ledger.exists():
+            return materialize(arrived.withColumn("held_vote", F.lit(None).cast(arrived.schema["vote"].dataType)))
+        held = current_rows(prefilter(self.ledger.history(), saved, "id", saved.count()), "vote")
+        compared = arrived.join(held.toDF("id", "held_save_id", "held_vote"), "id", "left")
+        return materialize(compared.where("held_save_id IS NULL OR save_id > held_save_id"))
