@@ -15,22 +15,29 @@ MAX_PREFILTER_KEYS = 2_000_000
 
 
 def join_spread(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join of ``rows`` with a ``lookup`` that has only a few rows per key.
 
     The rows of the most frequent keys, null included, are dealt out over several salts, and their
     lookup rows are repeated once per salt. All other keys join as usual, so ``lookup`` hardly
-    grows. What is broadcast is at most :data:`MAX_HOT_KEYS` pairs of numbers. ``rows`` is read
-    twice, once for its key alone, so it should be a scan or materialized.
+    grows. What is broadcast is at most :data:`MAX_HOT_KEYS` pairs of numbers. ``counts`` may give
+    the ``count`` of rows per key. Without it ``rows`` is read twice, once for its key alone, so it
+    should be a scan or materialized.
 
     ``lookup`` itself is never broadcast. Spark would estimate it from its input, and a list of URLs
     says nothing about the size of the vectors computed from them.
     """
     most_salts = 8 * task_count(rows.sparkSession)
     hot_keys = F.broadcast(
-        rows.groupBy(F.expr(f"xxhash64({key}) AS _key_hash"))
-        .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _salts"))
+        (rows.selectExpr(key, "1 AS count") if counts is None else counts)
+        .groupBy(F.expr(f"xxhash64({key}) AS _key_hash"))
+        .agg(F.expr(f"ceil(sum(count) / {rows_per_salt}) AS _salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(MAX_HOT_KEYS)
