@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflens.llm.corpus import id_and_text
 from shelflens.llm.tokenizing import ID_BYTES, Encoder, pack_ids, shared_encoder, ship_vocabulary
-from shelflens.llm.words import text_slices
+from shelflens.llm.words import text_slices, utf8_texts
 from shelflens.runtime import map_batches
 
 # Every task ends on some half-empty sequences, so tasks with fewer documents than this are merged.
@@ -123,7 +123,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def _cut(batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int, max_tokens: int) -> Iterator[_Piece]:
     end = pack_ids([end_id])
     for batch in text_slices(batches):
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.large_binary()).to_pylist()):
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_texts(batch)):
             ids = encode(text) + end
             for number, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
                 part = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]

@@ -7,11 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.llm.corpus import id_and_text, one_row_per_id, read_corpus_table
+from shelflens.llm.classifier import fit_classifier, quality_score
+from shelflens.llm.corpus import id_and_text, in_fold, one_row_per_id, read_corpus_table
 from shelflens.llm.exact_dedup import find_exact_copies
+from shelflens.llm.katz import KatzModel
 from shelflens.llm.licenses import scan_licenses
 from shelflens.llm.mixing import mix_sources
+from shelflens.llm.near_dedup import find_near_copies
 from shelflens.llm.packing import pack_documents
+from shelflens.llm.quality_rules import apply_quality_rules
+from shelflens.llm.sketches import Resemblance
 from shelflens.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 
 URL_RULES = (
@@ -20,6 +25,7 @@ URL_RULES = (
     Rule(BLOCK, "example.com", "/de/"),
     Rule(ALLOW, "org", "/fr/"),
 )
+MIN_QUALITY = 0.7
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 
@@ -40,6 +46,19 @@ def vocabulary_path(tokenizer_dir: str | None = None) -> str:
     return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}"
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, by a network that has seen no label of the ``held_out`` quarter."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    network = fit_classifier(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(spark, network).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing at least 85% of their three-word shingles."""
+    return find_near_copies(read_corpus_table(spark, data_dir, "documents"), Resemblance(shingle_words=3, threshold=0.85))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL: by the longest rule that fits, or else by character models."""
     return filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
@@ -69,6 +88,21 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether it passes both the fixed rules and the isolation forest."""
+    return apply_quality_rules(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a backoff model counted from all but the ``held_out`` fifth."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, 5)
+    model = KatzModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.estimator.train_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mixture as large as the corpus in which no source dominates, with a row for each use of a document."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents"))

@@ -21,6 +21,10 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
         yield from map(batch.slice, firsts, lengths)
 
 
+def utf8_texts(batch: pa.RecordBatch) -> list[bytes]:
+    return batch["text"].cast(pa.large_binary()).to_pylist()
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -32,6 +36,13 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(differs)
+
+
 @dataclass(frozen=True)
 class Words:
     """Runs of anything but ASCII white space. Text ``i`` has the words ``codes[bounds[i]:bounds[i + 1]]``.
