@@ -7,22 +7,22 @@ never files, so the same JDK codecs are called through a small Java UDF instead.
 from __future__ import annotations
 
 import weakref
-from importlib import resources
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.runtime import write_archive
+from shelflens.runtime import java_object
 
 PICTURE_TYPE = "struct<height: int, width: int, rgba: binary>"
+MAX_PIXELS_SETTING = "spark.shelflens.maxPixels"
 
 # The bytes that a file of each format starts with, in hex.
 SIGNATURES = {"jpeg": "FFD8FF", "png": "89504E47", "gif": "47494638", "bmp": "424D"}
 
 _DECODER_NAME = "shelflens_decode_picture"
-_decoder_of_context: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+_PIXELS_PER_VALUE = (2**31 - 2**20) // 4
 _sessions_with_decoder: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -36,24 +36,18 @@ def picture_format(content: str = "content") -> Column:
 
 
 def decode_picture(spark: SparkSession, content: str = "content") -> Column:
-    """The picture as :data:`PICTURE_TYPE`, rows from the top left; null for cut or foreign bytes."""
+    """The picture as :data:`PICTURE_TYPE`, rows from the top left; null for cut or foreign bytes.
+
+    No picture is given up on for its size. The job fails on one whose pixels exceed a Spark value of
+    2 GB, or the limit that :data:`MAX_PIXELS_SETTING` may set.
+    """
     if spark not in _sessions_with_decoder:
         result_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(PICTURE_TYPE)
-        spark._jsparkSession.udf().register(_DECODER_NAME, _decoder(spark), result_type)
+        decoder = java_object(spark, __package__, "PictureDecoder")
+        spark._jsparkSession.udf().register(_DECODER_NAME, decoder, result_type)
         _sessions_with_decoder.add(spark)
-    return F.call_function(_DECODER_NAME, F.col(content), picture_format(content))
-
-
-def _decoder(spark: SparkSession):
-    """The Java UDF, compiled and sent to the executors once per application."""
-    context = spark.sparkContext
-    if context not in _decoder_of_context:
-        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-        compiler.cook(resources.files(__package__).joinpath("PictureDecoder.java").read_text())
-        classes = {name.replace(".", "/") + ".class": bytes(code) for name, code in compiler.getBytecodes().items()}
-        spark.sql(f"ADD JAR {write_archive('.jar', classes)}")
-        _decoder_of_context[context] = compiler.getClassLoader().loadClass("shelflens.PictureDecoder").newInstance()
-    return _decoder_of_context[context]
+    max_pixels = min(int(spark.conf.get(MAX_PIXELS_SETTING, str(_PIXELS_PER_VALUE))), _PIXELS_PER_VALUE)
+    return F.call_function(_DECODER_NAME, F.col(content), picture_format(content), F.lit(max_pixels))
 
 
 def pixel_arrays(pictures: pa.StructArray) -> list[np.ndarray]:

@@ -7,6 +7,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from importlib import resources
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,6 +33,7 @@ SESSION_SETTINGS = {
 }
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
+_java_classes_of_context: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -103,6 +105,18 @@ def ship_package(spark: SparkSession) -> None:
         _contexts_with_package.add(context)
 
 
+def java_object(spark: SparkSession, package: str, name: str):
+    """A new instance of the class in ``<name>.java``, which is compiled and sent to the executors once."""
+    known = _java_classes_of_context.setdefault(spark.sparkContext, {})
+    if name not in known:
+        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+        compiler.cook(resources.files(package).joinpath(f"{name}.java").read_text())
+        classes = {path.replace(".", "/") + ".class": bytes(code) for path, code in compiler.getBytecodes().items()}
+        spark.sql(f"ADD JAR {write_archive('.jar', classes)}")
+        known[name] = compiler.getClassLoader().loadClass(f"shelflens.{name}")
+    return known[name].newInstance()
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

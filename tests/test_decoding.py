@@ -1,6 +1,7 @@
 """Decoding and palettes, on pictures that the tests draw. The broken ones are broken on purpose."""
 
 import struct
+import zlib
 
 import numpy as np
 import pytest
@@ -9,7 +10,13 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from shelflens.functions.palette import palettes
-from shelflens.functions.pictures import decode_picture, picture_format, resize_bilinear, sample_grid
+from shelflens.functions.pictures import (
+    MAX_PIXELS_SETTING,
+    decode_picture,
+    picture_format,
+    resize_bilinear,
+    sample_grid,
+)
 from shelflens.operators.measures import Palette
 from tests.support import formats
 from tests.support.plain import median_cut
@@ -126,3 +133,21 @@ def test_palette_settings_are_checked(arguments):
 def test_resizing():
     assert np.array_equal(sample_grid(RGBA, 5, 7), RGB) and np.array_equal(resize_bilinear(RGBA, 5, 7), RGB)
     assert np.allclose(resize_bilinear(RGBA[:2, :4], 1, 2)[0], [RGB[:2, :2].mean((0, 1)), RGB[:2, 2:4].mean((0, 1))])
+
+
+def test_a_picture_of_over_a_hundred_megapixels_decodes(spark):
+    width, height = 10_001, 10_000
+    rows = zlib.compress(b"".join(b"\0" + bytes([y % 251]) * width for y in range(height)), 1)
+    chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, 0, 0, 0, 0), b"IDAT" + rows, b"IEND"]
+    framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
+    files = spark.createDataFrame([(b"\x89PNG\r\n\x1a\n" + b"".join(framed),)], "content binary")
+    checksum = 0
+    for y in range(height):
+        checksum = zlib.crc32(bytes([y % 251] * 3 + [255]) * width, checksum)
+    assert files.select(decode_picture(spark).rgba.alias("rgba")).selectExpr("crc32(rgba)").collect() == [(checksum,)]
+
+
+def test_a_pixel_limit_is_opt_in_and_fails_the_job(spark, settings):
+    settings({MAX_PIXELS_SETTING: "34"})
+    with pytest.raises(Exception, match="7 x 5 has over 34 pixels"):
+        decode(spark, [formats.png(RGB)])
