@@ -46,4 +46,4 @@ def fetch_live_images(
 def _stage(spark: SparkSession, data_dir: str, downloader: Downloader, staging_dir: str | None) -> DataFrame:
     catalog = read_table(spark, data_dir, "product_images")
     manifest = stage_remote_pictures(catalog, downloader, staging_dir or scratch_path(spark, "downloads"))
-    return manifest.drop("staged_path")
+    return manifest.drop("staged_path", "abandoned")

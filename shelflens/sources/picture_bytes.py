@@ -5,12 +5,12 @@ from __future__ import annotations
 import errno
 import posixpath
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens import storage
@@ -37,9 +37,22 @@ class ByteSource(Protocol):
         decode it.
         """
 
+    def only(self, wanted: Callable[[Column], Column]) -> ByteSource:
+        """This source for a caller who asks only for ``wanted`` locations. A table drops the others as it is read."""
+        return self
+
 
 @dataclass(frozen=True)
-class RoutedSource:
+class NoFiles(ByteSource):
+    """A source in which no location has bytes."""
+
+    def read(self, locations: DataFrame, keep: str = "content", at_most: int | None = None) -> DataFrame:
+        absent = locations.selectExpr("image_url", "binary(NULL) AS content")
+        return absent.selectExpr("image_url", f"if(content IS NULL, NULL, {keep}) AS content")
+
+
+@dataclass(frozen=True)
+class RoutedSource(ByteSource):
     """Sends ``http://`` and ``https://`` locations to one source and all others to another."""
 
     remote: ByteSource
@@ -49,20 +62,26 @@ class RoutedSource:
         downloaded = self.remote.read(locations.where(is_remote()), keep, at_most)
         return downloaded.unionByName(self.local.read(locations.where(~is_remote()), keep, at_most))
 
+    def only(self, wanted: Callable[[Column], Column]) -> ByteSource:
+        return RoutedSource(self.remote.only(wanted), self.local.only(wanted))
+
 
 @dataclass(frozen=True)
-class FileTable:
+class FileTable(ByteSource):
     """Picture files packed into a table of ``(file_path, content)``."""
 
     files: DataFrame
 
     def read(self, locations: DataFrame, keep: str = "content", at_most: int | None = None) -> DataFrame:
         readable = self.files.where("content IS NOT NULL").selectExpr("file_path AS image_url", f"{keep} AS content")
-        return _spread(locations).join(prefilter(readable, locations, "image_url", at_most), "image_url", "left")
+        return spread_locations(locations).join(prefilter(readable, locations, "image_url", at_most), "image_url", "left")
+
+    def only(self, wanted: Callable[[Column], Column]) -> ByteSource:
+        return FileTable(self.files.where(wanted(F.col("file_path"))))
 
 
 @dataclass(frozen=True)
-class ReplyLog:
+class ReplyLog(ByteSource):
     """Downloads made earlier, as ``(image_url, attempt, status, body)``. The first success counts."""
 
     replies: DataFrame
@@ -76,11 +95,14 @@ class ReplyLog:
             .groupBy("image_url")
             .agg(F.expr(f"min_by({keep}, attempt) AS content"))
         )
-        return _spread(locations).join(bodies, "image_url", "left")
+        return spread_locations(locations).join(bodies, "image_url", "left")
+
+    def only(self, wanted: Callable[[Column], Column]) -> ByteSource:
+        return replace(self, replies=self.replies.where(wanted(F.col("image_url"))))
 
 
 @dataclass(frozen=True)
-class PictureFolder:
+class PictureFolder(ByteSource):
     """Files on shared storage, named by their path below ``root`` or by their full path.
 
     Locations are catalog data, so they cannot leave the folder, and they are literal: one with an
@@ -93,7 +115,7 @@ class PictureFolder:
 
     def read(self, locations: DataFrame, keep: str = "content", at_most: int | None = None) -> DataFrame:
         read_batches = partial(_read_batches, storage.qualify(locations.sparkSession, self.root), self.path_of)
-        files = map_batches(_spread(locations), read_batches, "image_url string, content binary")
+        files = map_batches(spread_locations(locations), read_batches, "image_url string, content binary")
         return files.selectExpr("image_url", f"if(content IS NULL, NULL, {keep}) AS content")
 
     def list_files(self, spark: SparkSession, parallel_levels: int = 2) -> DataFrame:
@@ -116,7 +138,7 @@ def distinct_locations(listings: DataFrame) -> DataFrame:
     return listings.select("image_url").where("image_url IS NOT NULL").distinct()
 
 
-def _spread(locations: DataFrame) -> DataFrame:
+def spread_locations(locations: DataFrame) -> DataFrame:
     """Partition a copy of the column.
 
     Spark skips the repartition of a column that is already hashed, as after ``distinct``, and

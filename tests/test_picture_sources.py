@@ -146,7 +146,8 @@ def test_replaying_downloads_agrees_with_reading_the_log(spark, data_dir):
         ([b"429 Slow down\r\nRetry-After: 7\r\n\r\nlater"], Reply(429, b"", 7.0)),
         ([b"200 OK\r\nContent-Length: 100\r\n\r\ncut off"], Reply(None)),
         ([b"200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1\r\nc\r\n0\r\n\r\n"], Reply(200, b"abc")),
-        ([b"200 OK\r\n\r\n" + b"endless" * 100], Reply(None)),
+        ([b"200 OK\r\n\r\n" + b"endless" * 100], Reply(200, abandoned="too_large")),
+        ([b"503 Busy\r\nRetry-After: Thu, 01 Jan 1970 00:00:09 GMT\r\n\r\n"], Reply(503)),
         ([TimeoutError()], Reply(None)),
     ],
 )
@@ -163,7 +164,31 @@ def test_http_requests(monkeypatch, answers, reply):
         return response
 
     monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", answer)
-    monkeypatch.setattr("shelflens.sources.downloads.MAX_BODY_BYTES", 500)
-    assert send_http(Request("http://a.example/größe 1%20+.png?v=2", 1, {"User-Agent": "tester/1.0"}, 3)) == reply
+    url = "http://a.example/größe 1%20+.png?v=2"
+    assert send_http(Request(url, 1, {"User-Agent": "tester/1.0"}, 3, max_body_bytes=500)) == reply
     assert seen[0][0].endswith("/gr%C3%B6%C3%9Fe%201%20+.png?v=2")
     assert [request[1:] for request in seen] == [("tester/1.0", 3)] * len(answers)
+
+
+def test_a_slow_but_steady_body_arrives_unless_a_limit_is_set(monkeypatch):
+    class Trickle(io.BytesIO):
+        def read1(self, _):
+            time.sleep(0.01)
+            return self.read(1)
+
+    def answer(*_):
+        wire = Trickle(b"HTTP/1.1 200 OK\r\n\r\n" + bytes(20))
+        response = http.client.HTTPResponse(SimpleNamespace(makefile=lambda _: wire))
+        response.begin()
+        return response
+
+    monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", answer)
+    request = Request("http://a.example/slow.png", 1, {}, timeout_seconds=0.05)
+    assert send_http(request) == Reply(200, bytes(20))
+    assert send_http(request._replace(max_total_seconds=0.05)) == Reply(200, abandoned="too_slow")
+
+
+def test_an_abandoned_download_has_an_outcome_of_its_own(spark, tmp_path):
+    downloader = Downloader(IMPATIENT, lambda _: Reply(200, abandoned="too_large"))
+    manifest = stage_remote_pictures(locations(spark, ["http://a/huge"]), downloader, str(tmp_path))
+    assert manifest.select("fetched", "attempts", "status", "abandoned").collect() == [(False, 1, 200, "too_large")]
