@@ -43,17 +43,22 @@ def join_spread(
         .limit(MAX_HOT_KEYS)
     )
     salts = f"int(least(coalesce(_salts, 1), {most_salts}))"
-    row_values = ", ".join(f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(hot_keys, F.expr(f"xxhash64({key}) = _key_hash"), "left")
         return marked.selectExpr(*(f"`{name}`" for name in side.columns), f"{salt} AS _salt")
 
-    dealt = salted(rows, f"if(_salts IS NULL, 0, int(pmod(xxhash64({row_values}), {salts})))")
+    dealt = salted(rows, f"if(_salts IS NULL, 0, int(pmod({row_hash(rows)}, {salts})))")
     repeated = salted(lookup, f"explode(sequence(0, {salts} - 1))")
     return dealt.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def row_hash(rows: DataFrame) -> str:
+    """SQL for a hash of a row's plain values. Unlike a random number, it deals a repeated task's rows alike."""
+    values = (f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType))
+    return f"xxhash64({', '.join(values)})"
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows: int) -> DataFrame:
     """Left join with a materialized ``lookup``: broadcast if it has few enough rows, else salted."""
     if lookup.count() <= max_broadcast_rows:

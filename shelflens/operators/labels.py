@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.operators.joins import collect_bounded
+from shelflens.operators.joins import row_hash
 from shelflens.operators.ranking import latest
-from shelflens.runtime import materialize
+from shelflens.runtime import materialize, task_count
 from shelflens.sources.label_files import class_map_entries, read_lines, synset_entries
 
 MAX_BROADCAST_CLASSES = 200_000
+
 _OFFENDERS_NAMED = 20
+_MOST_SALTS = 256
 
 
 class LabelError(ValueError):
@@ -34,27 +36,20 @@ def uncovered_classes(class_entries: DataFrame, synsets: DataFrame) -> DataFrame
     return uncovered.select("file_name", "class_id", "uid", "line_no")
 
 
-def label_dimension(
-    class_entries: DataFrame, synsets: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_CLASSES
-) -> DataFrame:
+def label_dimension(class_entries: DataFrame, synsets: DataFrame) -> DataFrame:
     """``(class_id, uid, label)`` from the entries of one class map and one synset file.
 
-    The dimension is computed and checked at once, so that a job stops with a :class:`LabelError`
-    before it fetches or writes anything. It is marked for broadcast if it is small enough.
+    The dimension is materialized and checked at once, so that a job stops with a :class:`LabelError`
+    before it fetches or writes anything.
     """
-    composed = (
-        winning_classes(class_entries)
-        .join(winning_synsets(synsets).drop("line_no"), "uid", "left")
-        .select("class_id", "uid", "label")
-    )
-    small = collect_bounded(composed, max_broadcast_rows)
-    if small is not None and small.num_rows == 0:
+    composed = winning_classes(class_entries).join(winning_synsets(synsets).drop("line_no"), "uid", "left")
+    dimension = materialize(composed.select("class_id", "uid", "label"))
+    unlabeled_first = dimension.orderBy(F.isnotnull("label"), "class_id").take(_OFFENDERS_NAMED)
+    if not unlabeled_first:
         raise LabelError("the class map is missing or has no classes")
-    dimension = materialize(composed) if small is None else composed.sparkSession.createDataFrame(small)
-    offenders = dimension.where("label IS NULL").take(_OFFENDERS_NAMED)
-    if offenders:
-        raise LabelError("no label for " + ", ".join(f"uid {row.uid} of class {row.class_id}" for row in offenders))
-    return dimension if small is None else F.broadcast(dimension)
+    if offenders := [f"uid {row.uid} of class {row.class_id}" for row in unlabeled_first if row.label is None]:
+        raise LabelError("no label for " + ", ".join(offenders))
+    return dimension
 
 
 def read_label_dimension(spark: SparkSession, class_map_path: str, synset_path: str) -> DataFrame:
@@ -64,11 +59,28 @@ def read_label_dimension(spark: SparkSession, class_map_path: str, synset_path:
     )
 
 
-def with_tags(rows: DataFrame, dimension: DataFrame, class_id: str = "class_id", tag: str = "tag") -> DataFrame:
-    """Add the label of each row's class: empty for a class without one, null for a null class."""
+def with_tags(
+    rows: DataFrame,
+    dimension: DataFrame,
+    class_id: str = "class_id",
+    tag: str = "tag",
+    max_broadcast_rows: int = MAX_BROADCAST_CLASSES,
+) -> DataFrame:
+    """Add the label of each row's class: empty for a class without one, null for a null class.
+
+    A dimension too large to broadcast is repeated under several salts, over which the rows are dealt.
+    Hot classes cannot be counted first, as ``rows`` may be a stream or cost a forward pass each.
+    """
     labels = dimension.selectExpr("class_id AS _class_id", "label AS _label")
+    same_class = F.expr(f"{class_id} = _class_id")
+    if dimension.count() <= max_broadcast_rows:
+        labels = F.broadcast(labels)
+    else:
+        salts = min(task_count(rows.sparkSession), _MOST_SALTS)
+        labels = labels.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts - 1}))"))
+        same_class &= F.expr(f"pmod({row_hash(rows)}, {salts}) = _salt")
     return (
-        rows.join(labels, F.expr(f"{class_id} = _class_id"), "left")
+        rows.join(labels, same_class, "left")
         .withColumn(tag, F.expr(f"if({class_id} IS NULL, NULL, coalesce(_label, ''))"))
-        .drop("_class_id", "_label")
+        .drop("_class_id", "_label", "_salt")
     )

@@ -16,11 +16,13 @@ from __future__ import annotations
 import posixpath
 import re
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens import storage
+from shelflens.runtime import materialize
 
 # The field names of a class map entry.
 _CLASS_FIELD = "target_class:"
@@ -28,24 +30,27 @@ _UID_FIELD = "target_class_string:"
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """``(file_name, line_no, line_text)`` of UTF-8 files. A missing file is an error.
+    """``(file_name, line_no, line_text)`` of UTF-8 files. A missing file is an error, and so is one that Spark hides.
 
-    Each file is read in one piece to number its lines; its size is set by the model's classes.
+    A file may be read in many splits. Only their line counts meet, to tell where each begins.
     """
 
-    def numbered(path: str) -> DataFrame:
-        uri = storage.qualify(spark, path)
+    def splits_of(file_no: int, path: str) -> DataFrame:
+        uri, name = storage.qualify(spark, path), posixpath.basename(path)
         if not storage.is_file(uri):
             raise FileNotFoundError(f"label file does not exist: {path}")
+        if name.startswith(("_", ".")):
+            raise ValueError(f"Spark reads no file whose name starts with _ or a dot: {path}")
         literal_uri = re.sub(r"([\\*?\[\]{}])", r"\\\1", uri)
-        lines = spark.read.text(literal_uri, wholetext=True).selectExpr(r"posexplode(split(value, r'\n'))")
-        return lines.select(
-            F.lit(posixpath.basename(path)).alias("file_name"),
-            F.expr("pos + 1L AS line_no"),
-            F.expr("col AS line_text"),
+        split = F.struct(F.lit(file_no).alias("file_no"), F.col("_metadata.file_block_start").alias("start"))
+        return spark.read.text(literal_uri, lineSep="\n").select(
+            F.lit(name).alias("file_name"), split.alias("split"), F.monotonically_increasing_id().alias("id"), "value"
         )
 
-    return reduce(DataFrame.unionByName, map(numbered, paths))
+    lines = materialize(reduce(DataFrame.unionByName, starmap(splits_of, enumerate(paths))))
+    lines_before = "sum(count(*)) OVER (PARTITION BY split.file_no ORDER BY split.start) - count(*)"
+    shifts = lines.groupBy("split").agg(F.expr(f"{lines_before} + 1 - min(id) AS shift"))
+    return lines.join(shifts, "split").selectExpr("file_name", "id + shift AS line_no", "value AS line_text")
 
 
 def synset_entries(lines: DataFrame) -> DataFrame:
@@ -55,27 +60,35 @@ def synset_entries(lines: DataFrame) -> DataFrame:
     return entries.where("uid != '' AND label IS NOT NULL")
 
 
-def class_map_entries(lines: DataFrame) -> DataFrame:
+def class_map_entries(lines: DataFrame, section_lines: int = 4096) -> DataFrame:
     """``(file_name, line_no, class_id, uid)`` for each uid line, under the class named last before it.
 
     ``class_id`` is null if no class precedes the line or the last one is no 32-bit integer, and
     ``uid`` is null if it is not quoted. Indents, carriage returns and other lines do not matter.
+
+    The class is carried along within sections of a file first. Only each section's last line and
+    those before its first class then meet, to carry it across.
     """
     trimmed = lines.selectExpr(
         "file_name", "line_no", r"regexp_replace(line_text, r'\A[ \t\r]+|[ \t\r]+\z', '') AS field"
     )
     class_id = rf"try_cast(regexp_extract(field, r'\A{_CLASS_FIELD}\s*([-+]?[0-9]+)\z', 1) AS int)"
-    class_in_force = (
-        f"last_value(if(startswith(field, '{_CLASS_FIELD}'), array({class_id}), NULL)) IGNORE NULLS "
-        "OVER (PARTITION BY file_name ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
+    fields = trimmed.where(f"startswith(field, '{_CLASS_FIELD}') OR startswith(field, '{_UID_FIELD}')").selectExpr(
+        "*",
+        f"if(startswith(field, '{_CLASS_FIELD}'), array({class_id}), NULL) AS class",
+        f"line_no div {section_lines} AS section",
     )
+    in_order = "PARTITION BY file_name, section ORDER BY line_no"
+    carried = F.expr(f"last_value(class) IGNORE NULLS OVER ({in_order} ROWS UNBOUNDED PRECEDING)")
     return (
-        trimmed.selectExpr("*", f"{class_in_force} AS class_in_force")
+        fields.withColumns({"class": carried, "is_last": F.expr(f"lead(line_no) OVER ({in_order}) IS NULL")})
+        .withColumn("section", F.expr("if(class IS NULL OR is_last, NULL, section)"))
+        .withColumn("class", carried)
         .where(f"startswith(field, '{_UID_FIELD}')")
         .selectExpr(
             "file_name",
             "line_no",
-            "class_in_force[0] AS class_id",
+            "class[0] AS class_id",
             """get(regexp_extract_all(field, '"([^"]*)"', 1), 0) AS uid""",
         )
     )

@@ -67,13 +67,27 @@ def test_later_entries_correct_earlier_ones(spark, write):
     assert sorted(dimension.collect()) == [(1, "n1", "new"), (2, "n3", ""), (3, "n1", "new")]
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [1, 100])
-def test_a_class_without_a_label_stops_the_job(spark, write, max_broadcast_rows):
+def test_files_cut_into_many_splits_give_the_same_entries(spark, write, settings):
+    long_entry = "target_class: 7\n" + 'target_class_string: "n1"\n' * 30
+    path = write("map", class_map(*((number, f"n{number}") for number in range(20))) + long_entry + SYNSETS)
+    whole = [sorted(parse(read_lines(spark, path)).collect()) for parse in (class_map_entries, synset_entries)]
+    settings({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"})
+    assert spark.read.text(path).rdd.getNumPartitions() > 10
+    lines = read_lines(spark, path)
+    assert [sorted(entries.collect()) for entries in (class_map_entries(lines, 3), synset_entries(lines))] == whole
+
+
+def test_a_file_that_spark_would_skip_is_refused(spark, write):
+    with pytest.raises(ValueError, match="_s.txt"):
+        read_lines(spark, write("_s.txt", SYNSETS))
+
+
+def test_a_class_without_a_label_stops_the_job(spark, write):
     classes = class_map_entries(read_lines(spark, write("map", class_map((1, "n1"), (2, "N2")))))
     synsets = synset_entries(read_lines(spark, write("synsets", SYNSETS)))
     assert uncovered_classes(classes, synsets).collect() == [("map", 2, "N2", 7)]
     with pytest.raises(LabelError, match="uid N2 of class 2"):
-        label_dimension(classes, synsets, max_broadcast_rows)
+        label_dimension(classes, synsets)
 
 
 @pytest.mark.parametrize("text", ["", "# no entries\n"])
@@ -92,6 +106,7 @@ def test_a_missing_file_stops_the_job(spark, write, tmp_path):
 @pytest.mark.parametrize("max_broadcast_rows", [1, 100])
 def test_unknown_classes_get_an_empty_tag(spark, write, max_broadcast_rows):
     classes = class_map_entries(read_lines(spark, write("map", class_map((1, "n1"), (2, "n3")))))
-    dimension = label_dimension(classes, synset_entries(read_lines(spark, write("s", SYNSETS))), max_broadcast_rows)
+    dimension = label_dimension(classes, synset_entries(read_lines(spark, write("s", SYNSETS))))
     rows = spark.createDataFrame([(0,), (1,), (2,), (None,)], "class_id int")
-    assert dict(with_tags(rows, dimension).collect()) == {0: "", 1: "new", 2: "", None: None}
+    tagged = with_tags(rows, dimension, max_broadcast_rows=max_broadcast_rows)
+    assert dict(tagged.collect()) == {0: "", 1: "new", 2: "", None: None}
