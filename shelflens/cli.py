@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -23,7 +24,7 @@ from shelflens.runtime import build_session
 from shelflens.sources.database import SAVE_MODES, Database
 from shelflens.sources.downloads import Downloader, FetchPolicy
 from shelflens.sources.models import Model, OnnxSpec, model_file
-from shelflens.sources.picture_bytes import PictureFolder
+from shelflens.sources.picture_bytes import NoFiles, PictureFolder
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -56,8 +57,9 @@ def _enrich(arguments: argparse.Namespace) -> None:
         target_table=arguments.target_table,
         mode=arguments.mode,
         split_column=arguments.split_column or None,
+        split_bounds=arguments.split_bounds,
         remote=Downloader(policy),
-        local=PictureFolder(arguments.picture_root),
+        local=PictureFolder(arguments.picture_root) if arguments.picture_root else NoFiles(),
         parts=arguments.parts,
         palette=Palette(arguments.colors, arguments.pixel_step),
         model=_model(spark, arguments),
@@ -71,11 +73,21 @@ def _enrich(arguments: argparse.Namespace) -> None:
 def _describe(arguments: argparse.Namespace) -> None:
     spark = build_session()
     labels = read_label_dimension(spark, arguments.class_map, arguments.synsets)
-    _deliver(describe_folder(spark, arguments.picture_root, _model(spark, arguments), labels), arguments.output)
+    described = describe_folder(spark, arguments.picture_root, _model(spark, arguments), labels, k=arguments.k)
+    _deliver(described, arguments.output)
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    _deliver(folder_jobs()[arguments.job](build_session(), arguments.data), arguments.output)
+    _deliver(folder_jobs()[arguments.job](build_session(), arguments.data, **dict(arguments.set)), arguments.output)
+
+
+def _job_argument(text: str) -> tuple[str, object]:
+    """``NAME=VALUE``, where the value is JSON or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -118,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     describe = commands.add_parser("describe", help="vectorize and label a folder of picture files")
     describe.set_defaults(command=_describe)
     describe.add_argument("picture_root", help="folder of pictures, at any depth")
+    describe.add_argument("-k", type=int, default=1, help="labels per file, best first")
     describe.add_argument("--output", help=output_help)
     _add_model_arguments(describe, required=True)
 
@@ -125,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("job", choices=sorted(folder_jobs()), metavar="JOB", help="see the jobs command")
     run.add_argument("--data", required=True, help="folder with one NAME.parquet per table")
+    run.add_argument("--set", type=_job_argument, action="append", default=[], metavar="NAME=VALUE", help="as in k=3")
     run.add_argument("--output", help=output_help)
 
     commands.add_parser("jobs", help="list the jobs that run accepts").set_defaults(command=_list_jobs)
@@ -136,6 +150,7 @@ def _add_database_arguments(parser: argparse.ArgumentParser) -> None:
     add("--catalog-db", required=True, help="connection string, with or without jdbc:")
     add("--query-file", required=True, help="file with the SQL query; it must select image_url")
     add("--split-column", default="id", help="integer column to read in parallel by; empty for a single read")
+    add("--split-bounds", type=int, nargs=2, metavar=("LOWEST", "HIGHEST"), help="saves two queries to find the ranges")
     add("--target-db", help="connection string of the target, if it is not the catalog's database")
     add("--target-table", required=True)
     add("--mode", choices=SAVE_MODES, default="append")
@@ -147,7 +162,7 @@ def _add_picture_arguments(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument_group("pictures").add_argument
     add("--parts", nargs="+", choices=list(PARTS), default=list(PARTS), help="what to add; all three by default")
     add("--strict", action="store_true", help="fail, writing nothing, if a listing has no picture")
-    add("--picture-root", default="/", help="folder that holds the pictures whose location is a path")
+    add("--picture-root", help="folder of the pictures whose location is a path; without it no file is read")
     add("--user-agent", default=FetchPolicy.user_agent)
     add("--timeout", type=float, default=FetchPolicy.timeout_seconds, help="seconds to wait for a host")
     add("--requests-per-second", type=float, help="limit for each host, over the whole cluster")

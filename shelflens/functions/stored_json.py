@@ -53,15 +53,15 @@ def parse_palette(text: str = "palette") -> Column:
     return F.expr(f"if({text} RLIKE r'{_PALETTE}', from_json({text}, 'array<array<int>>'), NULL)")
 
 
-def parse_features(length: int, text: str = "features") -> Column:
-    """Valid features of the given length as ``array<double>``."""
+def parse_features(length: int, text: str = "features", number_type: str = "double") -> Column:
+    """Features of the given length that are valid as an array of ``number_type``."""
     ends_with_array = rf"trim(TRAILING ' \t\r\n' FROM {text}) = concat(substring_index({text}, ']', 1), ']')"
     numbers = f"if({ends_with_array}, from_json({text}, 'array<double>', {_STANDARD_JSON}), NULL)"
     valid = (
         f"size(v) = {length} AND NOT contains({text}, 'null') "
         "AND greatest(array_max(v), -array_min(v)) NOT IN (0D, double('inf'))"
     )
-    return F.expr(f"transform(array({numbers}), v -> if({valid}, v, NULL))[0]")
+    return F.expr(f"transform(array(CAST({numbers} AS array<{number_type}>)), v -> if({valid}, v, NULL))[0]")
 
 
 def parse_label(text: str = "image_labels") -> Column:
@@ -108,8 +108,11 @@ def encode_columns(typed: DataFrame, only: Collection[str] | None = None) -> Dat
 
 
 def parse_columns(saved: DataFrame) -> DataFrame:
-    """Replace the JSON columns by ``palette``, ``features``, ``score`` and ``tag``; invalid text gives null."""
-    features = parse_features(feature_count(saved.sparkSession)).cast("array<float>")
+    """Replace the JSON columns by ``palette``, ``features``, ``score`` and ``tag``; invalid text gives null.
+
+    Features become floats. They are null too if that would make one infinite or all of them zero.
+    """
+    features = parse_features(feature_count(saved.sparkSession), number_type="float")
     return _replace_json(saved, parse_palette(), features, parse_label())
 
 

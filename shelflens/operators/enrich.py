@@ -113,6 +113,17 @@ def top_labels(listings: DataFrame, source: ByteSource, model: Model, labels: Da
     return join_spread(listings, with_tags(ranked, labels), "image_url")
 
 
+def describe_files(files: DataFrame, model: Model, labels: DataFrame, k: int) -> DataFrame:
+    """For each distinct ``file_path`` its ``features``, and as ``labels`` the score and tag of its ``k`` best classes."""
+    inference = Inference(share_model(files.sparkSession, model), ["features", "best"], top_k=k)
+    ranked = measure_pictures(files, inference).selectExpr("file_path", "features", "posexplode_outer(best)")
+    tagged = with_tags(ranked, labels, "col.class_id").withColumn("label", F.expr("struct(col.score, tag)"))
+    if k == 1:
+        return tagged.selectExpr("file_path", "features", "if(pos IS NULL, NULL, array(label)) AS labels")
+    in_order = "if(count(pos) = 0, NULL, sort_array(collect_list(struct(pos, label))).label) AS labels"
+    return tagged.groupBy("file_path").agg(F.first("features").alias("features"), F.expr(in_order))
+
+
 def apply_models(files: DataFrame, models: Mapping[str, Model | str]) -> DataFrame:
     """One row per file and model: ``model_name``, ``features`` and the best ``class_id`` with its ``score``.
 

@@ -17,8 +17,7 @@ from shelflens.operators.ranking import latest
 from shelflens.operators.saved import stored_features, stored_units
 from shelflens.operators.totals import map_vectors, mean_vectors, moments
 from shelflens.runtime import fill_cores, materialize, scratch_path
-from shelflens.sources.stored_table import StoredTable
-from shelflens.sources.tables import read_table
+from shelflens.sources.tables import read_table, replace_parquet
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,5 @@ def quantize_features(
     output_dir = output_dir or scratch_path(spark, "quantized")
     images = materialize(stored_features(read_table(spark, data_dir, "enriched_images")))
     quantizer = Quantizer.fit(images, "image_url", "features", feature_count(spark), code_bytes, iterations)
-    decoder, codes = (StoredTable(spark, f"{output_dir}/{name}") for name in ("decoder", "codes"))
-    codes.replace(quantizer.encode(images, "features"))
-    decoder.replace(spark.createDataFrame(quantizer.to_table()))
-    return quantizer.decode(codes.read())
+    replace_parquet(spark.createDataFrame(quantizer.to_table()), f"{output_dir}/decoder")
+    return quantizer.decode(replace_parquet(quantizer.encode(images, "features"), f"{output_dir}/codes"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.catalog import category, is_remote
-from shelflens.operators.enrich import Enrichment, apply_models, enrich_files, enrich_listings, top_labels
+from shelflens.operators.enrich import Enrichment, apply_models, describe_files, enrich_listings, top_labels
 from shelflens.operators.joins import join_spread
 from shelflens.operators.labels import with_tags
 from shelflens.operators.measures import Inference, Palette, PixelSummary, measure_pictures
@@ -107,9 +107,9 @@ def compare_model_labels(
 
 
 def describe_folder(
-    spark: SparkSession, root: str, model: Model, labels: DataFrame, inventory: DataFrame | None = None
+    spark: SparkSession, root: str, model: Model, labels: DataFrame, inventory: DataFrame | None = None, k: int = 1
 ) -> DataFrame:
-    """Vectorize and label picture files without a catalog: ``file_path``, ``features`` and ``labels``.
+    """Vectorize and label picture files without a catalog: ``file_path``, ``features`` and its ``k`` best ``labels``.
 
     The files are those of ``inventory``, a table of distinct ``file_path`` values such as object
     stores publish, or else all below ``root``. One that is no picture gets nulls.
@@ -117,9 +117,7 @@ def describe_folder(
     folder = PictureFolder(root)
     paths = folder.list_files(spark) if inventory is None else inventory
     files = folder.read(paths.selectExpr("file_path AS image_url"))
-    return enrich_files(files, Enrichment(["features", "label"], model, labels)).selectExpr(
-        "image_url AS file_path", "features", "if(decoded, array(struct(score, tag)), NULL) AS labels"
-    )
+    return describe_files(files.withColumnRenamed("image_url", "file_path"), model, labels, k)
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,11 +154,16 @@ def _load(file: ModelFile) -> Model:
 
 
 def model_file(spark: SparkSession, path: str, spec: OnnxSpec = OnnxSpec()) -> ModelFile:
-    """The model in a file. A missing file is reported now rather than by every task."""
+    """The model in a file. It is tried on a blank picture, so that a job never starts with one that cannot run."""
     uri = storage.qualify(spark, path)
     if not storage.is_file(uri):
         raise FileNotFoundError(f"model file does not exist: {path}")
-    return ModelFile(uri, spec)
+    model = ModelFile(uri, spec)
+    try:
+        model.predict([np.zeros((1, 1, 4), np.uint8)])
+    except Exception as error:
+        raise ValueError(f"cannot run the model in {path}: {error}") from error
+    return model
 
 
 def read_models(units: DataFrame) -> dict[str, DenseModel]:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflens import storage
+
 _LISTING = (
     "id bigint, image_url string, product_id bigint, product_name string, product_url string, "
     "category_name string, catalog_name string, updated_at timestamp"
@@ -24,6 +28,10 @@ SCHEMAS = {
     "tag_reviews": "review_id bigint, save_id bigint, reviewer string, is_correct boolean, reviewed_at timestamp",
     "search_photos": "photo_id bigint, catalog_name string, uploaded_at timestamp, content binary",
     "model_units": "model_name string, layer string, unit_no int, bias float, weights array<float>",
+    "model_files": (
+        "model_name string, content binary, input_name string, input_height int, input_width int, "
+        "input_mean array<float>, input_divisor float, features_output string, scores_output string"
+    ),
     "synset_lines": "line_no bigint, line_text string",
     "class_map_lines": "file_name string, line_no bigint, line_text string",
     "color_swatches": "swatch_id bigint, swatch_name string, red int, green int, blue int",
@@ -40,3 +48,18 @@ def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
+
+
+def replace_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Make ``folder`` a plain Parquet table of ``rows``, and return it as read back.
+
+    The new files are complete before the earlier ones give way. Those are not deleted but kept in a
+    subfolder ``_replaced-*``, which Parquet readers skip.
+    """
+    folder, run = storage.qualify(rows.sparkSession, folder), uuid.uuid4().hex
+    rows.write.parquet(f"{folder}/_written-{run}")
+    for source, target in ((folder, f"{folder}/_replaced-{run}"), (f"{folder}/_written-{run}", folder)):
+        for name, is_folder in storage.list_folder(source):
+            if name.startswith("part-") and name.endswith(".parquet") and not is_folder:
+                storage.move_file(f"{source}/{name}", f"{target}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

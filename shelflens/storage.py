@@ -67,6 +67,12 @@ def write_file(uri: str, content: bytes) -> None:
     filesystem.move(draft, path)
 
 
+def move_file(uri: str, new_uri: str) -> None:
+    (filesystem, path), (_, new_path) = locate(uri), locate(new_uri)
+    filesystem.create_dir(posixpath.dirname(new_path), recursive=True)
+    filesystem.move(path, new_path)
+
+
 def list_folder(uri: str) -> list[tuple[str, bool]]:
     """``(relative path, is a folder)`` for each entry of a folder; nothing if the folder is absent."""
     filesystem, path = locate(uri)

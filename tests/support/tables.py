@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from shelflens.sources.tables import SCHEMAS
 from tests.support import formats
 
-FIXED_TABLES = ("model_units", "synset_lines", "class_map_lines", "color_swatches")
+FIXED_TABLES = ("model_units", "model_files", "synset_lines", "class_map_lines", "color_swatches")
 NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
 
 

@@ -12,8 +12,8 @@ import pytest
 from shelflens import cli
 from shelflens.operators.labels import LabelError
 from shelflens.plans.catalog_runs import MissingPictureError
-from shelflens.sources.database import embedded_database
 from tests.support import formats
+from tests.support.derby import embedded_database
 from tests.support.network import pooling_network
 
 
@@ -68,6 +68,23 @@ def test_enrich_stops_before_writing(enrich_arguments, target, tmp_path):
     assert not target.exists()
 
 
+def test_without_a_root_no_file_is_read_and_without_an_id_all_rows_are(enrich_arguments, target, tmp_path):
+    (tmp_path / "query.sql").write_text(f"""SELECT '{tmp_path}/pictures/red.png' AS "image_url" FROM listings""")
+    cli.main([argument for argument in enrich_arguments if not argument.startswith("--picture-root")])
+    assert target.read().select("palette", "features").collect() == [("[]", None)] * 3
+
+
+def test_describe_a_folder_with_several_labels(spark, model_arguments, tmp_path):
+    cli.main(["describe", f"{tmp_path}/pictures", "-k", "2", f"--output={tmp_path}/output", *model_arguments])
+    tags = dict(spark.read.parquet(f"{tmp_path}/output").select("file_path", "labels.tag").collect())
+    assert tags == {"red.png": ["", "blue, azure"], "deep/blue.jpg": ["blue, azure", "green"], "empty.png": None}
+
+
+def test_run_a_job_with_arguments(spark, tangled_dir, tmp_path):
+    cli.main(["run", "top_k_labels", "--set", "k=2", f"--data={tangled_dir}", f"--output={tmp_path}/output"])
+    assert spark.read.parquet(f"{tmp_path}/output").selectExpr("max(rank)").first() == (2,)
+
+
 def test_describe_a_folder(spark, model_arguments, tmp_path):
     cli.main(["describe", f"{tmp_path}/pictures", f"--output={tmp_path}/output", *model_arguments])
     described = spark.read.parquet(f"{tmp_path}/output").collect()

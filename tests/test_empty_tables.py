@@ -4,7 +4,7 @@ import pytest
 
 from shelflens.cli import folder_jobs
 
-ROWS_WITHOUT_DATA = {"catalog_counts_approx": 1, "refine_color_swatches": 32, "write_enriched_table": 5}
+ROWS_WITHOUT_DATA = {"catalog_counts_approx": 1, "refine_color_swatches": 32}
 JOBS = {name: job for name, job in folder_jobs().items() if name != "dedupe_label_entries"}
 
 

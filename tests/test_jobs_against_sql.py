@@ -39,7 +39,6 @@ JOBS_WITH_SQL = [
     saved_table.enrichment_coverage,
     saved_table.palette_to_json,
     saved_table.validate_enriched_table,
-    saved_table.write_enriched_table,
     similarity.product_vectors,
     similarity.similar_products,
     tags.category_top_tags,

@@ -62,6 +62,11 @@ def test_models_from_files_and_from_memory_agree(spark, tangled_dir, tmp_path):
 def test_unusable_models_are_refused_before_any_work(spark, tangled_dir, tmp_path, monkeypatch):
     with pytest.raises(FileNotFoundError):
         model_file(spark, str(tmp_path / "absent.onnx"))
+    (tmp_path / "network").write_bytes(pooling_network(FILTERS, CLASSES, ["batch", 3, 8, 8]))
+    (tmp_path / "notes").write_text("no network")
+    for name, spec in (("network", OnnxSpec(scores_output="absent")), ("notes", OnnxSpec())):
+        with pytest.raises(ValueError, match="cannot run the model"):
+            model_file(spark, str(tmp_path / name), spec)
     with pytest.raises(ValueError, match="no model named"):
         load_model(spark, tangled_dir, "absent")
     with pytest.raises(ValueError, match="each unit"):

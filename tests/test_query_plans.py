@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from shelflens.plans import audits, feature_space, pictures, saved_table, tags
+from shelflens.plans import audits, catalog_runs, feature_space, pictures, saved_table, tags
+from shelflens.plans.inputs import load_enrichment, picture_source
+from shelflens.sources.stored_table import StoredTable
+from shelflens.sources.tables import read_table
 
 
 def plan_of(frame) -> str:
@@ -47,3 +50,13 @@ def test_a_placeholder_is_cut_down_before_its_shuffle(spark, tangled_dir):
 )
 def test_vectors_are_parsed_once(spark, tangled_dir, job):
     assert plan_of(job(spark, tangled_dir)).count("from_json(ArrayType(DoubleType") == 1
+
+
+def test_a_portion_shuffles_only_its_own_pictures(spark, tangled_dir, tmp_path, monkeypatch):
+    target, plans = StoredTable(spark, str(tmp_path)), []
+    monkeypatch.setattr(target, "append", lambda rows, step: plans.append(plan_of(rows)))
+    catalog, source = read_table(spark, tangled_dir, "product_images"), picture_source(spark, tangled_dir)
+    catalog_runs.enrich_in_portions(catalog, target, source, load_enrichment(spark, tangled_dir, ["palette"]), 3)
+    for table in ("image_replies", "image_files"):
+        (scan,) = (line for line in plans[2].splitlines() if f"/{table}.parquet" in line)
+        assert re.search(r"DataFilters: .*pmod\(xxhash64\(\w+#\d+, 42\), 3\) = 2", scan)

@@ -10,7 +10,6 @@ from shelflens.functions.stored_json import FEATURE_COUNT_SETTING
 from shelflens.operators.quantizer import Quantizer
 from shelflens.plans import categories, duplicates, feature_space, similarity
 from shelflens.plans.sql import with_shared_views
-from shelflens.sources.stored_table import StoredTable
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.plain import category, pick, plain_data, to_units
 from tests.support.tables import Tangle
@@ -180,10 +179,10 @@ def test_quantize_features(spark, any_size_dir, tmp_path):
     decoded = np.array([row["decoded"] for row in rows])
     assert ((decoded - vectors) ** 2).sum() <= 0.15 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
-    quantizer = Quantizer.from_table(StoredTable(spark, f"{tmp_path}/decoder").read().toArrow())
+    quantizer = Quantizer.from_table(spark.read.parquet(f"{tmp_path}/decoder").toArrow())
     assert quantizer.dimensions.size + quantizer.pieces.centers.size <= 40_000
     assert {len(row["code"]) for row in rows} == {16}
-    assert by_location(quantizer.decode(StoredTable(spark, f"{tmp_path}/codes").read()), images) == rows
+    assert by_location(quantizer.decode(spark.read.parquet(f"{tmp_path}/codes")), images) == rows
     coded = {(vector.tobytes(), row["code"]) for vector, row in zip(vectors, rows)}
     assert len(coded) == len(np.unique(vectors, axis=0))
 
