@@ -79,10 +79,12 @@ class EnrichedCatalog:
     """A stored table with the winning, enriched version of every listing.
 
     A deleted id is kept as a hidden row, so that an older change arriving later cannot revive it.
+    The results are also kept by location, to find those of a known picture without reading the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, source: ByteSource, enrichment: Enrichment) -> None:
         self.table = KeyedTable(spark, path, ["id"])
+        self.results = KeyedTable(spark, f"{path}/by-location", ["image_url"])
         self.source = source
         self.enrichment = enrichment
 
@@ -92,26 +94,24 @@ class EnrichedCatalog:
     def merge(self, versions: DataFrame, step: int | None = None) -> None:
         """Store the versions that beat the stored ones, enriching only locations the table does not hold.
 
-        The stored rows are scanned, but for a small load neither shuffled nor written again.
+        Only the buckets of the load's ids and locations are read, and only its own rows are written.
         """
         if self.table.reached(step):
             return
-        incoming, at_most = latest(versions, ["id"], VERSION_ORDER), versions.count()
-        if not self.table.exists():
-            winners = materialize(incoming)
-            results = self._enrich(distinct_locations(winners), at_most)
-        else:
-            stored = self.table.history()
-            winners = materialize(_newer(incoming, prefilter(stored, versions, "id", at_most)))
-            held = prefilter(stored.where("image_url IS NOT NULL"), winners, "image_url", at_most)
-            held = held.select("image_url", *self.enrichment.columns).dropDuplicates(["image_url"])
-            lacking = distinct_locations(winners).join(held, "image_url", "left_anti")
-            results = held.unionByName(self._enrich(lacking, at_most))
-        self.table.upsert(attach_results(winners, results), step)
-
-    def _enrich(self, locations: DataFrame, at_most: int) -> DataFrame:
-        results = enrich_locations(locations, self.source, self.enrichment, at_most)
-        return results.select("image_url", *self.enrichment.columns)
+        winners, at_most = latest(versions, ["id"], VERSION_ORDER), versions.count()
+        if self.table.exists():
+            winners = _newer(winners, prefilter(self.table.history(near=versions), versions, "id", at_most))
+        winners = materialize(winners)
+
+        def held() -> DataFrame:
+            return prefilter(self.results.history(near=winners), winners, "image_url", at_most)
+
+        lacking = distinct_locations(winners)
+        if self.results.exists():
+            lacking = lacking.join(held(), "image_url", "left_anti")
+        fresh = enrich_locations(lacking, self.source, self.enrichment, at_most)
+        self.results.upsert(fresh.select("image_url", *self.enrichment.columns))
+        self.table.upsert(attach_results(winners, held()), step)
 
 
 def _newer(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -67,6 +67,26 @@ def write_file(uri: str, content: bytes) -> None:
     filesystem.move(draft, path)
 
 
+def create_file(spark: SparkSession, uri: str, content: bytes) -> None:
+    """As :func:`write_file`, but raise FileExistsError if the file exists, also if another job creates it just then.
+
+    That takes a store that can rename without replacing, as local disks and HDFS can.
+    """
+    draft = f"{posixpath.dirname(uri)}/.{uuid.uuid4().hex}.claim"
+    write_file(draft, content)
+    filesystem, draft_path = locate(draft)
+    try:
+        if isinstance(filesystem, fs.LocalFileSystem):
+            os.link(draft_path, locate(uri)[1])
+        else:
+            source, target = map(spark._jvm.org.apache.hadoop.fs.Path, (draft, uri))
+            if not target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+                raise FileExistsError(uri)
+    finally:
+        if is_file(draft):
+            filesystem.delete_file(draft_path)
+
+
 def move_file(uri: str, new_uri: str) -> None:
     (filesystem, path), (_, new_path) = locate(uri), locate(new_uri)
     filesystem.create_dir(posixpath.dirname(new_path), recursive=True)
@@ -79,3 +99,10 @@ def list_folder(uri: str) -> list[tuple[str, bool]]:
     entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
     prefix = len(path.rstrip("/")) + 1
     return [(entry.path[prefix:], entry.type == fs.FileType.Directory) for entry in entries]
+
+
+def file_sizes(uri: str) -> list[tuple[str, int]]:
+    """``(relative path, bytes)`` for each file at any depth below a folder."""
+    filesystem, path = locate(uri)
+    entries = filesystem.get_file_info(fs.FileSelector(path, recursive=True))
+    return [(posixpath.relpath(entry.path, path), entry.size) for entry in entries if entry.is_file]

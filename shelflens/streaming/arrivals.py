@@ -2,61 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflens.functions.catalog import host, is_remote
-from shelflens.operators.joins import prefilter
-from shelflens.runtime import materialize
+from shelflens.operators.joins import join_spread, prefilter
+from shelflens.runtime import materialize, scratch_path
 from shelflens.sources.picture_bytes import distinct_locations
-from shelflens.sources.stored_table import StoredTable
-from shelflens.streaming.repeats import first_deliveries
-from shelflens.streaming.sinks import append_to_folder, write_each_batch
+from shelflens.sources.stored_table import KeyedTable
+from shelflens.streaming.sinks import write_each_batch
 
 
 def queue_new_locations(
-    changes: DataFrame, catalog: DataFrame, queue: StoredTable, interval: str | None = None
+    changes: DataFrame, catalog: DataFrame, queue: KeyedTable, interval: str | None = None
 ) -> StreamingQuery:
     """Append ``(image_url, host)`` to a download queue, once, for each URL that the ``catalog`` does not show.
 
-    The queue is its own memory. Unlike a streaming ``dropDuplicates``, this lets a much-repeated
-    URL be reduced in every task before it is shuffled.
+    The queue, keyed by ``image_url``, is its own memory. The catalog's URLs are put into buckets
+    when the stream starts, so a batch reads of both only the buckets of its own URLs.
     """
+    listed = KeyedTable(queue.spark, scratch_path(queue.spark, "listed-urls"), ["image_url"])
+    listed.replace(distinct_locations(catalog.where(is_remote())))
 
     def enqueue(batch: DataFrame, batch_id: int) -> None:
         urls = materialize(distinct_locations(batch))
-        known = catalog.select("image_url")
+        known = listed.history(near=urls)
         if queue.exists():
-            known = known.union(queue.read().select("image_url"))
-        known = distinct_locations(prefilter(known, urls, "image_url", urls.count()))
+            known = known.union(queue.history(near=urls).select("image_url"))
+        known = prefilter(known, urls, "image_url", urls.count())
         queue.append(urls.join(known, "image_url", "left_anti").select("image_url", host()), batch_id)
 
     shown = changes.where("op != 'delete'").where(is_remote()).select("image_url")
     return write_each_batch(shown, queue, enqueue, interval)
 
 
-def match_uploads(
-    changes: DataFrame,
-    files: DataFrame,
-    output_dir: str,
-    max_gap_hours: int = 24,
-    salts: int = 8,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Pair each change with the upload of its file, whichever comes first, if they are close enough in time.
+class UploadMatches:
+    """Each change paired with the upload of its file, whichever comes first, if they are close enough in time.
 
-    ``ready_at`` is the later of the two. A file is kept under each of ``salts`` keys and a change
-    under one of them, so the changes of a much-used file are shared among tasks. Either side may
-    come any time late, so there is no watermark: keep the state in RocksDB, as ``build_session`` does.
+    ``ready_at`` is the later of the two. Either side may come any time late, so every file is
+    remembered, once. A change is remembered only until its file comes, and a remote URL not at all.
     """
-    located = changes.where("op != 'delete' AND image_url IS NOT NULL").withColumnRenamed("image_url", "file_path")
-    wanted = first_deliveries(located.select("change_id", "id", "file_path", "updated_at"), ["change_id"])
-    wanted = wanted.withColumn("salt", F.expr(f"int(pmod(xxhash64(change_id), {salts}))"))
-    uploads = files.selectExpr("file_path", "modified_at", f"explode(sequence(0, {salts - 1})) AS salt")
-    matches = (
-        wanted.join(uploads, ["file_path", "salt"])
-        .where(f"abs(unix_micros(modified_at) - unix_micros(updated_at)) <= {max_gap_hours * 3_600_000_000}")
-        .selectExpr("change_id", "id", "file_path", "greatest(updated_at, modified_at) AS ready_at")
-    )
-    return append_to_folder(matches, output_dir, interval)
+
+    def __init__(self, spark: SparkSession, path: str, max_gap_hours: int = 24) -> None:
+        self.matches = KeyedTable(spark, f"{path}/matches", ["change_id"])
+        self.files = KeyedTable(spark, f"{path}/files", ["file_path"])
+        self.waiting = KeyedTable(spark, f"{path}/waiting", ["change_id"], found_by=["file_path"], live="waits")
+        self._max_gap_micros = max_gap_hours * 3_600_000_000
+
+    def read(self) -> DataFrame:
+        return self.matches.read()
+
+    def follow(self, changes: DataFrame, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+        local = changes.where("op != 'delete'").where(~is_remote())
+        wanted = local.selectExpr("change_id", "id", "image_url AS file_path", "updated_at")
+        arrivals = wanted.unionByName(files.select("file_path", "modified_at"), allowMissingColumns=True)
+        return write_each_batch(arrivals, self.waiting, self._apply, interval)
+
+    def _apply(self, arrivals: DataFrame, step: int) -> None:
+        """The waiting changes are written last, so a repeat of the step after a crash finds the same pairs."""
+        arrivals = materialize(arrivals)
+        changes = arrivals.where("change_id IS NOT NULL").drop("modified_at")
+        files = uploads = arrivals.where("change_id IS NULL").select("file_path", "modified_at")
+        if self.waiting.exists():
+            at_most = arrivals.count()
+            files = uploads.unionByName(prefilter(self.files.history(near=changes), changes, "file_path", at_most))
+            served = prefilter(self.waiting.read(near=uploads), uploads, "file_path", at_most)
+            changes = changes.unionByName(served.drop("waits"))
+        changes, files = materialize(changes.distinct()), files.dropDuplicates(["file_path"])
+        paired = materialize(join_spread(changes, files, "file_path", "left"))
+
+        in_time = paired.where(f"abs(unix_micros(modified_at) - unix_micros(updated_at)) <= {self._max_gap_micros}")
+        ready_at = "greatest(updated_at, modified_at) AS ready_at"
+        self.matches.upsert(in_time.selectExpr("change_id", "id", "file_path", ready_at), step)
+        self.files.upsert(uploads, step)
+        self.waiting.upsert(paired.withColumn("waits", F.isnull("modified_at")).drop("modified_at"), step)

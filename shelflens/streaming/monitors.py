@@ -12,7 +12,7 @@ from shelflens.operators.joins import prefilter
 from shelflens.operators.saved import current_rows
 from shelflens.runtime import materialize
 from shelflens.sources.picture_bytes import SUCCESS
-from shelflens.sources.stored_table import KeyedTable, StoredTable
+from shelflens.sources.stored_table import KeyedTable
 from shelflens.streaming.repeats import first_deliveries
 from shelflens.streaming.sinks import write_each_batch
 
@@ -54,7 +54,7 @@ class TagCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str, confident_score: float = 0.5) -> None:
-        self.counts = StoredTable(spark, f"{path}/counts")
+        self.counts = KeyedTable(spark, f"{path}/counts", ["catalog_name", "tag"], live="n_listings > 0")
         self.ledger = KeyedTable(spark, f"{path}/ledger", ["id"])
         self.confident_score = confident_score
 
@@ -72,14 +72,13 @@ class TagCounts:
             winners.selectExpr("stack(2, vote, 1L, held_vote, -1L) AS (vote, sign)")
             .where("vote.tag IS NOT NULL")
             .select("vote.*", "sign")
-            .selectExpr("catalog_name", "tag", "sign AS n_listings", "if(confident, sign, 0) AS n_confident")
+            .selectExpr("catalog_name", "tag", "sign", "sign AS n_listings", "if(confident, sign, 0) AS n_confident")
         )
-        totals = (
-            (changes.unionByName(self.counts.read()) if self.counts.exists() else changes)
-            .groupBy("catalog_name", "tag")
-            .agg(F.expr("sum(n_listings) AS n_listings"), F.expr("sum(n_confident) AS n_confident"))
-        )
-        self.counts.replace(totals.where("n_listings > 0"), step)
+        if self.counts.exists():
+            changes = changes.unionByName(self.counts.read(near=changes), allowMissingColumns=True)
+        sums = (F.expr(f"sum({name}) AS {name}") for name in ("n_listings", "n_confident"))
+        totals = changes.groupBy("catalog_name", "tag").agg(*sums, F.expr("count(sign) > 0 AS touched"))
+        self.counts.upsert(totals.where("touched").drop("touched"), step)
         self.ledger.upsert(winners.select("id", "save_id", "vote"), step)
 
     def _winners(self, saved: DataFrame) -> DataFrame:
@@ -89,6 +88,6 @@ class TagCounts:
         arrived = labeled.selectExpr("id", "save_id", vote)
         if not self.ledger.exists():
             return materialize(arrived.withColumn("held_vote", F.lit(None).cast(arrived.schema["vote"].dataType)))
-        held = current_rows(prefilter(self.ledger.history(), saved, "id", saved.count()), "vote")
+        held = current_rows(prefilter(self.ledger.history(near=saved), saved, "id", saved.count()), "vote")
         compared = arrived.join(held.toDF("id", "held_save_id", "held_vote"), "id", "left")
         return materialize(compared.where("held_save_id IS NULL OR save_id > held_save_id"))

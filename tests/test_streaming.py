@@ -10,9 +10,9 @@ import pytest
 
 from shelflens.operators.changes import EnrichedCatalog
 from shelflens.plans.inputs import load_enrichment, load_model, picture_source
-from shelflens.sources.stored_table import StoredTable
+from shelflens.sources.stored_table import KeyedTable
 from shelflens.sources.tables import read_feed, read_table
-from shelflens.streaming.arrivals import match_uploads, queue_new_locations
+from shelflens.streaming.arrivals import UploadMatches, queue_new_locations
 from shelflens.streaming.enrichment import PhotoAnswers, enrich_changes, enrich_uploads
 from shelflens.streaming.monitors import HostErrors, TagCounts
 from tests.support.compare import assert_same_rows, rows_of
@@ -87,7 +87,8 @@ def test_answer_photos(spark, tangled_dir, plain, deliver, output):
 
 
 def test_queue_new_locations(spark, tangled_dir, plain, deliver, output):
-    catalog, queue = read_table(spark, tangled_dir, "product_images").where("id < 40"), StoredTable(spark, output)
+    catalog = read_table(spark, tangled_dir, "product_images").where("id < 40")
+    queue = KeyedTable(spark, output, ["image_url"])
     deliver(["catalog_changes"], lambda changes: queue_new_locations(changes, catalog, queue))
     seen = {change["image_url"] for change in plain.table("catalog_changes") if change["op"] != "delete"}
     new = [url for url in seen - {None, *(row.image_url for row in catalog.collect())} if is_remote(url)]
@@ -96,7 +97,8 @@ def test_queue_new_locations(spark, tangled_dir, plain, deliver, output):
 
 
 def test_match_uploads(spark, plain, deliver, output):
-    deliver(["catalog_changes", "image_files"], lambda changes, files: match_uploads(changes, files, output))
+    matches = UploadMatches(spark, output)
+    deliver(["catalog_changes", "image_files"], matches.follow)
     expected = [
         pick(change, "change_id", "id")
         | {"file_path": file["file_path"], "ready_at": max(change["updated_at"], file["modified_at"])}
@@ -106,7 +108,13 @@ def test_match_uploads(spark, plain, deliver, output):
         if abs(change["updated_at"] - file["modified_at"]) <= timedelta(hours=24)
     ]
     assert expected
-    assert_same_rows(rows_of(spark.read.parquet(output)), expected)
+    assert_same_rows(rows_of(matches.read()), expected)
+
+    uploaded = [file["file_path"] for file in plain.table("image_files")]
+    shown = {change["image_url"] for change in plain.table("catalog_changes") if change["op"] != "delete"}
+    awaited = {path for path in shown - {None, *uploaded} if not is_remote(path)}
+    assert {row.file_path for row in matches.waiting.read().collect()} == awaited
+    assert matches.files.history().count() == len(uploaded)
 
 
 def test_host_errors(spark, plain, deliver, output):
