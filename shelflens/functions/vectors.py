@@ -15,6 +15,10 @@ def length(vector: str) -> Column:
     return F.expr(_length(vector))
 
 
+def distance(left: str, right: str) -> Column:
+    return length(f"zip_with({left}, {right}, (x, y) -> x - y)")
+
+
 def unit(vector: str) -> Column:
     """The vector scaled to length 1. A zero vector stays zero, so its cosine with anything is 0."""
     scale = f"norm -> if(norm = 0, {vector}, transform({vector}, x -> x / norm))"

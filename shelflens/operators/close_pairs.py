@@ -1,9 +1,11 @@
 """Find the pairs of unit vectors whose cosine reaches a threshold, without comparing all with all.
 
-Random hyperplanes sort the vectors into buckets (Charikar, 2002), and only vectors that share a
-bucket are compared. More vectors get more hyperplanes, so buckets keep their size. The hashing is
-repeated until a pair right at the threshold is missed with the chance asked for; closer pairs are
-missed less often, and no false pair is ever returned.
+Equal vectors are searched as one. Several random directions, each cut into intervals, sort the
+distinct vectors into small buckets (Datar et al., 2004), and only those that share a bucket are
+compared. The chance that a cut parts two vectors depends on their distance alone, so features that
+all point into one corner hash as well as any. The hashing is repeated until a pair right at the
+threshold is missed with the chance asked for; closer pairs are missed less often, and no false pair
+is ever returned.
 """
 
 from __future__ import annotations
@@ -16,132 +18,210 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelflens.functions.arrays import shared_codes, to_lists, to_matrix
-from shelflens.functions.vectors import single_precision
+from shelflens.functions.arrays import to_lists, to_matrix
+from shelflens.functions.vectors import distance, fingerprint, single_precision
 from shelflens.operators.graphs import component_labels, connected_components, name_groups
+from shelflens.operators.joins import ROWS_PER_SALT, join_spread
 from shelflens.operators.tiles import Tiling
-from shelflens.operators.totals import map_vectors
+from shelflens.operators.totals import map_vectors, mean_vectors
 from shelflens.runtime import materialize
 
-# Features have no negative entries, so even unrelated ones lie on the same side of most hyperplanes.
-_UNRELATED_AGREEMENT = 0.65
+# The width of an interval and the usual distance of unrelated pictures, as multiples of the threshold's distance.
+_INTERVAL, _UNRELATED = 8.0, 4.0
 _CHUNK_SCORES = 2**19
 _CROWDED_BLOCKS = 4
-_BUCKET = ["hashing", "bucket"]
+# Copies of two vectors are paired in blocks of this many, so that no task has to pair them all.
+_COPIES_PER_BLOCK = 1024
+_SLACK = 1e-5
+
+_LINKS = StructType().add("a", "string").add("b", "string")
+_SCORED_LINKS = StructType([*_LINKS]).add("cosine", "double")
 
 
 @dataclass(frozen=True)
 class ClosePairs:
-    """A search among the ``unit`` vectors of a table whose rows are told apart by ``row_id``."""
+    """A search among the ``unit`` vectors of a table whose rows are told apart by ``row_id``.
+
+    ``bucket_rows`` is how many unrelated vectors should share a bucket; by default n ** 0.4 of n.
+    """
 
     row_id: str
     min_cosine: float
     miss_chance: float = 0.01
-    bucket_rows: int = 2048
+    bucket_rows: int | None = None
     block_rows: int = 8192
     seed: int = 0
 
     def pairs(self, vectors: DataFrame, unlike: str | None = None) -> DataFrame:
         """Each pair once, in either order: the other columns of its rows suffixed ``_a`` and ``_b``, and ``cosine``.
 
-        Rows that are equal in column ``unlike`` form no pair.
+        Rows that are equal in column ``unlike`` form no pair, and cost none.
         """
-        carried = vectors.drop("unit").schema
-        schema = StructType()
+        copies, entries = self._hash(vectors)
+        close = self._tiling(entries, entries).within(entries, "node", self._new_pairs, _SCORED_LINKS)
+        equal = copies.groupBy("node").count().where("count > 1").selectExpr("node AS a", "node AS b", "1D AS cosine")
+
+        kinds = copies.withColumn("kind", fingerprint(f"node, {unlike or 0}"))
+        share = f"pmod(xxhash64({self.row_id}), ceil(count / {_COPIES_PER_BLOCK}))"
+        members = join_spread(kinds, kinds.groupBy("kind").count(), "kind")
+        members = materialize(members.withColumn("block", F.expr(f"concat(kind, '/', {share})")))
+        blocks = members.selectExpr("node", "block", f"{unlike or 0} AS unlike").distinct()
+
+        pairs = close.union(equal)
         for end in "ab":
-            for field in carried:
-                schema.add(f"{field.name}_{end}", field.dataType)
-        schema = schema.add("cosine", "double").toNullable()
-        arrow_schema, names = to_arrow_schema(schema), carried.names
-
-        def new_pairs(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
-            """A pair is reported by the first hashing that brings its rows together."""
-            kinds = shared_codes(left[unlike], right[unlike]) if unlike else None
-            for rows, columns, cosines in self._hits(left, right, kinds):
-                earlier = slice(left["hashing"][0].as_py())
-                met = to_matrix(left["buckets"])[rows, earlier] == to_matrix(right["buckets"])[columns, earlier]
-                new = ~met.any(axis=1)
-                ends = [*left.select(names).take(rows[new]).columns, *right.select(names).take(columns[new]).columns]
-                yield pa.table([*ends, cosines[new]], schema=arrow_schema)
-
-        entries = _in_buckets(self._hash(vectors))
-        return Tiling.of(entries, entries, _BUCKET, self.block_rows).within(entries, self.row_id, new_pairs, schema)
-
-    def links(self, vectors: DataFrame) -> DataFrame:
-        """``(a, b)``: links that connect the same rows as the pairs do, at most one per row and tile.
-
-        A crowded bucket may hold a crowd of near copies. Random blocks of it are enough to connect
-        such a crowd, whose members are then compared only with the rows outside any crowd.
-        """
-        id_type = vectors.schema[self.row_id].dataType
-        schema = StructType().add("a", id_type).add("b", id_type)
-        hashed = self._hash(vectors)
-        entries = _in_buckets(hashed)
-        tiling = Tiling.of(entries, entries, _BUCKET, self.block_rows)
-        if tiling.most_right_blocks >= _CROWDED_BLOCKS:
-            sampled = tiling.diagonal(entries.where("hashing < 2"), f"{self.row_id}, hashing", self._span, schema)
-            crowds = name_groups(connected_components(sampled), "node").where(f"n_members > {self.block_rows}")
-            crowds = materialize(crowds.selectExpr("node AS a", "first_member AS b"))
-            if not crowds.isEmpty():
-                others = _in_buckets(materialize(hashed.join(crowds, F.expr(f"{self.row_id} = a"), "left_anti")))
-                tiling = Tiling.of(others, entries, _BUCKET, self.block_rows)
-                return crowds.union(tiling.between(others, self.row_id, entries, self.row_id, self._span, schema))
-        return tiling.within(entries, self.row_id, lambda left, right: [self._span(left, right)], schema)
+            own_blocks = blocks.toDF(end, f"block_{end}", f"unlike_{end}")
+            pairs = join_spread(materialize(pairs), own_blocks, end)
+        pairs = pairs.where("a != b OR block_a <= block_b").where("unlike_a IS DISTINCT FROM unlike_b" if unlike else "true")
+
+        names = vectors.drop("unit").columns
+        rows = members.groupBy("block").agg(F.collect_list(F.struct(*names)))
+        for end in "ab":
+            own_rows = rows.toDF(f"block_{end}", f"rows_{end}")
+            pairs = join_spread(materialize(pairs), own_rows, f"block_{end}", rows_per_salt=ROWS_PER_SALT // _COPIES_PER_BLOCK)
+        return (
+            pairs.selectExpr("cosine", "block_a = block_b AS one_block", "explode(rows_a) AS a", "explode(rows_b) AS b")
+            .where(f"NOT one_block OR a.{self.row_id} < b.{self.row_id}")
+            .selectExpr(*(f"{end}.{name} AS {name}_{end}" for end in "ab" for name in names), "cosine")
+        )
+
+    def components(self, vectors: DataFrame) -> DataFrame:
+        """``row_id`` and ``component`` for every row; rows that chains of pairs connect have the same component."""
+        copies, entries = self._hash(vectors)
+        members = join_spread(copies, connected_components(self._links(entries)), "node", "left")
+        return members.selectExpr(self.row_id, "coalesce(component, node) AS component")
 
     def layout(self, n_rows: int) -> tuple[int, int]:
-        """``(hyperplanes per hashing, hashings)`` for a table of ``n_rows`` vectors."""
-        planes = max(0, math.ceil(math.log(self.bucket_rows / max(n_rows, 1), _UNRELATED_AGREEMENT)))
-        stay_together = (1 - math.acos(self.min_cosine) / math.pi) ** planes
-        return planes, 1 if stay_together == 1 else math.ceil(math.log(self.miss_chance, 1 - stay_together))
-
-    def _hash(self, vectors: DataFrame) -> DataFrame:
-        """Add ``buckets``, one per hashing. Rare signatures share buckets, which keeps tiles worth a call."""
-        vectors = materialize(vectors.withColumn("unit", single_precision("unit")))
-        n_rows = vectors.count()
-        planes, hashings = self.layout(n_rows)
-        n_buckets = 4 * n_rows // self.bucket_rows + 1
-
-        def buckets(units: np.ndarray) -> list[pa.Array]:
-            random = np.random.default_rng(self.seed)
-            sides = units @ random.standard_normal((units.shape[1], hashings * planes)) > 0
-            weights = 2 ** np.arange(planes) if 2**planes <= n_buckets else random.integers(2**40, size=planes)
-            return [to_lists((sides.reshape(len(units), hashings, planes) @ weights % n_buckets).astype(np.int32))]
-
-        return materialize(map_vectors(vectors, "unit", buckets, {"buckets": pa.list_(pa.int32())}, keep_vector=True))
+        """``(directions per hashing, hashings)`` for a table of ``n_rows`` distinct vectors."""
+        n_buckets = max(n_rows, 1) / (self.bucket_rows or max(n_rows, 1) ** 0.4)
+        directions = max(1, math.ceil(-math.log(n_buckets, _same_interval(_UNRELATED))))
+        return directions, math.ceil(math.log(self.miss_chance, 1 - _same_interval(1.0) ** directions))
+
+    def buckets(self, units: np.ndarray, n_rows: int) -> np.ndarray:
+        """``vectors x hashings``: the bucket of each vector in each hashing of a table of ``n_rows``."""
+        directions, hashings = self.layout(n_rows)
+        random, shape = np.random.default_rng(self.seed), (hashings, directions)
+        along = np.tensordot(units, random.standard_normal((units.shape[1], *shape)), 1)
+        intervals = np.floor(along / (_INTERVAL * self._max_distance) + random.random(shape)).astype(np.int64)
+        return (intervals * random.integers(2**62, size=shape)).sum(axis=2) + np.arange(hashings)
+
+    @property
+    def _max_distance(self) -> float:
+        return math.sqrt(2 - 2 * self.min_cosine + _SLACK)
+
+    def _hash(self, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with the ``node`` that stands for their vector, and each node once per hashing with its ``bucket``.
+
+        Many buckets share a ``batch``, which keeps tiles worth a call.
+        """
+        copies = materialize(vectors.withColumn("unit", single_precision("unit")).withColumn("node", fingerprint("unit")))
+        n_nodes = copies.select("node").distinct().count()
+        nodes = copies.select("node", "unit").dropDuplicates(["node"])
+        fields = {"buckets": pa.list_(pa.int64())}
+        hashed = materialize(map_vectors(nodes, "unit", lambda units: [to_lists(self.buckets(units, n_nodes))], fields, True))
+        n_batches = 4 * n_nodes * self.layout(n_nodes)[1] // self.block_rows + 1
+        entries = hashed.selectExpr("*", "posexplode(buckets) AS (hashing, bucket)")
+        return copies.drop("unit"), entries.withColumn("batch", F.expr(f"pmod(xxhash64(bucket), {n_batches})"))
+
+    def _tiling(self, left: DataFrame, right: DataFrame) -> Tiling:
+        return Tiling.of(left, right, ["batch"], self.block_rows)
+
+    def _links(self, entries: DataFrame) -> DataFrame:
+        """``(a, b)``: links that connect the same nodes as the pairs do, at most one per node and tile.
+
+        A crowded bucket may hold crowds of near copies. Random blocks of it are enough to connect
+        such a crowd, whose members then need not meet each other, only those who visit the crowd.
+        """
+
+        def among(rows: DataFrame, tiling: Tiling) -> DataFrame:
+            return tiling.within(rows, "node", lambda left, right: [self._span(left, right)], _LINKS)
+
+        tiling = self._tiling(entries, entries)
+        if tiling.most_right_blocks < _CROWDED_BLOCKS:
+            return among(entries, tiling)
+        sampled = tiling.diagonal(entries.where("hashing < 2"), "node, hashing", self._span, _LINKS)
+        crowds = name_groups(connected_components(sampled), "node").where(f"n_members > {self.block_rows}")
+        crowds = materialize(crowds.selectExpr("node", "first_member AS crowd"))
+        entries = materialize(entries.join(crowds, "node", "left"))
+        others, members = entries.where("crowd IS NULL"), entries.where("crowd IS NOT NULL")
+        per_crowd = F.xxhash64("crowd", "batch")
+        visitors = materialize(self._visitors(entries, members).withColumn("batch", per_crowd))
+        members = members.withColumn("batch", per_crowd)
+        visits = self._tiling(visitors, members).between(visitors, "node", members, "node", self._span, _LINKS)
+        return among(others, self._tiling(others, others)).union(crowds).union(visits)
+
+    def _visitors(self, entries: DataFrame, members: DataFrame) -> DataFrame:
+        """Each entry once for every other ``crowd`` of its bucket that it is near enough to have a link with."""
+        units = members.where("hashing = 0").select("crowd", "node", "unit")
+        centers = materialize(mean_vectors(units, ["crowd"], "unit").drop("n_images"))
+        radii = join_spread(units, centers, "crowd").groupBy("crowd").agg(F.max(distance("unit", "mean")).alias("radius"))
+        balls = join_spread(members.select("crowd", "bucket").distinct(), centers.join(radii, "crowd"), "crowd")
+        return (
+            join_spread(entries.withColumnRenamed("crowd", "own_crowd"), balls, "bucket")
+            .where("own_crowd IS NULL OR own_crowd < crowd")
+            .where(distance("unit", "mean") <= F.col("radius") + self._max_distance)
+            .select(*entries.columns)
+        )
+
+    def _new_pairs(self, left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
+        """A pair is reported by the first hashing that brings its nodes together."""
+        for rows, columns, cosines in self._hits(left, right, kinds=None):
+            met = to_matrix(left["buckets"])[rows] == to_matrix(right["buckets"])[columns]
+            new = met.argmax(axis=1) == left["hashing"].to_numpy()[rows]
+            yield pa.table({"a": left["node"].take(rows[new]), "b": right["node"].take(columns[new]), "cosine": cosines[new]})
 
     def _span(self, left: pa.Table, right: pa.Table) -> pa.Table:
         """Link each row of a tile to the first row that it is connected with there."""
         offset = 0 if left is right else left.num_rows
-        ids = (left if left is right else pa.concat_tables([left, right], promote_options="default"))[self.row_id]
-        labels = np.arange(len(ids))
+        nodes = (left if left is right else pa.concat_tables([left, right], promote_options="default"))["node"]
+        labels = np.arange(len(nodes))
         for rows, columns, _ in self._hits(left, right, kinds=(labels[: left.num_rows], labels[offset:])):
-            labels[:] = component_labels(len(ids), labels[rows], labels[columns + offset])[labels]
-        linked = np.flatnonzero(labels != np.arange(len(ids)))
-        return pa.table({"a": ids.take(linked), "b": ids.take(labels[linked])})
+            labels[:] = component_labels(len(nodes), labels[rows], labels[columns + offset])[labels]
+        linked = np.flatnonzero(labels != np.arange(len(nodes)))
+        return pa.table({"a": nodes.take(linked), "b": nodes.take(labels[linked])})
 
     def _hits(
         self, left: pa.Table, right: pa.Table, kinds: tuple[np.ndarray, np.ndarray] | None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Left rows, right rows and cosines of a tile's pairs of different ``kinds``, some left rows at a time."""
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Left rows, right rows and cosines of a tile's close pairs of different ``kinds``, a bounded lot at a time."""
         if not (left.num_rows and right.num_rows):
             return
         left_units, right_units = (to_matrix(side["unit"]).astype(float) for side in (left, right))
-        step = max(1, _CHUNK_SCORES // right.num_rows)
-        for start in range(0, left.num_rows, step):
-            first_column = start if left is right else 0
-            cosines = left_units[start : start + step] @ right_units[first_column:].T
-            close = cosines >= self.min_cosine
-            if kinds:
-                close &= kinds[0][start : start + step, None] != kinds[1][first_column:]
-            rows, columns = np.divmod(np.flatnonzero(close), cosines.shape[1])
-            if left is right:
-                rows, columns = rows[rows < columns], columns[rows < columns]
-            if len(rows):
-                yield rows + start, columns + first_column, np.minimum(cosines[rows, columns], 1)
-
-
-def _in_buckets(hashed: DataFrame) -> DataFrame:
-    return hashed.selectExpr("*", "posexplode(buckets) AS (hashing, bucket)")
+        hits, n_hits = [], 0
+        for own_rows, columns in _bucket_mates(left["bucket"].to_numpy(), right["bucket"].to_numpy(), left is right):
+            candidates, step = right_units[columns].T, max(1, _CHUNK_SCORES // len(columns))
+            for rows in (own_rows[start : start + step] for start in range(0, len(own_rows), step)):
+                cosines = left_units[rows] @ candidates
+                close = cosines >= self.min_cosine
+                if kinds:
+                    close &= kinds[0][rows, None] != kinds[1][columns]
+                if left is right:
+                    close &= rows[:, None] < columns
+                at = close.nonzero()
+                hits.append((rows[at[0]], columns[at[1]], np.minimum(cosines[at], 1)))
+                n_hits += len(at[0])
+                if n_hits >= self.block_rows:
+                    yield tuple(map(np.concatenate, zip(*hits)))
+                    hits, n_hits = [], 0
+        if n_hits:
+            yield tuple(map(np.concatenate, zip(*hits)))
+
+
+def _bucket_mates(left: np.ndarray, right: np.ndarray, same_rows: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The left and the right rows of each bucket that holds a pair."""
+    buckets, sizes = np.unique(left, return_counts=True)
+    buckets = buckets[sizes > 1] if same_rows else np.intersect1d(buckets, right)
+
+    def rows_of(side: np.ndarray) -> Iterator[np.ndarray]:
+        order = np.argsort(side, kind="stable")
+        starts, ends = (np.searchsorted(side[order], buckets, edge) for edge in ("left", "right"))
+        return (order[start:end] for start, end in zip(starts, ends))
+
+    return zip(rows_of(left), rows_of(right))
+
+
+def _same_interval(apart: float) -> float:
+    """The chance that one direction keeps two vectors together that are ``apart`` times the threshold's distance apart."""
+    width = _INTERVAL / apart
+    return math.erf(width / math.sqrt(2)) - math.sqrt(2 / math.pi) / width * (1 - math.exp(-(width**2) / 2))

@@ -107,9 +107,9 @@ def converge(
     for _ in range(max_iterations):
         next_means, moving = improve(rows, vector, means, previous=codebook)
         if moving <= tolerance:
-            break
+            return codebook, means
         codebook, means = means, next_means
-    return codebook, means
+    raise RuntimeError(f"k-means did not settle within {max_iterations} iterations")
 
 
 def hash_sample(rows: DataFrame, row_id: str, share: float, salt: str = "") -> DataFrame:

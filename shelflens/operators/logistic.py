@@ -48,6 +48,8 @@ def fit_logistic(rows: DataFrame, predictor: str, trials: str, successes: str) -
             step = np.linalg.lstsq(curvature, gradient)[0]
         if np.abs(step).max() < _LAST_STEP:
             break
+    else:
+        raise RuntimeError(f"the logistic fit did not settle within {_MAX_STEPS} steps")
     intercept, slope = (accepted + step).tolist()
     return 1 / (1 + F.exp(-intercept - slope / overall.span * (F.col(predictor) - overall.middle)))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,11 +49,10 @@ class Nearest:
         """Search with both sides shuffled into tiles. The cost is that of queries times candidates per group."""
         tiling = tiling or Tiling.of(queries, candidates, self.within, self.metric.block_rows)
         if tiling.most_right_blocks >= _BLOCKS_WORTH_THINNING:
-            candidates = materialize(self._without_surplus_copies(candidates))
+            candidates = materialize(self.without_surplus_copies(candidates))
             tiling = Tiling.of(queries, candidates, self.within, self.metric.block_rows)
-        schema = self._schema(queries, candidates)
-        matcher = _Matcher(self, to_arrow_schema(schema))
-        matches = tiling.between(queries, self.query_id, candidates, self.match_id, matcher.best_of_tile, schema)
+        schema = self.result_schema(queries, candidates)
+        matches = tiling.between(queries, self.query_id, candidates, self.match_id, self.tile_matcher(schema), schema)
         return self.best_of(matches) if tiling.most_right_blocks > 1 else matches
 
     def search_few_queries(
@@ -63,7 +62,7 @@ class Nearest:
         few = collect_bounded(queries, max_broadcast_rows)
         if few is None:
             return self.search(queries, candidates)
-        return self.best_of(self._scan(candidates, few, self._schema(queries, candidates), few_are_queries=True))
+        return self.best_of(self._scan(candidates, few, self.result_schema(queries, candidates), few_are_queries=True))
 
     def search_few_candidates(
         self, queries: DataFrame, candidates: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
@@ -72,7 +71,7 @@ class Nearest:
         few = collect_bounded(candidates, max_broadcast_rows)
         if few is None:
             return self.search(queries, candidates)
-        return self._scan(queries, few, self._schema(queries, candidates), few_are_queries=False)
+        return self._scan(queries, few, self.result_schema(queries, candidates), few_are_queries=False)
 
     def best_of(self, matches: DataFrame) -> DataFrame:
         """Merge the matches that a query found in several sets of candidates."""
@@ -84,7 +83,11 @@ class Nearest:
         decimals = self.metric.decimals
         return "score" if decimals is None else f"rint(score * 1e{decimals}) / 1e{decimals}"
 
-    def _without_surplus_copies(self, candidates: DataFrame) -> DataFrame:
+    def tile_matcher(self, schema: StructType) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        """The search within one task, from some queries and candidates to rows of :meth:`result_schema`."""
+        return _Matcher(self, to_arrow_schema(schema)).best_of_tile
+
+    def without_surplus_copies(self, candidates: DataFrame) -> DataFrame:
         """Equal candidates tie, so those after the first ``k`` that a query may take can be in no result."""
         skips_itself = self.unlike == self.match_id
         kind = [*self.within, "_value", *([self.unlike] if self.unlike and not skips_itself else [])]
@@ -92,19 +95,19 @@ class Nearest:
         return top_per_group(marked, kind, self.match_id, self.k + skips_itself).drop("_value", "rank")
 
     def _scan(self, many: DataFrame, few: pa.Table, schema: StructType, few_are_queries: bool) -> DataFrame:
-        matcher, within = _Matcher(self, to_arrow_schema(schema)), self.within
-        shared = many.sparkSession.sparkContext.broadcast(_split_groups(few, within))
+        best_of_tile, within = self.tile_matcher(schema), self.within
+        shared = many.sparkSession.sparkContext.broadcast(split_groups(few, within))
 
         def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for key, rows in _split_groups(pa.table(batch), within).items():
+                for key, rows in split_groups(pa.table(batch), within).items():
                     if key in shared.value:
                         sides = (shared.value[key], rows) if few_are_queries else (rows, shared.value[key])
-                        yield from matcher.best_of_tile(*sides).to_batches()
+                        yield from best_of_tile(*sides).to_batches()
 
         return map_batches(many, match_batches, schema)
 
-    def _schema(self, queries: DataFrame, candidates: DataFrame) -> StructType:
+    def result_schema(self, queries: DataFrame, candidates: DataFrame) -> StructType:
         schema = StructType([field for field in queries.schema if field.name != self.metric.column])
         for field in candidates.schema:
             if field.name not in (self.metric.column, *self.within):
@@ -153,7 +156,7 @@ class _Matcher:
             yield columns, np.take_along_axis(scores, columns, axis=1)
 
 
-def _split_groups(rows: pa.Table, keys: Sequence[str]) -> dict[tuple, pa.Table]:
+def split_groups(rows: pa.Table, keys: Sequence[str]) -> dict[tuple, pa.Table]:
     if not keys:
         return {(): rows}
     numbered = rows.select(keys).append_column("row", pa.array(np.arange(rows.num_rows)))

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.vectors import unit
+from shelflens.operators.cells import VoronoiCells
 from shelflens.operators.enrich import Enrichment, enrich_files
+from shelflens.operators.joins import prefilter
 from shelflens.operators.neighbors import Nearest
+from shelflens.operators.pruning import CellSearch
 from shelflens.runtime import materialize
 from shelflens.sources.models import Model
 
@@ -19,8 +22,19 @@ def vectorize_photos(photos: DataFrame, model: Model) -> DataFrame:
     return materialize(vectorized.withColumn("unit", direction).drop("features"))
 
 
-def closest_images(photos: DataFrame, images: DataFrame, k: int) -> DataFrame:
-    """The exact ``k`` closest ``images`` of each vectorized photo: in its shop, or in all if it names none."""
-    searchable = photos.where("unit IS NOT NULL").select("photo_id", "catalog_name", "unit")
-    in_both_scopes = images.withColumn("catalog_name", F.expr("explode(array(catalog_name, NULL))"))
-    return Nearest(k, "photo_id", "image_url", ["catalog_name"]).search_few_queries(searchable, in_both_scopes)
+class PhotoSearch:
+    """Finds exactly the ``k`` closest ``images`` of a photo: in its shop, or in all if it names none.
+
+    The images are stored by shop and cell once, so a search reads only what can beat a photo's floor.
+    If the ``photos`` are known beforehand, only the shops that they ask for are stored.
+    """
+
+    def __init__(self, images: DataFrame, k: int, photos: DataFrame | None = None) -> None:
+        in_scopes = images.withColumn("catalog_name", F.expr("explode(array(catalog_name, NULL))"))
+        if photos is not None:
+            in_scopes = prefilter(in_scopes, photos, "catalog_name", photos.count())
+        nearest = Nearest(k, "photo_id", "image_url", ["catalog_name"])
+        self._search = CellSearch(materialize(in_scopes), nearest, VoronoiCells())
+
+    def closest_images(self, photos: DataFrame) -> DataFrame:
+        return self._search.search(photos.where("unit IS NOT NULL").select("photo_id", "catalog_name", "unit"))

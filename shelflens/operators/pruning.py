@@ -1,150 +1,145 @@
-"""Exact nearest neighbors in groups too large to compare all with all (after Lu, Shen, Chen and Ooi, 2012).
+"""Exact nearest neighbors without comparing all with all (after Lu, Shen, Chen and Ooi, 2012).
 
-Such a group is divided into cells of similar rows. A row first searches its own cell, which gives
-a floor that its true neighbors must reach. It then visits only the cells whose best possible score
-reaches that floor. No neighbor is lost, and the larger the group, the more of it is skipped.
+Every group larger than a block is divided into cells of similar rows. A query first searches its
+likeliest cells, which gives a floor that its true neighbors must reach. It then visits only the cells
+whose best possible score reaches that floor. No neighbor is lost, and the more a group clusters, the
+more of it is skipped. Cells are packed into bundles of about a block, and a query travels once per
+bundle, so small cells cost no more shuffling than no cells at all. Equal rows are searched as one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from typing import Protocol
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from shelflens.functions.arrays import group_values, to_matrix
-from shelflens.functions.metrics import Scorer
-from shelflens.operators.clustering import hash_sample
-from shelflens.operators.joins import join_spread
-from shelflens.operators.neighbors import Nearest
-from shelflens.operators.ranking import latest
+from shelflens.functions.arrays import best_columns, group_values
+from shelflens.functions.vectors import fingerprint
+from shelflens.operators.cells import SLACK, Cells
+from shelflens.operators.joins import join_spread, prefilter
+from shelflens.operators.neighbors import Nearest, split_groups
 from shelflens.operators.tiles import Tiling
-from shelflens.runtime import materialize
+from shelflens.runtime import materialize, scratch_path
 
-# Cosines are ranked to 9 places, so bounds are loosened by a little more than that.
-_SLACK = 1e-8
-_QUERIES_PER_CHUNK = 64
-
-
-class Cells(Protocol):
-    """A way to divide groups. Below ``min_group_rows`` the extra passes cost more than they save."""
-
-    min_group_rows: int
-
-    def divide(self, rows: DataFrame, nearest: Nearest) -> tuple[DataFrame, DataFrame]:
-        """The rows with their ``cell``, and one summary per group and cell, both materialized."""
-
-    def ceilings(self, summaries: pa.Table) -> Scorer:
-        """Scores of queries against cells that are at least as high as against any row in them."""
-
-
-@dataclass(frozen=True)
-class VoronoiCells:
-    """Each unit vector goes to the closest of some rows drawn from its group, the pivots."""
-
-    min_group_rows: int = 500_000
-    cell_rows: int = 4096
-
-    def divide(self, rows: DataFrame, nearest: Nearest) -> tuple[DataFrame, DataFrame]:
-        within, row_id, vector = nearest.within, nearest.match_id, nearest.metric.column
-        drawn = hash_sample(rows, row_id, 1 / self.cell_rows).union(latest(rows, within, [row_id]))
-        named = drawn.select(*within, F.xxhash64(vector).alias("cell"), vector)
-        pivots = materialize(named.dropDuplicates([*within, "cell"]))
-        closest = replace(nearest, k=1, match_id="cell", unlike=None)
-        placed = closest.search(rows.withColumn("_vector", F.col(vector)), pivots)
-        placed = placed.withColumnsRenamed({"_vector": vector, "match_cell": "cell"}).select(*rows.columns, "cell")
-        return materialize(placed), pivots.withColumnRenamed(vector, "pivot")
-
-    def ceilings(self, summaries: pa.Table) -> Scorer:
-        """A cell lies beyond the plane halfway between its pivot and the pivot closest to the query."""
-        pivots = to_matrix(summaries["pivot"])
-
-        def ceiling(queries: pa.Array) -> np.ndarray:
-            cosines = to_matrix(queries) @ pivots.T
-            apart = np.sqrt(np.maximum(2 - 2 * pivots[cosines.argmax(axis=1)] @ pivots.T, 0) + _SLACK)
-            to_plane = np.clip((cosines.max(axis=1, keepdims=True) - cosines - _SLACK) / apart, 0, 1)
-            return np.sqrt(1 - to_plane**2)
-
-        return ceiling
-
-
-@dataclass(frozen=True)
-class ColorBoxCells:
-    """The color cube is cut into 3 x 3 x 3 boxes, and a palette's cell is the set of boxes that its colors lie in.
-
-    Sets with fewer than ``min_cell_rows`` palettes share cell 0, which every query visits.
-    """
-
-    min_group_rows: int = 2_000_000
-    min_cell_rows: int = 16
-
-    def divide(self, rows: DataFrame, nearest: Nearest) -> tuple[DataFrame, DataFrame]:
-        palette = nearest.metric.column
-        box = "int(c[0] * 3 div 256 * 9 + c[1] * 3 div 256 * 3 + c[2] * 3 div 256)"
-        boxed = rows.selectExpr("*", f"aggregate({palette}, 0, (bits, c) -> bits | shiftleft(1, {box})) AS _boxes")
-        boxed = boxed.withColumn("_set", F.xxhash64(*nearest.within, "_boxes"))
-        common = boxed.groupBy("_set").count().where(f"count >= {self.min_cell_rows}")
-        cell = "if(count IS NULL, 0, _boxes) AS cell"
-        placed = materialize(join_spread(boxed, common, "_set", "left").selectExpr(*rows.columns, cell))
-        summaries = placed.groupBy(*nearest.within, "cell").agg(F.expr(f"max(size({palette})) AS most_colors"))
-        return placed, materialize(summaries)
-
-    def ceilings(self, summaries: pa.Table) -> Scorer:
-        """A palette of the cell has no color outside its boxes, and at least one in each of them."""
-        corners = np.indices((3, 3, 3)).reshape(3, -1).T
-        lows, highs = np.ceil(corners * 256 / 3), np.ceil((corners + 1) * 256 / 3) - 1
-        occupied = (summaries["cell"].to_numpy() >> np.arange(len(corners))[:, None] & 1).astype(np.float32)
-        barred = np.where(occupied, 0, np.inf).astype(np.float32)
-
-        def ceiling(queries: pa.Array) -> np.ndarray:
-            colors, lengths = to_matrix(queries.flatten())[:, None], queries.value_lengths().to_numpy()
-            starts = lengths.cumsum() - lengths
-            to_box = ((colors - np.clip(colors, lows, highs)) ** 2).sum(axis=2, dtype=np.float32)
-            to_cell = np.array([(distances[:, None] + barred).min(axis=0) for distances in to_box], float)
-            total = np.add.reduceat(to_cell, starts) + np.minimum.reduceat(to_box, starts) @ occupied
-            return np.where(total < np.inf, -total, 0) / (lengths[:, None] + summaries["most_colors"].to_numpy())
-
-        return ceiling
+_LIKELIEST_CELLS = 2
+_QUERIES_PER_CHUNK = 256
+_ROUTED_BLOCK_ROWS = 2048
+_MOST_LISTED_BUNDLES = 1000
 
 
 def neighbors_among(rows: DataFrame, nearest: Nearest, cells: Cells) -> DataFrame:
-    """The result of ``nearest.search(rows, rows)``, with very large groups searched through ``cells``."""
-    tiling = Tiling.of(rows, rows, nearest.within, nearest.metric.block_rows)
-    min_blocks = max(2, cells.min_group_rows // nearest.metric.block_rows)
-    if tiling.most_right_blocks < min_blocks:
-        return nearest.search(rows, rows, tiling)
-    ordinary, crowded = (materialize(part) for part in tiling.split(rows, min_blocks))
-
-    placed, summaries = cells.divide(crowded, nearest)
-    in_cell = replace(nearest, within=[*nearest.within, "cell"])
-    last_of_own_cell = in_cell.search(placed, placed).where(f"rank = {nearest.k}")
-    floors = last_of_own_cell.selectExpr(nearest.query_id, f"score - {_SLACK} AS floor")
-    queries = materialize(crowded.join(floors, nearest.query_id, "left").fillna({"floor": -np.inf}))
-    visits = promising_cells(queries, summaries, nearest, cells)
-    pruned = nearest.best_of(replace(in_cell, floor="floor").search(visits, placed))
-    return nearest.search(ordinary, ordinary).unionByName(pruned.drop("floor", "cell"))
-
-
-def promising_cells(queries: DataFrame, summaries: DataFrame, nearest: Nearest, cells: Cells) -> DataFrame:
-    """Each query once for every ``cell`` of its group that may hold a row which reaches its ``floor``."""
+    """The result of ``nearest.search(rows, rows)`` for materialized rows."""
+    return CellSearch(rows, nearest, cells).search(rows)
+
+
+class CellSearch:
+    """Materialized ``candidates``, divided once for any number of searches."""
+
+    def __init__(self, candidates: DataFrame, nearest: Nearest, cells: Cells) -> None:
+        self._nearest, self._cells, self._small = nearest, cells, candidates
+        self._sizes = Tiling.of(candidates, candidates, nearest.within, nearest.metric.block_rows)
+        if self._sizes.most_right_blocks == 1:
+            return
+        small, large = self._sizes.split(candidates, min_blocks=2)
+        placed, summaries = cells.divide(materialize(nearest.without_surplus_copies(large)), nearest)
+
+        rows_so_far = F.sum("n_rows").over(Window.partitionBy(*nearest.within).orderBy("cell"))
+        bundle = F.xxhash64(*nearest.within, F.floor(rows_so_far / nearest.metric.block_rows))
+        self._summaries = materialize(summaries.withColumn("bundle", bundle))
+        identity = F.to_json(F.struct(*nearest.within, "cell")).alias("_cell")
+        bundled = join_spread(placed.select("*", identity), self._summaries.select(identity, "bundle"), "_cell")
+        path = scratch_path(candidates.sparkSession, "cells")
+        bundled.drop("_cell").hint("rebalance", "bundle").sortWithinPartitions("bundle").write.parquet(path)
+        self._small, self._bundled = materialize(small), candidates.sparkSession.read.parquet(path)
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """The result of ``nearest.search(queries, candidates)`` for materialized queries."""
+        nearest = self._nearest
+        if self._sizes.most_right_blocks == 1:
+            return nearest.search(queries, queries, self._sizes) if queries is self._small else self._search_small(queries)
+        in_small_groups, in_large_groups = self._sizes.split(queries, min_blocks=2)
+        return self._search_small(in_small_groups).unionByName(self._search_large(in_large_groups))
+
+    def _search_small(self, queries: DataFrame) -> DataFrame:
+        asked_for = prefilter(self._small, queries, ", ".join(["0", *self._nearest.within]), queries.count())
+        return self._nearest.search(queries, asked_for)
+
+    def _search_large(self, queries: DataFrame) -> DataFrame:
+        """A query that may not match itself asks for one more, so that it can share the answer with its copies."""
+        nearest = self._nearest
+        skips_itself = nearest.unlike == nearest.match_id
+        unlike = None if skips_itself else nearest.unlike
+        shared = replace(nearest, k=nearest.k + skips_itself, query_id="_question", unlike=unlike)
+        asked = [*nearest.within, *filter(None, [unlike])]
+        question = fingerprint(f"to_json(struct({', '.join(['0', *asked])})), {nearest.metric.column}")
+        queries = materialize(queries.withColumn("_question", question))
+        questions = materialize(queries.select("_question", *asked, nearest.metric.column).dropDuplicates(["_question"]))
+        answers = self._answer(questions, shared).drop(*asked)
+        matches = join_spread(queries.drop(nearest.metric.column), answers, "_question").drop("_question")
+        return nearest.best_of(matches.where(f"{nearest.unlike} != match_{nearest.unlike}")) if skips_itself else matches
+
+    def _answer(self, questions: DataFrame, nearest: Nearest) -> DataFrame:
+        """No cell is searched twice for the same question."""
+        first_visits = _routes(questions, self._summaries, nearest, self._cells)
+        first_look = materialize(self._visit(first_visits, nearest))
+        floors = first_look.where(f"rank = {nearest.k}").selectExpr("_question", f"score - {SLACK} AS floor")
+        seen = first_visits.groupBy("_question").agg(F.flatten(F.collect_list("cells")).alias("seen"))
+        informed = questions.join(seen, "_question").join(floors, "_question", "left").fillna({"floor": -np.inf})
+
+        above_floor = replace(nearest, floor="floor")
+        visits = _routes(materialize(informed), self._summaries, above_floor, self._cells)
+        visits = visits.withColumn("cells", F.array_except("cells", "seen")).where("size(cells) > 0").drop("seen")
+        return nearest.best_of(first_look.unionByName(self._visit(visits, above_floor).drop("floor")))
+
+    def _visit(self, visits: DataFrame, nearest: Nearest) -> DataFrame:
+        """The best matches of each query in the cells that :func:`_routes` sent it to."""
+        visited = [bundle for (bundle,) in visits.select("bundle").distinct().take(_MOST_LISTED_BUNDLES + 1)]
+        candidates = self._bundled
+        if len(visited) <= _MOST_LISTED_BUNDLES:
+            candidates = candidates.where(F.col("bundle").isin(visited))
+        schema = nearest.result_schema(visits.drop("bundle", "cells"), candidates.drop("bundle", "cell"))
+        best_of_tile = nearest.tile_matcher(schema)
+
+        def search_cells(visitors: pa.Table, rows: pa.Table) -> pa.Table:
+            wanted = visitors["cells"].combine_chunks()
+            cells, askers = wanted.flatten().to_numpy(), pc.list_parent_indices(wanted).to_numpy()
+            per_cell = split_groups(rows, ["cell"]).items()
+            found = [best_of_tile(visitors.take(askers[cells == cell]), members) for (cell,), members in per_cell]
+            return pa.concat_tables(found or [best_of_tile(visitors, rows)])
+
+        tiling = Tiling.of(visits, candidates, [*nearest.within, "bundle"], 2 * nearest.metric.block_rows)
+        return nearest.best_of(tiling.between(visits, nearest.query_id, candidates, nearest.match_id, search_cells, schema))
+
+
+def _routes(queries: DataFrame, summaries: DataFrame, nearest: Nearest, cells: Cells) -> DataFrame:
+    """Each query once per ``bundle`` with its ``cells`` there: those that may reach its floor, or else the likeliest."""
     names = queries.columns
-    schema = queries.schema.toNullable().add("cell", ArrayType(summaries.schema["cell"].dataType))
+    schema = queries.schema.toNullable().add("bundle", "long").add("cells", ArrayType(summaries.schema["cell"].dataType))
     arrow_schema = to_arrow_schema(schema)
 
-    def choose(block: pa.Table, some_cells: pa.Table) -> pa.Table:
+    def route(block: pa.Table, some_cells: pa.Table) -> pa.Table:
         if not (block.num_rows and some_cells.num_rows):
             return arrow_schema.empty_table()
-        ceiling, cell_ids, chosen = cells.ceilings(some_cells), some_cells["cell"].combine_chunks(), []
-        for chunk in block.to_batches(_QUERIES_PER_CHUNK):
-            promising = ceiling(chunk[nearest.metric.column]) >= chunk["floor"].to_numpy()[:, None]
-            chosen.append(group_values(cell_ids.take(promising.nonzero()[1]), promising.sum(axis=1)))
-        return pa.table([*block.select(names).columns, pa.concat_arrays(chosen)], schema=arrow_schema)
-
-    tiling = Tiling.of(queries, summaries, nearest.within, nearest.metric.block_rows)
-    routes = materialize(tiling.between(queries, nearest.query_id, summaries, "cell", choose, schema))
-    return routes.withColumn("cell", F.explode("cell"))
+        some_cells, routes = some_cells.sort_by("bundle"), []
+        bundles, cell_ids = some_cells["bundle"].to_numpy(), some_cells["cell"].combine_chunks()
+        grade = (cells.ceilings if nearest.floor else cells.affinities)(some_cells)
+        for chunk in block.select(names).to_batches(_QUERIES_PER_CHUNK):
+            grades = grade(chunk[nearest.metric.column])
+            if nearest.floor:
+                rows, chosen = np.nonzero(grades >= chunk[nearest.floor].to_numpy()[:, None])
+            else:
+                best = np.sort(best_columns(grades, _LIKELIEST_CELLS))
+                rows, chosen = np.arange(len(best)).repeat(best.shape[1]), best.ravel()
+            firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(bundles[chosen], prepend=0))
+            listed = group_values(cell_ids.take(chosen), np.diff(firsts, append=len(rows)))
+            routes.append(pa.table([*chunk.take(rows[firsts]).columns, bundles[chosen[firsts]], listed], schema=arrow_schema))
+        return pa.concat_tables(routes)
+
+    tiling = Tiling.of(queries, summaries, nearest.within, _ROUTED_BLOCK_ROWS)
+    return materialize(tiling.between(queries, nearest.query_id, summaries, "bundle", route, schema))

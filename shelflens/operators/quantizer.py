@@ -10,12 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelflens.functions.arrays import group_values, to_lists, to_matrix
-from shelflens.operators.clustering import Codebook, hash_sample, improve, seed_candidates
-from shelflens.operators.totals import map_vectors
-from shelflens.runtime import materialize
+from shelflens.operators.clustering import Codebook, improve, seed_candidates
+from shelflens.operators.totals import map_vectors, moments
 
 _CODES_PER_BYTE = 256
-_TRAINING_ROWS = 250_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,15 +25,13 @@ class Quantizer:
 
     @classmethod
     def fit(cls, rows: DataFrame, row_id: str, vector: str, width: int, code_bytes: int, iterations: int) -> Quantizer:
-        """Learn from a materialized column of ``width``-long vectors, or from a draw of them if they are many."""
+        """Learn from all of a materialized column of ``width``-long vectors. Only the starting pieces are drawn."""
         if width % code_bytes:
             raise ValueError(f"{width} dimensions cannot be shared equally among {code_bytes} bytes")
-        n_rows = rows.count()
+        n_rows, _, covariance = moments(rows, vector, width)
         drawn = seed_candidates(rows, row_id, vector, width, n_rows)
-        dimensions = _correlated_groups(drawn, code_bytes)
+        dimensions = _correlated_groups(covariance, code_bytes)
         pieces = Codebook.seeded(drawn[:, dimensions.ravel()], _CODES_PER_BYTE, code_bytes)
-        if n_rows > _TRAINING_ROWS:
-            rows = materialize(hash_sample(rows, row_id, _TRAINING_ROWS / n_rows))
         order = ", ".join(map(str, dimensions.ravel()))
         regrouped = rows.selectExpr(f"transform(array({order}), at -> {vector}[at]) AS {vector}")
         for _ in range(iterations):
@@ -79,12 +75,12 @@ class Quantizer:
         return cls(dimensions, Codebook(pieces.astype(float)))
 
 
-def _correlated_groups(vectors: np.ndarray, n_groups: int) -> np.ndarray:
+def _correlated_groups(covariance: np.ndarray, n_groups: int) -> np.ndarray:
     """Equal groups of dimensions that vary together, which one byte describes better than unrelated ones."""
-    centered = vectors - vectors.mean(axis=0)
-    scaled = centered / np.maximum(np.linalg.norm(centered, axis=0), np.finfo(float).tiny)
-    kinship = (scaled.T @ scaled) ** 2
-    free, groups = np.argsort(-centered.var(axis=0), kind="stable").tolist(), []
+    spreads = np.sqrt(np.maximum(covariance.diagonal(), 0))
+    scales = np.outer(spreads, spreads)
+    kinship = np.divide(covariance, scales, out=np.zeros_like(scales), where=scales > 0) ** 2
+    free, groups = np.argsort(-spreads, kind="stable").tolist(), []
     for _ in range(n_groups):
         group = [free.pop(0)]
         while len(group) < len(kinship) // n_groups:

@@ -1,44 +1,50 @@
-"""An inverted-file index for approximate cosine search (Sivic and Zisserman, 2003).
+"""An inverted-file index of two levels for approximate cosine search (Sivic and Zisserman, 2003).
 
-K-means divides the unit vectors into cells, and a query is compared only with its nearest cells.
-How many cells that takes depends on the data, so it is measured when the index is built.
+K-means over all unit vectors divides them into regions, and each region into cells. A query picks
+its nearest regions, then its nearest cells within them, and is compared only with their rows. How
+many of each that takes depends on the data, so it is measured when the index is built.
 """
 
 from __future__ import annotations
 
 import io
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflens import storage
 from shelflens.functions.arrays import best_columns, group_values, to_matrix
 from shelflens.functions.vectors import single_precision
-from shelflens.operators.clustering import MAX_CODEBOOK_NUMBERS, Codebook, draw_rows, hash_sample, improve
+from shelflens.operators.cells import VoronoiCells
+from shelflens.operators.clustering import Codebook, draw_rows, improve
 from shelflens.operators.neighbors import Nearest
 from shelflens.operators.totals import map_vectors
 from shelflens.runtime import materialize
 
-_CELL_ROWS = 4096
-_TRAINING_ROWS_PER_CELL = 256
-_TRAINING_ITERATIONS = 3
+_MOST_CELL_ROWS = 4096
+_REGION_ITERATIONS, _CELL_ITERATIONS = 3, 1
 _CALIBRATION_QUERIES = 400
-_QUERIES_PER_CHUNK = 256
+_MOST_LISTED_CELLS = 1000
 
 
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """``entries`` holds a row id, its ``unit`` vector and its ``cell``. A query visits ``probes`` cells."""
+    """``entries`` holds a row id, its ``unit`` vector and its ``cell``, and ``cells`` each cell's center and region.
+
+    Only the centers of the regions, whose number is the square root of that of the cells, go to every task.
+    """
 
     entries: DataFrame
-    cells: Codebook
-    cell_sizes: np.ndarray
-    probes: int
+    cells: DataFrame
+    regions: Codebook
+    region_sizes: np.ndarray
+    region_probes: int = 1
+    cell_probes: int = 1
 
     @property
     def row_id(self) -> str:
@@ -46,83 +52,105 @@ class VectorIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, row_id: str, k: int = 10, recall: float = 0.98) -> VectorIndex:
-        """Index the ``unit`` column so that searches find about ``recall`` of the true ``k`` nearest rows."""
+        """Index the ``unit`` column so that searches find about ``recall`` of the true ``k`` nearest rows.
+
+        Centers start at random rows, which gives crowded places more of them, and then learn from all rows.
+        """
         vectors = materialize(vectors.select(row_id, single_precision("unit").alias("unit")))
-        n_rows, width = vectors.selectExpr("count(*)", "max(size(unit))").first()
+        n_rows = vectors.count()
         if n_rows == 0:
-            return cls(vectors.withColumn("cell", F.lit(0)), Codebook(np.zeros((1, 0, 0))), np.zeros(0, int), 0)
-        cells = _train_cells(vectors, row_id, n_rows, max_cells=MAX_CODEBOOK_NUMBERS // width)
-        assigned = map_vectors(
-            vectors, "unit", lambda units: [cells.encode(units)[:, 0].astype(np.int32)], {"cell": pa.int32()}, True
-        )
-        entries = materialize(assigned)
-        counted = entries.groupBy("cell").count().toArrow()
-        sizes = np.bincount(counted["cell"], counted["count"], cells.centers.shape[1]).astype(int)
-        return cls(entries, cells, sizes, _probes_needed(entries, row_id, cells, n_rows, k, recall))
+            cells = vectors.selectExpr("0 AS region", "0L AS cell", "0L AS n_rows", "unit")
+            return cls(vectors.selectExpr("*", "0L AS cell"), cells, Codebook(np.zeros((1, 0, 0))), np.zeros(0, int))
+        cell_rows = min(math.ceil(2 * math.sqrt(n_rows)), _MOST_CELL_ROWS)
+        starts = draw_rows(vectors, row_id, math.ceil(math.sqrt(n_rows / cell_rows)), n_rows, salt="regions")
+        regions = Codebook(to_matrix(starts.toArrow()["unit"]).astype(float)[None])
+        for _ in range(_REGION_ITERATIONS):
+            regions, _ = improve(vectors, "unit", regions)
+
+        def region_of(units: np.ndarray) -> list[np.ndarray]:
+            return [regions.encode(units)[:, 0].astype(np.int32)]
+
+        in_regions = materialize(map_vectors(vectors, "unit", region_of, {"region": pa.int32()}, keep_vector=True))
+        placed, cells = VoronoiCells(cell_rows, _CELL_ITERATIONS).divide(in_regions, Nearest(1, row_id, row_id, ["region"]))
+        counted = cells.groupBy("region").agg(F.sum("n_rows").alias("rows"), F.count("*").alias("cells")).toArrow()
+        sizes = np.bincount(counted["region"], counted["rows"], regions.centers.shape[1]).astype(int)
+        index = cls(placed.drop("region"), cells.selectExpr("region", "cell", "n_rows", "pivot AS unit"), regions, sizes)
+        return index._calibrated(placed, pc.max(counted["cells"]).as_py(), k, recall)
 
     def save(self, path: str) -> None:
         """Write to a new folder. Entries are sorted by cell, so that a search skips those it does not visit."""
         path = storage.qualify(self.entries.sparkSession, path)
         self.entries.hint("rebalance", "cell").sortWithinPartitions("cell").write.parquet(f"{path}/entries")
-        buffer = io.BytesIO()
-        np.savez(buffer, centers=self.cells.centers, sizes=self.cell_sizes, probes=self.probes)
-        storage.write_file(f"{path}/cells.npz", buffer.getvalue())
+        self.cells.write.parquet(f"{path}/cells")
+        buffer, probes = io.BytesIO(), [self.region_probes, self.cell_probes]
+        np.savez(buffer, centers=self.regions.centers, sizes=self.region_sizes, probes=probes)
+        storage.write_file(f"{path}/regions.npz", buffer.getvalue())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> VectorIndex:
         path = storage.qualify(spark, path)
-        saved = np.load(io.BytesIO(storage.read_file(f"{path}/cells.npz")))
-        entries = spark.read.parquet(f"{path}/entries")
-        return cls(entries, Codebook(saved["centers"]), saved["sizes"], int(saved["probes"]))
+        saved = np.load(io.BytesIO(storage.read_file(f"{path}/regions.npz")))
+        entries, cells = (spark.read.parquet(f"{path}/{name}") for name in ("entries", "cells"))
+        return cls(entries, cells, Codebook(saved["centers"]), saved["sizes"], *saved["probes"].tolist())
 
     def search(self, queries: DataFrame, query_id: str, k: int = 10, skip_self: bool = False) -> DataFrame:
-        """``k`` rows per query, or all there are, with cosines to 9 places, in the layout of :class:`Nearest`."""
-        cells, sizes, probes = self.cells, self.cell_sizes, self.probes
+        """``k`` rows per query, or all there are, with cosines to 9 places, in the layout of :class:`Nearest`.
 
-        def route(units: np.ndarray) -> list[pa.Array]:
-            chunks = (units[start : start + _QUERIES_PER_CHUNK] for start in range(0, len(units), _QUERIES_PER_CHUNK))
-            return [pa.concat_arrays([_cells_to_visit(chunk, cells, sizes, probes, k + skip_self) for chunk in chunks])]
-
-        routed = materialize(map_vectors(queries, "unit", route, {"cells": pa.list_(pa.int32())}, keep_vector=True))
-        visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
-        visited = visits.select("cell").distinct().toArrow()["cell"].to_pylist()
-        entries = self.entries
-        if 2 * len(visited) < len(sizes):
-            entries = entries.where(f"cell IN ({', '.join(map(str, [-1, *visited]))})")
+        The queries are read twice, so they should be materialized.
+        """
+        chosen = materialize(self._cells_to_visit(queries, query_id, k + skip_self).select(query_id, "cell"))
+        visited = [cell for (cell,) in chosen.select("cell").distinct().take(_MOST_LISTED_CELLS + 1)]
+        entries = self.entries if len(visited) > _MOST_LISTED_CELLS else self.entries.where(F.col("cell").isin(visited))
         nearest = Nearest(k, query_id, self.row_id, ["cell"], self.row_id if skip_self else None)
-        matches = nearest.best_of(nearest.search(visits, entries)).drop("cell")
+        matches = nearest.best_of(nearest.search(queries.join(chosen, query_id), entries)).drop("cell")
         return matches.withColumn("score", F.expr(nearest.rounded_score))
 
+    def _cells_to_visit(self, queries: DataFrame, query_id: str, min_rows: int) -> DataFrame:
+        """Per query its nearest cells with their ``rank``, and further ones until they hold ``min_rows`` rows."""
+        regions, sizes, probes = self.regions, self.region_sizes, self.region_probes
 
-def _train_cells(vectors: DataFrame, row_id: str, n_rows: int, max_cells: int) -> Codebook:
-    """Centers start at random rows, which gives crowded regions more cells and so keeps the cells even."""
-    n_cells = min(math.ceil(max(math.sqrt(n_rows) / 4, n_rows / _CELL_ROWS)), max_cells)
-    cells = Codebook(to_matrix(draw_rows(vectors, row_id, n_cells, n_rows).toArrow()["unit"]).astype(float)[None])
-    share = n_cells * _TRAINING_ROWS_PER_CELL / n_rows
-    training = vectors if share > 0.5 else materialize(hash_sample(vectors, row_id, share))
-    for _ in range(_TRAINING_ITERATIONS):
-        cells, _ = improve(training, "unit", cells)
-    return cells
-
-
-def _probes_needed(entries: DataFrame, row_id: str, cells: Codebook, n_rows: int, k: int, recall: float) -> int:
-    """Search some rows exactly, and see how far down their list of cells the true neighbors lie."""
-    sample = draw_rows(entries.drop("cell"), row_id, _CALIBRATION_QUERIES, n_rows, salt="calibration").toArrow()
-    exact = Nearest(k, row_id, row_id, unlike=row_id)
-    truth = exact.search_few_queries(entries.sparkSession.createDataFrame(sample), entries).toArrow()
-    if truth.num_rows == 0:
-        return 1
-    place_of_cell = (-cells.closeness(to_matrix(sample["unit"]))).argsort(axis=1, kind="stable").argsort(axis=1)
-    places = place_of_cell[pc.index_in(truth[row_id], sample[row_id]).to_numpy(), truth["match_cell"].to_numpy()]
-    return int(np.quantile(places, recall, method="higher")) + 1
-
+        def route(units: np.ndarray) -> list[pa.Array]:
+            return [_regions_to_visit(units, regions, sizes, probes, min_rows)]
+
+        routed = map_vectors(queries.select(query_id, "unit"), "unit", route, {"region": pa.list_(pa.int32())}, True)
+        visits = materialize(routed).withColumn("region", F.explode("region"))
+        nearest = Nearest(max(self.cell_probes, min_rows), query_id, "cell", ["region"])
+        rows_so_far = F.sum("match_n_rows").over(Window.partitionBy(query_id).orderBy("rank"))
+        return (
+            nearest.best_of(nearest.search_few_candidates(visits, self.cells))
+            .withColumn("rows_before", rows_so_far - F.col("match_n_rows"))
+            .where(f"rank <= {self.cell_probes} OR rows_before < {min_rows}")
+            .selectExpr(query_id, "match_cell AS cell", "rank")
+        )
 
-def _cells_to_visit(units: np.ndarray, cells: Codebook, sizes: np.ndarray, probes: int, min_rows: int) -> pa.Array:
-    """The nearest ``probes`` cells of each vector, and further ones until they hold ``min_rows`` rows."""
+    def _calibrated(self, placed: DataFrame, most_cells_per_region: int, k: int, recall: float) -> VectorIndex:
+        """Search some rows exactly, and see how far down their lists of regions and cells the true neighbors lie."""
+        row_id, n_rows = self.row_id, int(self.region_sizes.sum())
+        drawn = draw_rows(placed.select(row_id, "unit"), row_id, _CALIBRATION_QUERIES, n_rows, salt="calibration").toArrow()
+        sample = placed.sparkSession.createDataFrame(drawn)
+        truth = Nearest(k, row_id, row_id, unlike=row_id).search_few_queries(sample, placed).toArrow()
+        if truth.num_rows == 0:
+            return self
+
+        def enough(places: np.ndarray) -> int:
+            """Each of the two levels may lose half of what the search may."""
+            return int(np.quantile(places, (1 + recall) / 2, method="higher"))
+
+        by_closeness = (-self.regions.closeness(to_matrix(drawn["unit"]))).argsort(axis=1, kind="stable")
+        askers = pc.index_in(truth[row_id], drawn[row_id]).to_numpy()
+        region_probes = enough(by_closeness.argsort(axis=1)[askers, truth["match_region"].to_numpy()] + 1)
+        wide = replace(self, region_probes=region_probes, cell_probes=region_probes * most_cells_per_region)
+        true_cells = placed.sparkSession.createDataFrame(truth).selectExpr(row_id, "match_cell AS cell")
+        ranks = wide._cells_to_visit(sample, row_id, 1).join(true_cells, [row_id, "cell"]).toArrow()["rank"]
+        return replace(wide, cell_probes=enough(ranks.to_numpy()))
+
+
+def _regions_to_visit(units: np.ndarray, regions: Codebook, sizes: np.ndarray, probes: int, min_rows: int) -> pa.Array:
+    """The nearest ``probes`` regions of each vector, and further ones until they hold ``min_rows`` rows."""
     filled = np.flatnonzero(sizes).astype(np.int32)
     if not len(filled):
         return group_values(pa.array(filled), np.zeros(len(units), int))
-    nearest = filled[best_columns(cells.closeness(units)[:, filled], max(probes, min_rows))]
+    nearest = filled[best_columns(regions.closeness(units)[:, filled], max(probes, min_rows))]
     rows_before = sizes[nearest].cumsum(axis=1) - sizes[nearest]
     visit = (np.arange(nearest.shape[1]) < probes) | (rows_before < min_rows)
     return group_values(pa.array(nearest[visit]), visit.sum(axis=1))

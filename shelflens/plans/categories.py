@@ -1,7 +1,7 @@
 """Jobs that compare what an image looks like with the category it is filed under.
 
-Categories are typed by the shops, so their number has no fixed bound. They are broadcast while
-they are few and joined in tiles beyond that.
+Categories are typed by the shops, so their number has no fixed bound. They meet the images in
+tiles, or are broadcast after a check of their number.
 """
 
 from __future__ import annotations
@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.arrays import to_lists, to_matrix
 from shelflens.functions.catalog import category
-from shelflens.functions.metrics import DotProduct
 from shelflens.functions.stored_json import feature_count
 from shelflens.functions.vectors import dot, unit
 from shelflens.operators.joins import join_lookup
 from shelflens.operators.neighbors import MAX_BROADCAST_ROWS, Nearest
 from shelflens.operators.saved import stored_units
+from shelflens.operators.tiles import Tiling
 from shelflens.operators.totals import map_vectors, mean_vectors, moments, sum_batches
 from shelflens.runtime import materialize
 from shelflens.sources.tables import read_table
 
-_RIVALS = 5
+_BLOCK_ROWS = 2048
 
 
 def miscategorized_images(spark: SparkSession, data_dir: str, margin: float = 0.1) -> DataFrame:
@@ -47,7 +47,7 @@ def predict_category(
     """Propose a category for every image by linear discriminant analysis of the unit vectors.
 
     Only categorized images saved before ``test_from`` are learned from, so the later ones measure
-    the accuracy. ``confidence`` is the winner's posterior among the likeliest few categories.
+    the accuracy. ``confidence`` is the winner's posterior among all categories.
     """
     images = stored_units(read_table(spark, data_dir, "enriched_images"), category(), "saved_at")
     split = F.when(F.isnull("category"), "unlabeled").when(F.col("saved_at") < test_from, "train").otherwise("test")
@@ -57,16 +57,31 @@ def predict_category(
         return images.selectExpr("* EXCEPT (unit)", "string(NULL) AS predicted", "0D AS confidence")
 
     padded = images.selectExpr("* EXCEPT (unit)", "array_append(unit, 1D) AS terms")
-    likeliest = Nearest(_RIVALS, "image_url", "category", metric=DotProduct("terms", decimals=6))
+    schema = images.drop("unit").schema.toNullable().add("predicted", "string").add("best", "double").add("odds", "double")
+    tiling = Tiling.of(padded, discriminants, [], _BLOCK_ROWS)
+    per_block = tiling.between(padded, "image_url", discriminants, "category", _likeliest_of_block, schema)
+    if tiling.most_right_blocks == 1:
+        return per_block.selectExpr("* EXCEPT (best, odds)", "1 / odds AS confidence")
+    winner = "min(struct(-best, predicted)).predicted AS predicted"
     return (
-        likeliest.search_few_candidates(padded, discriminants)
+        per_block.withColumn("top", F.expr("max(best) OVER (PARTITION BY image_url)"))
         .groupBy("image_url", "category", "split")
-        .agg(F.expr("min_by(match_category, rank) AS predicted"), F.expr("collect_list(score) AS scores"))
-        .withColumn("confidence", F.expr("1 / aggregate(scores, 0D, (total, s) -> total + exp(s - array_max(scores)))"))
-        .drop("scores")
+        .agg(F.expr(winner), F.expr("1 / sum(odds * exp(best - top)) AS confidence"))
     )
 
 
+def _likeliest_of_block(images: pa.Table, categories: pa.Table) -> pa.Table:
+    """Per image the likeliest of some categories, its log posterior, and the sum of all their odds against it."""
+    categories, images = categories.sort_by("category"), images if categories.num_rows else images[:0]
+    scores = np.zeros((0, 1))
+    if images.num_rows:
+        scores = np.round(to_matrix(images["terms"]) @ to_matrix(categories["terms"]).T, 6)
+    best = scores.max(axis=1)
+    odds = np.exp(scores - best[:, None]).sum(axis=1)
+    kept = {name: images[name] for name in ("image_url", "category", "split")}
+    return pa.table({**kept, "predicted": categories["category"].take(scores.argmax(axis=1)), "best": best, "odds": odds})
+
+
 def _fit_discriminants(train: DataFrame, shrinkage: float) -> DataFrame | None:
     """Per category the ``terms`` whose dot product with ``[*unit, 1]`` is its log posterior, up to a constant."""
     width = feature_count(train.sparkSession)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.catalog import category, utc_month
 from shelflens.functions.metrics import ColorDistance, PaletteDistance
+from shelflens.operators.cells import ColorBoxCells
 from shelflens.operators.neighbors import Nearest
-from shelflens.operators.pruning import ColorBoxCells, neighbors_among
+from shelflens.operators.pruning import neighbors_among
 from shelflens.operators.saved import images_of_products, stored_palettes
 from shelflens.operators.swatches import Swatches
 from shelflens.runtime import materialize

@@ -63,11 +63,7 @@ def visual_duplicate_groups(spark: SparkSession, data_dir: str, min_cosine: floa
     Equal vectors are searched as one, so a photo with millions of exact copies costs no more than any other.
     """
     images = stored_units(read_table(spark, data_dir, "enriched_images"))
-    images = materialize(images.withColumn("node", fingerprint("unit")))
-    vectors = images.select("node", "unit").dropDuplicates(["node"])
-    components = connected_components(ClosePairs("node", min_cosine).links(vectors))
-    members = join_spread(images.drop("unit"), components, "node", "left")
-    groups = name_groups(members.withColumn("component", F.coalesce("component", "node")), "image_url")
+    groups = name_groups(ClosePairs("image_url", min_cosine).components(images), "image_url")
     return groups.selectExpr("image_url", "first_member AS group_url", "n_members AS group_size")
 
 

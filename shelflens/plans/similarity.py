@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.catalog import category
 from shelflens.functions.vectors import dot, unit
+from shelflens.operators.cells import VoronoiCells
 from shelflens.operators.graphs import page_rank
 from shelflens.operators.joins import join_spread
 from shelflens.operators.neighbors import Nearest
-from shelflens.operators.photo_search import closest_images, vectorize_photos
-from shelflens.operators.pruning import VoronoiCells, neighbors_among
+from shelflens.operators.photo_search import PhotoSearch, vectorize_photos
+from shelflens.operators.pruning import neighbors_among
 from shelflens.operators.saved import current_products, stored_units
 from shelflens.operators.totals import mean_vectors
 from shelflens.operators.vector_index import VectorIndex
@@ -53,7 +54,9 @@ def similar_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 def search_by_photo(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Visual search: for each shopper's photo exactly the ``k`` closest saved images of the shop searched."""
     images = stored_units(read_table(spark, data_dir, "enriched_images"), "catalog_name", "product_id")
-    return closest_images(_photos(spark, data_dir), images, k).selectExpr(
+    photos = _photos(spark, data_dir)
+    matches = PhotoSearch(images, k, photos).closest_images(photos)
+    return matches.selectExpr(
         "photo_id", "rank", "match_image_url AS image_url", "match_product_id AS product_id", "score AS cosine"
     )
 
@@ -71,7 +74,7 @@ def search_by_photo_indexed(spark: SparkSession, data_dir: str, index_dir: str |
 def similar_images_approx(spark: SparkSession, data_dir: str, k: int = 10, recall: float = 0.96) -> DataFrame:
     """About the ``k`` nearest neighbors of every saved image across all shops, with their true cosines."""
     index = VectorIndex.build(stored_units(read_table(spark, data_dir, "enriched_images")), "image_url", k, recall)
-    matches = index.search(index.entries.drop("cell"), "image_url", k, skip_self=True)
+    matches = index.search(index.entries.select("image_url", "unit"), "image_url", k, skip_self=True)
     return matches.selectExpr("image_url", "rank", "match_image_url AS neighbor_url", "score AS cosine")
 
 

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelflens.operators.changes import EnrichedCatalog, change_versions
 from shelflens.operators.enrich import Enrichment, enrich_files
-from shelflens.operators.photo_search import closest_images, vectorize_photos
+from shelflens.operators.photo_search import PhotoSearch, vectorize_photos
 from shelflens.operators.saved import stored_units
-from shelflens.runtime import fill_cores, materialize
+from shelflens.runtime import fill_cores
 from shelflens.sources.models import Model
 from shelflens.sources.stored_table import StoredTable
 from shelflens.streaming.sinks import append_to_folder, write_each_batch
@@ -40,7 +40,7 @@ class PhotoAnswers:
 
     def __init__(self, spark: SparkSession, path: str, saved: DataFrame, model: Model) -> None:
         self.table = StoredTable(spark, path)
-        self._images = materialize(stored_units(saved, "catalog_name"))
+        self._search = PhotoSearch(stored_units(saved, "catalog_name"), k=1)
         self._model = model
 
     def read(self) -> DataFrame:
@@ -52,7 +52,7 @@ class PhotoAnswers:
 
     def _answer(self, photos: DataFrame, step: int) -> None:
         vectorized = vectorize_photos(fill_cores(photos, "photo_id"), self._model)
-        answers = vectorized.join(closest_images(vectorized, self._images, 1), "photo_id", "left").selectExpr(
+        answers = vectorized.join(self._search.closest_images(vectorized), "photo_id", "left").selectExpr(
             "photo_id",
             "CASE WHEN NOT decoded THEN 'bad_photo' WHEN score IS NULL THEN 'no_match' ELSE 'found' END AS outcome",
             "match_image_url AS image_url",

@@ -1,26 +1,30 @@
 """The paths that only large or skewed data takes, reached here by lowering their size limits."""
 
 from collections import Counter
+from dataclasses import asdict, replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelflens.functions.arrays import to_lists, to_matrix
+from shelflens.functions.arrays import best_columns, to_lists, to_matrix
 from shelflens.functions.metrics import DotProduct, PaletteDistance
 from shelflens.operators import joins
+from shelflens.operators.cells import ColorBoxCells, VoronoiCells
 from shelflens.operators.close_pairs import ClosePairs
+from shelflens.operators.clustering import Codebook, converge
 from shelflens.operators.graphs import component_labels, connected_components, name_groups, page_rank
 from shelflens.operators.logistic import fit_logistic
 from shelflens.operators.neighbors import Nearest
-from shelflens.operators.pruning import ColorBoxCells, VoronoiCells, neighbors_among, promising_cells
+from shelflens.operators.pruning import CellSearch, neighbors_among
+from shelflens.operators.quantizer import Quantizer
 from shelflens.operators.tiles import Tiling
 from shelflens.operators.totals import sum_batches
 from shelflens.operators.vector_index import VectorIndex
 from shelflens.runtime import materialize
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.plain import to_units
+from tests.support.plain import plain_data, to_units
 
 
 def vector_table(spark, units: np.ndarray, **columns):
@@ -28,9 +32,9 @@ def vector_table(spark, units: np.ndarray, **columns):
     return materialize(spark.createDataFrame(table).repartition(4))
 
 
-def clumps(sizes: list[int], spread: float, seed: int = 0) -> np.ndarray:
+def clumps(sizes: list[int], spread: float, seed: int = 0, width: int = 24) -> np.ndarray:
     random = np.random.default_rng(seed)
-    centers = np.repeat(to_units(random.normal(size=(len(sizes), 24))), sizes, axis=0)
+    centers = np.repeat(to_units(random.normal(size=(len(sizes), width))), sizes, axis=0)
     return to_units(centers + spread * to_units(random.normal(size=centers.shape)))
 
 
@@ -114,30 +118,56 @@ def look_alikes(spark, size: int, **columns):
     return vector_table(spark, to_units(random.normal(size=(size, 4)))[picks], palette=palettes, **columns)
 
 
+def counting(metric, accumulator):
+    """The metric, made to add up the pairs that it scores."""
+
+    class Counting(type(metric)):
+        def against(self, candidates):
+            score = metric.against(candidates)
+            return lambda queries: accumulator.add(len(queries) * len(candidates)) or score(queries)
+
+    return Counting(**asdict(metric))
+
+
 @pytest.mark.parametrize(
-    "metric, cells, floor",
+    "metric, cells, unlike",
     [
-        (DotProduct(block_rows=200), VoronoiCells(min_group_rows=400, cell_rows=40), 0.99),
-        (PaletteDistance(block_rows=200), ColorBoxCells(min_group_rows=400, min_cell_rows=2), -300.0),
+        (DotProduct(block_rows=200), VoronoiCells(cell_rows=40), "id"),
+        (PaletteDistance(block_rows=200), ColorBoxCells(min_cell_rows=2), "id"),
+        (PaletteDistance(block_rows=200), ColorBoxCells(min_cell_rows=2), "kind"),
     ],
-    ids=["vectors", "palettes"],
+    ids=["vectors", "palettes", "palettes of another kind"],
 )
-def test_pruning_skips_cells_but_no_neighbors(spark, metric, cells, floor):
+def test_pruning_skips_cells_but_no_neighbors(spark, metric, cells, unlike):
     groups = np.random.default_rng(0).choice(["hot", None, "small"], 1500, p=[0.6, 0.35, 0.05])
-    rows = look_alikes(spark, 1500, group=groups).select("id", "group", metric.column)
-    nearest = Nearest(4, "id", "id", ["group"], "id", metric)
-    assert_same_rows(rows_of(neighbors_among(rows, nearest, cells)), rows_of(nearest.search(rows, rows)))
+    rows = look_alikes(spark, 1500, group=groups, kind=np.arange(1500) % 3).select("id", "group", "kind", metric.column)
+    nearest, scored = Nearest(4, "id", "id", ["group"], unlike, metric), spark.sparkContext.accumulator(0)
+    pruned = neighbors_among(rows, replace(nearest, metric=counting(metric, scored)), cells)
+    assert_same_rows(rows_of(pruned), rows_of(nearest.search(rows, rows)))
+    assert scored.value < 0.5 * sum(size**2 for size in Counter(groups).values())
 
-    hot = rows.where("group = 'hot'")
-    _, summaries = cells.divide(hot, nearest)
-    visits = promising_cells(hot.withColumn("floor", F.lit(floor)), summaries, nearest, cells)
-    assert visits.count() < 0.25 * hot.count() * summaries.count()
+
+def test_with_default_settings_a_group_of_several_blocks_is_searched_exactly_for_a_fraction_of_its_pairs(spark):
+    units = np.abs(np.vstack([clumps([1500] * 12, 0.4, width=128), clumps([7000], 0, seed=1, width=128)]))
+    scored = spark.sparkContext.accumulator(0)
+    nearest = Nearest(3, "id", "id", ["group"], "id", counting(DotProduct(), scored))
+    search = CellSearch(rows := vector_table(spark, units, group=["hot"] * len(units)), nearest, VoronoiCells())
+    matches = search.search(rows).toArrow().sort_by([("id", "ascending"), ("rank", "ascending")])
+    assert scored.value < 0.15 * len(units) ** 2
+
+    # Of the copies, which come last, only the first four can be among anyone's best three.
+    for ids in np.array_split(np.arange(len(units)), 100):
+        grades = np.round(units[ids] @ units[:18_004].T, 9) - 9 * (ids[:, None] == np.arange(18_004))
+        assert np.array_equal(matches["match_id"].to_numpy().reshape(-1, 3)[ids], best_columns(grades, 3))
+
+    scored.value = 0
+    assert len(search.search(rows.where("id = 5")).collect()) == 3 and scored.value < 0.3 * len(units)
 
 
 def test_hashing_finds_pairs_near_the_threshold(spark):
     units = np.vstack([clumps([3] * 1000, 0.14), clumps([150], 0, seed=1)])
     search = ClosePairs("id", 0.98, bucket_rows=32, block_rows=64)
-    assert search.layout(len(units)) == (11, 7)
+    assert search.layout(len(units)) == (10, 11)
     found = [tuple(sorted(pair)) for pair in search.pairs(vector_table(spark, units)).select("id_a", "id_b").collect()]
     cosines = np.triu(units @ units.T, 1)
     assert len(found) == len(set(found)) >= 0.98 * (cosines >= 0.98).sum()
@@ -145,18 +175,48 @@ def test_hashing_finds_pairs_near_the_threshold(spark):
     assert min(cosines[pair] for pair in found) >= 0.98 - 1e-6
 
 
-@pytest.mark.parametrize("crowd", [0, 1500])
-def test_links_connect_what_the_pairs_connect(spark, crowd):
-    angles = np.arange(40) * 0.07
-    dense = clumps([crowd + 1], 0.03, seed=2)
-    sideways = to_units(np.eye(24)[0] - dense[0, 0] * dense[0])
-    chain = np.outer(np.cos(angles), dense[0]) + np.outer(np.sin(angles), sideways)
-    units = np.vstack([dense, chain, clumps([2] * 300, 0.03)])
-    links = ClosePairs("id", 0.98, bucket_rows=64, block_rows=128).links(vector_table(spark, units))
-    groups = dict(name_groups(connected_components(links), "node").select("node", "first_member").collect())
+def test_hashing_scores_under_a_tenth_of_the_pairs_of_real_features(large_data_dir):
+    units = np.unique(to_units(plain_data(large_data_dir).vectors[1]), axis=0)
+    _, sizes = np.unique(ClosePairs("id", 0.98).buckets(units, len(units)), return_counts=True)
+    assert (sizes * (sizes - 1)).sum() < 0.1 * len(units) * (len(units) - 1)
+
+
+def test_copies_are_paired_across_their_blocks_but_not_within_a_kind(spark):
+    kinds = ["many"] * 2500 + ["few"] * 3 + [None]
+    rows = vector_table(spark, clumps([len(kinds)], 0), kind=kinds)
+    for unlike, expected in ((None, 2504 * 2503 // 2), ("kind", 2500 * 4 + 3)):
+        pairs = ClosePairs("id", 0.98).pairs(rows, unlike)
+        counted = pairs.selectExpr("count(*)", "count(DISTINCT least(id_a, id_b), greatest(id_a, id_b))")
+        assert counted.first() == (expected, expected)
+
+
+@pytest.mark.parametrize("crowds, steps", [((0, 0), 40), ((1500, 0), 40), ((1500, 1500), 4)])
+def test_components_connect_what_the_pairs_connect(spark, crowds, steps):
+    angles, (start, other) = np.arange(steps) * 0.07, clumps([1, 1], 0, seed=2)
+    sideways = to_units(other - (start @ other) * start)
+    chain = np.outer(np.cos(angles), start) + np.outer(np.sin(angles), sideways)
+    ends = chain[[0, -1]].repeat(crowds, axis=0)
+    dense = ends + 0.03 * clumps([1] * 3000, 0, seed=3)[: len(ends)]
+    units = to_units(np.vstack([dense, chain, clumps([2] * 300, 0.03)]))
+    components = ClosePairs("id", 0.98, bucket_rows=64, block_rows=128).components(vector_table(spark, units))
+    groups = dict(name_groups(components, "id").select("id", "first_member").collect())
     assert groups == dict(enumerate(component_labels(len(units), *np.nonzero(units @ units.T >= 0.98)).tolist()))
 
 
+def test_fits_that_do_not_settle_say_so(spark, monkeypatch):
+    units = clumps([1] * 500, 0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        converge(vector_table(spark, units), "unit", Codebook.seeded(units, 8), tolerance=0, max_iterations=1)
+    monkeypatch.setattr("shelflens.operators.logistic._MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_logistic(spark.createDataFrame([(0.2, 4, 1), (0.8, 4, 3)], "score double, n int, wins int"), "score", "n", "wins")
+
+
+def test_the_quantizer_learns_from_every_row(spark):
+    rows = materialize(spark.range(300_000).selectExpr("id", "array(if(id = 1234, 3e5D, 0D)) AS unit"))
+    assert Quantizer.fit(rows, "id", "unit", width=1, code_bytes=1, iterations=1).pieces.centers.max() == 1
+
+
 @pytest.mark.parametrize("max_task_links", [20, 10_000])
 def test_components_follow_long_chains_and_hubs(spark, max_task_links):
     chain = np.random.default_rng(0).permutation(400).tolist()
