@@ -88,7 +88,8 @@ class ByteNetwork(NamedTuple):
         for place in range(FILTER_BYTES):
             cells = np.take_along_axis(chunks, strongest + place, axis=1).astype(int) * _FILTERS + np.arange(_FILTERS)
             filters[place] = np.bincount(cells.ravel(), by_maximum, 256 * _FILTERS).reshape(256, _FILTERS)
-        return ByteNetwork(filters, pooled.T @ by_unit, by_unit.sum(axis=0), by_vote @ activations, errors.sum(keepdims=True))
+        hidden, output = pooled.T @ by_unit, by_vote @ activations
+        return ByteNetwork(filters, hidden, by_unit.sum(axis=0), output, errors.sum(keepdims=True))
 
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
         """Of shape (places, chunks, filters). On one-hot bytes, a convolution is a sum of table rows."""

@@ -43,7 +43,8 @@ def fit_classifier(
 
     bad, good = (draw(labelled.where(test), max_examples_per_class, seed) for test in ("NOT good", "good"))
     chosen = docs.join(F.broadcast(bad.union(good)), "doc_id")
-    sample = map_batches(chosen, _spread_chunks, "doc_id bigint, good boolean, chunks binary").toArrow().sort_by("doc_id")
+    examples = map_batches(chosen, _spread_chunks, "doc_id bigint, good boolean, chunks binary")
+    sample = examples.toArrow().sort_by("doc_id")
     chunks = to_matrix(sample["chunks"]).reshape(-1, _CHUNKS_PER_EXAMPLE, CHUNK_BYTES)
     is_good = sample["good"].to_numpy()
     return train(chunks[~is_good], chunks[is_good], steps, seed).shifted(math.log(sizes[True] / sizes[False]))
@@ -69,4 +70,5 @@ def _spread_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in text_slices(batches):
         chunks, counts = chunks_of(utf8_texts(batch))
         spread = np.linspace(0, counts - 0.001, _CHUNKS_PER_EXAMPLE, axis=1).astype(int) + bounds_of(counts)[:-1, None]
-        yield batch.select(["doc_id", "good"]).append_column("chunks", pa.array(map(bytes, chunks[spread]), pa.binary()))
+        examples = pa.array(map(bytes, chunks[spread]), pa.binary())
+        yield batch.select(["doc_id", "good"]).append_column("chunks", examples)

@@ -29,7 +29,12 @@ _FIELD_COLUMNS = {
     "source_payload_digest": "WARC-Source-Payload-Digest",
 }
 _DERIVED = pa.schema(
-    {**dict.fromkeys(_FIELD_COLUMNS, pa.string()), "source_intact": pa.bool_(), "problem": pa.string(), "record": pa.binary()}
+    {
+        **dict.fromkeys(_FIELD_COLUMNS, pa.string()),
+        "source_intact": pa.bool_(),
+        "problem": pa.string(),
+        "record": pa.binary(),
+    }
 )
 
 
@@ -52,10 +57,12 @@ def derive_records(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _RESPONSES_PER_BATCH):
-            rows = [(source, row) for source, raw in enumerate(batch["record"].to_pylist()) for row in _rows_for(raw or b"")]
+            responses = enumerate(batch["record"].to_pylist())
+            rows = [(source, row) for source, raw in responses for row in _rows_for(raw or b"")]
             derived = pa.RecordBatch.from_pylist([row for _, row in rows], _DERIVED)
             sources = pa.array([source for source, _ in rows], pa.int32())
-            yield pa.record_batch([*(batch[name].take(sources) for name in carry), *derived.columns], names=schema.names)
+            carried = [batch[name].take(sources) for name in carry]
+            yield pa.record_batch([*carried, *derived.columns], names=schema.names)
 
     schema = StructType([*(records.schema[name] for name in carry), *from_arrow_schema(_DERIVED)])
     return map_batches(records.select(*carry, "record"), derive, schema)
@@ -74,7 +81,8 @@ def _rows_for(raw: bytes) -> list[dict]:
     if response.block.startswith(b"HTTP/"):
         status_line, headers, sent = split_message(response.block)
     else:
-        status_line, headers, sent = None, Fields([("Content-Type", response.fields.get("Content-Type"))]), response.block
+        status_line, sent = None, response.block
+        headers = Fields([("Content-Type", response.fields.get("Content-Type"))])
     payload = join_chunks(sent) if "chunked" in (headers.get("Transfer-Encoding") or "").lower() else sent
     try:
         page, problem = read_page(headers, payload), None
@@ -85,7 +93,10 @@ def _rows_for(raw: bytes) -> list[dict]:
     # Crawlers differ on whether the payload of a chunked response is digested before or after joining it.
     payload_intact = digest_matches(payload_digest, payload) or digest_matches(payload_digest, sent)
     checks = {digest_matches(block_digest, response.block), payload_intact} - {None}
-    digests = {"Block-Digest": block_digest or digest_of(response.block), "Payload-Digest": payload_digest or digest_of(payload)}
+    digests = {
+        "Block-Digest": block_digest or digest_of(response.block),
+        "Payload-Digest": payload_digest or digest_of(payload),
+    }
 
     conversion = page and _derived(response, digests, "conversion", "text/plain; charset=utf-8", page.text)
     envelope = json.dumps(_envelope(response, digests, status_line, headers, page), ensure_ascii=False)
@@ -94,8 +105,11 @@ def _rows_for(raw: bytes) -> list[dict]:
     return [_row(record) | outcome for record in (metadata, conversion) if record]
 
 
-def _envelope(response: Record, digests: dict[str, str], status_line: str | None, headers: Fields, page: Page | None) -> dict:
-    http = {"Status-Line": status_line, "Headers": headers, "HTML-Metadata": page and {"Title": page.title, "Links": page.links}}
+def _envelope(
+    response: Record, digests: dict[str, str], status_line: str | None, headers: Fields, page: Page | None
+) -> dict:
+    html = page and {"Title": page.title, "Links": page.links}
+    http = {"Status-Line": status_line, "Headers": headers, "HTML-Metadata": html}
     payload = {"Actual-Content-Length": len(response.block), **digests, "HTTP-Response-Metadata": http}
     return {"Envelope": {"Format": "WARC", "WARC-Header-Metadata": response.fields, "Payload-Metadata": payload}}
 

@@ -55,5 +55,6 @@ class IsolationForest:
         n_trees, n_leaves = self.cuts.shape
         trees, nodes = np.arange(n_trees), np.ones((len(rows), n_trees), np.intp)
         for _ in range(n_leaves.bit_length() - 1):
-            nodes = 2 * nodes + (np.take_along_axis(rows, self.features[trees, nodes], axis=1) > self.cuts[trees, nodes])
+            values = np.take_along_axis(rows, self.features[trees, nodes], axis=1)
+            nodes = 2 * nodes + (values > self.cuts[trees, nodes])
         return 2 ** (-self.path_lengths[trees, nodes - n_leaves].mean(axis=1) / expected_path(self.rows_per_tree))

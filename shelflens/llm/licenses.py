@@ -132,7 +132,8 @@ def _block_tokens(words: Column, vocabulary: list[str], stride: int) -> Column:
     """Per block, its distinct words that some template has; no other word can add to an overlap."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - stride, F.lit(1)), F.lit(stride))
     return F.transform(
-        starts, lambda at: F.array_distinct(F.filter(F.slice(words, at, 2 * stride), lambda word: word.isin(vocabulary)))
+        starts,
+        lambda at: F.array_distinct(F.filter(F.slice(words, at, 2 * stride), lambda word: word.isin(vocabulary))),
     )
 
 

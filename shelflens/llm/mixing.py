@@ -87,7 +87,9 @@ def _closest(holds: Callable[[float], bool], safe: float, wanted: float) -> floa
     return safe
 
 
-def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None, seed: int = 0
+) -> DataFrame:
     """``(doc_id, source, n_tokens, epoch, block, weight, position)`` for each use of a document in the mixture.
 
     Every source comes within half a document of its quota, and no document is used twice before all

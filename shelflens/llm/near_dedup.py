@@ -50,7 +50,7 @@ def find_near_copies(
         sets = work.store(
             sketches.where("size > 0")
             .groupBy("digest")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"), F.max("n_words").alias("n_words"), *firsts)
+            .agg(F.min("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), *firsts)
         )
         components = _Search(docs, sets, resemblance, work, block_docs, block_words).components()
 
@@ -66,7 +66,13 @@ class _Search:
     """Links among distinct ``sets``, each of which goes by the id of its first document."""
 
     def __init__(
-        self, docs: DataFrame, sets: DataFrame, resemblance: Resemblance, work: Workspace, block_docs: int, block_words: int
+        self,
+        docs: DataFrame,
+        sets: DataFrame,
+        resemblance: Resemblance,
+        work: Workspace,
+        block_docs: int,
+        block_words: int,
     ) -> None:
         self._docs, self._sets, self._resemblance, self._store = docs, sets, resemblance, work.store
         self._part, self._whole = resemblance.share.as_integer_ratio()
@@ -120,8 +126,10 @@ class _Search:
         overlapping = (
             short.alias("a")
             .join(short.alias("b"), "value")
-            .where(f"a.doc_id < b.doc_id AND {self._whole} * least(a.size, b.size) >= {self._part} * greatest(a.size, b.size)")
-            .groupBy(F.expr("a.doc_id AS head"), F.expr("b.doc_id AS other"), F.expr("greatest(a.needed, b.needed) AS needed"))
+            .where("a.doc_id < b.doc_id")
+            .where(f"{self._whole} * least(a.size, b.size) >= {self._part} * greatest(a.size, b.size)")
+            .selectExpr("a.doc_id AS head", "b.doc_id AS other", "greatest(a.needed, b.needed) AS needed")
+            .groupBy("head", "other", "needed")
             .count()
             .where("count >= needed")
             .selectExpr("head", "explode(array(head, other)) AS doc_id")
@@ -179,7 +187,8 @@ class _Search:
         template or heavily edited copies, so these are ruled out without looking at any pair.
         """
         blocks = self._with_texts(members).withColumn("tile", F.expr("pmod(xxhash64(doc_id), blocks)"))
-        held = self._store(blocks.groupBy("home", "tile").applyInArrow(_plain(self._resemblance.holders), HOLDERS_SCHEMA))
+        holders = _plain(self._resemblance.holders)
+        held = self._store(blocks.groupBy("home", "tile").applyInArrow(holders, HOLDERS_SCHEMA))
         private = held.groupBy("home", "shingle").agg(F.expr("min(lowest) = max(highest) AS alone")).where("alone")
         losses = (
             held.where("lowest = highest")

@@ -108,7 +108,8 @@ def pack_documents(
             yield pa.record_batch(list(zip(*placed)), schema=_PLACED_PIECES)
 
     # Sorted, a task that is repeated after a lost executor fills its sequences in the same way.
-    texts = id_and_text(docs).coalesce(max(1, docs.count() // _MIN_DOCS_PER_TASK)).sortWithinPartitions("doc_id", "text")
+    tasks = max(1, docs.count() // _MIN_DOCS_PER_TASK)
+    texts = id_and_text(docs).coalesce(tasks).sortWithinPartitions("doc_id", "text")
     return map_batches(texts, pack, from_arrow_schema(_PLACED_PIECES))
 
 

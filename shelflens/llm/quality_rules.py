@@ -70,7 +70,8 @@ def apply_quality_rules(
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     features = F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in _FEATURES))
-    measured = stored(rule_statistics(docs), "rule-statistics").withColumns({"base_failed": failed, "features": features})
+    statistics = stored(rule_statistics(docs), "rule-statistics")
+    measured = statistics.withColumns({"base_failed": failed, "features": features})
     examples = stored(measured.where("NOT base_failed").join(usable_labels(labels), "doc_id"), "rule-examples")
 
     sample = draw(examples, trees * rows_per_tree, seed).select("doc_id", "features").toArrow().sort_by("doc_id")

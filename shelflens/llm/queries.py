@@ -56,7 +56,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing at least 85% of their three-word shingles."""
-    return find_near_copies(read_corpus_table(spark, data_dir, "documents"), Resemblance(shingle_words=3, threshold=0.85))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_near_copies(docs, Resemblance(shingle_words=3, threshold=0.85))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

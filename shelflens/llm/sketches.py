@@ -109,7 +109,8 @@ class Resemblance:
         rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))[order]
         starts = run_starts(shingles[order])
         lengths = np.diff(starts, append=len(rows))
-        lowest, highest = (pick.reduceat(block["component"].to_numpy()[rows], starts) for pick in (np.minimum, np.maximum))
+        doc_ids, components = (block[name].to_numpy()[rows] for name in ("doc_id", "component"))
+        lowest, highest = np.minimum.reduceat(components, starts), np.maximum.reduceat(components, starts)
         alone = lowest == highest
         return pa.table(
             {
@@ -117,7 +118,7 @@ class Resemblance:
                 "shingle": shingles[order[starts]],
                 "lowest": lowest,
                 "highest": highest,
-                "doc_ids": group_values(pa.array(block["doc_id"].to_numpy()[rows[alone.repeat(lengths)]]), lengths * alone),
+                "doc_ids": group_values(pa.array(doc_ids[alone.repeat(lengths)]), lengths * alone),
             }
         )
 
@@ -131,7 +132,8 @@ class Resemblance:
         repeated[:, 1:] = merged[:, 1:] == merged[:, :-1]
         ranks = np.cumsum(used & ~repeated, axis=1)
         common = np.count_nonzero(used & repeated & (ranks <= self.sketch_size), axis=1)
-        return np.where(ranks[:, -1] < self.sketch_size, self._reaches(common, ranks[:, -1]), common >= self.least_common)
+        is_whole_union = ranks[:, -1] < self.sketch_size
+        return np.where(is_whole_union, self._reaches(common, ranks[:, -1]), common >= self.least_common)
 
     def _hashed_sets(self, words: Words) -> list[np.ndarray]:
         hashes = reduce(extend_hashes, self._shingle_columns(words, words.vocabulary_hashes()[words.codes]))

@@ -76,7 +76,7 @@ def judge_urls(urls: DataFrame, order: int = 4) -> DataFrame:
     scores = stored(score_urls(examples, order), "url-scores")
     if examples.select("accepted").dropna().distinct().count() < 2:
         return scores.withColumn("predicted", F.lit(True))
-    held_out = urls.where(calibrates & F.col("accepted").isNotNull()).select("page_id", "accepted").join(scores, "page_id")
+    held_out = urls.where(calibrates).select("page_id", "accepted").dropna().join(scores, "page_id")
     threshold = best_threshold(held_out, F.col("score"), F.col("accepted"), step=0.001, balanced=True)
     return scores.withColumn("predicted", F.col("score") >= (threshold or 0.0))
 

@@ -44,7 +44,8 @@ def split_message(message: bytes) -> tuple[str, Fields, bytes]:
         text = head.decode("latin-1")
     first_line, *lines = _FOLD.sub(" ", text).split("\n")
     parts = (line.partition(":") for line in lines)
-    return first_line.strip(), Fields((name.strip(), value.strip()) for name, colon, value in parts if colon), b"".join(rest)
+    fields = Fields((name.strip(), value.strip()) for name, colon, value in parts if colon)
+    return first_line.strip(), fields, b"".join(rest)
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             position = 0
             for records in _in_groups(_records_of_file(uri), _BATCH_BYTES):
                 positions = range(position, position := position + len(records))
-                yield pa.record_batch({"path": [uri] * len(records), "position": positions, "record": pa.array(records, pa.binary())})
+                columns = [[uri] * len(records), positions, pa.array(records, pa.binary())]
+                yield pa.record_batch(columns, names=["path", "position", "record"])
 
     files = spark.read.format("binaryFile").load(path).select("path")
     return map_batches(files, read, "path string, position bigint, record binary")
@@ -117,7 +119,8 @@ def write_archives(records: DataFrame, folder: str, suffix: str = ".warc.gz", fi
         members = (gzip.compress(record.as_py(), 6, mtime=0) for batch in batches for record in batch["record"])
         for number, group in enumerate(_in_groups(members, file_bytes)):
             content = b"".join(group)
-            path = f"{folder}/{TaskContext.get().partitionId():05}-{number:05}-{hashlib.sha1(content).hexdigest()[:16]}{suffix}"
+            task, digest = TaskContext.get().partitionId(), hashlib.sha1(content).hexdigest()[:16]
+            path = f"{folder}/{task:05}-{number:05}-{digest}{suffix}"
             write_file(path, content)
             yield pa.record_batch({"path": [path], "n_records": [len(group)]})
 
@@ -134,7 +137,8 @@ def _records_of_file(uri: str) -> Iterator[bytes | None]:
     filesystem, path = locate(uri)
     with io.BufferedReader(filesystem.open_input_stream(path, compression=None)) as stream:
         try:
-            yield from _records_of_stream(gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == _GZIP_MAGIC else stream)
+            is_gzipped = stream.peek(2).startswith(_GZIP_MAGIC)
+            yield from _records_of_stream(gzip.GzipFile(fileobj=stream) if is_gzipped else stream)
         except (EOFError, gzip.BadGzipFile, zlib.error):
             yield None
 

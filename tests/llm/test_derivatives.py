@@ -11,7 +11,8 @@ from shelflens.llm.web_pages import read_html
 from tests.llm.support import LONG_TEXT
 
 PAGE = """<!DOCTYPE html><title>Caf&eacute;</title><script>if (a<b) write("</p>")</script><!-- <p>no -->
-<h1>Menu</h1><p>Tea <b>&amp;</b>\ncake<br>1 < 2 <a class="a>b" href='/more?a=1&amp;b'>see <i>more</i></a><img src=x.png>"""
+<h1>Menu</h1><p>Tea <b>&amp;</b>
+cake<br>1 < 2 <a class="a>b" href='/more?a=1&amp;b'>see <i>more</i></a><img src=x.png>"""
 
 
 def response(name: str, body: bytes, headers: str = "Content-Type: text/html", **fields: str | None) -> bytes:
@@ -22,7 +23,8 @@ def response(name: str, body: bytes, headers: str = "Content-Type: text/html", *
         "WARC-Date": "2026-01-01T00:00:00Z",
         "WARC-Target-URI": f"http://example.org/{name}",
     }
-    return bytes(Record.around(block, usual | {f"WARC-{key.replace('_', '-')}": value for key, value in fields.items()}))
+    chosen = {f"WARC-{key.replace('_', '-')}": value for key, value in fields.items()}
+    return bytes(Record.around(block, usual | chosen))
 
 
 def records_of(spark, records):
@@ -60,7 +62,7 @@ def test_odd_records(spark):
         response("encoded", chunked, encoded): "grün",
         response("altered", b"before").replace(b"before", b"after!"): "after!",
     }
-    unreadable = [response("picture", b"\x89PNG", "Content-Type: image/png"), response("br", b"?", "Content-Encoding: br")]
+    unreadable = [response("other", b"?", header) for header in ("Content-Type: image/png", "Content-Encoding: br")]
     broken = [None, b"", b"no record", response("cut", b"some text")[:-9], response("nameless", b"", Record_ID=None)]
     records = [*texts, *unreadable, *broken, response("request", b"", Type="request")]
 

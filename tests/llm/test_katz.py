@@ -26,7 +26,9 @@ class PlainKatz:
             for context, token in self.events(text):
                 for dropped in range(order):
                     self.followers[context[dropped:]][token] += 1
-        counts = [Counter(c for h, seen in self.followers.items() if len(h) == n for c in seen.values()) for n in range(order)]
+        counts = [Counter() for _ in range(order)]
+        for context, seen in self.followers.items():
+            counts[len(context)].update(seen.values())
         self.discounts = [good_turing_discounts(types, 5) for types in counts]
         self.seen = cache(self._seen)
 
@@ -63,7 +65,8 @@ def test_the_query_has_an_exact_base_and_beats_it_on_held_out_texts(spark, sampl
         own = np.array([counts[token] for token in tokens_of(sample_texts[row.doc_id])])
         assert row[1:5] == (row.doc_id in held_out, len(own), np.count_nonzero(own), total)
         assert row.base_score == pytest.approx(np.log10((own + 0.5) / (total + 0.5 * (len(counts) + 1))).sum())
-    assert 0 > sum(row.score for row in rows if row.held_out) > 0.95 * sum(row.base_score for row in rows if row.held_out)
+    score, base_score = np.sum([(row.score, row.base_score) for row in rows if row.held_out], axis=0)
+    assert 0 > score > 0.95 * base_score
 
 
 @pytest.mark.parametrize("order", [1, 3])
@@ -75,7 +78,8 @@ def test_a_sharded_model_equals_the_textbook_one_on_odd_rows(spark, tmp_path, or
 
     plain = PlainKatz([text for _, text in training], order)
     expected = sorted((str(doc_id), plain.score(text)) for doc_id, text in scored)
-    assert sorted((str(row.doc_id), row.score) for row in found) == [(name, pytest.approx(s, rel=1e-9)) for name, s in expected]
+    scores = sorted((str(row.doc_id), row.score) for row in found)
+    assert scores == [(name, pytest.approx(score, rel=1e-9)) for name, score in expected]
     known = list(plain.followers[()])
     for context in [("w1", "w1"), ("always", "followed"), (START, START), ("never", "seen")]:
         chances = [plain.chance(context[3 - order :], token) for token in known + ["unknown"] * (len(known) + 1)]

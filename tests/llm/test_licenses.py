@@ -27,7 +27,8 @@ def test_the_query_matches_brute_force(spark, sample_dir, sample_texts):
         starts, base = [at for at, _ in places], {label for _, label in places}
         labels = (",".join(sorted(names)) for names in (base, base | {label for _, label, _ in blocks}))
         score = max([float(bool(places)), *(containment for *_, containment in blocks)])
-        expected.append((doc_id, n_words, len(places), min(starts, default=None), max(starts, default=None), *labels, score))
+        first, last = min(starts, default=None), max(starts, default=None)
+        expected.append((doc_id, n_words, len(places), first, last, *labels, score))
     assert sorted(queries.license_labels(spark, sample_dir).collect()) == expected
     assert any(row[5] != row[6] for row in expected)
 

@@ -16,7 +16,8 @@ def brute_force(rows, shingle_words: int, percent: int) -> list[tuple]:
     sets = {doc_id: shingles(words_of(lower(text))) for doc_id, text in texts_by_id(rows).items()}
     component = {doc_id: doc_id for doc_id in sets}
     for (a, one), (b, other) in combinations(sets.items(), 2):
-        if one and component[a] != component[b] and percent * max(len(one), len(other)) <= 100 * min(len(one), len(other)):
+        near_in_size = 100 * min(len(one), len(other)) >= percent * max(len(one), len(other))
+        if one and near_in_size and component[a] != component[b]:
             if (100 + percent) * len(one & other) >= percent * (len(one) + len(other)):
                 kept, merged = sorted((component[a], component[b]))
                 component = {doc_id: kept if label == merged else label for doc_id, label in component.items()}

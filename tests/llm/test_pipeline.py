@@ -11,7 +11,7 @@ from tests.llm.support import ODD_ROWS, prose, texts_by_id, with_clashes
 
 def write_corpus(folder, rows, labels: dict[int, int]) -> str:
     ids, texts, sources = zip(*rows)
-    documents = {"doc_id": ids, "text": texts, "lang": ["en"] * len(ids), "source": sources, "n_chars": [*map(len, texts)]}
+    documents = dict(zip(DOCUMENT_COLUMNS, (ids, texts, ["en"] * len(ids), sources, [*map(len, texts)])))
     pq.write_table(pa.table(documents), folder / "documents.parquet")
     marks = {"doc_id": pa.array(labels.keys(), pa.int64()), "quality": pa.array(labels.values(), pa.int32())}
     pq.write_table(pa.table(marks), folder / "labels.parquet")
@@ -36,7 +36,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sorted(piece.doc_id for piece in pieces) == sorted(set(mixed["doc_id"].to_pylist()))
 
 
-@pytest.mark.parametrize("stage, dropped", zip(dict(corpus_pipeline.STAGES).values(), [(), (1, -(2**63)), (6,), (), ()]))
+@pytest.mark.parametrize(
+    "stage, dropped", list(zip(dict(corpus_pipeline.STAGES).values(), [(), (1, -(2**63)), (6,), (), ()]))
+)
 def test_stages_take_odd_rows_and_empty_tables(spark, tmp_path, stage, dropped):
     folder = write_corpus(tmp_path, [(0, "no labels at all", "web")], {})
     docs = with_clashes(spark.createDataFrame([(*row, None, None, None) for row in ODD_ROWS], SCHEMAS["documents"]))

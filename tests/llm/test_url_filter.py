@@ -21,7 +21,7 @@ def test_rules_and_odd_urls(spark):
         ("http://example.net/EN/", "example.net", "/EN/", "net/", BLOCK),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/", BLOCK),
         ("x://net/\nÉ://example.com/de/", "net", "/\nÉ://example.com/de/", "net/", BLOCK),
-        ("https://a.example.com/de/" + "long/" * 4000, "a.example.com", "/de/" + "long/" * 4000, "example.com/de/", BLOCK),
+        ("https://a.example.com/de/" + "x" * 20_000, "a.example.com", "/de/" + "x" * 20_000, "example.com/de/", BLOCK),
         ("https://É.org/fr/", "É.org", "/fr/", "org/fr/", ALLOW),
         ("http://example.net?/en/", "example.net", "", None, None),
         ("http://example.net:80/en/", "example.net:80", "/en/", None, None),
@@ -39,7 +39,8 @@ def test_the_models_carry_the_rules_over_to_other_hosts(spark):
     random = np.random.default_rng(0)
     topics = ["casino poker jackpot bonus slots".split(), "library science history garden recipes".split()]
     endings = [("bad", "good")[at % 2] if at < 300 else "other" for at in range(400)]
-    urls = ["http://{}-{}.{end}/{}/{}".format(*random.choice(topics[at % 2], 4), end=end) for at, end in enumerate(endings)]
+    pattern = "http://{}-{}.{end}/{}/{}"
+    urls = [pattern.format(*random.choice(topics[at % 2], 4), end=end) for at, end in enumerate(endings)]
     rules = [Rule(BLOCK, "bad", "/"), Rule(ALLOW, "bad", "/"), Rule(ALLOW, "good", "/")]
     found = filter_urls(pages_of(spark, enumerate(urls)), rules).collect()
     assert all(row.verdict == (BLOCK, ALLOW)[row.page_id % 2] for row in found)
@@ -65,6 +66,9 @@ def test_scores_match_plain_witten_bell_models(spark, max_broadcast_grams):
         seen, shorter = followers[accepted, context], chance(accepted, context[1:], symbol) if context else 1 / 62
         return (seen[symbol] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
 
-    expected = {at: np.mean([math.log(chance(True, *e) / chance(False, *e)) for e in events(url)]) for at, url, _ in rows}
+    def score(url):
+        return np.mean([math.log(chance(True, *event) / chance(False, *event)) for event in events(url)])
+
+    expected = {at: score(url) for at, url, _ in rows}
     urls = spark.createDataFrame(rows, "page_id bigint, url string, accepted boolean")
     assert dict(score_urls(urls, 2, max_broadcast_grams).collect()) == pytest.approx(expected, abs=1e-8)
