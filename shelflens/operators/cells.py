@@ -54,7 +54,8 @@ class VoronoiCells:
             return placed.withColumnsRenamed({"_vector": vector, "match_cell": "cell"})
 
         drawn = hash_sample(rows, row_id, 1 / self.cell_rows).union(latest(rows, within, [row_id]))
-        pivots = materialize(drawn.select(*within, F.xxhash64(*within, vector).alias("cell"), vector).dropDuplicates(cell))
+        named = drawn.select(*within, F.xxhash64(*within, vector).alias("cell"), vector)
+        pivots = materialize(named.dropDuplicates(cell))
         for _ in range(self.refinements):
             means = mean_vectors(place(pivots), cell, vector).withColumnsRenamed({key: f"_{key}" for key in cell})
             moved = F.when(F.expr("exists(mean, x -> x != 0)"), unit("mean")).otherwise(F.col(vector))

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from shelflens.functions.arrays import to_lists, to_matrix
 from shelflens.functions.vectors import distance, fingerprint, single_precision
 from shelflens.operators.graphs import component_labels, connected_components, name_groups
-from shelflens.operators.joins import ROWS_PER_SALT, join_spread
+from shelflens.operators.joins import join_spread
 from shelflens.operators.tiles import Tiling
 from shelflens.operators.totals import map_vectors, mean_vectors
 from shelflens.runtime import materialize
@@ -33,7 +33,7 @@ _INTERVAL, _UNRELATED = 8.0, 4.0
 _CHUNK_SCORES = 2**19
 _CROWDED_BLOCKS = 4
 # Copies of two vectors are paired in blocks of this many, so that no task has to pair them all.
-_COPIES_PER_BLOCK = 1024
+_COPIES_PER_BLOCK, _BLOCK_PAIRS_PER_SALT = 1024, 10
 _SLACK = 1e-5
 
 _LINKS = StructType().add("a", "string").add("b", "string")
@@ -73,13 +73,15 @@ class ClosePairs:
         for end in "ab":
             own_blocks = blocks.toDF(end, f"block_{end}", f"unlike_{end}")
             pairs = join_spread(materialize(pairs), own_blocks, end)
-        pairs = pairs.where("a != b OR block_a <= block_b").where("unlike_a IS DISTINCT FROM unlike_b" if unlike else "true")
+        pairs = pairs.where("a != b OR block_a <= block_b")
+        if unlike:
+            pairs = pairs.where("unlike_a IS DISTINCT FROM unlike_b")
 
         names = vectors.drop("unit").columns
         rows = members.groupBy("block").agg(F.collect_list(F.struct(*names)))
         for end in "ab":
             own_rows = rows.toDF(f"block_{end}", f"rows_{end}")
-            pairs = join_spread(materialize(pairs), own_rows, f"block_{end}", rows_per_salt=ROWS_PER_SALT // _COPIES_PER_BLOCK)
+            pairs = join_spread(materialize(pairs), own_rows, f"block_{end}", rows_per_salt=_BLOCK_PAIRS_PER_SALT)
         return (
             pairs.selectExpr("cosine", "block_a = block_b AS one_block", "explode(rows_a) AS a", "explode(rows_b) AS b")
             .where(f"NOT one_block OR a.{self.row_id} < b.{self.row_id}")
@@ -115,11 +117,14 @@ class ClosePairs:
 
         Many buckets share a ``batch``, which keeps tiles worth a call.
         """
-        copies = materialize(vectors.withColumn("unit", single_precision("unit")).withColumn("node", fingerprint("unit")))
+        narrowed = vectors.withColumn("unit", single_precision("unit"))
+        copies = materialize(narrowed.withColumn("node", fingerprint("unit")))
         n_nodes = copies.select("node").distinct().count()
         nodes = copies.select("node", "unit").dropDuplicates(["node"])
         fields = {"buckets": pa.list_(pa.int64())}
-        hashed = materialize(map_vectors(nodes, "unit", lambda units: [to_lists(self.buckets(units, n_nodes))], fields, True))
+        hashed = materialize(
+            map_vectors(nodes, "unit", lambda units: [to_lists(self.buckets(units, n_nodes))], fields, keep_vector=True)
+        )
         n_batches = 4 * n_nodes * self.layout(n_nodes)[1] // self.block_rows + 1
         entries = hashed.selectExpr("*", "posexplode(buckets) AS (hashing, bucket)")
         return copies.drop("unit"), entries.withColumn("batch", F.expr(f"pmod(xxhash64(bucket), {n_batches})"))
@@ -155,7 +160,8 @@ class ClosePairs:
         """Each entry once for every other ``crowd`` of its bucket that it is near enough to have a link with."""
         units = members.where("hashing = 0").select("crowd", "node", "unit")
         centers = materialize(mean_vectors(units, ["crowd"], "unit").drop("n_images"))
-        radii = join_spread(units, centers, "crowd").groupBy("crowd").agg(F.max(distance("unit", "mean")).alias("radius"))
+        radius = F.max(distance("unit", "mean")).alias("radius")
+        radii = join_spread(units, centers, "crowd").groupBy("crowd").agg(radius)
         balls = join_spread(members.select("crowd", "bucket").distinct(), centers.join(radii, "crowd"), "crowd")
         return (
             join_spread(entries.withColumnRenamed("crowd", "own_crowd"), balls, "bucket")
@@ -169,7 +175,8 @@ class ClosePairs:
         for rows, columns, cosines in self._hits(left, right, kinds=None):
             met = to_matrix(left["buckets"])[rows] == to_matrix(right["buckets"])[columns]
             new = met.argmax(axis=1) == left["hashing"].to_numpy()[rows]
-            yield pa.table({"a": left["node"].take(rows[new]), "b": right["node"].take(columns[new]), "cosine": cosines[new]})
+            a, b = left["node"].take(rows[new]), right["node"].take(columns[new])
+            yield pa.table({"a": a, "b": b, "cosine": cosines[new]})
 
     def _span(self, left: pa.Table, right: pa.Table) -> pa.Table:
         """Link each row of a tile to the first row that it is connected with there."""
@@ -222,6 +229,6 @@ def _bucket_mates(left: np.ndarray, right: np.ndarray, same_rows: bool) -> Itera
 
 
 def _same_interval(apart: float) -> float:
-    """The chance that one direction keeps two vectors together that are ``apart`` times the threshold's distance apart."""
+    """The chance that one direction keeps together two vectors at ``apart`` times the threshold's distance."""
     width = _INTERVAL / apart
     return math.erf(width / math.sqrt(2)) - math.sqrt(2 / math.pi) / width * (1 - math.exp(-(width**2) / 2))

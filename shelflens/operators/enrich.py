@@ -114,7 +114,7 @@ def top_labels(listings: DataFrame, source: ByteSource, model: Model, labels: Da
 
 
 def describe_files(files: DataFrame, model: Model, labels: DataFrame, k: int) -> DataFrame:
-    """For each distinct ``file_path`` its ``features``, and as ``labels`` the score and tag of its ``k`` best classes."""
+    """Per distinct ``file_path`` its ``features``, and as ``labels`` the score and tag of its ``k`` best classes."""
     inference = Inference(share_model(files.sparkSession, model), ["features", "best"], top_k=k)
     ranked = measure_pictures(files, inference).selectExpr("file_path", "features", "posexplode_outer(best)")
     tagged = with_tags(ranked, labels, "col.class_id").withColumn("label", F.expr("struct(col.score, tag)"))

@@ -62,7 +62,8 @@ class CellSearch:
         """The result of ``nearest.search(queries, candidates)`` for materialized queries."""
         nearest = self._nearest
         if self._sizes.most_right_blocks == 1:
-            return nearest.search(queries, queries, self._sizes) if queries is self._small else self._search_small(queries)
+            is_self_search = queries is self._small
+            return nearest.search(queries, queries, self._sizes) if is_self_search else self._search_small(queries)
         in_small_groups, in_large_groups = self._sizes.split(queries, min_blocks=2)
         return self._search_small(in_small_groups).unionByName(self._search_large(in_large_groups))
 
@@ -79,10 +80,13 @@ class CellSearch:
         asked = [*nearest.within, *filter(None, [unlike])]
         question = fingerprint(f"to_json(struct({', '.join(['0', *asked])})), {nearest.metric.column}")
         queries = materialize(queries.withColumn("_question", question))
-        questions = materialize(queries.select("_question", *asked, nearest.metric.column).dropDuplicates(["_question"]))
+        questions = queries.select("_question", *asked, nearest.metric.column)
+        questions = materialize(questions.dropDuplicates(["_question"]))
         answers = self._answer(questions, shared).drop(*asked)
         matches = join_spread(queries.drop(nearest.metric.column), answers, "_question").drop("_question")
-        return nearest.best_of(matches.where(f"{nearest.unlike} != match_{nearest.unlike}")) if skips_itself else matches
+        if skips_itself:
+            return nearest.best_of(matches.where(f"{nearest.unlike} != match_{nearest.unlike}"))
+        return matches
 
     def _answer(self, questions: DataFrame, nearest: Nearest) -> DataFrame:
         """No cell is searched twice for the same question."""
@@ -114,13 +118,15 @@ class CellSearch:
             return pa.concat_tables(found or [best_of_tile(visitors, rows)])
 
         tiling = Tiling.of(visits, candidates, [*nearest.within, "bundle"], 2 * nearest.metric.block_rows)
-        return nearest.best_of(tiling.between(visits, nearest.query_id, candidates, nearest.match_id, search_cells, schema))
+        matches = tiling.between(visits, nearest.query_id, candidates, nearest.match_id, search_cells, schema)
+        return nearest.best_of(matches)
 
 
 def _routes(queries: DataFrame, summaries: DataFrame, nearest: Nearest, cells: Cells) -> DataFrame:
-    """Each query once per ``bundle`` with its ``cells`` there: those that may reach its floor, or else the likeliest."""
+    """Each query once per ``bundle`` with its ``cells`` there: those that may reach its floor, else the likeliest."""
     names = queries.columns
-    schema = queries.schema.toNullable().add("bundle", "long").add("cells", ArrayType(summaries.schema["cell"].dataType))
+    cell_lists = ArrayType(summaries.schema["cell"].dataType)
+    schema = queries.schema.toNullable().add("bundle", "long").add("cells", cell_lists)
     arrow_schema = to_arrow_schema(schema)
 
     def route(block: pa.Table, some_cells: pa.Table) -> pa.Table:
@@ -138,7 +144,8 @@ def _routes(queries: DataFrame, summaries: DataFrame, nearest: Nearest, cells: C
                 rows, chosen = np.arange(len(best)).repeat(best.shape[1]), best.ravel()
             firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(bundles[chosen], prepend=0))
             listed = group_values(cell_ids.take(chosen), np.diff(firsts, append=len(rows)))
-            routes.append(pa.table([*chunk.take(rows[firsts]).columns, bundles[chosen[firsts]], listed], schema=arrow_schema))
+            columns = [*chunk.take(rows[firsts]).columns, bundles[chosen[firsts]], listed]
+            routes.append(pa.table(columns, schema=arrow_schema))
         return pa.concat_tables(routes)
 
     tiling = Tiling.of(queries, summaries, nearest.within, _ROUTED_BLOCK_ROWS)

@@ -71,10 +71,12 @@ class VectorIndex:
             return [regions.encode(units)[:, 0].astype(np.int32)]
 
         in_regions = materialize(map_vectors(vectors, "unit", region_of, {"region": pa.int32()}, keep_vector=True))
-        placed, cells = VoronoiCells(cell_rows, _CELL_ITERATIONS).divide(in_regions, Nearest(1, row_id, row_id, ["region"]))
+        per_region = Nearest(1, row_id, row_id, ["region"])
+        placed, cells = VoronoiCells(cell_rows, _CELL_ITERATIONS).divide(in_regions, per_region)
         counted = cells.groupBy("region").agg(F.sum("n_rows").alias("rows"), F.count("*").alias("cells")).toArrow()
         sizes = np.bincount(counted["region"], counted["rows"], regions.centers.shape[1]).astype(int)
-        index = cls(placed.drop("region"), cells.selectExpr("region", "cell", "n_rows", "pivot AS unit"), regions, sizes)
+        centers = cells.selectExpr("region", "cell", "n_rows", "pivot AS unit")
+        index = cls(placed.drop("region"), centers, regions, sizes)
         return index._calibrated(placed, pc.max(counted["cells"]).as_py(), k, recall)
 
     def save(self, path: str) -> None:
@@ -126,7 +128,8 @@ class VectorIndex:
     def _calibrated(self, placed: DataFrame, most_cells_per_region: int, k: int, recall: float) -> VectorIndex:
         """Search some rows exactly, and see how far down their lists of regions and cells the true neighbors lie."""
         row_id, n_rows = self.row_id, int(self.region_sizes.sum())
-        drawn = draw_rows(placed.select(row_id, "unit"), row_id, _CALIBRATION_QUERIES, n_rows, salt="calibration").toArrow()
+        vectors = placed.select(row_id, "unit")
+        drawn = draw_rows(vectors, row_id, _CALIBRATION_QUERIES, n_rows, salt="calibration").toArrow()
         sample = placed.sparkSession.createDataFrame(drawn)
         truth = Nearest(k, row_id, row_id, unlike=row_id).search_few_queries(sample, placed).toArrow()
         if truth.num_rows == 0:

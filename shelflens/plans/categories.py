@@ -57,7 +57,8 @@ def predict_category(
         return images.selectExpr("* EXCEPT (unit)", "string(NULL) AS predicted", "0D AS confidence")
 
     padded = images.selectExpr("* EXCEPT (unit)", "array_append(unit, 1D) AS terms")
-    schema = images.drop("unit").schema.toNullable().add("predicted", "string").add("best", "double").add("odds", "double")
+    schema = images.drop("unit").schema.toNullable().add("predicted", "string")
+    schema = schema.add("best", "double").add("odds", "double")
     tiling = Tiling.of(padded, discriminants, [], _BLOCK_ROWS)
     per_block = tiling.between(padded, "image_url", discriminants, "category", _likeliest_of_block, schema)
     if tiling.most_right_blocks == 1:
@@ -79,7 +80,8 @@ def _likeliest_of_block(images: pa.Table, categories: pa.Table) -> pa.Table:
     best = scores.max(axis=1)
     odds = np.exp(scores - best[:, None]).sum(axis=1)
     kept = {name: images[name] for name in ("image_url", "category", "split")}
-    return pa.table({**kept, "predicted": categories["category"].take(scores.argmax(axis=1)), "best": best, "odds": odds})
+    predicted = categories["category"].take(scores.argmax(axis=1))
+    return pa.table({**kept, "predicted": predicted, "best": best, "odds": odds})
 
 
 def _fit_discriminants(train: DataFrame, shrinkage: float) -> DataFrame | None:

@@ -74,7 +74,8 @@ class FileTable(ByteSource):
 
     def read(self, locations: DataFrame, keep: str = "content", at_most: int | None = None) -> DataFrame:
         readable = self.files.where("content IS NOT NULL").selectExpr("file_path AS image_url", f"{keep} AS content")
-        return spread_locations(locations).join(prefilter(readable, locations, "image_url", at_most), "image_url", "left")
+        wanted = prefilter(readable, locations, "image_url", at_most)
+        return spread_locations(locations).join(wanted, "image_url", "left")
 
     def only(self, wanted: Callable[[Column], Column]) -> ByteSource:
         return FileTable(self.files.where(wanted(F.col("file_path"))))

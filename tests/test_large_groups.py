@@ -209,7 +209,8 @@ def test_fits_that_do_not_settle_say_so(spark, monkeypatch):
         converge(vector_table(spark, units), "unit", Codebook.seeded(units, 8), tolerance=0, max_iterations=1)
     monkeypatch.setattr("shelflens.operators.logistic._MAX_STEPS", 1)
     with pytest.raises(RuntimeError, match="did not settle"):
-        fit_logistic(spark.createDataFrame([(0.2, 4, 1), (0.8, 4, 3)], "score double, n int, wins int"), "score", "n", "wins")
+        points = spark.createDataFrame([(0.2, 4, 1), (0.8, 4, 3)], "score double, n int, wins int")
+        fit_logistic(points, "score", "n", "wins")
 
 
 def test_the_quantizer_learns_from_every_row(spark):
