@@ -38,20 +38,26 @@ class Temperature:
 class MixTarget:
     """What a mixture should be like.
 
-    ``entropy`` is the least entropy of the weights, from 0 to 1 for equal weights. ``max_repeats``
-    limits the epochs of any source, and wins where both cannot be met. ``budget`` is the size of the
-    mixture as a multiple of the corpus; None asks for the largest that meets both other targets.
+    ``entropy`` is the least entropy of the weights, from 0 to 1 for equal weights, and ``max_repeats``
+    limits the epochs of any source. ``budget`` is the size of the mixture as a multiple of the corpus.
+    Where the three cannot all be met, the size gives way first, down to ``least_budget`` if that is
+    set, and then the entropy. So a tiny source can neither be worn out nor starve the mixture.
     """
 
     entropy: float = 0.95
     max_repeats: float = 4.0
-    budget: float | None = 1.0
+    budget: float = 1.0
+    least_budget: float | None = None
 
     def __post_init__(self) -> None:
-        if not (0 <= self.entropy <= 1 and 0 < self.max_repeats < math.inf):
-            raise ValueError("entropy must be from 0 to 1, and max_repeats positive and finite")
-        if self.budget is not None and not 0 < self.budget <= self.max_repeats:
-            raise ValueError(f"no mixture of {self.budget} times the corpus keeps to {self.max_repeats} repeats")
+        if not (0 <= self.entropy <= 1 and 0 < self._smallest <= self.budget < math.inf):
+            raise ValueError("entropy must be from 0 to 1, and least_budget above 0 and at most a finite budget")
+        if self._smallest > self.max_repeats:
+            raise ValueError(f"no mixture of {self._smallest} times the corpus keeps to {self.max_repeats} repeats")
+
+    @property
+    def _smallest(self) -> float:
+        return self.budget if self.least_budget is None else self.least_budget
 
     def solve(self, sizes: np.ndarray, n_sources: np.ndarray) -> Temperature:
         """The temperature for a corpus in which ``n_sources[i]`` sources have ``sizes[i]`` tokens each."""
@@ -69,11 +75,9 @@ class MixTarget:
             return self.max_repeats * (sizes / weights(exponent)).min()
 
         exponent = _closest(even_enough, safe=0.0, wanted=1.0)
-        if self.budget is None:
-            budget = largest_budget(exponent)
-        else:
-            budget = self.budget * (n_sources @ sizes)
-            exponent = _closest(lambda exponent: largest_budget(exponent) >= budget, safe=1.0, wanted=exponent)
+        corpus = n_sources @ sizes
+        budget = np.clip(largest_budget(exponent), self._smallest * corpus, self.budget * corpus)
+        exponent = _closest(lambda exponent: largest_budget(exponent) >= budget, safe=1.0, wanted=exponent)
         return Temperature(exponent, float(n_sources @ sizes**exponent), float(budget))
 
 

@@ -23,7 +23,8 @@ def test_the_exponent_meets_the_entropy_unless_the_repeats_forbid_it():
     assert entropy_and_repeats(solved(entropy=0.8, max_repeats=100))[0] == pytest.approx(0.8)
     entropy, repeats = entropy_and_repeats(solved(entropy=0.8, max_repeats=3))
     assert entropy < 0.8 and repeats == pytest.approx(3)
-    assert entropy_and_repeats(solved(entropy=0.8, max_repeats=3, budget=None)) == pytest.approx((0.8, 3))
+    assert entropy_and_repeats(solved(entropy=0.8, max_repeats=3, least_budget=0.01)) == pytest.approx((0.8, 3))
+    assert solved(entropy=0.8, max_repeats=3, least_budget=0.7).budget == pytest.approx(0.7 * N_SOURCES @ SIZES)
     assert solved(entropy=0.1).exponent == 1
     with pytest.raises(ValueError, match="no mixture"):
         MixTarget(max_repeats=2, budget=3)
