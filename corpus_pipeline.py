@@ -22,8 +22,8 @@ from shelflens.runtime import scratch_path
 
 MAX_BROADCAST_IDS = 2_000_000
 
-# No document is repeated, so the mixture is the largest in which big sources are thinned out enough.
-MIX_TARGET = MixTarget(entropy=0.95, max_repeats=1, budget=None)
+# No document is repeated, so big sources are thinned out, at the cost of at most a third of all tokens.
+MIX_TARGET = MixTarget(entropy=0.95, max_repeats=1, least_budget=2 / 3)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
