@@ -17,11 +17,11 @@ FILTER_BYTES = 4
 
 _STRIDE = CHUNK_BYTES - 2 * FILTER_BYTES
 _FILTERS, _HIDDEN_UNITS = 32, 16
-# No UTF-8 text holds this byte, so filters can learn what the end of a short text looks like.
+# No UTF-8 text holds this byte.
 _PADDING = b"\xff"
 # The responses to this many chunks fit into the processor's cache.
 _CHUNKS_AT_ONCE = 16
-_TEXTS_PER_CLASS, _SHORTENED_TEXTS, _CHUNKS_PER_TEXT = 16, 3, 4
+_TEXTS_PER_CLASS, _CHUNKS_PER_TEXT = 16, 4
 _LEARNING_RATES = (0.003, 0.01, 0.01, 0.01, 0.01)
 _WEIGHT_DECAY = 0.1
 
@@ -68,7 +68,7 @@ class ByteNetwork(NamedTuple):
         chunks, counts = chunks_of(texts)
         groups = (chunks[start : start + _CHUNKS_AT_ONCE] for start in range(0, len(chunks), _CHUNKS_AT_ONCE))
         pooled = np.concatenate([self._responses(group).max(axis=0) for group in groups])
-        votes = self._activations(pooled) @ self.output
+        votes = self._activations(pooled) @ self.output * _voices(chunks)
         return _sigmoid(np.add.reduceat(votes, bounds_of(counts)[:-1]) / counts + self.output_bias)
 
     def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> ByteNetwork:
@@ -78,10 +78,11 @@ class ByteNetwork(NamedTuple):
         responses = self._responses(chunks)
         strongest, pooled = responses.argmax(axis=0), responses.max(axis=0)
         activations = self._activations(pooled)
-        votes = (activations @ self.output).reshape(n_texts, per_text)
+        voices = _voices(chunks)
+        votes = (activations @ self.output * voices).reshape(n_texts, per_text)
         errors = (_sigmoid(votes.mean(axis=1) + self.output_bias) - labels) / n_texts
 
-        by_vote = errors.repeat(per_text) / per_text
+        by_vote = errors.repeat(per_text) * voices / per_text
         by_unit = np.outer(by_vote, self.output) * (1 - activations**2)
         by_maximum = (by_unit @ self.hidden.T).ravel()
         filters = np.empty_like(self.filters)
@@ -107,16 +108,13 @@ def train(negatives: np.ndarray, positives: np.ndarray, steps: int, seed: int) -
     """Fit on batches with equally many texts of each class; a class is an array of shape (texts, chunks, bytes).
 
     This is Adam with one step size per layer, so the weights of rare bytes move little and do not
-    memorize single texts. Some texts are cut short, lest few distinct bytes alone pass for repetition.
+    memorize single texts.
     """
     random = np.random.default_rng(seed)
 
     def draw(texts: np.ndarray) -> np.ndarray:
         chosen = random.integers(len(texts), size=(_TEXTS_PER_CLASS, 1))
-        chunks = texts[chosen, random.integers(texts.shape[1], size=(_TEXTS_PER_CLASS, _CHUNKS_PER_TEXT))]
-        for shortened in chunks[:_SHORTENED_TEXTS]:
-            shortened[:, random.integers(2 * FILTER_BYTES, CHUNK_BYTES) :] = ord(_PADDING)
-        return chunks
+        return texts[chosen, random.integers(texts.shape[1], size=(_TEXTS_PER_CLASS, _CHUNKS_PER_TEXT))]
 
     network = ByteNetwork.untrained(random)
     network.center_on(draw(positives).reshape(-1, CHUNK_BYTES))
@@ -133,5 +131,10 @@ def train(negatives: np.ndarray, positives: np.ndarray, steps: int, seed: int) -
     return network
 
 
+def _voices(chunks: np.ndarray) -> np.ndarray:
+    """How much each vote counts. A text shorter than a chunk shows few patterns, which must not pass for repetition."""
+    return np.mean(chunks != ord(_PADDING), axis=1) ** 2
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
