@@ -33,7 +33,7 @@ _INTERVAL, _UNRELATED = 8.0, 4.0
 _CHUNK_SCORES = 2**19
 _CROWDED_BLOCKS = 4
 # Copies of two vectors are paired in blocks of this many, so that no task has to pair them all.
-_COPIES_PER_BLOCK, _BLOCK_PAIRS_PER_SALT = 1024, 10
+_COPIES_PER_BLOCK, _BLOCKS_PER_SALT = 1024, 2
 _SLACK = 1e-5
 
 _LINKS = StructType().add("a", "string").add("b", "string")
@@ -61,27 +61,17 @@ class ClosePairs:
         """
         copies, entries = self._hash(vectors)
         close = self._tiling(entries, entries).within(entries, "node", self._new_pairs, _SCORED_LINKS)
-        equal = copies.groupBy("node").count().where("count > 1").selectExpr("node AS a", "node AS b", "1D AS cosine")
-
-        kinds = copies.withColumn("kind", fingerprint(f"node, {unlike or 0}"))
-        share = f"pmod(xxhash64({self.row_id}), ceil(count / {_COPIES_PER_BLOCK}))"
-        members = join_spread(kinds, kinds.groupBy("kind").count(), "kind")
-        members = materialize(members.withColumn("block", F.expr(f"concat(kind, '/', {share})")))
-        blocks = members.selectExpr("node", "block", f"{unlike or 0} AS unlike").distinct()
+        names = vectors.drop("unit").columns
+        blocks = self._blocks_of_copies(copies, names, unlike)
+        repeated = blocks.groupBy("node").agg(F.expr("sum(size(rows)) AS n_rows")).where("n_rows > 1")
 
-        pairs = close.union(equal)
+        pairs = close.union(repeated.selectExpr("node", "node", "1D"))
         for end in "ab":
-            own_blocks = blocks.toDF(end, f"block_{end}", f"unlike_{end}")
-            pairs = join_spread(materialize(pairs), own_blocks, end)
+            own_blocks = blocks.toDF(end, f"kind_{end}", f"block_{end}", f"rows_{end}")
+            pairs = join_spread(materialize(pairs), own_blocks, end, rows_per_salt=_BLOCKS_PER_SALT)
         pairs = pairs.where("a != b OR block_a <= block_b")
         if unlike:
-            pairs = pairs.where("unlike_a IS DISTINCT FROM unlike_b")
-
-        names = vectors.drop("unit").columns
-        rows = members.groupBy("block").agg(F.collect_list(F.struct(*names)))
-        for end in "ab":
-            own_rows = rows.toDF(f"block_{end}", f"rows_{end}")
-            pairs = join_spread(materialize(pairs), own_rows, f"block_{end}", rows_per_salt=_BLOCK_PAIRS_PER_SALT)
+            pairs = pairs.where("kind_a IS DISTINCT FROM kind_b")
         return (
             pairs.selectExpr("cosine", "block_a = block_b AS one_block", "explode(rows_a) AS a", "explode(rows_b) AS b")
             .where(f"NOT one_block OR a.{self.row_id} < b.{self.row_id}")
@@ -129,6 +119,15 @@ class ClosePairs:
         entries = hashed.selectExpr("*", "posexplode(buckets) AS (hashing, bucket)")
         return copies.drop("unit"), entries.withColumn("batch", F.expr(f"pmod(xxhash64(bucket), {n_batches})"))
 
+    def _blocks_of_copies(self, copies: DataFrame, names: list[str], unlike: str | None) -> DataFrame:
+        """``(node, kind, block, rows)``: the rows of each node in lists of bounded length, each of one kind."""
+        kinds = copies.selectExpr("node", f"{unlike or 0} AS kind", f"struct({', '.join(names)}) AS row")
+        kinds = kinds.withColumn("alike", fingerprint("node, kind"))
+        share = f"pmod(xxhash64(row.{self.row_id}), ceil(count / {_COPIES_PER_BLOCK}))"
+        counted = join_spread(kinds.select("*", f"row.{self.row_id}"), kinds.groupBy("alike").count(), "alike")
+        blocks = counted.groupBy("node", "kind", F.expr(f"concat(alike, '/', {share}) AS block"))
+        return materialize(blocks.agg(F.collect_list("row").alias("rows")))
+
     def _tiling(self, left: DataFrame, right: DataFrame) -> Tiling:
         return Tiling.of(left, right, ["batch"], self.block_rows)
 

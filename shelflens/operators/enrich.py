@@ -16,8 +16,9 @@ from shelflens.functions.catalog import is_remote
 from shelflens.operators.joins import join_spread
 from shelflens.operators.labels import with_tags
 from shelflens.operators.measures import Inference, Measure, Palette, measure_pictures
+from shelflens.runtime import materialize
 from shelflens.sources.models import Model, model_file, share_model
-from shelflens.sources.picture_bytes import ByteSource, distinct_locations
+from shelflens.sources.picture_bytes import ByteSource
 
 # The columns that each part of an enrichment adds.
 PARTS = {"palette": ("palette",), "features": ("features",), "label": ("score", "tag")}
@@ -75,11 +76,11 @@ def enrich_locations(
     return enriched.selectExpr("* EXCEPT (decoded, failure)", "if(decoded, NULL, failure) AS reason")
 
 
-def attach_results(listings: DataFrame, results: DataFrame) -> DataFrame:
+def attach_results(listings: DataFrame, results: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Give every listing the columns of its location's row in ``results``, replacing those of the same name."""
     added = [name for name in results.columns if name != "image_url"]
     kept = listings.drop(*added)
-    joined = join_spread(kept, results, "image_url", "left")
+    joined = join_spread(kept, results, "image_url", "left", counts=counts)
     if "reason" in added:
         joined = joined.withColumn("reason", F.expr("if(image_url IS NULL, 'no_location', reason)"))
     return _with_empty_palettes(joined, added).selectExpr(*(f"`{name}`" for name in (*kept.columns, *added)))
@@ -98,19 +99,21 @@ def enrich_listings(
     ``download_failed``, ``file_missing``, ``undecodable``, or null for a row with a picture.
     ``at_most`` bounds the number of listings, if known; see :class:`ByteSource`.
     """
-    results = enrich_locations(distinct_locations(listings), source, enrichment, at_most)
-    return attach_results(listings, results.select("image_url", *extras, *enrichment.columns))
+    locations, counts = _counted_locations(listings)
+    results = enrich_locations(locations, source, enrichment, at_most)
+    return attach_results(listings, results.select("image_url", *extras, *enrichment.columns), counts)
 
 
 def top_labels(listings: DataFrame, source: ByteSource, model: Model, labels: DataFrame, k: int) -> DataFrame:
     """One row per listing with a picture and ``rank`` from 1 to ``k``: ``class_id``, ``score`` and ``tag``."""
     inference = Inference(share_model(listings.sparkSession, model), ["best"], top_k=k)
+    locations, counts = _counted_locations(listings)
     ranked = (
-        measure_pictures(source.read(distinct_locations(listings)), inference)
+        measure_pictures(source.read(locations), inference)
         .selectExpr("image_url", "posexplode(best)")
         .selectExpr("image_url", "pos + 1 AS rank", "col.class_id", "col.score")
     )
-    return join_spread(listings, with_tags(ranked, labels), "image_url")
+    return join_spread(listings, with_tags(ranked, labels), "image_url", counts=counts)
 
 
 def describe_files(files: DataFrame, model: Model, labels: DataFrame, k: int) -> DataFrame:
@@ -142,5 +145,11 @@ def apply_models(files: DataFrame, models: Mapping[str, Model | str]) -> DataFra
     return measure_pictures(files, *measures).select(*files.drop("content").columns, F.inline(F.array(*results)))
 
 
+def _counted_locations(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct locations to fetch, and the listings per location to salt the join by, from one scan."""
+    counts = materialize(listings.groupBy("image_url").count())
+    return counts.select("image_url").dropna(), counts
+
+
 def _with_empty_palettes(rows: DataFrame, added: Collection[str]) -> DataFrame:
     return rows.withColumn("palette", F.expr("coalesce(palette, array())")) if "palette" in added else rows

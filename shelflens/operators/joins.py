@@ -69,8 +69,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str, at_most: int | None) -> DataFrame:
     """Drop, before any shuffle, rows whose key is surely not in ``wanted``, which has ``at_most`` rows.
 
-    This only saves work, and the caller still joins exactly. It broadcasts 8-byte hashes of the
-    keys, and does nothing if their number is unknown or above :data:`MAX_PREFILTER_KEYS`.
+    ``key`` may list several columns. This only saves work, and the caller still joins exactly. It broadcasts
+    8-byte hashes of the keys, and does nothing if their number is unknown or above :data:`MAX_PREFILTER_KEYS`.
     """
     if at_most is None or at_most > MAX_PREFILTER_KEYS:
         return rows

@@ -75,7 +75,8 @@ class TagCounts:
             .selectExpr("catalog_name", "tag", "sign", "sign AS n_listings", "if(confident, sign, 0) AS n_confident")
         )
         if self.counts.exists():
-            changes = changes.unionByName(self.counts.read(near=changes), allowMissingColumns=True)
+            held = prefilter(self.counts.read(near=changes), changes, "catalog_name, tag", changes.count())
+            changes = changes.unionByName(held, allowMissingColumns=True)
         sums = (F.expr(f"sum({name}) AS {name}") for name in ("n_listings", "n_confident"))
         totals = changes.groupBy("catalog_name", "tag").agg(*sums, F.expr("count(sign) > 0 AS touched"))
         self.counts.upsert(totals.where("touched").drop("touched"), step)
