@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelflens.llm.corpus import id_and_text
 from shelflens.llm.key_tables import Columns, add_up, deal, table_schema
 from shelflens.llm.scratch import Workspace, read_bucketed, write_bucketed
-from shelflens.llm.token_blocks import START, Block, TokenBlocks
+from shelflens.llm.token_blocks import Block, TokenBlocks
 from shelflens.runtime import scratch_path, task_count
 
 _COUNTS = "count array<bigint>"
@@ -124,7 +124,12 @@ class KatzModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 2, trusted_above: int = 5, folder: str | None = None, block_tokens: int = 1_000_000
+        cls,
+        docs: DataFrame,
+        order: int = 2,
+        trusted_above: int = 5,
+        folder: str | None = None,
+        block_tokens: int = 1_000_000,
     ) -> KatzModel:
         """Count all n-grams up to ``order`` and store the model in the new ``folder``, by default a scratch one.
 
@@ -160,7 +165,8 @@ class KatzModel:
                 weighted = add_up(sums, _backoff_weights, _CONTEXTS)
                 finished.append(write_bucketed(weighted, _table_path(folder, n - 1), "shard", buckets))
 
-        summary = {"estimator": asdict(estimator), "shards": blocks.shards, "buckets": buckets, "block_tokens": block_tokens}
+        layout = {"shards": blocks.shards, "buckets": buckets, "block_tokens": block_tokens}
+        summary = {"estimator": asdict(estimator), **layout}
         spark.range(1, numPartitions=1).select(F.lit(json.dumps(summary))).write.text(f"{folder}/summary")
         return cls.load(spark, folder)
 
@@ -183,7 +189,8 @@ class KatzModel:
         spark = docs.sparkSession
         with Workspace(spark, "scored-tokens") as work:
             blocks = TokenBlocks(id_and_text(docs), work, self.block_tokens)
-            return blocks.map_with_entries(self.estimator.scores, _SCORES, self.tables, self.shards, Workspace(spark, "scores"))
+            results = Workspace(spark, "scores")
+            return blocks.map_with_entries(self.estimator.scores, _SCORES, self.tables, self.shards, results)
 
 
 def _table_path(folder: str, order: int) -> str:
@@ -192,7 +199,7 @@ def _table_path(folder: str, order: int) -> str:
 
 def _count(block: Block, order: int, shards: int) -> pa.Table:
     ngrams = block.ngrams(order)
-    return deal(ngrams.keys, ngrams.sums({"count": (block.stream != START).astype(np.int64)}), shards)
+    return deal(ngrams.keys, ngrams.sums({"count": block.is_token.astype(np.int64)}), shards)
 
 
 def _types_by_count(counts: DataFrame, at_most: int) -> dict[int, int]:

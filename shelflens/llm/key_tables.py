@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelflens.functions.arrays import group_values
 from shelflens.llm.words import run_starts
@@ -32,8 +33,7 @@ class DistinctKeys:
 
     @classmethod
     def of(cls, keys: np.ndarray) -> DistinctKeys:
-        order = np.argsort(keys)
-        keys = keys[order]
+        order, keys = _sort_hashes(keys)
         starts = run_starts(keys)
         places = np.empty(len(keys), np.int32)
         places[order] = np.arange(len(starts), dtype=np.int32).repeat(np.diff(starts, append=len(keys)))
@@ -43,6 +43,17 @@ class DistinctKeys:
         return {name: np.bincount(self.places, values).astype(values.dtype) for name, values in columns.items()}
 
 
+def _sort_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorting order and the sorted keys. High bits all but decide it, so positions can ride in the low ones."""
+    low_bits = (1 << len(keys).bit_length()) - 1
+    order = np.sort(keys & ~low_bits | np.arange(len(keys))) & low_bits
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    return order, ordered
+
+
 def deal(keys: np.ndarray, columns: Mapping[str, np.ndarray], shards: int) -> pa.Table:
     """One row ``(shard, key, ...)`` of arrays for each shard that some of the sorted ``keys`` belong to."""
     shard_of_key = ((keys >> 32) + (1 << 31)) * shards >> 32
@@ -88,7 +99,7 @@ def look_up(requests: DataFrame, table: DataFrame, lanes: int) -> DataFrame:
         groups.append("lane")
         requests = requests.withColumn("lane", F.expr(f"pmod(xxhash64(sender), {lanes})"))
         table = table.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
-    schema = ", ".join(["sender bigint, shard bigint", *(f"{field.name} {field.dataType.simpleString()}" for field in values)])
+    schema = StructType([*requests.drop("key", "lane").schema, *values]).toNullable()
     return requests.groupBy(*groups).cogroup(table.groupBy(*groups)).applyInArrow(answer, schema)
 
 

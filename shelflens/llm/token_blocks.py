@@ -13,7 +13,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.functions.arrays import group_values
 from shelflens.llm.key_tables import Columns, DistinctKeys, deal, flat_columns, look_up
 from shelflens.llm.scratch import Workspace, write_bucketed
 from shelflens.llm.words import SLICE_BYTES, Words, bounds_of, extend_hashes, text_slices
@@ -31,32 +30,42 @@ _REQUESTS = "sender bigint, shard bigint, key array<bigint>"
 
 @dataclass(frozen=True)
 class Block:
-    """The word hashes of some documents in one stream; document ``i`` runs from a START at ``starts[i]`` to an END."""
+    """Some documents as one stream of ``codes`` for the hashes in ``words``; each runs from a START to an END."""
 
     doc_ids: pa.ChunkedArray
     starts: np.ndarray
-    stream: np.ndarray
+    codes: np.ndarray
+    words: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> Block:
         rows = rows.sort_by("row")
-        columns, bounds = flat_columns(rows), bounds_of(rows["n_tokens"].to_numpy() + 1)
-        stream = np.zeros(bounds[-1], np.int64)
-        stream[bounds[:-1]], stream[bounds[1:] - 1] = START, END
-        stream[stream == 0] = columns["new_words"][columns["codes"]]
-        return cls(rows["doc_id"], bounds[:-1], stream.view(np.uint64))
+        words = np.append(_unpack(rows["new_words"], np.int64), [START, END])
+        bounds = bounds_of(rows["n_tokens"].to_numpy() + 1)
+        codes = np.full(bounds[-1], -1, np.int32)
+        codes[bounds[:-1]], codes[bounds[1:] - 1] = len(words) - 2, len(words) - 1
+        codes[codes < 0] = _unpack(rows["codes"], np.int32)
+        return cls(rows["doc_id"], bounds[:-1], codes, words)
+
+    @property
+    def is_token(self) -> np.ndarray:
+        """True everywhere but at a START."""
+        return self.codes != len(self.words) - 2
 
     def ngrams(self, order: int) -> DistinctKeys:
         """The n-gram that ends at each place. Before a text there is nothing but START, whatever the order."""
-        hashes = self.stream
+        if order == 1:
+            distinct = DistinctKeys.of(self.words)
+            return DistinctKeys(distinct.keys, distinct.places[self.codes])
+        hashes = stream = self.words.view(np.uint64)[self.codes]
         for _ in range(order - 1):
-            hashes = extend_hashes(np.roll(hashes, 1), self.stream)
+            hashes = extend_hashes(np.roll(hashes, 1), stream)
             hashes[self.starts] = START
         return DistinctKeys.of(hashes.view(np.int64))
 
     def sum_per_document(self, values: np.ndarray) -> np.ndarray:
-        """Add up a value per place over each document's tokens, of which START is none."""
-        return np.add.reduceat(np.where(self.stream == START, 0, values), self.starts)
+        """Add up a value per place over each document's tokens."""
+        return np.add.reduceat(np.where(self.is_token, values, 0), self.starts)
 
 
 class TokenBlocks:
@@ -65,7 +74,7 @@ class TokenBlocks:
     def __init__(self, docs: DataFrame, work: Workspace, block_tokens: int) -> None:
         schema = "sender bigint, portion bigint, row bigint, doc_id bigint, n_tokens bigint"
         encode = partial(_encode, block_bytes=block_tokens * _BYTES_PER_TOKEN)
-        encoded = map_batches(docs, encode, f"{schema}, codes array<int>, new_words array<bigint>")
+        encoded = map_batches(docs, encode, f"{schema}, codes binary, new_words binary")
         self._rows = write_bucketed(encoded, work.new_path(), "sender", task_count(docs.sparkSession))
         sizes = dict(self._rows.groupBy("portion").sum("n_tokens").collect())
         self._portions = sorted(sizes) or [0]
@@ -112,7 +121,8 @@ class TokenBlocks:
             rows = self._rows.where(F.col("portion") == portion)
             per_order = (answers_for(rows, order) for order in range(1, len(tables) + 1))
             answers = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), per_order)
-            results.append(work.store(rows.groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(apply, schema)))
+            answered = rows.groupBy("sender").cogroup(answers.groupBy("sender"))
+            results.append(work.store(answered.applyInArrow(apply, schema)))
         return reduce(DataFrame.unionByName, results)
 
 
@@ -129,12 +139,22 @@ def _encode(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
                 "row": np.arange(batch.num_rows),
                 "doc_id": batch["doc_id"],
                 "n_tokens": words.counts + 1,
-                "codes": group_values(pa.array(words.codes), words.counts),
-                "new_words": group_values(pa.array(words.vocabulary_hashes().view(np.int64)), np.diff(words_known)),
+                "codes": _pack(words.codes, words.bounds),
+                "new_words": _pack(words.vocabulary_hashes(), words_known),
             }
         )
 
 
+def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of numbers as byte strings, which the JVM passes on without looking at each number."""
+    offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def _unpack(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), kind)
+
+
 def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     slices, size = [], 0
     for piece in text_slices(batches, min(block_bytes, SLICE_BYTES)):
