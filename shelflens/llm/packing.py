@@ -18,12 +18,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflens.llm.corpus import id_and_text
 from shelflens.llm.tokenizing import ID_BYTES, Encoder, pack_ids, shared_encoder, ship_vocabulary
-from shelflens.llm.words import text_slices, utf8_texts
+from shelflens.llm.words import text_slices
 from shelflens.runtime import map_batches
 
 # Every task ends on some half-empty sequences, so tasks with fewer documents than this are merged.
 _MIN_DOCS_PER_TASK = 2_000
 _SEQUENCES_PER_TASK = 1 << 36
+_PIECES_PER_BATCH = 256
 
 _PLACED_PIECES = pa.schema(
     {
@@ -105,7 +106,8 @@ def pack_documents(
         bins = OpenBins(max_tokens, open_bins, TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
         while arrived := sorted(islice(pieces, open_bins), key=lambda piece: -piece.length):
             placed = [(*piece, *bins.place(piece.length)) for piece in arrived]
-            yield pa.record_batch(list(zip(*placed)), schema=_PLACED_PIECES)
+            for start in range(0, len(placed), _PIECES_PER_BATCH):
+                yield pa.record_batch(list(zip(*placed[start : start + _PIECES_PER_BATCH])), schema=_PLACED_PIECES)
 
     # Sorted, a task that is repeated after a lost executor fills its sequences in the same way.
     tasks = max(1, docs.count() // _MIN_DOCS_PER_TASK)
@@ -124,8 +126,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def _cut(batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int, max_tokens: int) -> Iterator[_Piece]:
     end = pack_ids([end_id])
     for batch in text_slices(batches):
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_texts(batch)):
-            ids = encode(text) + end
+        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+            ids = pack_ids(text_ids) + end
             for number, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
                 part = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
                 yield _Piece(doc_id, number, start, len(part) // ID_BYTES, part)

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Sequence
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from shelflens.functions.arrays import group_values
+from shelflens.llm.words import Words
+
 ID_BYTES = 4
 MAX_VOCABULARY_BYTES = 64 << 20
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 1_300_000
 
+_SLOT_BYTES, _SLOT_IDS = 22, 9
 _PROBE = " It's  a\ttest,\r\nof 12 'll Élan\x0b\x0ć ΟΔΟΣ .\n\n- 漢字 New York "
 
 
@@ -29,29 +35,60 @@ def ship_vocabulary(spark: SparkSession, path: str) -> Broadcast[str]:
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.asarray(ids, "<u4").tobytes()
 
 
 class Encoder:
-    """Gives the packed ids of a whole UTF-8 text. The names of special tokens are ordinary text to it.
+    """Gives the ids of whole texts. The names of special tokens are ordinary text to it.
 
     A tokenizer that drops white space treats every word alike wherever it stands. For such a one the
-    ids of words are remembered, which is several times faster than tokenizing each occurrence.
+    ids of words are remembered, which is several times faster than tokenizing each occurrence. The
+    memory is a table of fixed size, in which a word takes the slot of its hash from whoever had it.
     """
 
     def __init__(self, definition: str, max_words: int = MAX_REMEMBERED_WORDS) -> None:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
-        self._words = _WordIds(tokenizer, max_words)
-        self._drops_white_space = self._by_word(_PROBE.encode()) == self._words.tokenize(_PROBE.encode())
-
-    def __call__(self, text: bytes) -> bytes:
-        return self._by_word(text) if self._drops_white_space else self._words.tokenize(text)
-
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = True
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        slot = [("word", f"S{_SLOT_BYTES}"), ("n_bytes", "u1"), ("ids", id_type, _SLOT_IDS), ("n_ids", "u1")]
+        self._slots = np.zeros(max_words, slot)
+        self._drops_white_space = self._by_word(pa.array([_PROBE]))[0].tolist() == self._tokenize(_PROBE.encode())
+
+    def __call__(self, texts: pa.Array) -> list[Sequence[int]]:
+        if self._drops_white_space:
+            return self._by_word(texts)
+        return [self._tokenize(text) for text in texts.cast(pa.large_binary()).to_pylist()]
+
+    def _tokenize(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+    def _by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        words = Words.of(texts)
+        per_word = self._vocabulary_ids(words).take(words.codes)
+        return np.split(per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.bounds[1:-1]])
+
+    def _vocabulary_ids(self, words: Words) -> pa.ListArray:
+        spelled = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        beginnings, n_bytes = spelled.astype(f"S{_SLOT_BYTES}"), pc.binary_length(words.vocabulary).to_numpy()
+        places = words.vocabulary_hashes() % len(self._slots)
+        held = self._slots.take(places.astype(np.intp))
+        is_known = (held["word"] == beginnings) & (held["n_bytes"] == n_bytes)
+        known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        n_ids = held["n_ids"][known]
+        recalled = group_values(pa.array(held["ids"][known][_filled(n_ids)], pa.uint32()), n_ids.astype(int))
+        tokenized = pa.array(map(self._tokenize, spelled[unknown]), pa.list_(pa.uint32()))
+
+        n_ids = tokenized.value_lengths().to_numpy()
+        fits = (n_bytes[unknown] <= _SLOT_BYTES) & (n_ids <= _SLOT_IDS)
+        learned = unknown[fits]
+        slots = np.zeros(len(learned), self._slots.dtype)
+        slots["word"], slots["n_bytes"], slots["n_ids"] = beginnings[learned], n_bytes[learned], n_ids[fits]
+        slots["ids"][_filled(n_ids[fits])] = tokenized.filter(fits).flatten().to_numpy()
+        self._slots[places[learned]] = slots
+        return pa.concat_arrays([recalled, tokenized]).take(np.argsort(np.append(known, unknown), kind="stable"))
 
 
 @lru_cache(maxsize=1)
@@ -60,19 +97,5 @@ def shared_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-class _WordIds(dict):
-    """Remembers the short words that come first, among which are all the frequent ones."""
-
-    _MAX_WORD_BYTES = 32
-
-    def __init__(self, tokenizer: Tokenizer, max_words: int) -> None:
-        self._tokenizer, self._max_words = tokenizer, max_words
-
-    def tokenize(self, text: bytes) -> bytes:
-        return pack_ids(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenize(word)
-        if len(self) < self._max_words and len(word) <= self._MAX_WORD_BYTES:
-            self[word] = ids
-        return ids
+def _filled(n_ids: np.ndarray) -> np.ndarray:
+    return np.arange(_SLOT_IDS) < n_ids[:, None]

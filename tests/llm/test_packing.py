@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -75,8 +76,8 @@ def test_remembering_words_changes_no_id(name):
     encoder, plain = Encoder(path.read_text(encoding="utf-8"), max_words=50), plain_encoder(str(path))
 
     @settings(deadline=None)
-    @given(st.text(st.sampled_from(" \n\t\x1c\x85\u00a0's\u0301eΣİ1.") | st.characters(codec="utf-8")))
+    @given(st.text(st.sampled_from(" \0\n\t\x1c\x85\u00a0's\u0301eΣİ1.") | st.characters(codec="utf-8")))
     def agrees(text):
-        assert encoder(text.encode()) == pack_ids(plain(text))
+        assert [list(ids) for _ in range(2) for ids in encoder(pa.array([text, ""]))] == [plain(text), []] * 2
 
     agrees()
