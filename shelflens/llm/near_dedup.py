@@ -13,6 +13,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +33,8 @@ MAX_BROADCAST_CROWDS = 500_000
 _SHORT_LIST = 16
 # Each value that a document lists beyond the fewest possible is one more that a partner must share.
 _EXTRA_VALUES = 7
+# What stays apart in a crowd is too alike for sketches to tell. Verified at once, it can meet in larger blocks.
+_WIDENING = 8
 
 
 def find_near_copies(
@@ -76,20 +82,19 @@ class _Search:
     ) -> None:
         self._docs, self._sets, self._resemblance, self._store = docs, sets, resemblance, work.store
         self._part, self._whole = resemblance.share.as_integer_ratio()
-        # A document takes one of a block's slots, and a long one up to half of them.
-        self._slots = F.least(F.ceil(F.col("n_words") * block_docs / block_words), F.lit(max(1, block_docs // 2)))
-        self._block_docs = block_docs
+        self._block_docs, self._block_words = block_docs, block_words
 
     def components(self) -> DataFrame:
         """``(doc_id, component)`` for the sets that resemble another."""
-        members = self._neighborhoods().join(self._sets.select("doc_id", "size", self._slots.alias("slots")), "doc_id")
-        members = self._store(members)
-        crowds = members.groupBy("home").agg(self._blocks_for(F.col("slots")).alias("blocks")).where("blocks > 1")
+        members = self._store(self._neighborhoods().join(self._sets.select("doc_id", "size", "n_words"), "doc_id"))
+        blocks = self._blocks_for(F.lit(True), self._block_docs).alias("blocks")
+        crowds = members.groupBy("home").agg(blocks).where("blocks > 1")
         members = join_lookup(members, self._store(crowds), "home", MAX_BROADCAST_CROWDS)
 
         two_deals = "array(pmod(xxhash64(1, doc_id), blocks), blocks + pmod(xxhash64(2, doc_id), blocks))"
         tile = F.expr(f"explode(if(blocks IS NULL, array(0L), {two_deals}))")
-        links = self._link(self._with_texts(members).withColumn("tile", tile).withColumn("component", F.col("doc_id")))
+        tiles = self._with_texts(members).withColumn("tile", tile).withColumn("component", F.col("doc_id"))
+        links = self._link(tiles, estimate=True)
         components = self._close(links)
 
         crowded = members.where("blocks > 1").join(components, "doc_id", "left")
@@ -164,7 +169,8 @@ class _Search:
             self._with_reach(divided)
             .selectExpr("*", "inline(array((0, true), (0, false), (1, true), (1, false))) AS (heat, anchor)")
             .where("if(anchor, reach >= size AND heat = int(component = core), heat = 0 OR component != core)")
-            .selectExpr("concat_ws('/', home, heat) AS home", "doc_id", "component", "size", "reach", "slots", "anchor")
+            .withColumn("home", F.concat_ws("/", "home", "heat"))
+            .select("home", "doc_id", "component", "size", "reach", "n_words", "anchor")
         )
         extremes = (F.expr("min(if(anchor, size, NULL)) AS least"), F.expr("max(if(anchor, NULL, reach)) AS farthest"))
         roles = self._store(self._with_totals(roles, *extremes).where("if(anchor, size <= farthest, reach >= least)"))
@@ -172,13 +178,14 @@ class _Search:
             return None
 
         sides = {"anchor_blocks": F.col("anchor"), "partner_blocks": ~F.col("anchor")}
-        blocks = (self._blocks_for(F.when(side, F.col("slots"))).alias(name) for name, side in sides.items())
-        return self._link(
+        blocks = (self._blocks_for(side, _WIDENING * self._block_docs).alias(name) for name, side in sides.items())
+        tiles = (
             self._with_texts(self._with_totals(roles, *blocks))
             .withColumn("own", F.expr("pmod(xxhash64(doc_id), if(anchor, anchor_blocks, partner_blocks))"))
             .withColumn("other", F.expr("explode(sequence(0, if(anchor, partner_blocks, anchor_blocks) - 1))"))
             .withColumn("tile", F.expr("if(anchor, own * partner_blocks + other, other * partner_blocks + own)"))
         )
+        return self._link(tiles, estimate=False)
 
     def _with_reach(self, members: DataFrame) -> DataFrame:
         """Add ``reach``, the largest size that a partner from another component of the crowd can have.
@@ -187,8 +194,7 @@ class _Search:
         template or heavily edited copies, so these are ruled out without looking at any pair.
         """
         blocks = self._with_texts(members).withColumn("tile", F.expr("pmod(xxhash64(doc_id), blocks)"))
-        holders = _plain(self._resemblance.holders)
-        held = self._store(blocks.groupBy("home", "tile").applyInArrow(holders, HOLDERS_SCHEMA))
+        held = self._per_tile(blocks, self._resemblance.holders, HOLDERS_SCHEMA)
         private = held.groupBy("home", "shingle").agg(F.expr("min(lowest) = max(highest) AS alone")).where("alone")
         losses = (
             held.where("lowest = highest")
@@ -200,9 +206,12 @@ class _Search:
         reach = f"((size - coalesce(count, 0)) * {self._part + self._whole}) div {self._part} - size"
         return members.join(losses, ["home", "doc_id"], "left").withColumn("reach", F.expr(reach))
 
-    def _link(self, tiles: DataFrame) -> DataFrame:
+    def _link(self, tiles: DataFrame, estimate: bool) -> DataFrame:
+        return self._per_tile(tiles, partial(self._resemblance.link_block, estimate=estimate), "a bigint, b bigint")
+
+    def _per_tile(self, tiles: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         blocks = tiles.select("home", "tile", "doc_id", "component", "text").groupBy("home", "tile")
-        return self._store(blocks.applyInArrow(_plain(self._resemblance.link_block), "a bigint, b bigint"))
+        return self._store(blocks.applyInArrow(lambda block: function(block), schema))
 
     def _close(self, links: DataFrame) -> DataFrame:
         return self._store(connected_components(links).withColumnRenamed("node", "doc_id"))
@@ -213,10 +222,8 @@ class _Search:
     def _with_totals(self, rows: DataFrame, *totals: Column) -> DataFrame:
         return join_lookup(rows, self._store(rows.groupBy("home").agg(*totals)), "home", MAX_BROADCAST_CROWDS)
 
-    def _blocks_for(self, slots: Column) -> Column:
-        return F.ceil(F.sum(slots) / self._block_docs)
-
-
-def _plain(method):
-    """Spark counts a bound method's ``self`` as an argument and would pass it the group's key."""
-    return lambda table: method(table)
+    def _blocks_for(self, counted: Column, block_docs: int) -> Column:
+        """A document takes up its words' share of a block, but no less than one place and no more than half."""
+        least, most = max(1, self._block_words // block_docs), self._block_words // 2
+        room = F.greatest(F.least("n_words", F.lit(most)), F.lit(least))
+        return F.ceil(F.sum(F.when(counted, room)) / self._block_words)

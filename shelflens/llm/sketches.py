@@ -73,31 +73,29 @@ class Resemblance:
                 }
             )
 
-    def link_block(self, block: pa.Table) -> pa.Table:
+    def link_block(self, block: pa.Table, estimate: bool) -> pa.Table:
         """Enough links ``(a, b)`` to connect all resembling rows ``(doc_id, component, text)`` of a block.
 
-        Sizes and union sketches filter the pairs. The rest are verified on full sets whose shingles
-        are numbered by their words, not hashed. Rows that are already connected are not compared.
+        Sizes and, with ``estimate``, union sketches filter the pairs. The rest are verified on full sets
+        whose shingles are numbered by their words, not hashed. Connected rows are not compared again.
         """
         words = Words.of(block["text"].combine_chunks(), lower=True)
-        sketches = np.full((block.num_rows, self.sketch_size), _UNUSED)
-        for sketch, hashes in zip(sketches, self._hashed_sets(words)):
-            sketch[: len(hashes)] = hashes[: self.sketch_size]
+        sketches = self._padded_sketches(words) if estimate else None
         sets = self._per_text(words, number_tuples(self._shingle_columns(words, words.codes + 1)))
         sizes = np.fromiter(map(len, sets), np.int64)
+        bits = _shared_bits(np.concatenate(sets), sizes)
 
         components, links = block["component"].to_numpy().copy(), []
-        holder = np.full(sizes.sum(), -1)
         for own in range(1, block.num_rows):
             near_in_size = self._reaches(np.minimum(sizes[:own], sizes[own]), np.maximum(sizes[:own], sizes[own]))
             others = np.flatnonzero(near_in_size & (components[:own] != components[own]))
-            holder[sets[own]] = own
-            for other in others[self._may_resemble(sketches[own], sketches[others])]:
+            if estimate:
+                others = others[self._may_resemble(sketches[own], sketches[others])]
+            common = np.bitwise_count(bits[others] & bits[own]).sum(axis=1, dtype=np.int64)
+            for other in others[self._reaches(common, sizes[own] + sizes[others] - common)]:
                 if components[other] != components[own]:
-                    common = np.count_nonzero(holder[sets[other]] == own)
-                    if self._reaches(common, sizes[own] + sizes[other] - common):
-                        components[components == components[other]] = components[own]
-                        links.append((other, own))
+                    components[components == components[other]] = components[own]
+                    links.append((other, own))
         a, b = block["doc_id"].to_numpy()[np.array(links, np.intp).reshape(-1, 2).T]
         return pa.table({"a": a, "b": b})
 
@@ -135,6 +133,12 @@ class Resemblance:
         is_whole_union = ranks[:, -1] < self.sketch_size
         return np.where(is_whole_union, self._reaches(common, ranks[:, -1]), common >= self.least_common)
 
+    def _padded_sketches(self, words: Words) -> np.ndarray:
+        sketches = np.full((len(words.counts), self.sketch_size), _UNUSED)
+        for sketch, hashes in zip(sketches, self._hashed_sets(words)):
+            sketch[: len(hashes)] = hashes[: self.sketch_size]
+        return sketches
+
     def _hashed_sets(self, words: Words) -> list[np.ndarray]:
         hashes = reduce(extend_hashes, self._shingle_columns(words, words.vocabulary_hashes()[words.codes]))
         return self._per_text(words, hashes.view(np.int64))
@@ -152,3 +156,13 @@ class Resemblance:
     def _per_text(self, words: Words, shingles: np.ndarray) -> list[np.ndarray]:
         ordered = (np.sort(shingles[start:end]) for start, end in pairwise(bounds_of(self._shingle_counts(words))))
         return [values[run_starts(values)] for values in ordered]
+
+
+def _shared_bits(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Consecutive sets of these ``sizes`` as rows of bits, with a column for each shingle that several of them have."""
+    is_shared = np.bincount(shingles) > 1
+    rows = np.arange(len(sizes)).repeat(sizes)[is_shared[shingles]]
+    word, bit = np.divmod(bounds_of(is_shared)[shingles[is_shared[shingles]]], 64)
+    bits = np.zeros((len(sizes), np.count_nonzero(is_shared) // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits, (rows, word), np.uint64(1) << bit.astype(np.uint64))
+    return bits

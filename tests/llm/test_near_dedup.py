@@ -36,9 +36,9 @@ def rows_compared(monkeypatch) -> list[int]:
     """How many texts each pass sends to the tasks that compare them."""
     counts, link = [], near_dedup._Search._link
 
-    def counting_link(search, tiles):
+    def counting_link(search, tiles, estimate):
         counts.append(tiles.count())
-        return link(search, tiles)
+        return link(search, tiles, estimate)
 
     monkeypatch.setattr(near_dedup._Search, "_link", counting_link)
     return counts
@@ -70,7 +70,7 @@ def test_crowds_lose_no_link_across_blocks(spark, rows_compared):
     on_one_template = [f"{prose(4, 240)} {text[:400]}" for text in drifting]
     texts = [*(edited(base, seed % 14, seed) for seed in range(150)), *drifting, *on_one_template]
     rows = list(enumerate(np.random.default_rng(0).permutation(texts).tolist()))
-    found = find_near_copies(docs_of(spark, rows), Resemblance(3, 0.85), block_docs=6)
+    found = find_near_copies(docs_of(spark, rows), Resemblance(3, 0.85), block_docs=3)
     assert sorted(found.collect()) == brute_force(rows, 3, 85)
     assert len(rows_compared) == 2
 
