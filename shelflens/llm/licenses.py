@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -119,7 +121,7 @@ def _phrase_places(words: Column, phrases: Sequence[Notice]) -> Column:
         wanted = phrase.words
         starts = F.filter(
             F.sequence(F.lit(0), F.size(words) - 1),
-            lambda at: (words[at] == wanted[0]) & (F.slice(words, at + 1, len(wanted)) == F.lit(wanted)),
+            lambda at: reduce(and_, (F.get(words, at + place) == word for place, word in enumerate(wanted))),
         )
         found = F.transform(starts, lambda at: F.struct(at, F.lit(phrase.label))).cast(_PLACES)
         return F.when(F.array_contains(words, max(wanted, key=len)), found).otherwise(nowhere)
@@ -129,12 +131,16 @@ def _phrase_places(words: Column, phrases: Sequence[Notice]) -> Column:
 
 
 def _block_tokens(words: Column, vocabulary: list[str], stride: int) -> Column:
-    """Per block, its distinct words that some template has; no other word can add to an overlap."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - stride, F.lit(1)), F.lit(stride))
-    return F.transform(
-        starts,
-        lambda at: F.array_distinct(F.filter(F.slice(words, at, 2 * stride), lambda word: word.isin(vocabulary))),
-    )
+    """Per block, its distinct words that some template has; no other word can add to an overlap.
+
+    Words are fetched by position, because within a lambda ``slice`` copies the whole array every time.
+    """
+
+    def tokens(start: Column) -> Column:
+        block = F.transform(F.sequence(start, start + 2 * stride - 1), lambda at: F.get(words, at))
+        return F.array_distinct(F.filter(block, lambda word: word.isin(vocabulary)))
+
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - stride - 1, F.lit(0)), F.lit(stride)), tokens)
 
 
 def _join_templates(blocks: DataFrame, templates: Sequence[_Template]) -> DataFrame:
