@@ -29,7 +29,9 @@ from shelflens.operators.totals import map_vectors, mean_vectors
 from shelflens.runtime import materialize
 
 # The width of an interval and the usual distance of unrelated pictures, as multiples of the threshold's distance.
-_INTERVAL, _UNRELATED = 8.0, 4.0
+_INTERVAL, _UNRELATED = 8.0, 5.0
+# With this many directions, one unrelated pair in a thousand shares a bucket.
+_FEWEST_DIRECTIONS = 11
 _CHUNK_SCORES = 2**19
 _CROWDED_BLOCKS = 4
 # Copies of two vectors are paired in blocks of this many, so that no task has to pair them all.
@@ -44,13 +46,13 @@ _SCORED_LINKS = StructType([*_LINKS]).add("cosine", "double")
 class ClosePairs:
     """A search among the ``unit`` vectors of a table whose rows are told apart by ``row_id``.
 
-    ``bucket_rows`` is how many unrelated vectors should share a bucket; by default n ** 0.4 of n.
+    A larger table gets more directions, so that at most about ``bucket_rows`` unrelated vectors share a bucket.
     """
 
     row_id: str
     min_cosine: float
     miss_chance: float = 0.01
-    bucket_rows: int | None = None
+    bucket_rows: int = 16_384
     block_rows: int = 8192
     seed: int = 0
 
@@ -86,8 +88,8 @@ class ClosePairs:
 
     def layout(self, n_rows: int) -> tuple[int, int]:
         """``(directions per hashing, hashings)`` for a table of ``n_rows`` distinct vectors."""
-        n_buckets = max(n_rows, 1) / (self.bucket_rows or max(n_rows, 1) ** 0.4)
-        directions = max(1, math.ceil(-math.log(n_buckets, _same_interval(_UNRELATED))))
+        needed = math.ceil(math.log(self.bucket_rows / max(n_rows, 1), _same_interval(_UNRELATED)))
+        directions = max(_FEWEST_DIRECTIONS, needed)
         return directions, math.ceil(math.log(self.miss_chance, 1 - _same_interval(1.0) ** directions))
 
     def buckets(self, units: np.ndarray, n_rows: int) -> np.ndarray:

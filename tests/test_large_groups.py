@@ -167,7 +167,7 @@ def test_with_default_settings_a_group_of_several_blocks_is_searched_exactly_for
 def test_hashing_finds_pairs_near_the_threshold(spark):
     units = np.vstack([clumps([3] * 1000, 0.14), clumps([150], 0, seed=1)])
     search = ClosePairs("id", 0.98, bucket_rows=32, block_rows=64)
-    assert search.layout(len(units)) == (10, 11)
+    assert search.layout(len(units)) == (11, 13)
     found = [tuple(sorted(pair)) for pair in search.pairs(vector_table(spark, units)).select("id_a", "id_b").collect()]
     cosines = np.triu(units @ units.T, 1)
     assert len(found) == len(set(found)) >= 0.98 * (cosines >= 0.98).sum()
