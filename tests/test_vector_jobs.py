@@ -2,11 +2,14 @@
 
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
+from functools import partial
 
 import numpy as np
 import pytest
 
+from shelflens.functions.metrics import DotProduct
 from shelflens.functions.stored_json import FEATURE_COUNT_SETTING
+from shelflens.operators import photo_search
 from shelflens.operators.quantizer import Quantizer
 from shelflens.plans import categories, duplicates, feature_space, similarity
 from shelflens.plans.sql import with_shared_views
@@ -220,3 +223,18 @@ def test_predict_category_beats_the_nearest_center_on_later_images(spark, large_
     assert set(predicted) <= set(names) and 0 <= confidence.min() and confidence.max() <= 1
     assert (predicted == truth)[splits == "test"].mean() >= (nearest_center == truth)[splits == "test"].mean() + 0.1
     assert confidence[predicted == truth].mean() > confidence[predicted != truth].mean()
+
+
+def test_predictions_do_not_depend_on_how_categories_fall_into_blocks(spark, data_root, monkeypatch):
+    data_dir = str(data_root / "sf0.01")
+    in_one_block = rows_of(categories.predict_category(spark, data_dir))
+    assert len({row["predicted"] for row in in_one_block}) > 8
+    monkeypatch.setattr(categories, "_BLOCK_ROWS", 8)
+    assert_same_rows(rows_of(categories.predict_category(spark, data_dir)), in_one_block, tolerance=1e-5)
+
+
+def test_photos_find_the_same_images_through_stored_cells(spark, tangled_dir, monkeypatch):
+    without_cells = rows_of(similarity.search_by_photo(spark, tangled_dir))
+    monkeypatch.setattr(photo_search, "Nearest", partial(photo_search.Nearest, metric=DotProduct(block_rows=8)))
+    monkeypatch.setattr(photo_search, "VoronoiCells", partial(photo_search.VoronoiCells, cell_rows=3))
+    assert_same_rows(rows_of(similarity.search_by_photo(spark, tangled_dir)), without_cells)
