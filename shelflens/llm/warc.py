@@ -20,8 +20,9 @@ from shelflens.llm.scratch import stored
 from shelflens.runtime import map_batches
 from shelflens.storage import locate, qualify, write_file
 
+GZIP_MAGIC = b"\x1f\x8b"
+
 _VERSION = b"WARC/1.1"
-_GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 8 << 20
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -137,7 +138,7 @@ def _records_of_file(uri: str) -> Iterator[bytes | None]:
     filesystem, path = locate(uri)
     with io.BufferedReader(filesystem.open_input_stream(path, compression=None)) as stream:
         try:
-            is_gzipped = stream.peek(2).startswith(_GZIP_MAGIC)
+            is_gzipped = stream.peek(2).startswith(GZIP_MAGIC)
             yield from _records_of_stream(gzip.GzipFile(fileobj=stream) if is_gzipped else stream)
         except (EOFError, gzip.BadGzipFile, zlib.error):
             yield None

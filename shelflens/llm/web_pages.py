@@ -5,10 +5,14 @@ from __future__ import annotations
 import codecs
 import re
 import zlib
+from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 from html import unescape
 
-from shelflens.llm.warc import Fields
+import pyarrow as pa
+
+from shelflens.llm.warc import GZIP_MAGIC, Fields
 
 # Every alternative also matches to the end of the input, so broken markup takes linear time.
 _MARKUP = re.compile(
@@ -20,7 +24,7 @@ _MARKUP = re.compile(
 )
 _LINK = re.compile(r"""\s(href|src)\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""", re.IGNORECASE)
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
+_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[ \t]*(?:;[^\n]*|\r)?\n")
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 
 # The HTML elements that begin a new line.
@@ -29,6 +33,8 @@ _BLOCK_TAGS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table td th tr ul".split()
 )
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
+# HTTP content codings, and the names of the Arrow codecs that undo them.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
 
 
 @dataclass
@@ -44,7 +50,9 @@ def read_page(headers: Fields, body: bytes) -> Page:
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in (*_HTML_TYPES, "text/plain"):
         raise ValueError(f"no text in {media_type}")
-    text = _decode(_decompress(body, (headers.get("Content-Encoding") or "identity").lower()), content_type)
+    for encoding in reversed((headers.get("Content-Encoding") or "").lower().replace(",", " ").split()):
+        body = _decompress(body, encoding)
+    text = _decode(body, content_type)
     return read_html(text) if media_type in _HTML_TYPES else Page(text)
 
 
@@ -93,16 +101,26 @@ def _tidy(pieces: list[str]) -> str:
 def _decompress(body: bytes, encoding: str) -> bytes:
     if encoding == "identity":
         return body
+    if encoding in _ARROW_CODECS:
+        with suppress(OSError):
+            return pa.CompressedInputStream(pa.BufferReader(body), _ARROW_CODECS[encoding]).read()
     if encoding in ("gzip", "x-gzip", "deflate"):
         # A gzip or zlib header, or else none, as some servers send for "deflate".
         for window_bits in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-            try:
-                return zlib.decompressobj(window_bits).decompress(body)
-            except zlib.error:
-                continue
+            with suppress(zlib.error):
+                return b"".join(_inflate(body, window_bits))
     raise ValueError(f"cannot unpack the body as {encoding}")
 
 
+def _inflate(body: bytes, window_bits: int) -> Iterator[bytes]:
+    """Each member of a body, the last as far as it goes, since crawlers cut long responses off."""
+    while True:
+        member = zlib.decompressobj(window_bits)
+        yield member.decompress(body)
+        if not (body := member.unused_data).startswith(GZIP_MAGIC):
+            return
+
+
 def _decode(body: bytes, content_type: str) -> str:
     """By its byte order mark, the header's charset or the page's own, whichever is first usable; else as UTF-8."""
     marked = [charset for mark, charset in _BYTE_ORDER_MARKS.items() if body.startswith(mark)]

@@ -62,7 +62,7 @@ def test_odd_records(spark):
         response("encoded", chunked, encoded): "grün",
         response("altered", b"before").replace(b"before", b"after!"): "after!",
     }
-    unreadable = [response("other", b"?", header) for header in ("Content-Type: image/png", "Content-Encoding: br")]
+    unreadable = [response("other", b"\xff", header) for header in ("Content-Type: image/png", "Content-Encoding: br")]
     broken = [None, b"", b"no record", response("cut", b"some text")[:-9], response("nameless", b"", Record_ID=None)]
     records = [*texts, *unreadable, *broken, response("request", b"", Type="request")]
 
