@@ -21,8 +21,6 @@ from shelflens.llm.tokenizing import ID_BYTES, Encoder, pack_ids, shared_encoder
 from shelflens.llm.words import text_slices
 from shelflens.runtime import map_batches
 
-# Every task ends on some half-empty sequences, so tasks with fewer documents than this are merged.
-_MIN_DOCS_PER_TASK = 2_000
 _SEQUENCES_PER_TASK = 1 << 36
 _PIECES_PER_BATCH = 256
 
@@ -84,7 +82,12 @@ def _lowest_bit(bits: int) -> int:
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary_path: str, end_id: int, max_tokens: int = 2048, open_bins: int = 4096
+    docs: DataFrame,
+    vocabulary_path: str,
+    end_id: int,
+    max_tokens: int = 2048,
+    open_bins: int = 4096,
+    min_task_bytes: int = 4 << 20,
 ) -> DataFrame:
     """``(doc_id, piece, start, length, ids, sequence_id, offset)`` for each piece of a document.
 
@@ -92,13 +95,15 @@ def pack_documents(
     is cut, into full pieces and a rest. ``ids`` holds a piece as little-endian unsigned 32-bit
     integers, ``start`` is its place in the document and ``offset`` its place in the sequence. Pieces
     are read ``open_bins`` at a time and placed longest first; of equally long ones, the smaller id.
+    Every task ends on some half-empty sequences, so partitions are merged until they hold
+    ``min_task_bytes`` of text on average.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also one without an id and each of
     repeated rows, as a mixture may repeat documents on purpose. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    if max_tokens < 1 or open_bins < 1:
-        raise ValueError("max_tokens and open_bins must be at least 1")
+    if min(max_tokens, open_bins, min_task_bytes) < 1:
+        raise ValueError("max_tokens, open_bins and min_task_bytes must be at least 1")
     vocabulary = ship_vocabulary(docs.sparkSession, vocabulary_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,9 +114,10 @@ def pack_documents(
             for start in range(0, len(placed), _PIECES_PER_BATCH):
                 yield pa.record_batch(list(zip(*placed[start : start + _PIECES_PER_BATCH])), schema=_PLACED_PIECES)
 
+    texts = id_and_text(docs)
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     # Sorted, a task that is repeated after a lost executor fills its sequences in the same way.
-    tasks = max(1, docs.count() // _MIN_DOCS_PER_TASK)
-    texts = id_and_text(docs).coalesce(tasks).sortWithinPartitions("doc_id", "text")
+    texts = texts.coalesce(max(1, n_bytes // min_task_bytes)).sortWithinPartitions("doc_id", "text")
     return map_batches(texts, pack, from_arrow_schema(_PLACED_PIECES))
 
 

@@ -49,8 +49,10 @@ def test_the_query_packs_every_token_into_nearly_the_fewest_sequences(spark, sam
 
 def test_odd_rows_over_several_tasks_come_back_from_their_sequences(spark):
     rows = [*ODD_ROWS, (8, "<|endoftext|>"), *((100 + at, "a " * (at % 300)) for at in range(4000))]
-    packed = pack_documents(with_clashes(docs_of(spark, rows)).repartition(4), queries.vocabulary_path(), 0, 256, 8)
+    docs = with_clashes(docs_of(spark, rows)).repartition(4)
+    packed = pack_documents(docs, queries.vocabulary_path(), 0, max_tokens=256, open_bins=8, min_task_bytes=600_000)
     pieces = packed.collect()
+    assert packed.rdd.getNumPartitions() == 2
     assert Counter(piece[:5] for piece in pieces) == Counter(plain_pieces(rows, 256))
     assert max(sequence_lengths(pieces)) == 256
     sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
@@ -58,6 +60,11 @@ def test_odd_rows_over_several_tasks_come_back_from_their_sequences(spark):
     assert pack_documents(docs_of(spark, []), queries.vocabulary_path(), 0).collect() == []
 
 
+def test_a_few_very_long_texts_are_not_merged_into_one_task(spark):
+    books = spark.range(6, numPartitions=6).selectExpr("id AS doc_id", "repeat('word ', 1000000) AS text")
+    assert pack_documents(books, queries.vocabulary_path(), 0).rdd.getNumPartitions() == 6
+
+
 @given(st.lists(st.integers(1, 20)), st.integers(1, 4))
 def test_the_bitset_chooses_as_a_search_of_all_open_bins_does(lengths, limit):
     bins, fills = OpenBins(20, limit), []
