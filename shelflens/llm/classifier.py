@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,22 +19,28 @@ from shelflens.llm.scratch import stored
 from shelflens.llm.words import bounds_of, text_slices, utf8_texts
 from shelflens.runtime import map_batches, ship_package
 
-_CHUNKS_PER_EXAMPLE = 16
 _CERTAIN_LOG_ODDS = 40.0
 
 
 def fit_classifier(
-    docs: DataFrame, labels: DataFrame, max_examples_per_class: int = 4_000, steps: int = 500, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples_per_class: int = 4_000,
+    steps: int = 500,
+    seed: int = 0,
+    chunks_per_example: int = 16,
 ) -> ByteNetwork:
     """Train a :class:`ByteNetwork` on the documents that have a label ``(doc_id, quality)``.
 
     It learns from a sample of at most ``max_examples_per_class`` documents of each label. Of each it
-    sees 16 chunks, spread evenly from its first byte to its last, so the sample is at most 2 KB a
-    document. The odds are then corrected to the share that the classes have among all labels.
+    sees ``chunks_per_example`` chunks of 128 bytes, spread evenly from its first byte to its last. The
+    odds are then corrected to the share that the classes have among all labels.
 
     Without a bad example every text scores 1, and with only bad ones 0. Rows without an id or label
     teach nothing, and rows that share an id count once, with their greatest text.
     """
+    if max_examples_per_class < 1 or chunks_per_example < 1:
+        raise ValueError("max_examples_per_class and chunks_per_example must be at least 1")
     docs = one_row_per_id(id_and_text(docs))
     labelled = stored(usable_labels(labels).join(docs, "doc_id", "left_semi"), "labelled")
     sizes = dict(labelled.groupBy("good").count().collect())
@@ -43,9 +50,9 @@ def fit_classifier(
 
     bad, good = (draw(labelled.where(test), max_examples_per_class, seed) for test in ("NOT good", "good"))
     chosen = docs.join(F.broadcast(bad.union(good)), "doc_id")
-    examples = map_batches(chosen, _spread_chunks, "doc_id bigint, good boolean, chunks binary")
-    sample = examples.toArrow().sort_by("doc_id")
-    chunks = to_matrix(sample["chunks"]).reshape(-1, _CHUNKS_PER_EXAMPLE, CHUNK_BYTES)
+    spread = partial(_spread_chunks, per_example=chunks_per_example)
+    sample = map_batches(chosen, spread, "doc_id bigint, good boolean, chunks binary").toArrow().sort_by("doc_id")
+    chunks = to_matrix(sample["chunks"]).reshape(-1, chunks_per_example, CHUNK_BYTES)
     is_good = sample["good"].to_numpy()
     return train(chunks[~is_good], chunks[is_good], steps, seed).shifted(math.log(sizes[True] / sizes[False]))
 
@@ -66,9 +73,9 @@ def quality_score(spark: SparkSession, network: ByteNetwork, text: Column | str
     return score(F.coalesce(text, F.lit("")))
 
 
-def _spread_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spread_chunks(batches: Iterator[pa.RecordBatch], per_example: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         chunks, counts = chunks_of(utf8_texts(batch))
-        spread = np.linspace(0, counts - 0.001, _CHUNKS_PER_EXAMPLE, axis=1).astype(int) + bounds_of(counts)[:-1, None]
+        spread = np.linspace(0, counts - 0.001, per_example, axis=1).astype(int) + bounds_of(counts)[:-1, None]
         examples = pa.array(map(bytes, chunks[spread]), pa.binary())
         yield batch.select(["doc_id", "good"]).append_column("chunks", examples)

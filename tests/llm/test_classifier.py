@@ -40,6 +40,14 @@ def test_odd_rows_and_texts_that_go_bad_after_a_good_start(spark):
     assert scores[1] == scores[2] and scores[6] == scores[-(2**63)] > 0.7 and scores[2**63 - 1] > 0.7 > scores[50]
 
 
+def test_the_chunks_of_an_example_reach_its_last_byte(spark):
+    rows = [(seed, prose(0, 300) + (prose if seed % 2 else spam)(seed, 30)) for seed in range(40)]
+    labels = spark.createDataFrame([(doc_id, doc_id % 2) for doc_id, _ in rows], LABELS)
+    network = fit_classifier(docs_of(spark, rows), labels, steps=100, chunks_per_example=2)
+    good, bad = network.probabilities([make(50, 100).encode() for make in (prose, spam)])
+    assert good > 0.7 and bad < 0.3
+
+
 @pytest.mark.parametrize("labels, expected", [([], 1), ([(4, 1)], 1), ([(4, 0)], 0)])
 def test_without_both_labels_the_score_is_constant(spark, labels, expected):
     docs = docs_of(spark, ODD_ROWS[:5])
