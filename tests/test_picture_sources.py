@@ -131,6 +131,15 @@ def test_waits_grow_between_attempts(spark, hosts):
     assert second - first >= 0.2 and third - second >= 0.4
 
 
+def test_a_host_that_asks_to_wait_gets_no_other_url_meanwhile(spark, hosts):
+    log = hosts.send
+    policy = FetchPolicy(max_attempts=1, requests_per_second=5, tasks_per_host=1)
+    downloader = Downloader(policy, lambda request: log(request)._replace(retry_after_seconds=0.6))
+    downloader.read(locations(spark, [f"http://a/429/{number}" for number in range(3)])).collect()
+    first, second, third = (request["time"] for request in hosts.requests())
+    assert second - first >= 0.6 and third - second >= 0.6
+
+
 def test_replaying_downloads_agrees_with_reading_the_log(spark, data_dir):
     replies = read_table(spark, data_dir, "image_replies")
     urls = distinct_locations(read_table(spark, data_dir, "product_images"))
