@@ -16,7 +16,7 @@ from shelflens.functions.vectors import unit
 from shelflens.operators.clustering import hash_sample
 from shelflens.operators.joins import join_spread
 from shelflens.operators.neighbors import Nearest
-from shelflens.operators.ranking import latest
+from shelflens.operators.ranking import latest_of_wide, top_per_group
 from shelflens.operators.totals import mean_vectors
 from shelflens.runtime import materialize
 
@@ -40,10 +40,12 @@ class VoronoiCells:
     """Each unit vector goes to the closest pivot of its group.
 
     One row in ``cell_rows`` starts as a pivot, and the pivots move ``refinements`` times to the mean of all their rows.
+    A group that would have over ``most_cells`` gets larger ones instead, so that placing its rows takes linear time.
     """
 
     cell_rows: int = 256
     refinements: int = 1
+    most_cells: int = 1024
 
     def divide(self, rows: DataFrame, nearest: Nearest) -> tuple[DataFrame, DataFrame]:
         within, row_id, vector = nearest.within, nearest.match_id, nearest.metric.column
@@ -53,9 +55,10 @@ class VoronoiCells:
             placed = closest.search_few_candidates(rows.withColumn("_vector", F.col(vector)), pivots)
             return placed.withColumnsRenamed({"_vector": vector, "match_cell": "cell"})
 
-        drawn = hash_sample(rows, row_id, 1 / self.cell_rows).union(latest(rows, within, [row_id]))
+        drawn = hash_sample(rows, row_id, 1 / self.cell_rows).union(latest_of_wide(rows, within, row_id))
         named = drawn.select(*within, F.xxhash64(*within, vector).alias("cell"), vector)
-        pivots = materialize(named.dropDuplicates(cell))
+        starts = top_per_group(named.dropDuplicates(cell), within or ["0"], "cell", self.most_cells)
+        pivots = materialize(starts.drop("rank"))
         for _ in range(self.refinements):
             means = mean_vectors(place(pivots), cell, vector).withColumnsRenamed({key: f"_{key}" for key in cell})
             moved = F.when(F.expr("exists(mean, x -> x != 0)"), unit("mean")).otherwise(F.col(vector))

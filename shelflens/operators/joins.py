@@ -12,6 +12,7 @@ from shelflens.runtime import task_count
 ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 10_000
 MAX_PREFILTER_KEYS = 2_000_000
+SIEVE_WORDS = 2**19
 
 
 def join_spread(
@@ -78,6 +79,17 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str, at_most: int | None)
     return rows.join(hashes, F.expr(f"xxhash64({key}) = _key_hash"), "left_semi")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A :func:`prefilter` for any number of keys, each of which sets one bit in :data:`SIEVE_WORDS` broadcast words.
+
+    Every wanted row passes. So do others, the more the fuller the words are: 3% per million keys at first.
+    """
+    word = f"pmod(xxhash64({key}), {SIEVE_WORDS})"
+    bit = f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), 58)))"
+    sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
+
+
 def collect_bounded(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows as an Arrow table, or None if there are more than ``max_rows``."""
     table = rows.limit(max_rows + 1).toArrow()

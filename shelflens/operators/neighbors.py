@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,7 @@ MAX_BROADCAST_ROWS = 20_000
 
 # From this many blocks in a group on, a pass that removes copies costs less than tiling them.
 _BLOCKS_WORTH_THINNING = 3
+_MATCHES_PER_BATCH = 2**16
 
 
 @dataclass(frozen=True)
@@ -31,10 +33,12 @@ class Nearest:
 
     Null agrees with null. Candidates that equal the query in column ``unlike``, or do not score
     above its column ``floor``, are left out. Of tied candidates the smallest ``match_id`` comes first.
+    With ``among``, that column names the part of its group that a candidate is in, and lists for a
+    query the only parts to search.
 
     A result row has the query's columns, the candidate's other columns prefixed ``match_``,
-    ``score`` and ``rank``; the compared column is dropped. Inputs are read more than once, so they
-    should be materialized.
+    ``score`` and ``rank``; the compared column and ``among`` are dropped. Inputs are read more than
+    once, so they should be materialized.
     """
 
     k: int
@@ -44,6 +48,7 @@ class Nearest:
     unlike: str | None = None
     metric: Metric = DotProduct()
     floor: str | None = None
+    among: str | None = None
 
     def search(self, queries: DataFrame, candidates: DataFrame, tiling: Tiling | None = None) -> DataFrame:
         """Search with both sides shuffled into tiles. The cost is that of queries times candidates per group."""
@@ -55,6 +60,14 @@ class Nearest:
         matches = tiling.between(queries, self.query_id, candidates, self.match_id, self.tile_matcher(schema), schema)
         return self.best_of(matches) if tiling.most_right_blocks > 1 else matches
 
+    def search_stored(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Send the queries to candidates that are kept in buckets of ``within``, in groups of about a block at most."""
+        tiling = Tiling.of(queries, candidates, self.within, 2 * self.metric.block_rows)
+        schema = self.result_schema(queries, candidates)
+        best_of_tile = self.tile_matcher(schema)
+        matches = tiling.between_stored(queries, self.query_id, candidates, self.match_id, best_of_tile, schema)
+        return self.best_of(matches) if tiling.most_right_blocks > 1 else matches
+
     def search_few_queries(
         self, queries: DataFrame, candidates: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
     ) -> DataFrame:
@@ -90,7 +103,7 @@ class Nearest:
     def without_surplus_copies(self, candidates: DataFrame) -> DataFrame:
         """Equal candidates tie, so those after the first ``k`` that a query may take can be in no result."""
         skips_itself = self.unlike == self.match_id
-        kind = [*self.within, "_value", *([self.unlike] if self.unlike and not skips_itself else [])]
+        kind = [*self.within, "_value", *filter(None, [None if skips_itself else self.unlike, self.among])]
         marked = candidates.withColumn("_value", fingerprint(self.metric.column))
         return top_per_group(marked, kind, self.match_id, self.k + skips_itself).drop("_value", "rank")
 
@@ -108,9 +121,9 @@ class Nearest:
         return map_batches(many, match_batches, schema)
 
     def result_schema(self, queries: DataFrame, candidates: DataFrame) -> StructType:
-        schema = StructType([field for field in queries.schema if field.name != self.metric.column])
+        schema = StructType([field for field in queries.schema if field.name not in (self.metric.column, self.among)])
         for field in candidates.schema:
-            if field.name not in (self.metric.column, *self.within):
+            if field.name not in (self.metric.column, self.among, *self.within):
                 schema.add(f"match_{field.name}", field.dataType)
         return schema.add("score", "double").add("rank", "integer").toNullable()
 
@@ -124,7 +137,7 @@ class _Matcher:
         if not (queries.num_rows and candidates.num_rows):
             return self.schema.empty_table()
         candidates = candidates.sort_by(self.search.match_id)
-        columns, scores = (np.concatenate(parts) for parts in zip(*self._best_by_chunk(queries, candidates)))
+        columns, scores = (self._best_in_parts if self.search.among else self._best)(queries, candidates)
         floors = queries[self.search.floor].to_numpy()[:, None] if self.search.floor else -np.inf
         rows, places = np.nonzero(scores > floors)
         matched = columns[rows, places]
@@ -137,7 +150,30 @@ class _Matcher:
                 return queries[name].take(rows)
             return candidates[name.removeprefix("match_")].take(matched)
 
-        return pa.table([column(name) for name in self.schema.names], schema=self.schema)
+        matches = pa.table([column(name) for name in self.schema.names], schema=self.schema)
+        return pa.Table.from_batches(matches.to_batches(_MATCHES_PER_BATCH), self.schema)
+
+    def _best(self, queries: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        columns, scores = zip(*self._best_by_chunk(queries, candidates))
+        return np.concatenate(columns), np.concatenate(scores)
+
+    def _best_in_parts(self, queries: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Search each part for the queries that list it, and merge what they find into their best so far."""
+        k, among = self.search.k, self.search.among
+        compared = [self.search.metric.column, *filter(None, [self.search.unlike])]
+        left, right = (side.select(compared).combine_chunks() for side in (queries, candidates))
+        askers = np.arange(queries.num_rows).repeat(pc.list_value_length(queries[among]).to_numpy())
+        visits = _group_rows(pa.table({among: pc.list_flatten(queries[among])}), [among])
+        columns, scores = np.zeros((queries.num_rows, k), np.intp), np.full((queries.num_rows, k), -np.inf)
+        for part, members in _group_rows(candidates, [among]).items():
+            if part in visits:
+                rows = askers[visits[part]]
+                found, found_scores = self._best(left.take(rows), right.take(members))
+                both, both_scores = np.hstack([columns[rows], members[found]]), np.hstack([scores[rows], found_scores])
+                best = np.lexsort((both, -self._grades(both_scores)))[:, :k]
+                columns[rows] = np.take_along_axis(both, best, axis=1)
+                scores[rows] = np.take_along_axis(both_scores, best, axis=1)
+        return columns, scores
 
     def _best_by_chunk(self, queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The columns and scores of the best candidates; a score of minus infinity fills unused places."""
@@ -151,15 +187,24 @@ class _Matcher:
             scores = score(values.slice(start, step))
             if unlike:
                 np.putmask(scores, query_kinds[start : start + step, None] == candidate_kinds, -np.inf)
-            grades = scores if metric.decimals is None else np.rint(scores * 10.0**metric.decimals)
-            columns = best_columns(grades, self.search.k)
+            columns = best_columns(self._grades(scores), self.search.k)
             yield columns, np.take_along_axis(scores, columns, axis=1)
 
+    def _grades(self, scores: np.ndarray) -> np.ndarray:
+        if self.search.metric.decimals is None:
+            return scores
+        scaled = scores * 10.0**self.search.metric.decimals
+        return np.rint(scaled, out=scaled)
+
 
 def split_groups(rows: pa.Table, keys: Sequence[str]) -> dict[tuple, pa.Table]:
     if not keys:
         return {(): rows}
+    return {key: rows.take(members) for key, members in _group_rows(rows, keys).items()}
+
+
+def _group_rows(rows: pa.Table, keys: Sequence[str]) -> dict[tuple, np.ndarray]:
     numbered = rows.select(keys).append_column("row", pa.array(np.arange(rows.num_rows)))
     groups = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "list")])
     key_values = zip(*(groups[key].to_pylist() for key in keys))
-    return {key: rows.take(members.values) for key, members in zip(key_values, groups["row_list"])}
+    return {key: members.values.to_numpy() for key, members in zip(key_values, groups["row_list"])}

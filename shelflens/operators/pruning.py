@@ -5,6 +5,7 @@ likeliest cells, which gives a floor that its true neighbors must reach. It then
 whose best possible score reaches that floor. No neighbor is lost, and the more a group clusters, the
 more of it is skipped. Cells are packed into bundles of about a block, and a query travels once per
 bundle, so small cells cost no more shuffling than no cells at all. Equal rows are searched as one.
+The bundles are stored in buckets, so a search shuffles only those that it must cut into several tiles.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,10 +22,10 @@ from pyspark.sql.types import ArrayType
 from shelflens.functions.arrays import best_columns, group_values
 from shelflens.functions.vectors import fingerprint
 from shelflens.operators.cells import SLACK, Cells
-from shelflens.operators.joins import join_spread, prefilter
-from shelflens.operators.neighbors import Nearest, split_groups
-from shelflens.operators.tiles import Tiling
-from shelflens.runtime import materialize, scratch_path
+from shelflens.operators.joins import join_lookup, join_spread, prefilter
+from shelflens.operators.neighbors import Nearest
+from shelflens.operators.tiles import MAX_BROADCAST_GROUPS, Tiling
+from shelflens.runtime import materialize, materialize_by
 
 _LIKELIEST_CELLS = 2
 _QUERIES_PER_CHUNK = 256
@@ -53,23 +53,24 @@ class CellSearch:
         bundle = F.xxhash64(*nearest.within, F.floor(rows_so_far / nearest.metric.block_rows))
         self._summaries = materialize(summaries.withColumn("bundle", bundle))
         identity = F.to_json(F.struct(*nearest.within, "cell")).alias("_cell")
-        bundled = join_spread(placed.select("*", identity), self._summaries.select(identity, "bundle"), "_cell")
-        path = scratch_path(candidates.sparkSession, "cells")
-        bundled.drop("_cell").hint("rebalance", "bundle").sortWithinPartitions("bundle").write.parquet(path)
-        self._small, self._bundled = materialize(small), candidates.sparkSession.read.parquet(path)
+        bundles = self._summaries.select(identity, "bundle")
+        bundled = join_lookup(placed.select("*", identity), bundles, "_cell", MAX_BROADCAST_GROUPS).drop("_cell")
+        self._bundled = materialize_by(bundled, ["bundle", *nearest.within])
+        self._small = materialize_by(small, nearest.within)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The result of ``nearest.search(queries, candidates)`` for materialized queries."""
         nearest = self._nearest
         if self._sizes.most_right_blocks == 1:
-            is_self_search = queries is self._small
-            return nearest.search(queries, queries, self._sizes) if is_self_search else self._search_small(queries)
+            if queries is self._small:
+                return nearest.search(queries, queries, self._sizes)
+            return nearest.search(queries, self._small_groups_of(queries))
         in_small_groups, in_large_groups = self._sizes.split(queries, min_blocks=2)
-        return self._search_small(in_small_groups).unionByName(self._search_large(in_large_groups))
+        matches = nearest.search_stored(in_small_groups, self._small_groups_of(in_small_groups))
+        return matches.unionByName(self._search_large(in_large_groups))
 
-    def _search_small(self, queries: DataFrame) -> DataFrame:
-        asked_for = prefilter(self._small, queries, ", ".join(["0", *self._nearest.within]), queries.count())
-        return self._nearest.search(queries, asked_for)
+    def _small_groups_of(self, queries: DataFrame) -> DataFrame:
+        return prefilter(self._small, queries, ", ".join(["0", *self._nearest.within]), queries.count())
 
     def _search_large(self, queries: DataFrame) -> DataFrame:
         """A query that may not match itself asks for one more, so that it can share the answer with its copies."""
@@ -107,19 +108,9 @@ class CellSearch:
         candidates = self._bundled
         if len(visited) <= _MOST_LISTED_BUNDLES:
             candidates = candidates.where(F.col("bundle").isin(visited))
-        schema = nearest.result_schema(visits.drop("bundle", "cells"), candidates.drop("bundle", "cell"))
-        best_of_tile = nearest.tile_matcher(schema)
-
-        def search_cells(visitors: pa.Table, rows: pa.Table) -> pa.Table:
-            wanted = visitors["cells"].combine_chunks()
-            cells, askers = wanted.flatten().to_numpy(), pc.list_parent_indices(wanted).to_numpy()
-            per_cell = split_groups(rows, ["cell"]).items()
-            found = [best_of_tile(visitors.take(askers[cells == cell]), members) for (cell,), members in per_cell]
-            return pa.concat_tables(found or [best_of_tile(visitors, rows)])
-
-        tiling = Tiling.of(visits, candidates, [*nearest.within, "bundle"], 2 * nearest.metric.block_rows)
-        matches = tiling.between(visits, nearest.query_id, candidates, nearest.match_id, search_cells, schema)
-        return nearest.best_of(matches)
+        in_bundles = replace(nearest, within=["bundle", *nearest.within], among="cell")
+        matches = in_bundles.search_stored(visits.withColumnRenamed("cells", "cell"), candidates)
+        return nearest.best_of(matches.drop("bundle"))
 
 
 def _routes(queries: DataFrame, summaries: DataFrame, nearest: Nearest, cells: Cells) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelflens.functions.catalog import category
 from shelflens.functions.stored_json import feature_count, parse_features, parse_label, parse_palette, required
 from shelflens.functions.vectors import unit
-from shelflens.operators.ranking import latest, top_per_group
+from shelflens.operators.ranking import latest, latest_of_wide, top_per_group
 
 PLACEHOLDER_PRODUCTS = 10
 
@@ -24,14 +24,18 @@ def current_rows(saved: DataFrame, *columns: str | Column) -> DataFrame:
 
 def stored_images(saved: DataFrame, *columns: str | Column) -> DataFrame:
     """The last saved row of each location, valid or not: ``image_url`` and ``columns``."""
-    located = saved.where("image_url IS NOT NULL").select("image_url", "save_id", *columns)
-    return latest(located, ["image_url"], ["save_id"]).drop("save_id")
+    return latest(_located(saved, *columns), ["image_url"], ["save_id"]).drop("save_id")
 
 
 def stored_features(saved: DataFrame, *columns: str | Column) -> DataFrame:
     """The stored images with valid ``features``, as doubles."""
     features = required(parse_features(feature_count(saved.sparkSession)))
-    return stored_images(saved, *columns, "features").withColumn("features", features)
+    images = latest_of_wide(_located(saved, *columns, "features"), ["image_url"], "save_id")
+    return images.drop("save_id").withColumn("features", features)
+
+
+def _located(saved: DataFrame, *columns: str | Column) -> DataFrame:
+    return saved.where("image_url IS NOT NULL").select("image_url", "save_id", *columns)
 
 
 def stored_units(saved: DataFrame, *columns: str | Column) -> DataFrame:

@@ -65,8 +65,7 @@ class Tiling:
 
     def split(self, rows: DataFrame, min_blocks: int) -> tuple[DataFrame, DataFrame]:
         """The rows of the groups with fewer than ``min_blocks`` right blocks, and those of the others."""
-        marked = self._tile(rows, f"coalesce(_right_blocks, 1) >= {min_blocks} AS _crowded")
-        return marked.where("NOT _crowded").drop("_crowded"), marked.where("_crowded").drop("_crowded")
+        return self._split(rows, f"coalesce(_right_blocks, 1) >= {min_blocks}")
 
     def between(
         self,
@@ -88,6 +87,25 @@ class Tiling:
         tiles = self._group(left_tiles).cogroup(self._group(right_tiles.toDF(*right_tiles.columns)))
         return tiles.applyInArrow(lambda one, other: compare(one, other), schema)
 
+    def between_stored(
+        self,
+        left: DataFrame,
+        left_id: str,
+        right: DataFrame,
+        right_id: str,
+        compare: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: StructType,
+    ) -> DataFrame:
+        """:meth:`between` for a ``right`` in buckets of the keys. Only its groups of several tiles are shuffled."""
+        ship_package(left.sparkSession)
+        is_large = "greatest(_left_blocks, _right_blocks, 1) > 1"
+        (left, tiled_left), (right, tiled_right) = self._split(left, is_large), self._split(right, is_large)
+        groups = left.groupBy(*self.keys).cogroup(right.toDF(*right.columns).groupBy(*self.keys))
+        in_place = groups.applyInArrow(lambda one, other: compare(one, other), schema)
+        if self.n_tiles == 0:
+            return in_place
+        return in_place.union(self.between(tiled_left, left_id, tiled_right, right_id, compare, schema))
+
     def within(
         self,
         rows: DataFrame,
@@ -122,6 +140,10 @@ class Tiling:
         tiles = self._tile(rows, f"{own} AS _left_block", f"{own} AS _right_block")
         return self._group(tiles).applyInArrow(lambda block: compare(block, block), schema)
 
+    def _split(self, rows: DataFrame, is_crowded: str) -> tuple[DataFrame, DataFrame]:
+        marked = self._tile(rows, f"{is_crowded} AS _crowded")
+        return marked.where("NOT _crowded").drop("_crowded"), marked.where("_crowded").drop("_crowded")
+
     def _tile(self, rows: DataFrame, *blocks: str) -> DataFrame:
         hashed = rows.selectExpr("*", f"{_group_hash(self.keys)} AS _group")
         if self.large_groups is None:
