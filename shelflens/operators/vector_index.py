@@ -3,6 +3,9 @@
 K-means over all unit vectors divides them into regions, and each region into cells. A query picks
 its nearest regions, then its nearest cells within them, and is compared only with their rows. How
 many of each that takes depends on the data, so it is measured when the index is built.
+
+Neighboring cells are searched together, as a bundle. A query travels once to each bundle that holds
+cells of its choice, and comes back with only its best matches of them all.
 """
 
 from __future__ import annotations
@@ -19,17 +22,23 @@ from pyspark.sql import functions as F
 
 from shelflens import storage
 from shelflens.functions.arrays import best_columns, group_values, to_matrix
+from shelflens.functions.metrics import DotProduct
 from shelflens.functions.vectors import single_precision
 from shelflens.operators.cells import VoronoiCells
 from shelflens.operators.clustering import Codebook, draw_rows, improve
-from shelflens.operators.neighbors import Nearest
+from shelflens.operators.joins import join_lookup
+from shelflens.operators.neighbors import MAX_BROADCAST_ROWS, Nearest
+from shelflens.operators.tiles import MAX_BROADCAST_GROUPS, Tiling
 from shelflens.operators.totals import map_vectors
-from shelflens.runtime import materialize
+from shelflens.runtime import materialize, ship_package
 
 _MOST_CELL_ROWS = 4096
 _REGION_ITERATIONS, _CELL_ITERATIONS = 3, 1
 _CALIBRATION_QUERIES = 400
 _MOST_LISTED_CELLS = 1000
+_MOST_BUNDLE_ROWS = 16 * _MOST_CELL_ROWS
+_CROWDED_CELL_ROWS = 4 * _MOST_CELL_ROWS
+_MOST_TILE_MATCHES = 1_500_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -100,12 +109,35 @@ class VectorIndex:
 
         The queries are read twice, so they should be materialized.
         """
-        chosen = materialize(self._cells_to_visit(queries, query_id, k + skip_self).select(query_id, "cell"))
-        visited = [cell for (cell,) in chosen.select("cell").distinct().take(_MOST_LISTED_CELLS + 1)]
+        metric = DotProduct(block_rows=min(2 * _MOST_BUNDLE_ROWS, max(_MOST_TILE_MATCHES // k, _MOST_CELL_ROWS)))
+        unlike = self.row_id if skip_self else None
+        nearest = Nearest(k, query_id, self.row_id, ["bundle"], unlike, metric, among="cell")
+        bundles = self._bundles()
+        chosen = self._cells_to_visit(queries, query_id, k + skip_self)
+        per_bundle = join_lookup(chosen, bundles, "cell", MAX_BROADCAST_GROUPS).groupBy(query_id, "bundle")
+        routes = materialize(per_bundle.agg(F.collect_list("cell").alias("cell")))
+        entries = self._entries_along(routes, bundles, nearest)
+        tiling = Tiling.of(routes, entries, nearest.within, metric.block_rows)
+        found = nearest.search(queries.join(routes, query_id), entries, tiling).drop("bundle")
+        # Tiles have kept only their best matches, so ranking before the shuffle would sort them for nothing.
+        return nearest.best_of(found.repartition(query_id)).withColumn("score", F.expr(nearest.rounded_score))
+
+    def _bundles(self) -> DataFrame:
+        """Each ``cell`` with its ``n_rows`` and its ``bundle``."""
+        ship_package(self.cells.sparkSession)
+        most_rows, schema = _MOST_BUNDLE_ROWS, "cell bigint, n_rows bigint, bundle bigint"
+        return materialize(self.cells.groupBy("region").applyInArrow(lambda cells: _pack(cells, most_rows), schema))
+
+    def _entries_along(self, routes: DataFrame, bundles: DataFrame, nearest: Nearest) -> DataFrame:
+        """The entries that ``routes`` may lead to, with their ``bundle``. Crowded cells lose their surplus copies."""
+        visited = [cell for (cell,) in routes.select(F.explode("cell")).distinct().take(_MOST_LISTED_CELLS + 1)]
         entries = self.entries if len(visited) > _MOST_LISTED_CELLS else self.entries.where(F.col("cell").isin(visited))
-        nearest = Nearest(k, query_id, self.row_id, ["cell"], self.row_id if skip_self else None)
-        matches = nearest.best_of(nearest.search(queries.join(chosen, query_id), entries)).drop("cell")
-        return matches.withColumn("score", F.expr(nearest.rounded_score))
+        entries = join_lookup(entries, bundles, "cell", MAX_BROADCAST_GROUPS)
+        is_crowded = F.col("n_rows") > _CROWDED_CELL_ROWS
+        if not bundles.where(is_crowded).isEmpty():
+            thinned = materialize(nearest.without_surplus_copies(entries.where(is_crowded)))
+            entries = entries.where(~is_crowded).unionByName(thinned)
+        return entries.drop("n_rows")
 
     def _cells_to_visit(self, queries: DataFrame, query_id: str, min_rows: int) -> DataFrame:
         """Per query its nearest cells with their ``rank``, and further ones until they hold ``min_rows`` rows."""
@@ -115,11 +147,15 @@ class VectorIndex:
             return [_regions_to_visit(units, regions, sizes, probes, min_rows)]
 
         routed = map_vectors(queries.select(query_id, "unit"), "unit", route, {"region": pa.list_(pa.int32())}, True)
-        visits = materialize(routed).withColumn("region", F.explode("region"))
-        nearest = Nearest(max(self.cell_probes, min_rows), query_id, "cell", ["region"])
+        nearest = Nearest(max(self.cell_probes, min_rows), query_id, "cell")
+        if self.cells.count() <= MAX_BROADCAST_ROWS:
+            found = replace(nearest, among="region").search_few_candidates(routed, self.cells)
+        else:
+            visits = materialize(routed).withColumn("region", F.explode("region"))
+            found = replace(nearest, within=["region"]).search(visits, self.cells)
         rows_so_far = F.sum("match_n_rows").over(Window.partitionBy(query_id).orderBy("rank"))
         return (
-            nearest.best_of(nearest.search_few_candidates(visits, self.cells))
+            nearest.best_of(found.repartition(query_id))
             .withColumn("rows_before", rows_so_far - F.col("match_n_rows"))
             .where(f"rank <= {self.cell_probes} OR rows_before < {min_rows}")
             .selectExpr(query_id, "match_cell AS cell", "rank")
@@ -148,6 +184,22 @@ class VectorIndex:
         return replace(wide, cell_probes=enough(ranks.to_numpy()))
 
 
+def _pack(cells: pa.Table, most_rows: int) -> pa.Table:
+    """Halve a region's cells across their widest direction until each bundle is one cell or within ``most_rows``."""
+    cells = cells.sort_by("cell")
+    ids, sizes, centers = cells["cell"].to_numpy(), cells["n_rows"].to_numpy(), to_matrix(cells["unit"])
+    bundles, pending = np.empty_like(ids), [np.arange(len(ids))]
+    while pending:
+        members = pending.pop()
+        if len(members) == 1 or sizes[members].sum() <= most_rows:
+            bundles[members] = ids[members].min()
+        else:
+            offsets = centers[members] - centers[members].mean(axis=0)
+            along = offsets @ np.linalg.svd(offsets, full_matrices=False).Vh[0]
+            pending += np.array_split(members[along.argsort(kind="stable")], 2)
+    return pa.table({"cell": ids, "n_rows": sizes, "bundle": bundles})
+
+
 def _regions_to_visit(units: np.ndarray, regions: Codebook, sizes: np.ndarray, probes: int, min_rows: int) -> pa.Array:
     """The nearest ``probes`` regions of each vector, and further ones until they hold ``min_rows`` rows."""
     filled = np.flatnonzero(sizes).astype(np.int32)
