@@ -60,9 +60,12 @@ class Nearest:
         matches = tiling.between(queries, self.query_id, candidates, self.match_id, self.tile_matcher(schema), schema)
         return self.best_of(matches) if tiling.most_right_blocks > 1 else matches
 
-    def search_stored(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Send the queries to candidates that are kept in buckets of ``within``, in groups of about a block at most."""
-        tiling = Tiling.of(queries, candidates, self.within, 2 * self.metric.block_rows)
+    def search_stored(self, queries: DataFrame, candidates: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+        """Send the queries to candidates that are kept in buckets of ``within``, in groups of about a block at most.
+
+        The candidates are read only to be compared. If a group may be larger, ``sizes`` must give its ``n_rows``.
+        """
+        tiling = Tiling.of_stored(queries, sizes, self.within, 2 * self.metric.block_rows)
         schema = self.result_schema(queries, candidates)
         best_of_tile = self.tile_matcher(schema)
         matches = tiling.between_stored(queries, self.query_id, candidates, self.match_id, best_of_tile, schema)

@@ -6,6 +6,7 @@ whose best possible score reaches that floor. No neighbor is lost, and the more
 more of it is skipped. Cells are packed into bundles of about a block, and a query travels once per
 bundle, so small cells cost no more shuffling than no cells at all. Equal rows are searched as one.
 The bundles are stored in buckets, so a search shuffles only those that it must cut into several tiles.
+Their sizes are known from the cells, so a search reads stored rows only to compare them.
 """
 
 from __future__ import annotations
@@ -91,29 +92,29 @@ class CellSearch:
 
     def _answer(self, questions: DataFrame, nearest: Nearest) -> DataFrame:
         """No cell is searched twice for the same question."""
-        first_visits = _routes(questions, self._summaries, nearest, self._cells)
+        routing = Tiling.of(questions, self._summaries, nearest.within, _ROUTED_BLOCK_ROWS)
+        first_visits = _routes(questions, self._summaries, routing, nearest, self._cells)
         first_look = materialize(self._visit(first_visits, nearest))
         floors = first_look.where(f"rank = {nearest.k}").selectExpr("_question", f"score - {SLACK} AS floor")
         seen = first_visits.groupBy("_question").agg(F.flatten(F.collect_list("cells")).alias("seen"))
         informed = questions.join(seen, "_question").join(floors, "_question", "left").fillna({"floor": -np.inf})
 
         above_floor = replace(nearest, floor="floor")
-        visits = _routes(materialize(informed), self._summaries, above_floor, self._cells)
+        visits = _routes(materialize(informed), self._summaries, routing, above_floor, self._cells)
         visits = visits.withColumn("cells", F.array_except("cells", "seen")).where("size(cells) > 0").drop("seen")
         return nearest.best_of(first_look.unionByName(self._visit(visits, above_floor).drop("floor")))
 
     def _visit(self, visits: DataFrame, nearest: Nearest) -> DataFrame:
         """The best matches of each query in the cells that :func:`_routes` sent it to."""
         visited = [bundle for (bundle,) in visits.select("bundle").distinct().take(_MOST_LISTED_BUNDLES + 1)]
-        candidates = self._bundled
-        if len(visited) <= _MOST_LISTED_BUNDLES:
-            candidates = candidates.where(F.col("bundle").isin(visited))
+        is_visited = F.col("bundle").isin(visited) if len(visited) <= _MOST_LISTED_BUNDLES else F.lit(True)
+        candidates, sizes = self._bundled.where(is_visited), self._summaries.where(is_visited)
         in_bundles = replace(nearest, within=["bundle", *nearest.within], among="cell")
-        matches = in_bundles.search_stored(visits.withColumnRenamed("cells", "cell"), candidates)
+        matches = in_bundles.search_stored(visits.withColumnRenamed("cells", "cell"), candidates, sizes)
         return nearest.best_of(matches.drop("bundle"))
 
 
-def _routes(queries: DataFrame, summaries: DataFrame, nearest: Nearest, cells: Cells) -> DataFrame:
+def _routes(queries: DataFrame, summaries: DataFrame, tiling: Tiling, nearest: Nearest, cells: Cells) -> DataFrame:
     """Each query once per ``bundle`` with its ``cells`` there: those that may reach its floor, else the likeliest."""
     names = queries.columns
     cell_lists = ArrayType(summaries.schema["cell"].dataType)
@@ -139,5 +140,4 @@ def _routes(queries: DataFrame, summaries: DataFrame, nearest: Nearest, cells: C
             routes.append(pa.table(columns, schema=arrow_schema))
         return pa.concat_tables(routes)
 
-    tiling = Tiling.of(queries, summaries, nearest.within, _ROUTED_BLOCK_ROWS)
     return materialize(tiling.between(queries, nearest.query_id, summaries, "bundle", route, schema))

@@ -51,8 +51,24 @@ class Tiling:
         sides = left.selectExpr(group, "1 AS on_left", f"{int(left is right)} AS on_right")
         if left is not right:
             sides = sides.union(right.selectExpr(group, "0", "1"))
-        blocks = (F.expr(f"ceil(sum(on_{side}) / {block_rows}) AS _{side}_blocks") for side in ("left", "right"))
-        large = sides.groupBy("_group").agg(*blocks).where("_left_blocks > 1 OR _right_blocks > 1")
+        return cls._of_blocks(_count_blocks(sides, block_rows), keys, max_broadcast_groups)
+
+    @classmethod
+    def of_stored(cls, left: DataFrame, sizes: DataFrame | None, keys: Sequence[str], block_rows: int) -> Tiling:
+        """:meth:`of` without reading the right side.
+
+        The ``n_rows`` of ``sizes`` add up to the rows of its groups. A group that is not listed fits one block.
+        """
+        group = f"{_group_hash(keys)} AS _group"
+        sides = left.selectExpr(group, "1 AS on_left", "0 AS on_right")
+        if sizes is not None:
+            sides = sides.union(sizes.selectExpr(group, "0", "n_rows"))
+        blocks = _count_blocks(sides, block_rows).withColumn("_right_blocks", F.expr("greatest(_right_blocks, 1)"))
+        return cls._of_blocks(blocks, keys, MAX_BROADCAST_GROUPS)
+
+    @classmethod
+    def _of_blocks(cls, blocks: DataFrame, keys: Sequence[str], max_broadcast_groups: int) -> Tiling:
+        large = blocks.where("_left_blocks > 1 OR _right_blocks > 1")
         few = collect_bounded(large, max_broadcast_groups)
         if few is None:
             large = materialize(large)
@@ -61,7 +77,7 @@ class Tiling:
         if few.num_rows == 0:
             return cls(keys)
         n_tiles = pc.sum(pc.multiply(few["_left_blocks"], few["_right_blocks"])).as_py()
-        return cls(keys, left.sparkSession.createDataFrame(few), True, n_tiles, pc.max(few["_right_blocks"]).as_py())
+        return cls(keys, large.sparkSession.createDataFrame(few), True, n_tiles, pc.max(few["_right_blocks"]).as_py())
 
     def split(self, rows: DataFrame, min_blocks: int) -> tuple[DataFrame, DataFrame]:
         """The rows of the groups with fewer than ``min_blocks`` right blocks, and those of the others."""
@@ -167,6 +183,11 @@ def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *keys])})"
 
 
+def _count_blocks(sides: DataFrame, block_rows: int) -> DataFrame:
+    blocks = (F.expr(f"ceil(sum(on_{side}) / {block_rows}) AS _{side}_blocks") for side in ("left", "right"))
+    return sides.groupBy("_group").agg(*blocks)
+
+
 def _own_block(row_id: str, side: str) -> str:
     return f"pmod(xxhash64({row_id}), coalesce(_{side}_blocks, 1))"
 

@@ -68,3 +68,20 @@ def settings(spark):
         spark.conf.unset(key)
         if value is not None:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch) -> list[str]:
+    """The physical plan of each DataFrame that is fetched, counted or materialized during one test."""
+    plans, frame_class = [], type(spark.range(0))
+
+    def noting(action):
+        def run(frame, *arguments, **options):
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(frame, *arguments, **options)
+
+        return run
+
+    for name in ("checkpoint", "collect", "count", "toArrow"):
+        monkeypatch.setattr(frame_class, name, noting(getattr(frame_class, name)))
+    return plans

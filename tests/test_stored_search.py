@@ -9,6 +9,7 @@ from shelflens.operators.cells import VoronoiCells
 from shelflens.operators.neighbors import Nearest
 from shelflens.operators.pruning import CellSearch
 from shelflens.operators.ranking import latest, latest_of_wide
+from shelflens.operators.tiles import Tiling
 from tests.support.compare import assert_same_rows, rows_of
 from tests.test_large_groups import clumps, vector_table
 
@@ -33,6 +34,36 @@ def test_a_batch_of_queries_shuffles_no_stored_candidates(spark, settings):
     assert spark.catalog.listTables() == tables
 
 
+def test_a_batch_reads_stored_candidates_only_to_compare_them(spark, plans_run):
+    rows = vector_table(spark, clumps([30] * 20, 0.5), group=["small"] * 50 + ["hot"] * 250 + [None] * 300)
+    nearest = Nearest(2, "id", "id", ["group"], metric=DotProduct(block_rows=200))
+    search = CellSearch(rows, nearest, VoronoiCells(cell_rows=10))
+    plans_run.clear()
+    assert len(rows_of(search.search(rows.where("id % 20 = 0")))) == 60
+    # The small groups, the likeliest cells of the large ones, and their cells above the floor.
+    scans = [line for plan in plans_run for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 3 and all("unit#" in scan for scan in scans)
+
+
+def test_known_sizes_give_the_tiles_that_counting_gives(spark):
+    stored = spark.range(400).selectExpr("id", "CASE WHEN id < 5 THEN 'a' WHEN id < 100 THEN 'b' END AS key")
+    sizes = stored.selectExpr("key", "id % 7 AS cell").groupBy("key", "cell").count().toDF("key", "cell", "n_rows")
+    queries = spark.range(200).selectExpr("if(id < 190, 'a', NULL) AS key")
+    expected = sorted(Tiling.of(queries, stored, ["key"], 40).large_groups.collect())
+    for listed in (sizes, sizes.where("key IS DISTINCT FROM 'a'")):
+        assert sorted(Tiling.of_stored(queries, listed, ["key"], 40).large_groups.collect()) == expected
+
+
+def test_crowded_unknown_and_empty_batches_are_answered_exactly(spark):
+    rows = vector_table(spark, clumps([10] * 12, 0.5), group=["small"] * 20 + [None] * 100)
+    nearest = Nearest(2, "id", "id", ["group"], metric=DotProduct(block_rows=30))
+    search = CellSearch(rows, nearest, VoronoiCells(cell_rows=10))
+    queries = vector_table(spark, clumps([2] * 200, 0, seed=1), group=["small", None] * 150 + ["unknown"] * 100)
+    expected = rows_of(nearest.search(queries, rows))
+    assert_same_rows(rows_of(search.search(queries.union(queries))), 2 * expected)
+    assert len(expected) == 600 and search.search(queries.where("id < 0")).isEmpty()
+
+
 def test_the_pivots_that_a_row_meets_do_not_grow_with_its_group(spark):
     rows = vector_table(spark, clumps([1] * 6010, 0), group=["small"] * 10 + ["large"] * 2000 + [None] * 4000)
     placed, summaries = VoronoiCells(cell_rows=1, refinements=0).divide(rows, Nearest(1, "id", "id", ["group"]))
