Shuffle saved values once in export_enriched_json

Symptom: export_enriched_json shuffled 146 MB for a 26 MB table. compact_enriched_table shares the code and was not measured on its own.
Evidence: Compacting grouped by listing and location and then by listing, so vectors, palettes and labels crossed the network twice, 71 MB and then 75 MB.
Fix: The values are grouped by listing and location only, with palettes still as text, and each listing's current location is joined to them there. Both sides combine before they shuffle; nothing is broadcast.
Effect: at 1 GB of input CPU 442 -> 405 s, shuffle 1.56 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 1596 -> 1348 s, shuffle 9.46 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.51 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 453 -> 386 MB; with hot keys, at 1 GB of input CPU 453 -> 353 s, shuffle 1.60 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -76,6 +76,11 @@ def parse_label(text: str = "image_labels") -> Column:
     return F.expr(f"transform(array({items}), items -> if({valid}, {label}, NULL))[0]")
 
 
+def is_palette(text: str = "palette") -> Column:
+    """Whether :func:`parse_palette` accepts the text."""
+    return F.col(text).rlike(_PALETTE)
+
+
 def is_json(text: str) -> Column:
     """Whether the text is exactly one value of standard JSON."""
     whole = f"size(items) = 2 AND contains(get(items, 1), string(xxhash64({text})))"

@@ -52,6 +52,14 @@ def test_vectors_are_parsed_once(spark, tangled_dir, job):
     assert plan_of(job(spark, tangled_dir)).count("from_json(ArrayType(DoubleType") == 1
 
 
+def test_compacting_shuffles_the_values_once_and_combines_a_listing_first(spark, tangled_dir):
+    plan = plan_of(saved_table.compact(read_table(spark, tangled_dir, "enriched_images")))
+    branches = re.findall(r"(?s:.*?)FileScan.*", plan)
+    (with_values,) = (branch for branch in branches if "features:string" in branch)
+    assert with_values.count("Exchange") == 1
+    assert all("partial_max_by" in branch.rpartition("Exchange")[2] for branch in branches)
+
+
 def test_a_portion_shuffles_only_its_own_pictures(spark, tangled_dir, tmp_path, monkeypatch):
     target, plans = StoredTable(spark, str(tmp_path)), []
     monkeypatch.setattr(target, "append", lambda rows, step: plans.append(plan_of(rows)))
