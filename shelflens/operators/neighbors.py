@@ -57,6 +57,9 @@ class Nearest:
             candidates = materialize(self.without_surplus_copies(candidates))
             tiling = Tiling.of(queries, candidates, self.within, self.metric.block_rows)
         schema = self.result_schema(queries, candidates)
+        if queries is candidates and tiling.n_tiles == 0:
+            # Each group is one block that meets only itself, so one shuffle serves both sides.
+            return tiling.diagonal(queries, self.query_id, self.tile_matcher(schema), schema)
         matches = tiling.between(queries, self.query_id, candidates, self.match_id, self.tile_matcher(schema), schema)
         return self.best_of(matches) if tiling.most_right_blocks > 1 else matches
 

@@ -36,14 +36,19 @@ _MOST_LISTED_BUNDLES = 1000
 
 def neighbors_among(rows: DataFrame, nearest: Nearest, cells: Cells) -> DataFrame:
     """The result of ``nearest.search(rows, rows)`` for materialized rows."""
-    return CellSearch(rows, nearest, cells).search(rows)
+    return CellSearch(rows, nearest, cells, store_small=False).search(rows)
 
 
 class CellSearch:
-    """Materialized ``candidates``, divided once for any number of searches."""
+    """Materialized ``candidates``, divided once for any number of searches.
 
-    def __init__(self, candidates: DataFrame, nearest: Nearest, cells: Cells) -> None:
-        self._nearest, self._cells, self._small = nearest, cells, candidates
+    ``store_small`` keeps the groups of one block in buckets too, which a search of the candidates for
+    their own neighbors has no use for.
+    """
+
+    def __init__(self, candidates: DataFrame, nearest: Nearest, cells: Cells, store_small: bool = True) -> None:
+        self._nearest, self._cells = nearest, cells
+        self._candidates = self._small = candidates
         self._sizes = Tiling.of(candidates, candidates, nearest.within, nearest.metric.block_rows)
         if self._sizes.most_right_blocks == 1:
             return
@@ -57,17 +62,20 @@ class CellSearch:
         bundles = self._summaries.select(identity, "bundle")
         bundled = join_lookup(placed.select("*", identity), bundles, "_cell", MAX_BROADCAST_GROUPS).drop("_cell")
         self._bundled = materialize_by(bundled, ["bundle", *nearest.within])
-        self._small = materialize_by(small, nearest.within)
+        self._small = materialize_by(small, nearest.within) if store_small else small
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The result of ``nearest.search(queries, candidates)`` for materialized queries."""
         nearest = self._nearest
         if self._sizes.most_right_blocks == 1:
-            if queries is self._small:
+            if queries is self._candidates:
                 return nearest.search(queries, queries, self._sizes)
             return nearest.search(queries, self._small_groups_of(queries))
         in_small_groups, in_large_groups = self._sizes.split(queries, min_blocks=2)
-        matches = nearest.search_stored(in_small_groups, self._small_groups_of(in_small_groups))
+        if queries is self._candidates:
+            matches = nearest.search(in_small_groups, in_small_groups, Tiling(nearest.within))
+        else:
+            matches = nearest.search_stored(in_small_groups, self._small_groups_of(in_small_groups))
         return matches.unionByName(self._search_large(in_large_groups))
 
     def _small_groups_of(self, queries: DataFrame) -> DataFrame:
