@@ -26,6 +26,9 @@ class Metric(Protocol):
     block_rows: int
     chunk_scores: int
 
+    def narrowed(self) -> str:
+        """SQL for ``column`` in the smallest form that :meth:`against` takes, with the same scores."""
+
     def against(self, candidates: pa.Array) -> Scorer:
         """A function from some queries to their ``queries x candidates`` matrix of scores."""
 
@@ -39,6 +42,9 @@ class DotProduct:
     block_rows: int = 8192
     chunk_scores: int = 2**19
 
+    def narrowed(self) -> str:
+        return self.column
+
     def against(self, candidates: pa.Array) -> Scorer:
         transposed = to_matrix(candidates).astype(np.float64, copy=False).T
         return lambda queries: to_matrix(queries) @ transposed
@@ -53,6 +59,9 @@ class ColorDistance:
     block_rows: int = 16384
     chunk_scores: int = 2**19
 
+    def narrowed(self) -> str:
+        return self.column
+
     def against(self, candidates: pa.Array) -> Scorer:
         right = _right_terms(to_matrix(candidates)).T
         return lambda queries: -(_left_terms(to_matrix(queries)) @ right).astype(np.float64)
@@ -67,6 +76,10 @@ class PaletteDistance:
     block_rows: int = 2048
     chunk_scores: int = 2**16
 
+    def narrowed(self) -> str:
+        """In Spark's rows a color takes 40 bytes as an array of its own, and 6 in a flat list of channels."""
+        return f"CAST(flatten({self.column}) AS array<smallint>)"
+
     def against(self, candidates: pa.Array) -> Scorer:
         right_sets = [(columns, _right_terms(colors).T) for columns, colors in _by_length(candidates)]
 
@@ -83,10 +96,17 @@ class PaletteDistance:
         return score
 
 
+def palette_colors(palettes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All colors as a matrix, and how many each palette has. Palettes may be nested or flat lists of channels."""
+    items, lengths = pc.list_flatten(palettes), pc.list_value_length(palettes).to_numpy()
+    if pa.types.is_integer(items.type):
+        return items.to_numpy().astype(np.int32).reshape(-1, 3), lengths // 3
+    return to_matrix(items), lengths
+
+
 def _by_length(palettes: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each palette length the rows that have it, and all their first colors, then all second ones, and so on."""
-    lengths = pc.list_value_length(palettes).to_numpy()
-    colors = to_matrix(pc.list_flatten(palettes))
+    colors, lengths = palette_colors(palettes)
     starts = lengths.cumsum() - lengths
     sets = []
     for length in np.unique(lengths):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.arrays import to_matrix
-from shelflens.functions.metrics import Scorer
+from shelflens.functions.metrics import Scorer, palette_colors
 from shelflens.functions.vectors import unit
 from shelflens.operators.clustering import hash_sample
 from shelflens.operators.joins import join_spread
@@ -98,19 +98,21 @@ class ColorBoxCells:
     """The color cube is cut into 3 x 3 x 3 boxes, and a palette's cell is the set of boxes that its colors lie in.
 
     Sets with fewer than ``min_cell_rows`` palettes share cell 0, which every query visits.
+    Palettes come as flat lists of channels, the narrowed form of their metric.
     """
 
     min_cell_rows: int = 16
 
     def divide(self, rows: DataFrame, nearest: Nearest) -> tuple[DataFrame, DataFrame]:
         palette = nearest.metric.column
-        box = "int(c[0] * 3 div 256 * 9 + c[1] * 3 div 256 * 3 + c[2] * 3 div 256)"
-        boxed = rows.selectExpr("*", f"aggregate({palette}, 0, (bits, c) -> bits | shiftleft(1, {box})) AS _boxes")
+        red, green, blue = (f"{palette}[i + {channel}] * 3 div 256" for channel in range(3))
+        starts, box = f"sequence(0, size({palette}) - 1, 3)", f"int({red} * 9 + {green} * 3 + {blue})"
+        boxed = rows.selectExpr("*", f"aggregate({starts}, 0, (bits, i) -> bits | shiftleft(1, {box})) AS _boxes")
         boxed = boxed.withColumn("_set", F.xxhash64(*nearest.within, "_boxes"))
         common = boxed.groupBy("_set").count().where(f"count >= {self.min_cell_rows}")
         cell = "if(count IS NULL, 0, _boxes) AS cell"
         placed = materialize(join_spread(boxed, common, "_set", "left").selectExpr(*rows.columns, cell))
-        totals = F.count("*").alias("n_rows"), F.max(F.size(palette)).alias("most_colors")
+        totals = F.count("*").alias("n_rows"), F.expr(f"max(size({palette})) div 3 AS most_colors")
         return placed, materialize(placed.groupBy(*nearest.within, "cell").agg(*totals))
 
     def ceilings(self, summaries: pa.Table) -> Scorer:
@@ -121,8 +123,8 @@ class ColorBoxCells:
         barred = np.where(occupied, 0, np.inf).astype(np.float32)
 
         def ceiling(queries: pa.Array) -> np.ndarray:
-            colors, lengths = to_matrix(queries.flatten())[:, None], queries.value_lengths().to_numpy()
-            starts = lengths.cumsum() - lengths
+            colors, lengths = palette_colors(queries)
+            colors, starts = colors[:, None], lengths.cumsum() - lengths
             to_box = ((colors - np.clip(colors, lows, highs)) ** 2).sum(axis=2, dtype=np.float32)
             to_cell = np.array([(distances[:, None] + barred).min(axis=0) for distances in to_box], float)
             total = np.add.reduceat(to_cell, starts) + np.minimum.reduceat(to_box, starts) @ occupied

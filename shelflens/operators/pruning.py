@@ -47,8 +47,8 @@ class CellSearch:
     """
 
     def __init__(self, candidates: DataFrame, nearest: Nearest, cells: Cells, store_small: bool = True) -> None:
-        self._nearest, self._cells = nearest, cells
-        self._candidates = self._small = candidates
+        self._nearest, self._cells, self._candidates = nearest, cells, candidates
+        self._small = candidates = _narrowed(candidates, nearest)
         self._sizes = Tiling.of(candidates, candidates, nearest.within, nearest.metric.block_rows)
         if self._sizes.most_right_blocks == 1:
             return
@@ -66,13 +66,14 @@ class CellSearch:
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The result of ``nearest.search(queries, candidates)`` for materialized queries."""
-        nearest = self._nearest
+        nearest, among_themselves = self._nearest, queries is self._candidates
+        queries = _narrowed(queries, nearest)
         if self._sizes.most_right_blocks == 1:
-            if queries is self._candidates:
+            if among_themselves:
                 return nearest.search(queries, queries, self._sizes)
             return nearest.search(queries, self._small_groups_of(queries))
         in_small_groups, in_large_groups = self._sizes.split(queries, min_blocks=2)
-        if queries is self._candidates:
+        if among_themselves:
             matches = nearest.search(in_small_groups, in_small_groups, Tiling(nearest.within))
         else:
             matches = nearest.search_stored(in_small_groups, self._small_groups_of(in_small_groups))
@@ -89,10 +90,10 @@ class CellSearch:
         shared = replace(nearest, k=nearest.k + skips_itself, query_id="_question", unlike=unlike)
         asked = [*nearest.within, *filter(None, [unlike])]
         question = fingerprint(f"to_json(struct({', '.join(['0', *asked])})), {nearest.metric.column}")
-        queries = materialize(queries.withColumn("_question", question))
+        queries = materialize(queries.withColumn("_question", F.unhex(F.translate(question, "-", ""))))
         questions = queries.select("_question", *asked, nearest.metric.column)
         questions = materialize(questions.dropDuplicates(["_question"]))
-        answers = self._answer(questions, shared).drop(*asked)
+        answers = self._answer(questions, shared)
         matches = join_spread(queries.drop(nearest.metric.column), answers, "_question").drop("_question")
         if skips_itself:
             return nearest.best_of(matches.where(f"{nearest.unlike} != match_{nearest.unlike}"))
@@ -110,16 +111,20 @@ class CellSearch:
         above_floor = replace(nearest, floor="floor")
         visits = _routes(materialize(informed), self._summaries, routing, above_floor, self._cells)
         visits = visits.withColumn("cells", F.array_except("cells", "seen")).where("size(cells) > 0").drop("seen")
-        return nearest.best_of(first_look.unionByName(self._visit(visits, above_floor).drop("floor")))
+        return nearest.best_of(first_look.unionByName(self._visit(visits, above_floor)))
 
     def _visit(self, visits: DataFrame, nearest: Nearest) -> DataFrame:
-        """The best matches of each query in the cells that :func:`_routes` sent it to."""
+        """Each query's id with its best matches in the cells that :func:`_routes` sent it to."""
         visited = [bundle for (bundle,) in visits.select("bundle").distinct().take(_MOST_LISTED_BUNDLES + 1)]
         is_visited = F.col("bundle").isin(visited) if len(visited) <= _MOST_LISTED_BUNDLES else F.lit(True)
         candidates, sizes = self._bundled.where(is_visited), self._summaries.where(is_visited)
         in_bundles = replace(nearest, within=["bundle", *nearest.within], among="cell")
         matches = in_bundles.search_stored(visits.withColumnRenamed("cells", "cell"), candidates, sizes)
-        return nearest.best_of(matches.drop("bundle"))
+        return nearest.best_of(matches.drop(*visits.drop(nearest.query_id).columns))
+
+
+def _narrowed(rows: DataFrame, nearest: Nearest) -> DataFrame:
+    return rows.withColumn(nearest.metric.column, F.expr(nearest.metric.narrowed()))
 
 
 def _routes(queries: DataFrame, summaries: DataFrame, tiling: Tiling, nearest: Nearest, cells: Cells) -> DataFrame:

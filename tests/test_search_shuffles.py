@@ -29,5 +29,31 @@ def test_small_groups_are_shuffled_once_whatever_nulls_and_repeats_they_hold(spa
     assert_same_rows(rows_of(matches), rows_of(NEAREST.search_few_candidates(rows, rows)))
 
 
+def shuffled_columns(node) -> list[dict[str, str]]:
+    """The names and types of the columns in each shuffle of a plan."""
+    children = node.children()
+    below = [each for at in range(children.size()) for each in shuffled_columns(children.apply(at))]
+    if node.nodeName() != "Exchange":
+        return below
+    return [{field.name(): field.dataType().simpleString() for field in node.schema().fields()}, *below]
+
+
+def test_palettes_travel_flat_and_matches_without_their_query(spark):
+    rows = palette_table(spark, ["small"] * 20 + [None] * 200)
+    matches = neighbors_among(rows, NEAREST, ColorBoxCells(min_cell_rows=4))
+    shuffles = shuffled_columns(matches._jdf.queryExecution().executedPlan().executedPlan())
+    assert {columns["palette"] for columns in shuffles if "palette" in columns} == {"array<smallint>"}
+    of_matches = [columns for columns in shuffles if "match_id" in columns]
+    assert of_matches and all(each["_question"] == "binary" and "group" not in each for each in of_matches)
+    assert_same_rows(rows_of(matches), rows_of(NEAREST.search_few_candidates(rows, rows)), tolerance=0)
+
+
+def test_a_cell_of_flat_palettes_has_their_boxes_and_counts_colors_not_channels(spark):
+    rows = spark.sql("SELECT 'shop' AS group, array(array(0, 85, 86), array(255, 171, 170)) AS palette")
+    flat = rows.selectExpr("group", f"{NEAREST.metric.narrowed()} AS palette")
+    _, summaries = ColorBoxCells(min_cell_rows=1).divide(flat, NEAREST)
+    assert rows_of(summaries) == [{"group": "shop", "cell": 2**1 + 2**25, "n_rows": 1, "most_colors": 2}]
+
+
 def test_no_rows_have_no_neighbors(spark):
     assert neighbors_among(palette_table(spark, ["small"]).where("id < 0"), NEAREST, ColorBoxCells()).isEmpty()
